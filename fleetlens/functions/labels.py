@@ -68,6 +68,13 @@ def label_fingerprint(labels: Column) -> Column:
     return F.substring(F.sha1(named), 1, FINGERPRINT_DIGITS)
 
 
+def label_digest(labels: Column, *scope: Column) -> Column:
+    """A 32-byte key that is equal exactly when the labels and the ``scope`` texts are."""
+    unambiguous = F.to_json(F.struct(F.array(*scope), sorted_labels(labels)))
+    # Declaring it non-null keeps a join from recomputing it for an inferred null filter.
+    return F.coalesce(F.unhex(F.sha2(unambiguous, 256)), F.lit(b""))
+
+
 def without_fingerprint(labels: Column) -> Column:
     """All labels but the fingerprint."""
     return F.map_filter(labels, lambda key, _: key != FINGERPRINT_LABEL)

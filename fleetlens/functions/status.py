@@ -43,23 +43,25 @@ def all_containers(containers: Column, init_containers: Column) -> Column:
     return F.concat(F.coalesce(containers, F.array()), F.coalesce(init_containers, F.array()))
 
 
-def _waiting_reasons(containers: Column, init_containers: Column) -> Column:
-    return all_containers(
-        containers["state"]["waiting"]["reason"], init_containers["state"]["waiting"]["reason"]
-    )
+def _waiting_reasons(containers: Column) -> Column:
+    return containers["state"]["waiting"]["reason"]
 
 
 def fatal_reasons(containers: Column, init_containers: Column) -> Column:
     """The distinct fatal reasons for which any container waits."""
-    known = F.lit(list(FATAL_WAITING_REASONS))
-    return F.array_intersect(known, _waiting_reasons(containers, init_containers))
+    reasons = all_containers(_waiting_reasons(containers), _waiting_reasons(init_containers))
+    return F.array_intersect(F.lit(list(FATAL_WAITING_REASONS)), reasons)
 
 
 def cannot_start(containers: Column, init_containers: Column) -> Column:
     """Whether any container waits for a fatal reason."""
-    reasons = _waiting_reasons(containers, init_containers)
-    fatal = F.arrays_overlap(reasons, F.lit(list(FATAL_WAITING_REASONS)))
-    return F.array_max(reasons).isNotNull() & fatal.eqNullSafe(True)
+    fatal = F.lit(list(FATAL_WAITING_REASONS))
+
+    def any_fatal(reasons: Column) -> Column:
+        # Most containers do not wait at all, and the first test settles that far more cheaply.
+        return F.array_max(reasons).isNotNull() & F.arrays_overlap(reasons, fatal).eqNullSafe(True)
+
+    return any_fatal(_waiting_reasons(containers)) | any_fatal(_waiting_reasons(init_containers))
 
 
 def has_failed(phase: Column, containers: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import comma_list, message_pattern
-from fleetlens.functions.times import DAY_US, HOUR_US, quotient, slot_start, utc_day
+from fleetlens.functions.times import HOUR_US, quotient, slot_start, utc_day
 from fleetlens.operators.intervals import with_episode
 from fleetlens.operators.joins import skew_join
 from fleetlens.operators.runs import DECIDED, ENDED_BADLY, outcome_is
@@ -23,6 +23,9 @@ PULL_FAILURES = ("ErrImagePull", "ImagePullBackOff")
 # The log-likelihood ratio from which a suspect is believed: about one chance in 100,000.
 CONVINCING = 10.0
 
+# Long enough for the incident of a job that runs on working days to last over a weekend.
+QUIET_HOURS = 80
+
 _SUSPECT = ["cause_kind", "cause"]
 _FAULT = ["symptom", *_SUSPECT]
 
@@ -105,11 +108,14 @@ def _blamed(cases: DataFrame) -> DataFrame:
     )
 
 
-def assign_incidents(runs: DataFrame, submissions: DataFrame, quiet_us: int = DAY_US) -> DataFrame:
+def assign_incidents(
+    runs: DataFrame, submissions: DataFrame, quiet_hours: int = QUIET_HOURS
+) -> DataFrame:
     """Each bad run with its symptom, likely cause and ``incident_id``, the incident's lowest run.
 
-    An incident is over when none of its runs has failed for ``quiet_us``.
+    An incident is over when none of its runs has failed for ``quiet_hours``.
     """
+    quiet_us = quiet_hours * HOUR_US
     blamed = _blamed(materialize(_cases(runs, submissions)))
     slotted = materialize(blamed.withColumn("slot", slot_start("decided_at", quiet_us)))
     slots = slotted.groupBy(*_FAULT, "slot").agg(

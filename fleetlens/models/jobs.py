@@ -60,14 +60,19 @@ def cluster_application_profiles(
 
 
 def failure_cause_clusters(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    quiet_hours: int = incidents.QUIET_HOURS,
 ) -> DataFrame:
     """Group the fleet's failed runs into incidents, each with one likely root cause.
 
     Writes ``incident_runs``, which is the result, and a row per incident in ``incidents``.
     """
     fleet, output = Fleet(spark, data_dir), Output(spark, output_dir)
-    assigned = incidents.assign_incidents(run_outcomes(fleet["observations"]), fleet["submissions"])
+    runs = run_outcomes(fleet["observations"])
+    assigned = incidents.assign_incidents(runs, fleet["submissions"], quiet_hours)
     stored = output.publish("incident_runs", assigned)
     output.publish("incidents", incidents.summarize_incidents(stored))
     return stored

@@ -24,8 +24,7 @@ def _by_submission(runs: DataFrame, *columns: str) -> DataFrame:
 def place_waiting(submissions: DataFrame, runs: DataFrame, pods: DataFrame) -> DataFrame:
     """Reconcile the requests that have no run yet with the pods that cleanup leaves."""
     waiting = skew_join(submissions, _by_submission(runs), ["submission_id"], "left_anti")
-    requests = materialize(build_requests(waiting))
-    return matching.reconcile_requests(requests, purge_completed(pods, runs))
+    return matching.reconcile_requests(build_requests(waiting), purge_completed(pods, runs))
 
 
 def submission_results(submissions: DataFrame, runs: DataFrame, pods: DataFrame) -> DataFrame:

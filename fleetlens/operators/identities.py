@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions import labels
 from fleetlens.functions.times import utc_day
+from fleetlens.operators.submissions import distinct_identities
 
 # 2^14 registers give a standard error below one percent in at most 16 KiB.
 SKETCH_BITS = 14
@@ -19,17 +20,15 @@ def _sketch(*columns: str) -> Column:
 
 def fingerprint_collisions(requests: DataFrame) -> DataFrame:
     """Fingerprints with several selectors, and whether the hashed text or the hash is to blame."""
-    variants = requests.groupBy("fingerprint", "selector", "namespace", "hashed_text").agg(
-        F.count("*").alias("requests"), F.min("submission_id").alias("first_id")
-    )
     same_text = F.min("hashed_text") == F.max("hashed_text")
     return (
-        variants.groupBy("fingerprint")
+        distinct_identities(requests)
+        .groupBy("fingerprint")
         .agg(
             F.count_distinct("selector").alias("selector_count"),
-            F.sum("requests").alias("request_count"),
+            F.sum("request_count").alias("request_count"),
             F.count_distinct("namespace").alias("namespace_count"),
-            F.min("first_id").alias("first_submission_id"),
+            F.min("first_submission_id").alias("first_submission_id"),
             F.when(same_text, "SAME_TEXT").otherwise("HASH").alias("cause"),
         )
         .where(F.col("selector_count") > 1)
@@ -55,10 +54,11 @@ def verify_fingerprints(pods: DataFrame) -> DataFrame:
 def label_cardinality(requests: DataFrame) -> DataFrame:
     """Per label key, its requests and estimates of its distinct values and applications."""
     return (
-        requests.select("namespace", "pod_name", F.explode("labels").alias("label_key", "value"))
+        distinct_identities(requests)
+        .select("*", F.explode("labels").alias("label_key", "value"))
         .groupBy("label_key")
         .agg(
-            F.count("*").alias("request_count"),
+            F.sum("request_count").alias("request_count"),
             F.hll_sketch_estimate(_sketch("value")).alias("approx_values"),
             F.hll_sketch_estimate(_sketch("namespace", "pod_name")).alias("approx_applications"),
         )

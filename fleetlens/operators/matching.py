@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.labels import FINGERPRINT_LABEL, selects, unmet_labels
 from fleetlens.functions.status import is_terminal
 from fleetlens.operators.joins import skew_join
+from fleetlens.operators.submissions import build_requests, distinct_identities
 from fleetlens.sources.scratch import materialize
 
 POD_NAME = ["namespace", "pod_name"]
@@ -19,13 +20,12 @@ ABSENT, FOUND, AMBIGUOUS = "ABSENT", "FOUND", "AMBIGUOUS"
 CREATE, REUSE, CONFLICT = "CREATE", "REUSE", "CONFLICT"
 
 
-def _pods_by_identity(requests: DataFrame, pods: DataFrame) -> DataFrame:
+def _selected_pods(identities: DataFrame, pods: DataFrame) -> DataFrame:
     """Each ``identity`` with every ``pod`` that it selects.
 
     Every selector includes the fingerprint, which turns label containment into an equi-join.
     """
     anchor = ["namespace", "fingerprint"]
-    identities = requests.select("identity", *anchor, "labels").dropDuplicates(["identity"])
     candidates = pods.select(
         "namespace",
         F.col("labels")[FINGERPRINT_LABEL].alias("fingerprint"),
@@ -36,21 +36,14 @@ def _pods_by_identity(requests: DataFrame, pods: DataFrame) -> DataFrame:
     return matches.where(selects(F.col("labels"), F.col("carried"))).select("identity", "pod")
 
 
-def match_selectors(requests: DataFrame, pods: DataFrame) -> DataFrame:
-    """Each request with every pod of its namespace that carries all its labels."""
-    pairs = skew_join(requests, _pods_by_identity(requests, pods), ["identity"])
-    return pairs.select("submission_id", "pod.pod_id", "pod.namespace", "pod.pod_name")
-
-
-def lookup_unique(requests: DataFrame, pods: DataFrame) -> DataFrame:
-    """Add ``match_count``, its ``status`` and, if there is exactly one match, that ``pod``."""
+def _with_matches(rows: DataFrame, identities: DataFrame, pods: DataFrame) -> DataFrame:
     tallies = (
-        _pods_by_identity(requests, pods)
+        _selected_pods(identities, pods)
         .groupBy("identity")
         .agg(F.count("*").alias("match_count"), F.any_value("pod").alias("pod"))
     )
     matches = F.coalesce("match_count", F.lit(0))
-    return skew_join(requests, tallies, ["identity"], "left").withColumns(
+    return skew_join(rows, tallies, ["identity"], "left").withColumns(
         {
             "match_count": matches,
             "status": F.when(matches == 0, ABSENT).when(matches == 1, FOUND).otherwise(AMBIGUOUS),
@@ -59,6 +52,17 @@ def lookup_unique(requests: DataFrame, pods: DataFrame) -> DataFrame:
     )
 
 
+def match_selectors(requests: DataFrame, pods: DataFrame) -> DataFrame:
+    """Each request with every pod of its namespace that carries all its labels."""
+    pairs = skew_join(requests, _selected_pods(distinct_identities(requests), pods), ["identity"])
+    return pairs.select("submission_id", "pod.pod_id", "pod.namespace", "pod.pod_name")
+
+
+def lookup_unique(requests: DataFrame, pods: DataFrame) -> DataFrame:
+    """Add ``match_count``, its ``status`` and, if there is exactly one match, that ``pod``."""
+    return _with_matches(requests, distinct_identities(requests), pods)
+
+
 def with_name_taken(requests: DataFrame, pods: DataFrame) -> DataFrame:
     """Add ``name_taken``: whether a listed pod has the name that the request's pod would get."""
     names = pods.select(*POD_NAME).distinct().withColumn("name_taken", F.lit(True))
@@ -66,35 +70,46 @@ def with_name_taken(requests: DataFrame, pods: DataFrame) -> DataFrame:
 
 
 def reconcile_requests(requests: DataFrame, pods: DataFrame) -> DataFrame:
-    """Add the get-or-create ``action`` and the ``target_pod`` that it concerns.
+    """Per request, the get-or-create ``action`` and the ``pod_name`` that it concerns.
 
     Of the requests for one free name, the lowest submission creates the pod. The others reuse
     that pod if they select it, and conflict with it if not.
     """
-    looked_up = materialize(with_name_taken(lookup_unique(requests, pods), pods))
-    status, creator = F.col("status"), F.col("creator")
+    identities = materialize(distinct_identities(requests).drop("hashed_text", "selector"))
+    looked_up = with_name_taken(_with_matches(identities, identities, pods), pods)
+    status, claim = F.col("status"), F.struct("first_submission_id", "labels")
     creators = (
         looked_up.where((status == ABSENT) & ~F.col("name_taken"))
         .groupBy(*POD_NAME)
-        .agg(F.min_by(F.struct("submission_id", "labels"), "submission_id").alias("creator"))
+        .agg(F.min_by(claim, "first_submission_id").alias("creator"))
     )
-    action = (
+    unless_creator = (
         F.when(status == AMBIGUOUS, AMBIGUOUS)
         .when(status == FOUND, REUSE)
-        .when(F.col("name_taken"), CONFLICT)
-        .when(F.col("submission_id") == creator["submission_id"], CREATE)
-        .when(selects(F.col("labels"), creator["labels"]), REUSE)
+        .when(selects(F.col("labels"), F.col("creator.labels")), REUSE)
         .otherwise(CONFLICT)
     )
-    target = F.when(status != AMBIGUOUS, F.coalesce("pod.pod_name", "pod_name"))
-    return skew_join(looked_up, creators, POD_NAME, "left").select(
-        *requests.columns, action.alias("action"), target.alias("target_pod")
+    decisions = skew_join(looked_up, creators, POD_NAME, "left").select(
+        "identity",
+        unless_creator.alias("action"),
+        F.col("creator.first_submission_id").alias("creator_id"),
+        F.when(status != AMBIGUOUS, F.coalesce("pod.pod_name", "pod_name")).alias("pod_name"),
+    )
+    action = F.when(F.col("submission_id") == F.col("creator_id"), CREATE).otherwise(F.col("action"))
+    return skew_join(requests.drop("pod_name"), decisions, ["identity"]).select(
+        "submission_id", "namespace", action.alias("action"), "pod_name"
     )
 
 
+def pods_to_create(submissions: DataFrame, placements: DataFrame) -> DataFrame:
+    """The requests to which ``reconcile_requests`` has given the action CREATE."""
+    creators = placements.where(F.col("action") == CREATE)
+    return build_requests(skew_join(submissions, creators, ["submission_id"], "left_semi"))
+
+
 def name_conflict_labels(requests: DataFrame, pods: DataFrame) -> DataFrame:
     """The labels in which an unmatched request differs from the pod that holds its name."""
-    matched = _pods_by_identity(requests, pods).select("identity").distinct()
+    matched = _selected_pods(distinct_identities(requests), pods).select("identity").distinct()
     unmatched = skew_join(requests, matched, ["identity"], "left_anti")
     holders = pods.select(*POD_NAME, "pod_id", F.col("labels").alias("carried"))
     unmet = F.explode(unmet_labels(F.col("labels"), F.col("carried")))

@@ -53,36 +53,49 @@ def rejected_submissions(submissions: DataFrame) -> DataFrame:
     return _once(rejected.select(*submissions.columns, "errors"))
 
 
+def _with_labels(requests: DataFrame) -> DataFrame:
+    merged = labels.merge_labels(
+        F.col("pod_name"), F.col("namespace"), F.lit(labels.DRIVER), F.col("user_labels")
+    )
+    current = F.col("labels")
+    return (
+        requests.withColumn("labels", merged)
+        .withColumn("hashed_text", labels.fingerprint_text(current))
+        .withColumn("fingerprint", labels.label_fingerprint(current))
+        .withColumn("labels", labels.with_fingerprint(current, F.col("fingerprint")))
+        .withColumn("selector", labels.selector_string(current))
+    )
+
+
 def build_requests(submissions: DataFrame) -> DataFrame:
-    """The driver pod that each valid submission asks for.
+    """The driver pod that each valid submission asks for: the ``requests`` that others take.
 
     ``labels`` are final and include the ``fingerprint``; ``selector`` is their text. Neither is a
     safe key, since the fingerprint has 32 bits and the selector escapes nothing, so ``identity``
-    is a full digest of namespace, pod name and labels.
+    is a full digest of all that the labels are made from.
     """
-    merged = labels.merge_labels(
-        F.col("pod_name"), F.col("namespace"), F.lit(labels.DRIVER), F.col("user_labels")
-    )
-    current = F.col("labels")
-    unambiguous = F.to_json(F.struct("namespace", "pod_name", labels.sorted_labels(current)))
+    identity = labels.label_digest(F.col("user_labels"), F.col("namespace"), F.col("pod_name"))
     return (
         valid_submissions(submissions)
+        .drop("module_path", "class_name", "errors", "is_valid")
         .withColumnRenamed("application_name", "pod_name")
-        .withColumn("labels", merged)
-        .withColumn("fingerprint", labels.label_fingerprint(current))
-        .withColumns(
-            {
-                "hashed_text": labels.fingerprint_text(current),
-                "labels": labels.with_fingerprint(current, F.col("fingerprint")),
-            }
-        )
-        .withColumns(
-            {"selector": labels.selector_string(current), "identity": F.sha2(unambiguous, 256)}
-        )
-        .drop("user_labels", "module_path", "class_name", "errors", "is_valid")
+        .withColumn("identity", identity)
+        .transform(_with_labels)
+        .drop("hashed_text")
     )
 
 
+def distinct_identities(requests: DataFrame) -> DataFrame:
+    """One row per identity, with its labels, its number of requests and the first of them.
+
+    Jobs are submitted again and again, and labels are costly to derive, so this derives them
+    after grouping. Spark then drops the derivation for the single requests from the plan.
+    """
+    sources = [F.any_value(name).alias(name) for name in ("namespace", "pod_name", "user_labels")]
+    tally = F.count("*").alias("request_count"), F.min("submission_id").alias("first_submission_id")
+    return _with_labels(requests.groupBy("identity").agg(*sources, *tally))
+
+
 def role_labels(submissions: DataFrame) -> DataFrame:
     """Every label of each valid submission's driver and executors, with its ``origin``."""
     role, key = F.col("role"), F.col("label_key")

@@ -64,15 +64,13 @@ def reconcile_requests(
     Writes ``placements``, ``pods_to_create`` and, for name conflicts and ambiguous matches,
     ``quarantine/placements``.
     """
-    output = Output(spark, output_dir)
-    decided = matching.reconcile_requests(*_requests_and_pods(spark, data_dir))
-    placements = output.publish("placements", decided.drop("hashed_text", "identity"))
-    action = F.col("action")
-    output.publish("pods_to_create", placements.where(action == matching.CREATE))
-    unplaced = placements.where(action.isin(matching.CONFLICT, matching.AMBIGUOUS))
+    fleet, output = Fleet(spark, data_dir), Output(spark, output_dir)
+    decided = matching.reconcile_requests(build_requests(fleet["submissions"]), fleet["pods"])
+    placements = output.publish("placements", decided)
+    output.publish("pods_to_create", matching.pods_to_create(fleet["submissions"], placements))
+    unplaced = placements.where(F.col("action").isin(matching.CONFLICT, matching.AMBIGUOUS))
     output.quarantine("placements", unplaced)
-    target = F.col("target_pod").alias("pod_name")
-    return placements.select("submission_id", "namespace", action, target)
+    return placements
 
 
 def purge_completed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +140,7 @@ def sync_pod_inventory(
     outcomes = run_outcomes(fleet["observations"])
     with staged(spark, outcomes.select("run_id", *POD_NAME, "decided_at", "cleanup")) as runs:
         placements = execution.place_waiting(fleet["submissions"], runs, pods)
-        created = placements.where(F.col("action") == matching.CREATE).withColumns(
+        created = matching.pods_to_create(fleet["submissions"], placements).withColumns(
             {
                 "origin": F.lit("CREATED"),
                 "created_at": F.col("submitted_at"),

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.times import day_start, utc_week
@@ -28,6 +28,29 @@ def _first_version(week: date) -> int:
     return int(f"{week:%Y%m%d}") * _REVISIONS
 
 
+def _deliveries(reads: DataFrame) -> DataFrame:
+    """What each week says about each run, shaped like the stored rows that it is merged with."""
+    return (
+        reads.groupBy("run_id", utc_week("received_at").alias("last_batch"))
+        .agg(*runs.earliest_milestones(), F.count("*").alias("batch_rows"))
+        .withColumn("first_batch", F.col("last_batch"))
+        .withColumn("first_outcome", F.lit(None).cast("string"))
+    )
+
+
+def _states(deliveries: DataFrame) -> DataFrame:
+    """Each run's row as it stands after each week that touches it; a run has few of those."""
+    so_far = Window.partitionBy("run_id").orderBy("last_batch")
+    merged = deliveries.withColumns(
+        {name: F.min(name).over(so_far) for name in (*runs.MILESTONES, "first_batch")}
+    )
+    return (
+        runs.with_outcome(merged)
+        .withColumn("first_outcome", F.first(F.coalesce("first_outcome", "outcome")).over(so_far))
+        .select(*RESULT_COLUMNS, "batch_rows", *runs.MILESTONES)
+    )
+
+
 class WeeklyOutcomes:
     """An outcome table with a version per week, numbered by its Monday and a revision.
 
@@ -38,7 +61,7 @@ class WeeklyOutcomes:
     def __init__(self, observations: DataFrame, output: Output, timeout_s: int) -> None:
         self._reads = runs.with_milestones(observations, timeout_s)
         self._spark = output.spark
-        schema = _merge(_summarize(self._reads)).schema
+        schema = _states(_deliveries(self._reads)).schema
         self.table = output.table("weekly_run_outcomes", schema, ["run_id"])
 
     def finished_weeks(self) -> list[date]:
@@ -47,54 +70,30 @@ class WeeklyOutcomes:
         return [date.fromisoformat(f"{monday:08}") for monday in mondays]
 
     def catch_up(self) -> None:
-        """Apply the unfinished weeks, oldest first; the log is scanned once for all of them."""
-        reads = self._reads
-        if finished := self.finished_weeks():
+        """Upsert the unfinished weeks, oldest first, from one scan of the log."""
+        reads, finished = self._reads, self.finished_weeks()
+        if finished:
             reads = reads.where(F.col("received_at") >= day_start(F.lit(finished[-1])))
-        with staged(self._spark, _summarize(reads), partition_by=["last_batch"]) as summaries:
-            weeks = summaries.groupBy("last_batch").agg(F.sum("batch_rows")).collect()
-            for week, row_count in sorted(weeks):
-                if week not in finished or row_count != self._rows_applied(week):
-                    self._apply(week, summaries.where(F.col("last_batch") == week))
+        with staged(self._spark, _deliveries(reads)) as deliveries:
+            sizes = deliveries.groupBy("last_batch").agg(F.sum("batch_rows")).collect()
+            due = sorted(w for w, size in sizes if w not in finished or size != self._newest_size())
+            if due:
+                self._apply(due, deliveries.where(F.col("last_batch") >= due[0]))
 
     def read(self) -> DataFrame:
         """The outcomes as stored."""
         return self.table.read().select(*RESULT_COLUMNS)
 
-    def _rows_applied(self, week: date) -> int:
-        """The newest week may have been applied before it was over; its size tells."""
-        of_week = self.table.read().where(F.col("last_batch") == week)
-        return of_week.agg(F.sum("batch_rows")).first()[0]
-
-    def _apply(self, week: date, summaries: DataFrame) -> None:
-        first = _first_version(week)
-        revision = sum(version >= first for version in self.table.versions())
-        known = self.table.read(before=first, among=summaries.select("run_id"))
-        merged = _merge(summaries.unionByName(known.select(*summaries.columns)))
-        self.table.write(merged, first + revision)
-
-
-def _summarize(reads: DataFrame) -> DataFrame:
-    """One row per run and week, shaped like the stored rows that it is merged with."""
-    return (
-        reads.groupBy("run_id", utc_week("received_at").alias("last_batch"))
-        .agg(*runs.earliest_milestones(), F.count("*").alias("batch_rows"))
-        .withColumns(
-            {"first_batch": F.col("last_batch"), "first_outcome": F.lit(None).cast("string")}
-        )
-    )
-
-
-def _merge(summaries: DataFrame) -> DataFrame:
-    merged = summaries.groupBy("run_id").agg(
-        *runs.earliest_milestones(),
-        F.min("first_batch").alias("first_batch"),
-        F.max("last_batch").alias("last_batch"),
-        F.max_by("batch_rows", "last_batch").alias("batch_rows"),
-        F.max("first_outcome").alias("first_outcome"),
-    )
-    return (
-        runs.with_outcome(merged)
-        .withColumn("first_outcome", F.coalesce("first_outcome", "outcome"))
-        .select(*RESULT_COLUMNS, "batch_rows", *runs.MILESTONES)
-    )
+    def _newest_size(self) -> int:
+        """The newest week may have been stored before it was over; its number of rows tells."""
+        newest = self.table.written_by(self.table.versions()[-1])
+        return newest.agg(F.sum("batch_rows")).first()[0]
+
+    def _apply(self, weeks: list[date], deliveries: DataFrame) -> None:
+        known = self.table.read(before=_first_version(weeks[0]), among=deliveries.select("run_id"))
+        merged = _states(deliveries.unionByName(known.select(*deliveries.columns)))
+        free = max(self.table.versions(), default=0) + 1
+        with staged(self._spark, merged, partition_by=["last_batch"]) as states:
+            for week in weeks:
+                version = max(_first_version(week), free)
+                self.table.write(states.where(F.col("last_batch") == week), version)

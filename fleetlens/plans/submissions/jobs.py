@@ -38,8 +38,7 @@ def build_pod_requests(
     """
     submitted, output = _submitted(spark, data_dir), Output(spark, output_dir)
     output.quarantine("submissions", submissions.rejected_submissions(submitted))
-    requests = submissions.build_requests(submitted).drop("hashed_text")
-    stored = output.publish("pod_requests", requests)
+    stored = output.publish("pod_requests", submissions.build_requests(submitted))
     return stored.select("submission_id", "namespace", "pod_name", "fingerprint", "selector")
 
 

@@ -50,4 +50,4 @@ class StatusArchive:
 
 
 def _dated(observations: DataFrame) -> DataFrame:
-    return observations.dropDuplicates(list(_LOG.key)).withColumn("day", utc_day("observed_at"))
+    return observations.distinct().withColumn("day", utc_day("observed_at"))

@@ -43,8 +43,8 @@ class WatchStream(StreamJob):
         self.early_reads = output.table("state/early_reads", EARLY_READ_SCHEMA, reads.columns)
 
     def apply_batch(self, rows: DataFrame, version: int) -> None:
-        arrived = rows.where(F.isnotnull("submitted_at")).drop("observed_at")
-        reads = rows.where(F.isnotnull("observed_at")).select(*_ID, "observed_at")
+        arrived = rows.where(F.isnotnull("namespace")).drop("observed_at")
+        reads = rows.where(F.isnull("namespace")).select(*_ID, "observed_at")
         known = self.watch.read(before=version, among=rows.select(*_ID))
         new = arrived.distinct().join(known, _ID, "left_anti")
         submissions = known.unionByName(new, allowMissingColumns=True)

@@ -13,12 +13,12 @@ from fleetlens.functions.status import FATAL_WAITING_REASONS
 from tests.builders import DAY, HOUR, at, exited, waiting
 
 NAMESPACES = ["prod"] * 6 + ["Prod", "dév/ö", "007", " "]
-NAMES = ["etl"] * 4 + ["spark-app", "", "a,b", "～", "\U0001f600", 'q"\\', "x\r\ny", "\\N"]
+NAMES = ["etl"] * 4 + ["spark-app", "", "a,b", "\uff5e", "\U0001f600", 'q"\\', "x\r\ny", "\\N"]
 PHASES = ["Pending"] * 4 + ["Running"] * 3 + ["Succeeded", "Succeeded", "Failed", "pending", None]
 IMAGES = ["etl:1"] * 6 + ["etl:2", "ETL:1 ", "", None]
 QUANTITIES = [None, "1G", "1", "1.1G", "1.5Gi", "500m", "2e9", "1e15", "2e15", "4g", "1G\n", ""]
 SECRET_LISTS = [None, "", "db", "db", "db,s3", "db, s3,,db", ",", "queue", "queue,\x85", "s3"]
-MESSAGES = [None, "", " out of 12 pages\n", "\x1f　step 7\r\nline 2\xa0", "​é 1 %s", "\n"]
+MESSAGES = [None, "", " out of 12 pages\n", "\x1f\u3000step 7\r\nline 2\xa0", "\u200bé 1 %s", "\n"]
 CLASSES = ["jobs.A", "jobs.B", "jobs.C", "jobs.sub.D", "jobs.", ".E", "Plain", "jobs.é"]
 OPTIONS = ["--input-path", "--input_path", "--inptu-path", "--day", "--dáy", "--Day", "-d", ""]
 LABEL_SETS = [
@@ -31,7 +31,7 @@ LABEL_SETS = [
     {"v": "d", "u": "b"},
     {"u": "bv-d"},
     {"u": "b,v=d"},
-    {"a": "z", "a-b": "c", "Z": "é", "～": "1", "\U0001f600": "2", "": " "},
+    {"a": "z", "a-b": "c", "Z": "é", "\uff5e": "1", "\U0001f600": "2", "": " "},
     {"spark-role": "custom", "application_name": "etl", "namespace": "prod"},
     {"deterministic_pod_id": "mine"},
 ]
@@ -174,7 +174,7 @@ class OddFleet(Random):
             "submission_id": self.randrange(100, 430),
             "opened_at": at(self.moment()),
             "closed_at": self.choice([at(self.moment())] * 5 + [None]),
-            "app_name": self.choice([*NAMES, "\x7f\x85 ﻿"]),
+            "app_name": self.choice([*NAMES, "\x7f\x85\u2028\ufeff"]),
             "namespace": self.choice([*NAMESPACES, "", None]),
             "api_host": self.choice(["10.0.0.1", None]),
             "api_port": self.choice(["443", None]),
