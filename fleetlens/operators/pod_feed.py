@@ -26,18 +26,21 @@ _STRICT_JSON = {
 def _with_pod(changes: DataFrame) -> DataFrame:
     """Add ``pod``, which is null unless the document is exactly one valid JSON object.
 
-    ``from_json`` ignores whatever follows the first value. So the document is parsed as the first
-    of two list items. The second is named by the document's digest, which no document can contain,
-    and is only found in that place if nothing was left over or left open.
+    ``from_json`` ignores whatever follows the first value. So the document is parsed as the middle
+    one of three list items. The outer two are seals named by the document's digest, which no
+    document can contain; both are in place only if nothing was left over or left open.
     """
-    seal = F.md5("document")
-    text = F.concat(
-        F.lit('{"items":['), "document", F.lit(',{"metadata":{"name":"'), seal, F.lit('"}}]}')
-    )
+    digest, items = F.col("digest"), F.col("parsed.items")
+    seal = F.concat(F.lit('{"metadata":{"name":"'), digest, F.lit('"}}'))
+    listed = F.concat(seal, F.lit(","), "document", F.lit(","), seal)
+    text = F.concat(F.lit('{"items":['), listed, F.lit("]}"))
     parsed = F.from_json(text, f"items array<{POD_DOCUMENT}>, broken string", _STRICT_JSON)
-    items = F.col("parsed.items")
-    whole = F.isnull("parsed.broken") & (F.get(items, 1)["metadata"]["name"] == seal)
-    return changes.withColumn("parsed", parsed).withColumn("pod", F.when(whole, F.get(items, 0)))
+    first, last = (F.get(items, place)["metadata"]["name"] == digest for place in (0, 2))
+    return (
+        changes.withColumn("digest", F.hex(F.xxhash64("document")))
+        .withColumn("parsed", parsed)
+        .withColumn("pod", F.when(F.isnull("parsed.broken") & first & last, F.get(items, 1)))
+    )
 
 
 def parse_changes(changes: DataFrame) -> DataFrame:

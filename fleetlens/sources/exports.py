@@ -1,7 +1,8 @@
 """Exports that read back exactly as they were written, in any of the supported formats.
 
-CSV needs two conventions for that: a nested column is stored as JSON text, and text that looks
-like the null marker gets one more backslash.
+CSV needs two conventions for that. A nested column is stored as JSON text. And the NUL character,
+which Spark's CSV code drops, gets a hexadecimal escape, as does a backslash that would otherwise be
+read as such an escape or as the null marker.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +20,8 @@ def _to_cell(field: StructField) -> Column:
     if _is_nested(field):
         return F.to_json(field.name)
     if isinstance(field.dataType, StringType):
-        return F.regexp_replace(field.name, r"\A\\+N\z", r"\\$0")
+        unambiguous = F.regexp_replace(field.name, r"\\(?=N\z|x00|x5C)", r"\\x5C")
+        return F.replace(unambiguous, F.lit("\0"), F.lit(r"\x00"))
     return F.col(field.name)
 
 
@@ -27,7 +29,8 @@ def _from_cell(field: StructField) -> Column:
     if _is_nested(field):
         return F.from_json(field.name, field.dataType, {"mode": "FAILFAST"})
     if isinstance(field.dataType, StringType):
-        return F.regexp_replace(field.name, r"\A\\(\\+N)\z", "$1")
+        unambiguous = F.replace(field.name, F.lit(r"\x00"), F.lit("\0"))
+        return F.replace(unambiguous, F.lit(r"\x5C"), F.lit("\\"))
     return F.col(field.name)
 
 
