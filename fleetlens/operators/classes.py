@@ -22,6 +22,27 @@ def class_ancestors(job_classes: DataFrame) -> DataFrame:
     )
 
 
+def base_class_impact(job_classes: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Per base class, the classes that inherit from it and how much those are submitted."""
+    usage = (
+        submissions.select("submission_id", "submitted_at", F.col("classpath").alias("job_class"))
+        .distinct()
+        .groupBy("job_class")
+        .agg(F.count("*").alias("submissions"), F.max("submitted_at").alias("last_at"))
+    )
+    return (
+        _ancestry(job_classes)
+        .join(usage, "job_class", "left")
+        .groupBy(F.col("ancestor").alias("base_class"))
+        .agg(
+            F.count("*").alias("descendants"),
+            F.count("submissions").alias("submitted_descendants"),
+            F.coalesce(F.sum("submissions"), F.lit(0)).alias("submission_count"),
+            F.max("last_at").alias("last_submitted_at"),
+        )
+    )
+
+
 def resolution_orders(job_classes: DataFrame) -> DataFrame:
     """Each class's method resolution order, or that it cannot be loaded.
 

@@ -7,7 +7,7 @@ from fleetlens.functions.text import message_pattern, or_empty
 from fleetlens.functions.times import seconds_between
 from fleetlens.operators.matching import POD_NAME
 from fleetlens.operators.ordering import Ordering, stretches
-from fleetlens.operators.runs import DECIDED, ENDED_BADLY, FAILED, outcome_is
+from fleetlens.operators.runs import DECIDED, ENDED_BADLY, FAILED, NEVER_STARTED, outcome_is
 
 
 def startup_failures_by_image(runs: DataFrame, submissions: DataFrame) -> DataFrame:
@@ -34,6 +34,26 @@ def startup_failures_by_image(runs: DataFrame, submissions: DataFrame) -> DataFr
     )
 
 
+def abandoned_startups(runs: DataFrame) -> DataFrame:
+    """Per reason for giving up on a startup, how often the pod was later seen to finish after all.
+
+    A run counts under each fatal waiting reason of its deciding read, or else under TIMEOUT.
+    """
+    reasons = F.coalesce(F.array_distinct("stuck.state.waiting.reason"), F.array("outcome"))
+    failed = F.col("terminal_read.failed")
+    return (
+        runs.where(outcome_is(*NEVER_STARTED))
+        .withColumn("reason", F.explode(reasons))
+        .groupBy("reason")
+        .agg(
+            F.count("*").alias("run_count"),
+            F.count_if(~failed).alias("succeeded_anyway"),
+            F.count_if(failed).alias("failed_anyway"),
+            F.min(F.when(~failed, F.col("run_id"))).alias("example_run_id"),
+        )
+    )
+
+
 def top_failure_signatures(runs: DataFrame, top: int = 5) -> DataFrame:
     """Each namespace's commonest combinations of exit code, reason and message pattern."""
     signature = ["exit_code", "reason", "pattern"]

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import comma_list
-from fleetlens.functions.times import utc_day
+from fleetlens.functions.times import shifted, utc_day
 from fleetlens.operators.graphs import component_roots
+from fleetlens.operators.intervals import with_days
 from fleetlens.operators.joins import skew_join
 from fleetlens.operators.ordering import Ordering, with_running_max
 from fleetlens.operators.specs import APPLICATION
@@ -60,17 +61,21 @@ def missing_secrets(submissions: DataFrame, catalog: DataFrame) -> DataFrame:
 def secret_usage(submissions: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per lifetime of a secret, the submissions and applications that received it.
 
-    A reference meets only the lifetimes that touch its day, not the name's whole history.
+    Lifetimes are cut to the time in which their name was in use, and those that are then equal are
+    counted once. A reference meets only the periods that touch its day, not the name's history.
     """
-    references = secret_references(submissions).withColumn("day", utc_day("submitted_at"))
-    endless, day, at = F.col("deleted_at").isNull(), F.col("day"), F.col("submitted_at")
-    lifetime_days = skew_join(catalog, references.select(*SECRET, day).distinct(), SECRET).where(
-        (day >= utc_day("created_at")) & (endless | (day <= utc_day("deleted_at")))
+    references, at = secret_references(submissions), F.col("submitted_at")
+    period = [*SECRET, "start", "end"]
+    in_use = references.groupBy(*SECRET).agg(F.min(at).alias("start"), F.max(at).alias("end"))
+    lifetimes = skew_join(catalog, in_use, SECRET).withColumns(
+        {"start": F.greatest("created_at", "start"), "end": F.least("deleted_at", shifted("end", 1))}
     )
+    lifetimes = materialize(lifetimes.select("secret_id", *period))
+    period_days = with_days(lifetimes.select(*period).distinct(), "start", "end")
     usage = (
-        skew_join(references, lifetime_days, [*SECRET, "day"])
-        .where((at >= F.col("created_at")) & (endless | (at < F.col("deleted_at"))))
-        .groupBy("secret_id")
+        skew_join(references.withColumn("day", utc_day(at)), period_days, [*SECRET, "day"])
+        .where((at >= F.col("start")) & (at < F.col("end")))
+        .groupBy(*period)
         .agg(
             F.count("*").alias("submission_count"),
             F.count_distinct("application_name").alias("application_count"),
@@ -78,9 +83,9 @@ def secret_usage(submissions: DataFrame, catalog: DataFrame) -> DataFrame:
         )
     )
     return (
-        catalog.join(usage, "secret_id", "left")
+        catalog.join(skew_join(lifetimes, usage, period).drop(*period), "secret_id", "left")
         .fillna(0, ["submission_count", "application_count"])
-        .withColumn("unused", endless & (F.col("submission_count") == 0))
+        .withColumn("unused", F.isnull("deleted_at") & (F.col("submission_count") == 0))
         .drop("created_at", "deleted_at")
     )
 

@@ -16,10 +16,16 @@ def _binding_inputs(fleet: Fleet) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def class_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every class that each job class inherits from: whom a change of a base class reaches."""
+    """Every class that each job class inherits from, at any depth."""
     return classes.class_ancestors(Fleet(spark, data_dir)["job_classes"])
 
 
+def base_class_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many classes and submissions a change of each base class would reach."""
+    fleet = Fleet(spark, data_dir)
+    return classes.base_class_impact(fleet["job_classes"], fleet["submissions"])
+
+
 def class_resolution_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order in which each class inherits declarations, or that it cannot be loaded."""
     return classes.resolution_orders(Fleet(spark, data_dir)["job_classes"])

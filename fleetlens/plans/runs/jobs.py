@@ -126,6 +126,11 @@ def overdue_runs(spark: SparkSession, data_dir: str, *, factor: float = 3) -> Da
     return run_reports.overdue_runs(_runs(spark, data_dir), factor)
 
 
+def abandoned_startups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a pod ran to its end after its client gave up, so that a rerun doubles the work."""
+    return failures.abandoned_startups(_runs(spark, data_dir))
+
+
 def top_failure_signatures(spark: SparkSession, data_dir: str, *, top: int = 5) -> DataFrame:
     """The commonest ways in which jobs crash in each namespace."""
     return failures.top_failure_signatures(_runs(spark, data_dir), top)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.labels import selector_string
 from fleetlens.functions.text import folder_name
-from fleetlens.operators import identities, manifests, specs, submissions
+from fleetlens.operators import admission, identities, manifests, specs, submissions
 from fleetlens.sources.fleet import Fleet
 from fleetlens.sources.output import Output
 
@@ -69,6 +69,11 @@ def driver_manifests(
     )
 
 
+def admission_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names, labels and quantities of valid submissions that the cluster API would refuse."""
+    return admission.admission_errors(_requests(spark, data_dir))
+
+
 def application_spec_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -8,6 +8,15 @@ from fleetlens.sources.output import Output
 from fleetlens.streaming.runner import StreamJob
 
 
+def _thinned(rows: DataFrame) -> DataFrame:
+    """At most one copy of a row per input partition.
+
+    A stream drops duplicates only after a shuffle. Salting a first pass spreads the copies of a
+    much repeated row over many tasks.
+    """
+    return rows.withColumn("salt", F.spark_partition_id()).dropDuplicates().drop("salt")
+
+
 def fatal_counts(
     observations: DataFrame,
     width: str = "1 hour",
@@ -21,12 +30,15 @@ def fatal_counts(
     Only fatal reads enter the state, and ``max_lateness`` lets Spark forget closed windows.
     """
     containers = F.col("container_statuses"), F.col("init_container_statuses")
+    reason = F.explode(fatal_reasons(*containers)).alias("reason")
+    sightings = observations.where(cannot_start(*containers)).select(
+        "run_id", "seq", "namespace", "observed_at", reason
+    )
     if max_lateness:
-        observations = observations.withWatermark("observed_at", max_lateness)
+        sightings = sightings.withWatermark("observed_at", max_lateness)
     group = ["window", "namespace", "reason"]
     return (
-        observations.where(cannot_start(*containers))
-        .withColumn("reason", F.explode(fatal_reasons(*containers)))
+        _thinned(sightings)
         .withColumn("seq", F.explode(F.array("seq", F.lit(None))))
         .withColumn("window", F.window("observed_at", width, slide))
         .select(*group, "run_id", "seq", F.unix_micros("observed_at").alias("seen_us"))
@@ -50,7 +62,7 @@ class AlertStream(StreamJob):
 
     def __init__(self, counts: DataFrame, output: Output) -> None:
         super().__init__(counts, output)
-        self.alerts = output.table(self.name, counts.schema, ["window_start", "namespace", "reason"])
+        self.alerts = self.table(self.name, counts.schema, ["window_start", "namespace", "reason"])
 
     def apply_batch(self, rows: DataFrame, version: int) -> None:
         self.alerts.write(rows, version)

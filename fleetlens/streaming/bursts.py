@@ -7,7 +7,8 @@ from fleetlens.functions.times import HOUR_US, slot_start
 from fleetlens.operators.intervals import with_episode
 from fleetlens.operators.submissions import build_requests
 from fleetlens.sources.output import Output
-from fleetlens.streaming.runner import StreamJob
+from fleetlens.sources.scratch import staged
+from fleetlens.streaming.submissions import SubmissionStream
 
 IDENTITY = ["namespace", "selector"]
 BURST_SCHEMA = """namespace string, selector string, first_submitted_at timestamp,
@@ -25,8 +26,23 @@ def _combined(bursts: DataFrame, by: str) -> DataFrame:
     )
 
 
-class BurstStream(StreamJob):
-    """Keeps ``request_bursts`` from a stream of submissions without copies.
+def _slot_bursts(submissions: DataFrame, gap_us: int) -> DataFrame:
+    """Requests in one slot as wide as the gap always share a burst, so they merge at once."""
+    at = F.col("submitted_at")
+    singles = build_requests(submissions).withColumns(
+        {
+            "slot": slot_start(at, gap_us),
+            "first_submitted_at": at,
+            "last_submitted_at": at,
+            "suppressed": F.lit(0),
+            "changed": F.lit(True),
+        }
+    )
+    return _combined(singles, "slot").drop("slot")
+
+
+class BurstStream(SubmissionStream):
+    """Keeps ``request_bursts`` from a stream of submissions.
 
     A request at most ``gap_us`` after the previous one continues its burst. A late request may
     move a burst's start or bridge two bursts; the rows that it makes obsolete are then deleted.
@@ -37,25 +53,15 @@ class BurstStream(StreamJob):
     def __init__(self, submissions: DataFrame, output: Output, gap_us: int = HOUR_US) -> None:
         super().__init__(submissions, output)
         self.gap_us = gap_us
-        self.bursts = output.table(self.name, BURST_SCHEMA, [*IDENTITY, "first_submitted_at"])
+        self.bursts = self.table(self.name, BURST_SCHEMA, [*IDENTITY, "first_submitted_at"])
 
-    def reduce_batch(self, batch: DataFrame) -> DataFrame:
-        """Requests in one slot as wide as the gap always share a burst, so they merge at once."""
-        at = F.col("submitted_at")
-        singles = build_requests(batch).withColumns(
-            {
-                "slot": slot_start(at, self.gap_us),
-                "first_submitted_at": at,
-                "last_submitted_at": at,
-                "suppressed": F.lit(0),
-                "changed": F.lit(True),
-            }
-        )
-        return _combined(singles, "slot").drop("slot")
+    def apply_new(self, submissions: DataFrame, version: int) -> None:
+        with staged(self.output.spark, _slot_bursts(submissions, self.gap_us)) as fresh:
+            self._merge(fresh, version)
 
-    def apply_batch(self, rows: DataFrame, version: int) -> None:
-        known = self.bursts.read(before=version, among=rows.select(*IDENTITY))
-        pieces = rows.unionByName(known.withColumn("changed", F.lit(False)))
+    def _merge(self, fresh: DataFrame, version: int) -> None:
+        known = self.bursts.read(before=version, among=fresh.select(*IDENTITY))
+        pieces = fresh.unionByName(known.withColumn("changed", F.lit(False)))
         linked = with_episode(
             pieces, IDENTITY, "first_submitted_at", "last_submitted_at", self.gap_us
         )

@@ -22,9 +22,9 @@ class CensusStream(StreamJob):
         listed = pod_feed.listed_inventory(pods)
         counts = pod_feed.census(listed)
         unusable = pod_feed.unusable_changes(self.stream)
-        self.pods = output.table("state/pods", listed.schema, POD_NAME)
-        self.counts = output.table(self.name, counts.schema)
-        self.rejects = output.table("quarantine/pod_changes", unusable.schema, ["change_id"])
+        self.pods = self.table("state/pods", listed.schema, POD_NAME)
+        self.counts = self.table(self.name, counts.schema)
+        self.rejects = self.table("quarantine/pod_changes", unusable.schema, ["change_id"])
         self.pods.replace(listed, INITIAL_VERSION)
         self.counts.replace(counts, INITIAL_VERSION)
 

@@ -7,7 +7,7 @@ from fleetlens.operators.matching import lookup_unique
 from fleetlens.operators.submissions import build_requests, rejected_submissions
 from fleetlens.sources.output import Output
 from fleetlens.sources.schemas import TABLES
-from fleetlens.streaming.runner import StreamJob
+from fleetlens.streaming.submissions import SubmissionStream
 
 REQUEST_SCHEMA = """submission_id bigint, submitted_at timestamp, namespace string,
     pod_name string, image string, classpath string, memory_request string, cpu_request string,
@@ -16,21 +16,21 @@ REQUEST_SCHEMA = """submission_id bigint, submitted_at timestamp, namespace stri
 REJECT_SCHEMA = f"{TABLES['submissions'].schema}, errors string"
 
 
-class IntakeStream(StreamJob):
-    """Routes submissions without copies to ``accepted_requests`` or ``quarantine/intake``."""
+class IntakeStream(SubmissionStream):
+    """Routes each submission to ``accepted_requests`` or ``quarantine/intake``."""
 
     name = "accepted_requests"
 
     def __init__(self, submissions: DataFrame, pods: DataFrame, output: Output) -> None:
         super().__init__(submissions, output)
         self.pods = pods
-        self.requests = output.table(self.name, REQUEST_SCHEMA)
-        self.rejects = output.table("quarantine/intake", REJECT_SCHEMA)
+        self.requests = self.table(self.name, REQUEST_SCHEMA)
+        self.rejects = self.table("quarantine/intake", REJECT_SCHEMA)
 
-    def apply_batch(self, rows: DataFrame, version: int) -> None:
-        lookups = lookup_unique(build_requests(rows), self.pods)
+    def apply_new(self, submissions: DataFrame, version: int) -> None:
+        lookups = lookup_unique(build_requests(submissions), self.pods)
         self.requests.write(lookups.withColumn("matched_pod", F.col("pod.pod_name")), version)
-        self.rejects.write(rejected_submissions(rows), version)
+        self.rejects.write(rejected_submissions(submissions), version)
 
     def read(self) -> DataFrame:
         accepted = self.requests.read().select(

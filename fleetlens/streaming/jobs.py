@@ -2,8 +2,7 @@
 
 Without ``interval`` a job takes in all files present and returns the stored result; calling it
 again with the same ``output_dir`` continues from there. With one, such as ``"1 minute"``, it keeps
-running. ``files_per_batch`` bounds the size of a micro-batch. ``max_lateness``, such as
-``"5 days"``, trades completeness for bounded state; by default nothing is dropped.
+running. ``files_per_batch`` bounds the size of a micro-batch.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,6 @@ from fleetlens.streaming.bursts import BurstStream
 from fleetlens.streaming.census import CensusStream
 from fleetlens.streaming.intake import IntakeStream
 from fleetlens.streaming.outcomes import OutcomeStream
-from fleetlens.streaming.runner import first_deliveries
 from fleetlens.streaming.unwatched import WATCH_WITHIN_S, WatchStream
 
 
@@ -39,13 +37,11 @@ def stream_new_requests(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    max_lateness: str | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
     """Let through only the first request of each burst of one job identity."""
-    delivered = Fleet(spark, data_dir).stream("submissions", files_per_batch)
-    submissions = first_deliveries(delivered, max_lateness)
+    submissions = Fleet(spark, data_dir).stream("submissions", files_per_batch)
     return BurstStream(submissions, Output(spark, output_dir)).run(interval)
 
 
@@ -54,13 +50,12 @@ def stream_submission_intake(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    max_lateness: str | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
     """Validate arriving submissions, look up their pods, and store or quarantine them."""
     fleet = Fleet(spark, data_dir)
-    submissions = first_deliveries(fleet.stream("submissions", files_per_batch), max_lateness)
+    submissions = fleet.stream("submissions", files_per_batch)
     return IntakeStream(submissions, fleet["pods"], Output(spark, output_dir)).run(interval)
 
 
@@ -73,7 +68,11 @@ def stream_fatal_alerts(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Count the runs that show each fatal waiting reason, in sliding one-hour windows."""
+    """Count the runs that show each fatal waiting reason, in sliding one-hour windows.
+
+    ``max_lateness``, such as ``"5 days"``, bounds the state by dropping reads that come later than
+    that; by default none is dropped.
+    """
     reads = Fleet(spark, data_dir).stream("observations", files_per_batch)
     counts = fatal_counts(reads, max_lateness=max_lateness)
     return AlertStream(counts, Output(spark, output_dir)).run(interval)

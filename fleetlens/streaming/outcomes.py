@@ -62,8 +62,8 @@ class OutcomeStream(StreamJob):
         self, observations: DataFrame, output: Output, timeout_s: int = runs.STARTUP_TIMEOUT_S
     ) -> None:
         super().__init__(_with_blocks(observations, timeout_s), output)
-        self.blocks = output.table("state/read_blocks", self.stream.schema, _BLOCK_KEY)
-        self.outcomes = output.table(self.name, OUTCOME_SCHEMA)
+        self.blocks = self.table("state/read_blocks", self.stream.schema, _BLOCK_KEY)
+        self.outcomes = self.table(self.name, OUTCOME_SCHEMA)
 
     def reduce_batch(self, batch: DataFrame) -> DataFrame:
         return _merged(batch)

@@ -1,12 +1,15 @@
 """Running a stream into versioned tables, exactly once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from fleetlens.sources.output import Output
 from fleetlens.sources.scratch import staged
+from fleetlens.sources.versioned import VersionedTable
 
 INITIAL_VERSION = 0
 
@@ -14,15 +17,25 @@ INITIAL_VERSION = 0
 class StreamJob(ABC):
     """A stream of which each micro-batch becomes one version of the job's tables.
 
-    The checkpoint lies next to those tables, because neither makes sense without the other.
+    The checkpoint lies next to those tables, because neither makes sense without the other. Every
+    ``compact_every`` versions the tables are compacted, which bounds the folders a batch opens.
     """
 
     name: str
     output_mode = "append"
+    compact_every = 100
 
     def __init__(self, stream: DataFrame, output: Output) -> None:
         self.stream = stream
         self.output = output
+        self._tables: list[VersionedTable] = []
+
+    def table(
+        self, name: str, schema: StructType | str, keys: Sequence[str] = ()
+    ) -> VersionedTable:
+        """Declare one of the job's tables."""
+        self._tables.append(self.output.table(name, schema, keys))
+        return self._tables[-1]
 
     def reduce_batch(self, batch: DataFrame) -> DataFrame:
         """Shrink a micro-batch, without state, before it is staged for ``apply_batch``."""
@@ -57,19 +70,11 @@ class StreamJob(ABC):
         return self.read()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        version = INITIAL_VERSION + 1 + batch_id
         # Staging runs the stateful operators exactly once, and brings the rows back to the
         # caller's session, where adaptive execution is on and can split hot keys.
         with staged(self.output.spark, self.reduce_batch(batch)) as rows:
-            self.apply_batch(rows, INITIAL_VERSION + 1 + batch_id)
-
-
-def first_deliveries(submissions: DataFrame, max_lateness: str | None = None) -> DataFrame:
-    """A stream of submissions without copies.
-
-    All ids are remembered unless ``max_lateness`` is given. That bounds the state, at the price of
-    dropping submissions that come later than that.
-    """
-    if max_lateness is None:
-        return submissions.dropDuplicates(["submission_id"])
-    timed = submissions.withWatermark("submitted_at", max_lateness)
-    return timed.dropDuplicatesWithinWatermark(["submission_id"])
+            self.apply_batch(rows, version)
+        if version % self.compact_every == 0:
+            for table in self._tables:
+                table.compact()

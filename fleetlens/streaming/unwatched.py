@@ -39,8 +39,8 @@ class WatchStream(StreamJob):
         reads = observations.select(F.col("run_id").alias("submission_id"), "observed_at")
         super().__init__(submitted.unionByName(reads, allowMissingColumns=True), output)
         self.within_us = within_s * SECOND_US
-        self.watch = output.table(self.name, WATCH_SCHEMA, _ID)
-        self.early_reads = output.table("state/early_reads", EARLY_READ_SCHEMA, reads.columns)
+        self.watch = self.table(self.name, WATCH_SCHEMA, _ID)
+        self.early_reads = self.table("state/early_reads", EARLY_READ_SCHEMA, reads.columns)
 
     def apply_batch(self, rows: DataFrame, version: int) -> None:
         arrived = rows.where(F.isnotnull("namespace")).drop("observed_at")

@@ -72,19 +72,24 @@ def test_a_count_that_falls_to_zero_disappears(receive):
 
 
 def test_a_lateness_limit_drops_only_what_is_later_than_that(receive):
-    def deliver_at(*days: float):
+    def alerts_after(*days: float):
         stuck = waiting("ErrImagePull")
         reads = [read(int(day * DAY), 0, "Pending", day * DAY, stuck) for day in days]
-        submitted = [submission(int(day * DAY), day * DAY) for day in days]
-        limit = {"max_lateness": "1 day"}
-        alerts = receive(jobs.stream_fatal_alerts, limit, observations=reads)
-        return alerts, receive(jobs.stream_new_requests, limit, submissions=submitted)
-
-    deliver_at(5)
-    alerts, bursts = deliver_at(1, 4.5, 5)
-    kept = {(at(4.5 * DAY),), (at(5 * DAY),)}
-    assert set(rows_of(alerts.where("read_count = 1"), "first_seen_at")) == kept
-    assert set(rows_of(bursts.where("suppressed = 0"), "first_submitted_at")) == kept
+        return receive(jobs.stream_fatal_alerts, {"max_lateness": "1 day"}, observations=reads)
+
+    alerts_after(5)
+    alerts = rows_of(alerts_after(1, 4.5, 5), "first_seen_at", "read_count")
+    assert alerts == [(at(4.5 * DAY), 1)] * 4 + [(at(5 * DAY), 1)] * 4
+
+
+def test_compaction_between_batches_changes_nothing(spark, tmp_path, odd_tables, odd_dir):
+    for part in range(3):
+        deliver(tmp_path, observations=odd_tables["observations"][part::3])
+    reads = Fleet(spark, str(tmp_path)).stream("observations", files_per_batch=1)
+    job = OutcomeStream(reads, Output(spark, str(tmp_path / "out")))
+    job.compact_every = 2
+    assert_matches_sql(job.run(), "stream_run_outcomes", odd_dir)
+    assert not [name for name in job.read().inputFiles() if "/version=1/" in name]
 
 
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
