@@ -42,7 +42,7 @@ def train(examples: DataFrame, family: str, model: Output) -> None:
             family=family, labelCol="target", regParam=REGULARIZATION, tol=1e-4
         ),
     ]
-    described = track_records.with_records_of_other_weeks(examples, weekly, average)
+    described = track_records.with_held_out_records(examples, weekly, average)
     with staged(model.spark, described) as rows:
         Pipeline(stages=stages).fit(rows).write().overwrite().save(model.path("regression"))
 
@@ -58,7 +58,8 @@ def score(submissions: DataFrame, model: Output, *kept: str) -> DataFrame:
     weekly = read_table(model.spark, model.path("track_records"), schema=_RECORD_SCHEMA)
     described = track_records.with_records(submissions, weekly, average, *kept)
     scored = PipelineModel.load(model.path("regression")).transform(described)
-    return scored.select("submission_id", *kept, "prediction")
+    # The last digits depend on the order in which tasks summed, and would differ from run to run.
+    return scored.select("submission_id", *kept, F.round("prediction", 6).alias("prediction"))
 
 
 def _forecast(

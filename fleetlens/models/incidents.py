@@ -63,16 +63,18 @@ def _suspects() -> Column:
         suspect("HOUR", F.format_string("%s %02d:00", utc_day("decided_at").cast("string"), hour)),
     )
     names = F.array_distinct(comma_list(F.col("secrets_csv")))
-    return F.concat(fixed, F.transform(names, lambda name: suspect("SECRET", qualified(name), name)))
+    secrets = F.transform(names, lambda name: suspect("SECRET", qualified(name), name))
+    return F.concat(fixed, secrets)
 
 
 def _cases(runs: DataFrame, submissions: DataFrame) -> DataFrame:
     """Every decided run with its suspects and, if it ended badly, its symptom."""
     waiting, ended = F.get("stuck.state.waiting", 0), F.get("crashed.state.terminated", 0)
+    complaint = {part: F.coalesce(waiting[part], ended[part]) for part in ("reason", "message")}
     specs = submissions.select(F.col("submission_id").alias("run_id"), "image", "secrets_csv")
     return (
         runs.where(outcome_is(*DECIDED))
-        .withColumns({part: F.coalesce(waiting[part], ended[part]) for part in ("reason", "message")})
+        .withColumns(complaint)
         .join(specs.dropDuplicates(["run_id"]), "run_id", "left")
         .select(
             "run_id",

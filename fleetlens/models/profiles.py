@@ -24,7 +24,7 @@ def application_profiles(runs: DataFrame) -> DataFrame:
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 5, seed: int = 1) -> DataFrame:
-    """Add a k-means ``cluster`` over the standardized measures; counts and times go by logarithm."""
+    """Add a k-means ``cluster`` over standardized measures; counts and times go by logarithm."""
     profiles = materialize(profiles)
     measures = [F.log("run_count"), F.log1p("mean_elapsed_s"), F.col("failure_share")]
     spreads = [F.struct(F.avg(m), F.stddev_pop(m), F.min(m) < F.max(m)) for m in measures]

@@ -52,14 +52,16 @@ def weekly_records(examples: DataFrame) -> DataFrame:
     )
 
 
-def with_records(submissions: DataFrame, weekly: DataFrame, average: float, *kept: str) -> DataFrame:
+def with_records(
+    submissions: DataFrame, weekly: DataFrame, average: float, *kept: str
+) -> DataFrame:
     """Per submission and trait, how far the trait's record lies above the fleet's ``average``."""
     overall = weekly.groupBy(*_RECORD).agg(*(F.sum(n).alias(n) for n in ("runs", "total")))
     joined = skew_join(_by_trait(submissions, *kept), overall, _RECORD, "left")
-    return _one_column_per_trait(joined, average, kept)
+    return _one_column_per_trait(joined, average, *kept)
 
 
-def with_records_of_other_weeks(examples: DataFrame, weekly: DataFrame, average: float) -> DataFrame:
+def with_held_out_records(examples: DataFrame, weekly: DataFrame, average: float) -> DataFrame:
     """As ``with_records`` for training, leaving out each example's own week.
 
     An example then learns neither its own result nor that of the incident it was part of, just as
@@ -68,10 +70,10 @@ def with_records_of_other_weeks(examples: DataFrame, weekly: DataFrame, average:
     record = Window.partitionBy(*_RECORD)
     others = weekly.withColumns({n: F.sum(n).over(record) - F.col(n) for n in ("runs", "total")})
     dated = _by_trait(examples, utc_week("submitted_at").alias("week"), "target")
-    return _one_column_per_trait(skew_join(dated, others, [*_RECORD, "week"]), average, ["target"])
+    return _one_column_per_trait(skew_join(dated, others, [*_RECORD, "week"]), average, "target")
 
 
-def _one_column_per_trait(joined: DataFrame, average: float, kept) -> DataFrame:
+def _one_column_per_trait(joined: DataFrame, average: float, *kept: str) -> DataFrame:
     lead = (F.col("total") - F.col("runs") * average) / (F.col("runs") + PRIOR_RUNS)
     columns = [
         F.coalesce(F.max(F.when(F.col("trait") == place, lead)), F.lit(0.0)).alias(name)

@@ -21,7 +21,7 @@ def _worked() -> Column:
 
 
 def retry_outcomes(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """The result of each status read under a limit on attempts, with waits of 1, 2, 4... seconds."""
+    """The result of each status read under a limit on attempts, waiting 1, 2, 4... seconds."""
     first_ok, last = F.col("first_ok"), F.col("last")
     used = F.coalesce(first_ok, last["attempt"])
     status = F.when(first_ok.isNotNull(), "OK").when(used == max_attempts, EXHAUSTED)
@@ -43,7 +43,7 @@ def retry_outcomes(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Dat
 
 
 def hourly_health(attempts: DataFrame) -> DataFrame:
-    """Attempts, calls, retries, failures and the exact 95th latency percentile per hour and verb."""
+    """Attempts, calls, retries, failures and exact 95th latency percentile per hour and verb."""
     keys = ["hour_start", "verb"]
     tries = attempts.select(
         "call_id",

@@ -9,7 +9,7 @@ from fleetlens.operators.joins import skew_join
 
 
 def _ancestry(job_classes: DataFrame) -> DataFrame:
-    steps = job_classes.select(F.col("job_class").alias("source"), F.explode("bases").alias("target"))
+    steps = job_classes.select("job_class", F.explode("bases")).toDF("source", "target")
     paths = shortest_paths(steps.dropna())
     return paths.withColumnsRenamed({"source": "job_class", "target": "ancestor"})
 

@@ -68,7 +68,8 @@ def daily_peaks(spans: DataFrame) -> DataFrame:
     """
     scope = ["namespace", "day"]
     ordering = Ordering.by_time(scope, "at")
-    earlier = Window.partitionBy(*scope).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    by_minute = Window.partitionBy(*scope).orderBy("minute")
+    earlier = by_minute.rowsBetween(Window.unboundedPreceding, -1)
 
     def highest(level: str) -> list[Column]:
         first_at = F.min_by("at", F.struct(-F.col(level), "at"))

@@ -70,5 +70,7 @@ def _small_star(links: DataFrame, scope: Sequence[str]) -> DataFrame:
 def _are_stars(links: DataFrame, scope: Sequence[str]) -> bool:
     """Whether every node that links to a root is on no other link."""
     ends = links.select(*scope, F.posexplode(F.array("root", "node")).alias("is_upper", "end"))
-    uses = ends.groupBy(*scope, "end").agg(F.max("is_upper").alias("upper"), F.count("*").alias("n"))
-    return uses.where("upper = 1 AND n > 1").isEmpty()
+    uses = ends.groupBy(*scope, "end").agg(
+        F.max("is_upper").alias("upper"), F.count("*").alias("links")
+    )
+    return uses.where("upper = 1 AND links > 1").isEmpty()

@@ -12,8 +12,8 @@ from fleetlens.operators.submissions import valid_submissions
 
 def _with_cleanup_due(pods: DataFrame, runs: DataFrame) -> DataFrame:
     """Names recur, so a run that finished before a pod was created concerns an older pod."""
-    finishes = runs.where("cleanup").groupBy(*POD_NAME).agg(F.max("decided_at").alias("last_finish"))
-    due = (F.col("last_finish") >= F.col("created_at")).eqNullSafe(True)
+    finishes = runs.where("cleanup").groupBy(*POD_NAME).agg(F.max("decided_at").alias("done_at"))
+    due = (F.col("done_at") >= F.col("created_at")).eqNullSafe(True)
     return pods.join(finishes, POD_NAME, "left").select(*pods.columns, due.alias("due"))
 
 

@@ -95,7 +95,7 @@ def reconcile_requests(requests: DataFrame, pods: DataFrame) -> DataFrame:
         F.col("creator.first_submission_id").alias("creator_id"),
         F.when(status != AMBIGUOUS, F.coalesce("pod.pod_name", "pod_name")).alias("pod_name"),
     )
-    action = F.when(F.col("submission_id") == F.col("creator_id"), CREATE).otherwise(F.col("action"))
+    action = F.coalesce(F.when(F.col("submission_id") == F.col("creator_id"), CREATE), "action")
     return skew_join(requests.drop("pod_name"), decisions, ["identity"]).select(
         "submission_id", "namespace", action.alias("action"), "pod_name"
     )

@@ -67,9 +67,8 @@ def secret_usage(submissions: DataFrame, catalog: DataFrame) -> DataFrame:
     references, at = secret_references(submissions), F.col("submitted_at")
     period = [*SECRET, "start", "end"]
     in_use = references.groupBy(*SECRET).agg(F.min(at).alias("start"), F.max(at).alias("end"))
-    lifetimes = skew_join(catalog, in_use, SECRET).withColumns(
-        {"start": F.greatest("created_at", "start"), "end": F.least("deleted_at", shifted("end", 1))}
-    )
+    start, end = F.greatest("created_at", "start"), F.least("deleted_at", shifted("end", 1))
+    lifetimes = skew_join(catalog, in_use, SECRET).withColumns({"start": start, "end": end})
     lifetimes = materialize(lifetimes.select("secret_id", *period))
     period_days = with_days(lifetimes.select(*period).distinct(), "start", "end")
     usage = (

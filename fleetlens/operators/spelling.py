@@ -28,14 +28,14 @@ def nearest_spellings(
     """
     parts = max_distance + 1
     probes = [
-        F.struct(F.lit(extra).alias("extra"), F.lit(part).alias("part"), F.lit(shift).alias("shift"))
+        F.struct(F.lit(extra), F.lit(part), F.lit(shift))
         for extra in range(-max_distance, parts)
         for part in range(parts)
         for shift in range(-part, part + 1)
         if abs(extra - shift) <= max_distance - part
     ]
     sought = (
-        words.select(*scope, "word", F.inline(F.array(*probes)))
+        words.select(*scope, "word", F.inline(F.array(*probes)).alias("extra", "part", "shift"))
         .withColumn("length", F.length("word") - F.col("extra"))
         .withColumn("segment", _segment("word", parts, F.col("shift")))
     )

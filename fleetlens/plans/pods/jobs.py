@@ -173,14 +173,15 @@ def merge_pod_changes(
 ) -> DataFrame:
     """Merge the feed of pod creations, updates and deletions into the stored inventory.
 
-    Keeps ``tracked_pods``, which the first run starts from the listing, and writes
-    ``quarantine/pod_documents``. Later runs may bring any changes, in any order or again.
+    Keeps ``tracked_pods``, which the first run starts from the listing, and
+    ``quarantine/unmerged_changes``. Later runs may bring any changes, in any order or again.
     """
     fleet, output = Fleet(spark, data_dir), Output(spark, output_dir)
     listed = pod_feed.listed_inventory(fleet["pods"])
     table = output.table("tracked_pods", listed.schema, POD_NAME)
     table.replace(listed, version=0)
     with staged(spark, pod_feed.parse_changes(fleet["pod_changes"])) as parsed:
-        output.quarantine("pod_documents", pod_feed.unusable_changes(parsed))
+        unusable = pod_feed.unusable_changes(parsed)
+        output.table("quarantine/unmerged_changes", unusable.schema, ["change_id"]).write(unusable)
         table.write(pod_feed.inventory_updates(parsed, table.read()))
     return _labels_as_text(table.read().where("NOT removed").drop("removed"))

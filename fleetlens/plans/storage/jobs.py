@@ -17,8 +17,6 @@ from fleetlens.sources.object_store import ObjectStore, require_safe_commits
 from fleetlens.sources.output import Output
 from fleetlens.sources.schemas import TABLES
 
-ARCHIVE = "status_archive"
-
 
 def input_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan every input table with its declared schema, and count its rows, keys and copies."""
@@ -60,7 +58,7 @@ def archive_observations(
 
     Replaces ``status_archive``. Further keywords are Hadoop settings for the write.
     """
-    archive = StatusArchive(spark, Output(spark, output_dir).path(ARCHIVE), committer_settings)
+    archive = StatusArchive(Output(spark, output_dir), committer_settings)
     archive.replace(Fleet(spark, data_dir)["observations"])
     return archive_reports.archive_contents(archive.read())
 
@@ -73,7 +71,7 @@ def backfill_late_observations(
     Adds to ``status_archive`` whatever it lacks, so it can be repeated or restarted at any point.
     """
     reads = Fleet(spark, data_dir)["observations"]
-    archive = StatusArchive(spark, Output(spark, output_dir).path(ARCHIVE))
+    archive = StatusArchive(Output(spark, output_dir))
     archive.add(reads.where(~archive_reports.is_late()))
     archive.add(reads.where(archive_reports.is_late()))
     return archive_reports.lateness_by_day(archive.read())
@@ -92,10 +90,9 @@ def object_store_commit(
     Replaces ``status_archive``. An ``s3a://`` folder is written with the pod's own credentials and
     the directory committer; other filesystems ignore those settings and use their own committer.
     """
-    uri = Output(spark, output_dir).path(ARCHIVE)
-    require_safe_commits(spark, uri)
-    reads = Fleet(spark, data_dir)["observations"]
-    archive = StatusArchive(spark, uri, ObjectStore(endpoint, region).hadoop_options())
+    reads, store = Fleet(spark, data_dir)["observations"], ObjectStore(endpoint, region)
+    archive = StatusArchive(Output(spark, output_dir), store.hadoop_options())
+    require_safe_commits(spark, archive.uri)
     archive.replace(reads)
     return archive_reports.verify_archive(archive.read(), reads)
 
@@ -135,6 +132,6 @@ def entry_point_table_copy(
     arguments = [
         "--application-name=line-item-copy",
         f"--input-path={child(data_dir, 'lineitem.parquet')}",
-        f"--output-path={Output(spark, output_dir).path('line_items')}",
+        f"--output-path={Output(spark, output_dir).folder}",
     ]
     return job_class.from_arguments(arguments).run(spark)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.entrypoints import Job, Option
-from fleetlens.sources.files import read_table, write_table
+from fleetlens.sources.files import read_table
+from fleetlens.sources.output import Output
 from fleetlens.sources.schemas import LINE_ITEMS
 
 
@@ -12,19 +13,13 @@ class CopyLineItems(Job):
     """Copy line items into a folder per year of shipping, and count what was stored."""
 
     input_path = Option("Parquet file or folder of line items")
-    output_path = Option("folder of the copy, which replaces an earlier one")
+    output_path = Option("folder in which the copy, line_items, replaces an earlier one")
 
     def run(self, spark: SparkSession) -> DataFrame:
         items = read_table(spark, self.input_path, schema=LINE_ITEMS)
         dated = items.withColumn("ship_year", F.year("l_shipdate"))
-        write_table(
-            dated,
-            self.output_path,
-            mode="overwrite",
-            partition_by=["ship_year"],
-            partitionOverwriteMode="static",
-        )
-        stored = read_table(spark, self.output_path, schema=dated.schema)
+        output = Output(spark, self.output_path)
+        stored = output.publish("line_items", dated, partition_by=["ship_year"])
         return stored.groupBy("ship_year").agg(
             F.count("*").alias("line_count"),
             F.count_distinct("l_orderkey").alias("order_count"),

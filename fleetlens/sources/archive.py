@@ -2,25 +2,25 @@
 
 import secrets
 from collections.abc import Mapping
-from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.times import utc_day
 from fleetlens.sources.files import hadoop_path, read_table, write_table
+from fleetlens.sources.output import Output
 from fleetlens.sources.schemas import TABLES
 
 _LOG = TABLES["observations"]
 
 
-@dataclass(frozen=True)
 class StatusArchive:
-    """An archive at ``uri``; ``options`` are Hadoop settings such as the committer's."""
+    """The archive in an output folder; ``options`` are Hadoop settings such as the committer's."""
 
-    spark: SparkSession
-    uri: str
-    options: Mapping[str, str] = field(default_factory=dict)
+    def __init__(self, output: Output, options: Mapping[str, str] | None = None) -> None:
+        self.spark = output.spark
+        self.uri = output.path("status_archive")
+        self.options = dict(options or {})
 
     def read(self) -> DataFrame:
         """The stored reads with their ``day``; a filter on that opens only those folders."""
@@ -41,12 +41,12 @@ class StatusArchive:
             days = observations.agg(F.collect_set(utc_day("observed_at"))).first()[0]
             stored = self.read().where(F.col("day").isin(days))
             reads = reads.join(stored, list(_LOG.key), "left_anti")
-        # Appends share one staging folder by default, and would commit what a killed job left there.
+        # By default appends share a staging folder, and commit what a killed job left there.
         own_staging = {"mapreduce.job.application.attempt.id": str(1 + secrets.randbits(30))}
         self._write(reads, "append", own_staging)
 
     def _write(self, reads: DataFrame, mode: str, settings: dict[str, str]) -> None:
-        write_table(reads, self.uri, "parquet", mode, ["day"], **{**self.options, **settings})
+        write_table(reads, self.uri, "parquet", mode, ["day"], **(self.options | settings))
 
 
 def _dated(observations: DataFrame) -> DataFrame:

@@ -223,7 +223,7 @@ class OddFleet(Random):
         }
         pod.pop(self.choice([*pod, *["none"] * 8]), None)
         text = json.dumps(pod, indent=self.choice([None, 1]), ensure_ascii=self.random() < 0.5)
-        broken = [None, "", "null", "7", "{}", text[:-1], f"[{text}]", text + text, f"{text},{text}"]
+        broken = [None, "", "null", "7", "{}", text[:-1], f"[{text}]", text * 2, f"{text},{text}"]
         return {
             "change_id": number,
             "received_at": at(self.moment()),

@@ -1,5 +1,5 @@
 from fleetlens.operators import api_calls
-from tests.builders import DAY, at, attempt, frame
+from tests.builders import at, attempt, frame
 from tests.comparing import rows_of
 
 CALLS = {
@@ -48,13 +48,13 @@ def test_the_latency_percentile_is_a_value_at_an_exact_rank():
 
 
 def test_an_outage_spans_midnight_but_not_a_slot_that_is_half_good_or_too_quiet():
-    slots = {DAY - 300: (5, 0), DAY: (3, 2), DAY + 300: (3, 3), DAY + 600: (5, 0), DAY + 900: (4, 0)}
+    slots = {-300: (5, 0), 0: (3, 2), 300: (3, 3), 600: (5, 0), 900: (4, 0)}
     rows = [
         attempt(start + n, 1, n >= bad, start, submission_id=n)
         for start, (bad, good) in slots.items()
         for n in range(bad + good)
     ]
     assert rows_of(api_calls.outage_windows(frame("attempts", rows * 2))) == [
-        (at(DAY - 300), at(DAY + 300), 10, 8, 5),
-        (at(DAY + 600), at(DAY + 900), 5, 5, 5),
+        (at(-300), at(300), 10, 8, 5),
+        (at(600), at(900), 5, 5, 5),
     ]

@@ -66,7 +66,8 @@ def test_a_report_takes_its_parameters_as_options_and_is_stored(main, spark, tmp
     data_dir = deliver(tmp_path, observations=[read(1, 0, "Pending", 20)])
     paths = "--input-path", data_dir, "--output-path", tmp_path
     assert main("startup_outcomes", *paths, "--timeout-s", 10) == cli.EXIT_OK
-    assert rows_of(spark.read.parquet(str(tmp_path / "startup_outcomes")), "startup") == [("TIMEOUT",)]
+    stored = spark.read.parquet(str(tmp_path / "startup_outcomes"))
+    assert rows_of(stored, "startup") == [("TIMEOUT",)]
 
 
 def test_every_job_can_be_started_and_is_documented():
@@ -96,4 +97,5 @@ def test_the_command_line_from_end_to_end(spark, small_dir, tmp_path):
     paths = "--input-path", small_dir, "--output-path", str(tmp_path)
     command = [sys.executable, "-m", "fleetlens", "run_outcomes", *paths]
     subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=300)
-    assert_matches_sql(spark.read.parquet(str(tmp_path / "run_outcomes")), "run_outcomes", small_dir)
+    stored = spark.read.parquet(str(tmp_path / "run_outcomes"))
+    assert_matches_sql(stored, "run_outcomes", small_dir)

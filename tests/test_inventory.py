@@ -44,7 +44,8 @@ def test_only_exactly_one_json_object_is_a_document():
         f"\r\n {GOOD}\t": "OK",
     }
     rows = [change(number, "ADDED", document) for number, document in enumerate(documents)]
-    statuses = dict(rows_of(pod_feed.parse_changes(frame("pod_changes", rows)), "change_id", "status"))
+    parsed = pod_feed.parse_changes(frame("pod_changes", rows))
+    statuses = dict(rows_of(parsed, "change_id", "status"))
     assert {document: statuses[n] for n, document in enumerate(documents)} == documents
 
 

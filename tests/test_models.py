@@ -53,7 +53,7 @@ class TestForecasts:
 
     @pytest.mark.parametrize(("job", "column"), FORECASTS)
     @pytest.mark.parametrize("phases", [[], ["Succeeded"], ["Succeeded", "Succeeded", "Failed"]])
-    def test_little_or_no_history_still_gives_a_forecast(self, spark, tmp_path, job, column, phases):
+    def test_little_or_no_history_gives_a_forecast(self, spark, tmp_path, job, column, phases):
         data_dir = deliver(
             tmp_path,
             submissions=[*map(submission, range(3)), submission(9, 30 * DAY, image="unseen")],
@@ -78,7 +78,7 @@ class TestProfiles:
 
     @pytest.mark.parametrize("durations", [[], [5, 5], [5, 5, 900]])
     def test_fewer_points_than_clusters(self, spark, tmp_path, durations):
-        reads = [run(n, "Succeeded", 0, end, pod_name=f"app {n}") for n, end in enumerate(durations)]
+        reads = [run(n, "Succeeded", 0, end, pod_name=str(n)) for n, end in enumerate(durations)]
         result = jobs.cluster_application_profiles(spark, deliver(tmp_path, observations=reads))
         rows = rows_of(result, "mean_elapsed_s", "cluster")
         assert len(rows) == len(durations)
@@ -94,7 +94,8 @@ class TestIncidents:
             place = {"namespace": spec.pop("namespace", f"space-{n % 7}")}
             phase = "Failed" if container else "Succeeded"
             submitted.append(submission(n, seconds, **place, **{"image": f"ok:{n % 11}"} | spec))
-            reads.append(run(n, phase, seconds, seconds + 9, container, pod_name=f"a{n % 50}", **place))
+            place["pod_name"] = f"a{n % 50}"
+            reads.append(run(n, phase, seconds, seconds + 9, container, **place))
             if cause:
                 planted.setdefault(cause, set()).add(n)
 
@@ -105,7 +106,8 @@ class TestIncidents:
             unpullable = waiting(reason, 'no answer for "gone:1"')
             add(n % 2 * 20 * DAY + n * HOUR, unpullable, ("IMAGE", "gone:1", n % 2), image="gone:1")
             no_secret = waiting("CreateContainerConfigError", 'no secret called "db"')
-            add(n * DAY, no_secret, ("SECRET", "space-1/db"), namespace="space-1", secrets_csv="s3,db")
+            needs_secret = {"namespace": "space-1", "secrets_csv": "s3,db"}
+            add(n * DAY, no_secret, ("SECRET", "space-1/db"), **needs_secret)
             add(n * DAY, exited(1, "Error", f"bad row {n}"), ("IMAGE", "buggy:2"), image="buggy:2")
             lost = exited(1, None, f" Lost  link after {n} ms\ntrace {n}")
             add(2 * DAY + 60 * n, lost, ("HOUR", "2025-03-26 00:00"))

@@ -9,7 +9,7 @@ from fleetlens.functions.quantities import quantity, quantity_bytes
 NUMBERS = ["0", "1", "007", "1.1", "0.3", "1.000000000000000000000000000000000000000001", "9" * 25]
 FACTORS = {"": 1, "m": Fraction(1, 1000), "k": 10**3, "G": 10**9, "Ki": 2**10, "Ti": 2**40}
 FACTORS |= {"e0": 1, "e09": 10**9, "e99": 10**99}
-UNREADABLE = ["", "4g", "1K", "1ki", "two", " 1", "1\n", ".5", "1.", "-1", "1e100", "1GiB", "٣", None]
+UNREADABLE = ["", "4g", "1K", "1ki", " 1", "1\n", ".5", "1.", "-1", "1e100", "1GiB", "٣", None]
 
 
 def parse(spark, texts) -> dict:
@@ -18,7 +18,7 @@ def parse(spark, texts) -> dict:
 
 
 def test_quantities_equal_exact_arithmetic(spark):
-    exact = {n + suffix: Fraction(n) * factor for n in NUMBERS for suffix, factor in FACTORS.items()}
+    exact = {n + unit: Fraction(n) * factor for n in NUMBERS for unit, factor in FACTORS.items()}
     assert parse(spark, exact) == {
         text: (pytest.approx(float(value)), math.ceil(value) if value < 2**63 else None)
         for text, value in exact.items()

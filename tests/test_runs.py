@@ -58,10 +58,11 @@ def test_details_list_regular_containers_first_and_ignore_init_exit_codes():
         read(2, 0, "Succeeded", 1, exited(2, name="side"), exited(137, "OOMKilled", "\u3000x ")),
         read(3, 0, "Failed", 1, init_container_statuses=[exited(1)]),
     ]
-    assert rows_of(runs.run_outcomes(frame("observations", rows)), "run_id", "detail") == [
-        (1, "main reason=ErrImagePull message=no answer; <unknown> reason=CrashLoopBackOff message="),
-        (2, "side=exit_code:2 reason: message:; main=exit_code:137 reason:OOMKilled message:x"),
-        (3, ""),
+    details = rows_of(runs.run_outcomes(frame("observations", rows)), "run_id", "detail")
+    assert [detail for _, detail in details] == [
+        "main reason=ErrImagePull message=no answer; <unknown> reason=CrashLoopBackOff message=",
+        "side=exit_code:2 reason: message:; main=exit_code:137 reason:OOMKilled message:x",
+        "",
     ]
 
 

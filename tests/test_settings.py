@@ -17,7 +17,8 @@ def layered(*sessions: dict):
 def test_the_highest_layer_wins_even_with_null_but_an_empty_package_list_is_no_layer():
     own = {settings.PACKAGES: "g:user:1", PARALLELISM: None}
     sessions = layered(
-        session(1, extra_conf=own, jars_packages=""), session(2, extra_conf=own, jars_packages="g:a:2")
+        session(1, extra_conf=own, jars_packages=""),
+        session(2, extra_conf=own, jars_packages="g:a:2"),
     )
     effective = {row[:2]: row[2:] for row in rows_of(settings.effective_settings(sessions))}
     assert effective[1, settings.PACKAGES] == ("g:user:1", 2)
@@ -48,7 +49,7 @@ def test_a_value_that_only_moves_to_another_layer_is_no_drift():
 
 
 def test_an_implausibly_large_table_of_defaults_is_refused(spark):
-    text = F.col("id").cast("string")
-    defaults = spark.range(settings.MAX_DEFAULTS + 1).select(text, text)
+    text, columns = F.col("id").cast("string"), ["conf_key", "conf_value"]
+    defaults = spark.range(settings.MAX_DEFAULTS + 1).select(text, text).toDF(*columns)
     with pytest.raises(ValueError, match="default settings"):
-        settings.layered_sessions(frame("spark_sessions", []), defaults.toDF("conf_key", "conf_value"))
+        settings.layered_sessions(frame("spark_sessions", []), defaults)

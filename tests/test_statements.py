@@ -1,19 +1,29 @@
 """Every job whose result SQL can state returns exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fleetlens.plans.catalog import JOBS
 from fleetlens.plans.statements import has_statement
 from tests.comparing import assert_matches_sql
 
-STATED = sorted(filter(has_statement, JOBS))
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir, sample_dir):
+    """The selected comparisons, run a few at a time because small jobs leave most cores idle."""
+    folders = {"odd": odd_dir, "sample": sample_dir}
+
+    def compare(name: str, fleet: str) -> int:
+        return assert_matches_sql(JOBS[name](spark, folders[fleet]), name, folders[fleet])
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_sql_on_awkward_rows(spark, odd_dir, name):
-    assert assert_matches_sql(JOBS[name](spark, odd_dir), name, odd_dir) > 0
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {item: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_sql_on_the_sample_fleet(spark, sample_dir, name):
-    assert assert_matches_sql(JOBS[name](spark, sample_dir), name, sample_dir) > 0
+@pytest.mark.parametrize("fleet", ["odd", "sample"])
+@pytest.mark.parametrize("name", sorted(filter(has_statement, JOBS)))
+def test_job_matches_its_sql(request, comparisons, name, fleet):
+    assert comparisons[request.node].result() > 0, f"{name} finds nothing in the {fleet} fleet"

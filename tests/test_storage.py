@@ -86,7 +86,7 @@ class TestArchive:
 
     @pytest.fixture
     def archive(self, spark, tmp_path):
-        archive = StatusArchive(spark, str(tmp_path / "archive"))
+        archive = StatusArchive(Output(spark, str(tmp_path)))
         archive.replace(frame("observations", self.READS * 2))
         return archive
 
@@ -115,15 +115,16 @@ class TestArchive:
     def test_verification_finds_changed_and_missing_reads(self, archive):
         logged = [self.READS[0], self.READS[1] | {"phase": "Succeeded"}, read(2, 0, None, 2 * DAY)]
         verdicts = verify_archive(archive.read(), frame("observations", logged))
-        assert [row[1:] for row in rows_of(verdicts)] == [(1, 1, True), (1, 1, False), (1, 0, False)]
+        counts = [row[1:] for row in rows_of(verdicts)]
+        assert counts == [(1, 1, True), (1, 1, False), (1, 0, False)]
 
     def test_archiving_replaces_earlier_days_and_uses_the_callers_committer(self, spark, tmp_path):
-        output = tmp_path / "out"
-        jobs.archive_observations(spark, deliver(tmp_path / "a", observations=self.READS), str(output))
+        output, earlier = tmp_path / "out", deliver(tmp_path / "a", observations=self.READS)
+        jobs.archive_observations(spark, earlier, str(output))
         unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
         later = deliver(tmp_path / "b", observations=[self.LATE])
         jobs.archive_observations(spark, later, str(output), **unmarked)
-        assert [path.name for path in (output / jobs.ARCHIVE).iterdir()] == ["day=2025-03-25"]
+        assert [path.name for path in (output / "status_archive").iterdir()] == ["day=2025-03-25"]
 
 
 class TestObjectStore:

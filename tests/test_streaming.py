@@ -4,7 +4,18 @@ from fleetlens.sources.fleet import Fleet
 from fleetlens.sources.output import Output
 from fleetlens.streaming import jobs
 from fleetlens.streaming.outcomes import READS_PER_BLOCK, OutcomeStream
-from tests.builders import DAY, HOUR, at, change, deliver, pod, pod_document, read, submission, waiting
+from tests.builders import (
+    DAY,
+    HOUR,
+    at,
+    change,
+    deliver,
+    pod,
+    pod_document,
+    read,
+    submission,
+    waiting,
+)
 from tests.comparing import assert_matches_sql, rows_of
 from tests.stopping import stopped_while_writing
 
