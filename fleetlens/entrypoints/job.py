@@ -32,6 +32,17 @@ class _OptionParser(argparse.ArgumentParser):
         raise LaunchError(f"{self.prog}: {message}")
 
 
+def _with_values_attached(arguments: Sequence[str], flags: Sequence[str]) -> list[str]:
+    """Whatever follows a known option is its value, even if it starts with a hyphen."""
+    attached = []
+    for argument in arguments:
+        if attached and attached[-1] in flags:
+            attached[-1] += f"={argument}"
+        else:
+            attached.append(argument)
+    return attached
+
+
 class Job(ABC):
     """Base class of all jobs. On an instance, each declared option holds its value."""
 
@@ -55,16 +66,18 @@ class Job(ABC):
     def from_arguments(cls, arguments: Sequence[str]) -> Self:
         """An instance with its options bound; the last repeat of an option wins."""
         parser = _OptionParser(cls.__name__, description=cls.__doc__, allow_abbrev=False)
-        for name, option in cls.options().items():
+        options = cls.options()
+        flags = ["--" + name.replace("_", "-") for name in options]
+        for flag, (name, option) in zip(flags, options.items()):
             parser.add_argument(
-                "--" + name.replace("_", "-"),
+                flag,
                 dest=name,
                 type=option.convert,
                 default=option.default,
                 required=option.required,
-                help=option.help,
+                help=option.help.replace("%", "%%"),
             )
-        values = parser.parse_args(arguments)
+        values = parser.parse_args(_with_values_attached(arguments, flags))
         if inspect.isabstract(cls):
             raise LaunchError(f"{cls.__name__} is abstract")
         job = cls()

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.operators.matching import POD_NAME
+from fleetlens.operators.keys import POD_NAME
 from fleetlens.operators.runs import DECIDED, ENDED_BADLY, outcome_is
 from fleetlens.sources.scratch import materialize
 

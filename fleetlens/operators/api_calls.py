@@ -64,7 +64,8 @@ def hourly_health(attempts: DataFrame) -> DataFrame:
     tail = values_at_ranks(
         tries, keys, "latency_ms", p95_latency_ms=lambda count: quotient(95 * count + 99, 100)
     )
-    return load.join(tail.drop("value_count"), keys, "left")
+    # An outer join pushes no filter into either side, so they share one scan and deduplication.
+    return load.join(tail.drop("value_count"), keys, "full")
 
 
 def outage_windows(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.times import utc_day
-from fleetlens.operators.status_log import READ_KEY
+from fleetlens.operators.keys import READ_KEY
 
 
 def is_late() -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators.intervals import split_at_midnight
-from fleetlens.operators.matching import POD_NAME
+from fleetlens.operators.keys import POD_NAME
 from fleetlens.operators.ordering import Ordering, with_running_sum
 
 # Order of the events at one instant. Ends come first, because touching is not overlapping.

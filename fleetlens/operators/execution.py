@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators import matching
 from fleetlens.operators.inventory import purge_completed
 from fleetlens.operators.joins import skew_join
-from fleetlens.operators.matching import POD_NAME
+from fleetlens.operators.keys import POD_NAME
 from fleetlens.operators.runs import PENDING, RUNNING, SUCCEEDED, outcome_is
 from fleetlens.operators.submissions import build_requests, normalize_submissions
 from fleetlens.sources.scratch import materialize

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.text import message_pattern, or_empty
 from fleetlens.functions.times import seconds_between
-from fleetlens.operators.matching import POD_NAME
+from fleetlens.operators.keys import POD_NAME
 from fleetlens.operators.ordering import Ordering, stretches
 from fleetlens.operators.runs import DECIDED, ENDED_BADLY, FAILED, NEVER_STARTED, outcome_is
 

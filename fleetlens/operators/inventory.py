@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.labels import APPLICATION_LABEL, EXECUTOR, ROLE_LABEL
 from fleetlens.functions.status import is_terminal
 from fleetlens.operators.joins import skew_join
-from fleetlens.operators.matching import POD_NAME
+from fleetlens.operators.keys import POD_NAME
 from fleetlens.operators.submissions import valid_submissions
 
 

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from fleetlens.functions.labels import FINGERPRINT_LABEL, selects, unmet_labels
 from fleetlens.functions.status import is_terminal
 from fleetlens.operators.joins import skew_join
+from fleetlens.operators.keys import POD_NAME, name_holders
 from fleetlens.operators.submissions import build_requests, distinct_identities
 from fleetlens.sources.scratch import materialize
 
-POD_NAME = ["namespace", "pod_name"]
-
 ABSENT, FOUND, AMBIGUOUS = "ABSENT", "FOUND", "AMBIGUOUS"
 CREATE, REUSE, CONFLICT = "CREATE", "REUSE", "CONFLICT"
 
@@ -111,7 +110,7 @@ def name_conflict_labels(requests: DataFrame, pods: DataFrame) -> DataFrame:
     """The labels in which an unmatched request differs from the pod that holds its name."""
     matched = _selected_pods(distinct_identities(requests), pods).select("identity").distinct()
     unmatched = skew_join(requests, matched, ["identity"], "left_anti")
-    holders = pods.select(*POD_NAME, "pod_id", F.col("labels").alias("carried"))
+    holders = name_holders(pods).select(*POD_NAME, "pod_id", F.col("labels").alias("carried"))
     unmet = F.explode(unmet_labels(F.col("labels"), F.col("carried")))
     pod_value = F.col("carried")[F.col("label_key")]
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import is_filled
-from fleetlens.operators.matching import POD_NAME
+from fleetlens.operators.keys import POD_NAME, name_holders
 from fleetlens.sources.schemas import POD_DOCUMENT
 
 DELETED = "DELETED"
@@ -94,7 +94,7 @@ def skipped_changes(changes: DataFrame) -> DataFrame:
 def listed_inventory(pods: DataFrame) -> DataFrame:
     """A listing as an inventory to which no change has been applied."""
     untouched = {"last_change_id": F.lit(None).cast("long"), "removed": F.lit(False)}
-    return pods.select(*POD_NAME, *POD_STATE).withColumns(untouched)
+    return name_holders(pods).select(*POD_NAME, *POD_STATE).withColumns(untouched)
 
 
 def inventory_updates(parsed: DataFrame, inventory: DataFrame) -> DataFrame:

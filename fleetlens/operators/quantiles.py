@@ -16,7 +16,7 @@ def values_at_ranks(
     of distinct values, which for a duration is bounded by the longest one.
     """
     group = Window.partitionBy(*keys)
-    histogram = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
+    histogram = rows.groupBy(*keys, value).agg(F.count(value).alias("count"))
     cumulative = histogram.withColumns(
         {"reached": F.sum("count").over(group.orderBy(value)), "total": F.sum("count").over(group)}
     )

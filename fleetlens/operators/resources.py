@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.quantities import BINARY_SUFFIXES, quantity, quantity_bytes
 from fleetlens.functions.status import OUT_OF_MEMORY
-from fleetlens.operators.matching import POD_NAME
+from fleetlens.operators.keys import POD_NAME
 from fleetlens.operators.runs import FINISHED, SUCCEEDED, outcome_is
 from fleetlens.operators.submissions import normalize_submissions
 

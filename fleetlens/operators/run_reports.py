@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.times import quotient, utc_day
 from fleetlens.operators.joins import skew_join
-from fleetlens.operators.matching import POD_NAME
+from fleetlens.operators.keys import POD_NAME
 from fleetlens.operators.quantiles import values_at_ranks
 from fleetlens.operators.runs import DECIDED, NEVER_STARTED, RUNNING, STARTED, SUCCEEDED, outcome_is
 from fleetlens.sources.scratch import materialize

@@ -8,13 +8,11 @@ from fleetlens.functions.times import shifted, utc_day
 from fleetlens.operators.graphs import component_roots
 from fleetlens.operators.intervals import with_days
 from fleetlens.operators.joins import skew_join
+from fleetlens.operators.keys import APPLICATION, SECRET
 from fleetlens.operators.ordering import Ordering, with_running_max
-from fleetlens.operators.specs import APPLICATION
 from fleetlens.operators.submissions import check_submissions, valid_submissions
 from fleetlens.sources.scratch import materialize
 
-SECRET = ["namespace", "secret_name"]
-
 
 def secret_references(submissions: DataFrame) -> DataFrame:
     """One row per valid submission and distinct secret name in its list."""

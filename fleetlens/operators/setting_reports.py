@@ -8,7 +8,7 @@ from fleetlens.functions.times import HOUR_US, micros_between
 from fleetlens.operators import settings
 from fleetlens.operators.intervals import split_at_midnight
 from fleetlens.operators.joins import skew_join
-from fleetlens.operators.matching import POD_NAME
+from fleetlens.operators.keys import POD_NAME
 from fleetlens.operators.ordering import Ordering, with_previous
 from fleetlens.operators.runs import FAILED, FINISHED, SUCCEEDED, outcome_is
 from fleetlens.sources.scratch import materialize
@@ -53,7 +53,10 @@ def config_drift(layered: DataFrame) -> DataFrame:
     Only what a session sets on top of the shared defaults is carried through the shuffles.
     """
     built, defaults, *above = settings.layers()
-    own = overlay(not_hidden(built, [defaults]), *above)
+    own = F.map_filter(
+        overlay(not_hidden(built, [defaults]), *above),
+        lambda name, _: ~name.isin(*DIFFERENT_EVERY_TIME),
+    )
     ordering = Ordering.by_time(["namespace", "app_name"], "opened_at", "session_id")
     sessions = layered.select(*ordering.keys, *ordering.order, defaults, own.alias("own"))
     key = F.col("conf_key")
@@ -66,8 +69,8 @@ def config_drift(layered: DataFrame) -> DataFrame:
     keys = F.array_union(F.map_keys("previous.own"), F.map_keys("own"))
     return (
         with_previous(sessions, ordering, ["session_id", "own"])
+        .where(F.map_entries("own") != F.map_entries("previous.own"))
         .withColumn("conf_key", F.explode(keys))
-        .where(~key.isin(*DIFFERENT_EVERY_TIME))
         .withColumns({"old_value": top_value(old, key), "new_value": top_value(new, key)})
         .select(
             "session_id",

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import names_where
-from fleetlens.operators.matching import POD_NAME
+from fleetlens.operators.keys import APPLICATION, POD_NAME
 from fleetlens.operators.ordering import Ordering, stretches, with_running_max, with_running_sum
 from fleetlens.operators.runs import DECIDED, ENDED_BADLY, outcome_is
 from fleetlens.operators.submissions import normalize_submissions, valid_submissions
 
-APPLICATION = ["namespace", "application_name"]
 SPEC = ["image", "classpath", "memory_request", "cpu_request", "secrets_csv"]
 _NO_SECRETS = {"secrets_csv": ""}
 

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions import status
 from fleetlens.functions.times import HOUR_US, micros_between
+from fleetlens.operators.keys import READ_KEY
 from fleetlens.operators.ordering import Ordering, stretches
 
-READ_KEY = ["run_id", "seq"]
-
 
 def classify_phases(observations: DataFrame) -> DataFrame:
     """Flag each read as past Pending and as terminal."""

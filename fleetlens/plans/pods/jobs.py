@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions import labels
 from fleetlens.functions.status import PENDING_PHASE
 from fleetlens.operators import execution, identities, inventory, matching, pod_feed
-from fleetlens.operators.matching import POD_NAME
+from fleetlens.operators.keys import POD_NAME, name_holders
 from fleetlens.operators.runs import STARTUP_TIMEOUT_S, run_outcomes
 from fleetlens.operators.submissions import build_requests, rejected_submissions
 from fleetlens.sources.fleet import Fleet
@@ -65,9 +65,10 @@ def reconcile_requests(
     ``quarantine/placements``.
     """
     fleet, output = Fleet(spark, data_dir), Output(spark, output_dir)
-    decided = matching.reconcile_requests(build_requests(fleet["submissions"]), fleet["pods"])
+    submissions = fleet["submissions"]
+    decided = matching.reconcile_requests(build_requests(submissions), fleet["pods"])
     placements = output.publish("placements", decided)
-    output.publish("pods_to_create", matching.pods_to_create(fleet["submissions"], placements))
+    output.publish("pods_to_create", matching.pods_to_create(submissions, placements))
     unplaced = placements.where(F.col("action").isin(matching.CONFLICT, matching.AMBIGUOUS))
     output.quarantine("placements", unplaced)
     return placements
@@ -120,7 +121,7 @@ def execute_submissions(
         output.publish("pods_to_delete", inventory.pods_to_delete(pods, runs))
         results = execution.submission_results(submissions, runs, pods)
         table = output.table("submission_results", results.schema, ["submission_id"])
-        table.write(results)
+        table.write_differences(results)
     return table.read()
 
 
@@ -133,21 +134,22 @@ def sync_pod_inventory(
     are one version, so no reader sees the first without the second.
     """
     fleet = Fleet(spark, data_dir)
-    pods = fleet["pods"]
-    listed = pods.select(*POD_NAME, F.lit("KEPT").alias("origin"), *pod_feed.POD_STATE)
+    submissions, pods = fleet["submissions"], fleet["pods"]
+    holders = name_holders(pods)
+    listed = holders.select(*POD_NAME, F.lit("KEPT").alias("origin"), *pod_feed.POD_STATE)
     table = Output(spark, output_dir).table("pod_inventory", listed.schema, POD_NAME)
     table.replace(listed)
     outcomes = run_outcomes(fleet["observations"])
     with staged(spark, outcomes.select("run_id", *POD_NAME, "decided_at", "cleanup")) as runs:
-        placements = execution.place_waiting(fleet["submissions"], runs, pods)
-        created = matching.pods_to_create(fleet["submissions"], placements).withColumns(
+        placements = execution.place_waiting(submissions, runs, pods)
+        created = matching.pods_to_create(submissions, placements).withColumns(
             {
                 "origin": F.lit("CREATED"),
                 "created_at": F.col("submitted_at"),
                 "phase": F.lit(PENDING_PHASE),
             }
         )
-        table.change(created, inventory.pods_to_delete(pods, runs))
+        table.change(created, inventory.pods_to_delete(table.read(), runs))
     return _labels_as_text(table.read())
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.times import utc_day
-from fleetlens.sources.files import hadoop_path, read_table, write_table
+from fleetlens.sources.files import exists, read_table, write_table
 from fleetlens.sources.output import Output
 from fleetlens.sources.schemas import TABLES
 
@@ -36,8 +36,7 @@ class StatusArchive:
         No stored file is rewritten, so a stop loses nothing and a second try adds what is missing.
         """
         reads = _dated(observations)
-        filesystem, path = hadoop_path(self.spark, self.uri)
-        if filesystem.exists(path):
+        if exists(self.spark, self.uri):
             days = observations.agg(F.collect_set(utc_day("observed_at"))).first()[0]
             stored = self.read().where(F.col("day").isin(days))
             reads = reads.join(stored, list(_LOG.key), "left_anti")

@@ -72,6 +72,12 @@ def hadoop_path(spark: SparkSession, uri: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def exists(spark: SparkSession, uri: str) -> bool:
+    """Whether there is a file or folder at the URI."""
+    filesystem, path = hadoop_path(spark, uri)
+    return filesystem.exists(path)
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """Names of the folders in ``parent`` that a write job has committed."""
     literal = re.sub(r"([*?\[\]{}])", r"\\\1", parent)

@@ -46,6 +46,11 @@ class VersionedTable:
         """Add rows, replacing stored ones with the same keys."""
         self._commit(_CHANGES, self._live(rows), version)
 
+    def write_differences(self, rows: DataFrame) -> None:
+        """As ``write``, but leave out the rows that are already stored as they are."""
+        stored = self.read().select(F.struct(*self.schema.names).alias("stored"))
+        self.write(rows.join(stored, F.struct(*self.schema.names) == F.col("stored"), "left_anti"))
+
     def change(self, rows: DataFrame, deleted_keys: DataFrame, version: int | None = None) -> None:
         """Delete keys, stored or not, and then write rows, as one version."""
         markers = deleted_keys.select(*self.keys, F.lit(True).alias(_DELETED))

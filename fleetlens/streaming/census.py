@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from fleetlens.operators import pod_feed
-from fleetlens.operators.matching import POD_NAME
+from fleetlens.operators.keys import POD_NAME
 from fleetlens.sources.output import Output
 from fleetlens.streaming.runner import INITIAL_VERSION, StreamJob
 

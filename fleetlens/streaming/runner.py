@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from fleetlens.sources.files import exists
 from fleetlens.sources.output import Output
 from fleetlens.sources.scratch import staged
 from fleetlens.sources.versioned import VersionedTable
@@ -55,11 +56,15 @@ class StreamJob(ABC):
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Take a batch every ``interval``, or, without one, until the stream has caught up."""
+        checkpoint = self.output.path(f"checkpoints/{self.name}")
+        has_batches = any(v > INITIAL_VERSION for table in self._tables for v in table.versions())
+        if has_batches and not exists(self.output.spark, checkpoint):
+            raise ValueError(f"{checkpoint} is gone, so new batches would pass for finished ones")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.stream.writeStream.foreachBatch(self._handle)
             .outputMode(self.output_mode)
-            .option("checkpointLocation", self.output.path(f"checkpoints/{self.name}"))
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .start()
         )

@@ -39,6 +39,11 @@ def test_the_nearest_declaration_and_the_last_repeat_win():
     assert (job.application_name, job.day, job.region) == ("a", None, "y")
 
 
+def test_a_value_may_be_empty_or_look_like_an_option():
+    job = Failing.from_arguments(["--application-name", "", "--day", "-1d", "--region", "--day"])
+    assert (job.application_name, job.day, job.region) == ("", "-1d", "--day")
+
+
 @pytest.mark.parametrize("name", ["Plain", "", "gone.Job", f"{__name__}.Gone", "pathlib.Path"])
 def test_only_job_classes_load(name):
     with pytest.raises(LaunchError):

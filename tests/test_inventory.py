@@ -76,6 +76,19 @@ def test_changes_merge_alike_in_any_batches(spark, tmp_path, odd_tables, odd_dir
     assert_matches_sql(merged, "merge_pod_changes", odd_dir)
 
 
+def test_of_two_listed_pods_with_one_name_the_newer_is_kept(spark, tmp_path):
+    data_dir = deliver(
+        tmp_path,
+        pods=[pod(2, "etl", image="old"), pod(1, "etl", image="new", created_at=at(60))],
+        submissions=[submission(5)],
+        observations=[run(4, "Succeeded", 0, 30)],
+        pod_changes=[],
+    )
+    assert rows_of(jobs.sync_pod_inventory(spark, data_dir), "image") == [("new",)]
+    assert rows_of(jobs.merge_pod_changes(spark, data_dir), "image") == [("new",)]
+    assert set(rows_of(jobs.name_conflict_labels(spark, data_dir), "pod_id")) == {(1,)}
+
+
 def test_purging_spares_newer_pods_and_failed_startups_and_can_be_repeated():
     pods = [pod(1, "done"), pod(2, "newer", created_at=at(11)), pod(3, "slow"), pod(4, "idle")]
     reads = [

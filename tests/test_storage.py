@@ -72,6 +72,12 @@ class TestVersionedTable:
         table.write(rows((3, "replayed")), version=3)
         assert rows_of(table.read()) == [(2, "whole")]
 
+    def test_unchanged_rows_need_not_be_written_again(self, table, rows):
+        table.write_differences(rows((1, None), (2, "a")))
+        table.write_differences(rows((1, None), (2, None), (3, "a")))
+        assert rows_of(table.written_by(1)) == [(2, None), (3, "a")]
+        assert rows_of(table.read()) == [(1, None), (2, None), (3, "a")]
+
     def test_after_compaction_readers_open_one_snapshot(self, table, rows):
         table.write(rows((1, "a"), (2, "a")))
         table.change(rows((1, "b")), deleted_keys=rows((2, None)))

@@ -103,6 +103,13 @@ def test_compaction_between_batches_changes_nothing(spark, tmp_path, odd_tables,
     assert not [name for name in job.read().inputFiles() if "/version=1/" in name]
 
 
+def test_tables_without_their_checkpoint_are_refused(spark, tmp_path, odd_dir):
+    job = OutcomeStream(Fleet(spark, odd_dir).stream("observations"), Output(spark, str(tmp_path)))
+    job.outcomes.write(job.read(), version=1)
+    with pytest.raises(ValueError, match="is gone"):
+        job.run()
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
     reads = Fleet(spark, deliver(tmp_path, observations=[])).stream("observations")
     job = OutcomeStream(reads, Output(spark, str(tmp_path / "out")))
