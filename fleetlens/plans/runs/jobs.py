@@ -1,6 +1,9 @@
 """Judge status reads, follow runs to their outcome, and report on failures, time and resources."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.operators import (
     concurrency,
@@ -12,6 +15,7 @@ from fleetlens.operators import (
     status_log,
 )
 from fleetlens.operators.runs import STARTUP_TIMEOUT_S
+from fleetlens.plans.runs.bundle import publish_bundle
 from fleetlens.plans.runs.weekly import WeeklyOutcomes
 from fleetlens.sources.fleet import Fleet
 from fleetlens.sources.output import Output
@@ -169,3 +173,22 @@ def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def peak_concurrent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most simultaneous runs per day, for each namespace and for the whole fleet."""
     return concurrency.daily_peaks(concurrency.run_spans(_reads(spark, data_dir)))
+
+
+def publish_run_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    timeout_s: int = STARTUP_TIMEOUT_S,
+) -> DataFrame:
+    """Store a dozen reports on runs for the price of one scan of the status log.
+
+    Writes ``runs`` and each report under its job's name. The result counts each report's rows.
+    """
+    stored = publish_bundle(Fleet(spark, data_dir), Output(spark, output_dir), timeout_s)
+    sizes = (
+        rows.agg(F.lit(name).alias("report"), F.count("*").alias("row_count"))
+        for name, rows in stored.items()
+    )
+    return reduce(DataFrame.unionByName, sizes)

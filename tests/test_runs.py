@@ -1,8 +1,9 @@
 import pytest
 
 from fleetlens.operators import concurrency, runs, status_log
+from fleetlens.plans.runs.jobs import publish_run_reports
 from tests.builders import DAY, MONDAY, at, exited, frame, read, run, waiting
-from tests.comparing import rows_of
+from tests.comparing import assert_matches_sql, rows_of
 
 STUCK = waiting("ErrImagePull", " no answer\n")
 
@@ -99,3 +100,10 @@ def test_runs_carry_over_midnight_into_the_next_peak():
         (at(DAY).date(), 2, at(DAY)),
         (at(2 * DAY).date(), 1, at(2 * DAY)),
     ]
+
+
+def test_reports_from_the_stored_run_table_equal_those_from_the_log(spark, odd_dir, tmp_path):
+    sizes = rows_of(publish_run_reports(spark, odd_dir, str(tmp_path)))
+    assert len(sizes) == 12
+    for name, size in sizes:
+        assert assert_matches_sql(spark.read.parquet(str(tmp_path / name)), name, odd_dir) == size
