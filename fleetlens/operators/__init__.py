@@ -1,6 +1,9 @@
 """Transformations from DataFrames to DataFrames.
 
-``joins``, ``ordering``, ``intervals``, ``quantiles``, ``graphs`` and ``spelling`` are general
-tools that stay parallel when one key holds a large share of the rows. The other modules apply
-them to the fleet's tables, and accept logs as delivered: copies of a row count once.
+``joins``, ``ordering``, ``intervals``, ``ranges``, ``quantiles``, ``graphs`` and ``spelling`` are
+general tools that stay parallel when one key holds a large share of the rows. The other modules
+apply them to the fleet's tables, and accept logs as delivered: copies of a row count once.
+
+Most operators only build a plan. Those that iterate, or that use a costly result twice, run Spark
+jobs when they are called and keep that result in the shared checkpoint folder.
 """

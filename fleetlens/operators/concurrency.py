@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators.intervals import split_at_midnight
 from fleetlens.operators.keys import POD_NAME
-from fleetlens.operators.ordering import Ordering, with_running_sum
+from fleetlens.operators.ordering import Ordering, with_running
 
 # Order of the events at one instant. Ends come first, because touching is not overlapping.
 _ENDS, _IS_DUE, _STARTS = range(3)
@@ -35,15 +35,14 @@ def overlapping_runs(spans: DataFrame) -> DataFrame:
     when it is due to start.
     """
     event = F.col("event")
-    counted = with_running_sum(
+    counted = with_running(
         spans.select(
             "run_id",
             *POD_NAME,
             _events("event", ("ended_at", _ENDS), ("started_at", _IS_DUE), ("started_at", _STARTS)),
         ),
         Ordering.by_time(POD_NAME, "at", "event", "run_id"),
-        started=(event == _STARTS).cast("long"),
-        ended=(event == _ENDS).cast("long"),
+        sums={"started": (event == _STARTS).cast("long"), "ended": (event == _ENDS).cast("long")},
     )
 
     def count_when(kind: int, count: str) -> Column:

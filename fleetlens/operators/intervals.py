@@ -8,26 +8,21 @@ from pyspark.sql import functions as F
 from fleetlens.functions.times import day_start, micros_between, shifted, utc_day
 
 
-def with_days(rows: DataFrame, start: str, end: str) -> DataFrame:
-    """One row per UTC ``day`` that a period touches.
+def split_at_midnight(rows: DataFrame, start: str, end: str) -> DataFrame:
+    """One row per UTC ``day`` that a period touches, with its start and end clipped to that day.
 
     The end is exclusive, so a period that does not end after it starts gives no row.
     """
     days = F.sequence(F.unix_date(utc_day(start)), F.unix_date(utc_day(shifted(end, -1))))
+    midnight, next_midnight = day_start("day"), day_start(F.date_add("day", 1))
     return (
         rows.where(F.col(end) > F.col(start))
         .withColumn("day", F.explode(days))
         .withColumn("day", F.date_from_unix_date("day"))
+        .withColumns({start: F.greatest(start, midnight), end: F.least(end, next_midnight)})
     )
 
 
-def split_at_midnight(rows: DataFrame, start: str, end: str) -> DataFrame:
-    """As ``with_days``, with each row's start and end clipped to its day."""
-    midnight, next_midnight = day_start("day"), day_start(F.date_add("day", 1))
-    clipped = {start: F.greatest(start, midnight), end: F.least(end, next_midnight)}
-    return with_days(rows, start, end).withColumns(clipped)
-
-
 def with_episode(
     periods: DataFrame, keys: Sequence[str], start: str, end: str, max_gap_us: int
 ) -> DataFrame:

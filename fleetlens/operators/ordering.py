@@ -6,7 +6,7 @@ a key's slices, at most two per slice, and hands results across; all other rows
 slice. The input is read once and nothing is joined.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -69,46 +69,37 @@ def with_previous(rows: DataFrame, ordering: Ordering, columns: Sequence[str]) -
     )
 
 
-def _with_running(
+def with_running(
     rows: DataFrame,
     ordering: Ordering,
-    values: dict[str, Column],
-    aggregate: Callable[[Column | str], Column],
-    combine: Callable[[Column, Column], Column],
+    sums: Mapping[str, Column] | None = None,
+    maxima: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Run within slices, total the earlier slices on each slice's last row, and spread that."""
+    """Add the named sums and maxima over the key's rows up to this one; only maxima skip nulls.
+
+    They run within slices first. A slice's last row then gathers the result of the earlier slices,
+    and passes it on to the others.
+    """
+    sums, maxima = sums or {}, maxima or {}
     local, lane = ordering.window(_SLICE), ordering.window(_LANE)
-    carries = {name: f"_before_{name}" for name in values}
-    within = {name: aggregate(value).over(_so_far(local)) for name, value in values.items()}
-    earlier = {
-        carry: F.when(F.col(_LAST), aggregate(name).over(_so_far(lane, -1)))
-        for name, carry in carries.items()
-    }
-    overall = {
-        name: combine(F.col(name), F.max(carry).over(_whole(local)))
-        for name, carry in carries.items()
-    }
-    sliced = rows.withColumn(_SLICE, ordering.slice_number).withColumns(
-        {**within, _LAST: F.lead(_SLICE).over(local).isNull()}
-    )
+    within, earlier, overall = {_LAST: F.lead(_SLICE).over(local).isNull()}, {}, {}
+    for name, value in {**sums, **maxima}.items():
+        aggregate, combine = (F.sum, _plus) if name in sums else (F.max, F.greatest)
+        carry = f"_before_{name}"
+        within[name] = aggregate(value).over(_so_far(local))
+        earlier[carry] = F.when(F.col(_LAST), aggregate(name).over(_so_far(lane, -1)))
+        overall[name] = combine(F.col(name), F.max(carry).over(_whole(local)))
+    sliced = rows.withColumn(_SLICE, ordering.slice_number).withColumns(within)
     return (
         _with_lane(sliced, F.col(_LAST))
         .withColumns(earlier)
         .withColumns(overall)
-        .drop(_SLICE, _LANE, _LAST, *carries.values())
-    )
-
-
-def with_running_sum(rows: DataFrame, ordering: Ordering, **values: Column) -> DataFrame:
-    """Add, per keyword, the sum of a non-null value over the key's rows up to this one."""
-    return _with_running(
-        rows, ordering, values, F.sum, lambda own, carry: own + F.coalesce(carry, F.lit(0))
+        .drop(_SLICE, _LANE, _LAST, *earlier)
     )
 
 
-def with_running_max(rows: DataFrame, ordering: Ordering, **values: Column) -> DataFrame:
-    """Add, per keyword, the greatest non-null value among the key's rows up to this one."""
-    return _with_running(rows, ordering, values, F.max, F.greatest)
+def _plus(total: Column, carry: Column) -> Column:
+    return total + F.coalesce(carry, F.lit(0))
 
 
 def stretches(

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import comma_list
-from fleetlens.functions.times import shifted, utc_day
 from fleetlens.operators.graphs import component_roots
-from fleetlens.operators.intervals import with_days
 from fleetlens.operators.joins import skew_join
 from fleetlens.operators.keys import APPLICATION, SECRET
-from fleetlens.operators.ordering import Ordering, with_running_max
+from fleetlens.operators.ordering import Ordering, with_running
+from fleetlens.operators.ranges import count_within
 from fleetlens.operators.submissions import check_submissions, valid_submissions
 from fleetlens.sources.scratch import materialize
 
@@ -36,10 +35,10 @@ def missing_secrets(submissions: DataFrame, catalog: DataFrame) -> DataFrame:
         F.max(end).alias("end")
     )
     # A creation has no submission_id, so it sorts before the references of the same instant.
-    timeline = with_running_max(
+    timeline = with_running(
         references.unionByName(creations, allowMissingColumns=True),
         Ordering.by_time(SECRET, "at", "submission_id"),
-        farthest=F.col("end"),
+        maxima={"farthest": F.col("end")},
     )
     farthest = F.col("farthest")
     missing = timeline.where(F.col("submission_id").isNotNull()).where(
@@ -57,33 +56,21 @@ def missing_secrets(submissions: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def secret_usage(submissions: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per lifetime of a secret, the submissions and applications that received it.
-
-    Lifetimes are cut to the time in which their name was in use, and those that are then equal are
-    counted once. A reference meets only the periods that touch its day, not the name's history.
-    """
-    references, at = secret_references(submissions), F.col("submitted_at")
-    period = [*SECRET, "start", "end"]
-    in_use = references.groupBy(*SECRET).agg(F.min(at).alias("start"), F.max(at).alias("end"))
-    start, end = F.greatest("created_at", "start"), F.least("deleted_at", shifted("end", 1))
-    lifetimes = skew_join(catalog, in_use, SECRET).withColumns({"start": start, "end": end})
-    lifetimes = materialize(lifetimes.select("secret_id", *period))
-    period_days = with_days(lifetimes.select(*period).distinct(), "start", "end")
-    usage = (
-        skew_join(references.withColumn("day", utc_day(at)), period_days, [*SECRET, "day"])
-        .where((at >= F.col("start")) & (at < F.col("end")))
-        .groupBy(*period)
-        .agg(
-            F.count("*").alias("submission_count"),
-            F.count_distinct("application_name").alias("application_count"),
-            F.max(at).alias("last_used_at"),
-        )
+    """Per lifetime of a secret, the submissions and applications that received it."""
+    lifetimes = {"secret_id": "id", "created_at": "start", "deleted_at": "end"}
+    uses = {"submission_id": "id", "submitted_at": "at", "application_name": "member"}
+    usage = count_within(
+        catalog.withColumnsRenamed(lifetimes),
+        secret_references(submissions).withColumnsRenamed(uses),
+        SECRET,
     )
-    return (
-        catalog.join(skew_join(lifetimes, usage, period).drop(*period), "secret_id", "left")
-        .fillna(0, ["submission_count", "application_count"])
-        .withColumn("unused", F.isnull("deleted_at") & (F.col("submission_count") == 0))
-        .drop("created_at", "deleted_at")
+    return catalog.join(usage, F.col("secret_id") == F.col("id"), "left").select(
+        "secret_id",
+        *SECRET,
+        F.coalesce("event_count", F.lit(0)).alias("submission_count"),
+        F.coalesce("member_count", F.lit(0)).alias("application_count"),
+        F.col("last_at").alias("last_used_at"),
+        (F.isnull("deleted_at") & F.isnull("event_count")).alias("unused"),
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.text import names_where
 from fleetlens.operators.keys import APPLICATION, POD_NAME
-from fleetlens.operators.ordering import Ordering, stretches, with_running_max, with_running_sum
+from fleetlens.operators.ordering import Ordering, stretches, with_running
 from fleetlens.operators.runs import DECIDED, ENDED_BADLY, outcome_is
 from fleetlens.operators.submissions import normalize_submissions, valid_submissions
 
@@ -18,7 +18,7 @@ def spec_history(submissions: DataFrame) -> DataFrame:
     ordering = Ordering.by_time(APPLICATION, "submitted_at", "submission_id")
     specs = valid_submissions(submissions).select(*APPLICATION, *ordering.order, *SPEC)
     versions = stretches(specs.fillna(_NO_SECRETS), ordering, SPEC, ["submitted_at"])
-    return with_running_sum(versions, ordering, version=F.lit(1)).select(
+    return with_running(versions, ordering, sums={"version": F.lit(1)}).select(
         *APPLICATION,
         F.col("version").cast("int"),
         *SPEC,
@@ -52,7 +52,7 @@ def changes_since_last_success(runs: DataFrame, submissions: DataFrame) -> DataF
     baseline = F.col("baseline")
     changed = names_where({field: ~baseline[field].eqNullSafe(F.col(field)) for field in SPEC})
     return (
-        with_running_max(timeline, ordering, baseline=success)
+        with_running(timeline, ordering, maxima={"baseline": success})
         .where("bad")
         .select(
             "run_id",

@@ -1,3 +1,4 @@
+-- Get-or-create for the requests without a run, against the pods that cleanup leaves.
 -- uses: requests, run_outcomes, match_selectors, purge_completed
 WITH matches AS (
     SELECT submission_id, count(*) AS match_count

@@ -1,3 +1,4 @@
+-- Every run's outcome, with the containers of the read that decided it.
 -- uses: judged_reads, startup_outcomes, completion_snapshots
 WITH first_reads AS (
     SELECT run_id, namespace, pod_name, wait_started_at

@@ -1,3 +1,4 @@
+-- Every status read once, with its stuck and crashed containers and their descriptions.
 WITH hits AS (
     SELECT *,
         [

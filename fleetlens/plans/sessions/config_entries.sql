@@ -1,3 +1,4 @@
+-- One row per session, layer and key.
 -- uses: accepted_sessions
 WITH built AS (
     SELECT session_id, MAP {

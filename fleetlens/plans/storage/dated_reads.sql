@@ -1,3 +1,4 @@
+-- Every status read once, with its UTC day and whether it arrived after that day.
 SELECT *, timezone('UTC', observed_at)::DATE AS day,
     timezone('UTC', received_at)::DATE > day AS late
 FROM observations

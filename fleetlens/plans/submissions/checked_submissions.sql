@@ -1,3 +1,4 @@
+-- Every submission once, with defaults filled in and its errors.
 SELECT * REPLACE (
         coalesce(application_name, 'spark-app') AS application_name,
         coalesce(memory_request, '1G') AS memory_request,

@@ -1,3 +1,4 @@
+-- One row per request and label, the fingerprint included.
 -- uses: merge_labels, fingerprints
 SELECT submission_id, label_key, label_value
 FROM merge_labels

@@ -1,3 +1,4 @@
+-- The fingerprint of each valid submission's driver labels, and the text that it hashes.
 -- uses: merge_labels
 SELECT submission_id,
     string_agg(label_key || '-' || label_value, '' ORDER BY label_key) AS hashed_text,

@@ -1,3 +1,4 @@
+-- Every valid submission with its pod name, fingerprint, selector and final labels.
 -- uses: checked_submissions, fingerprints, final_labels
 SELECT *, application_name AS pod_name
 FROM checked_submissions

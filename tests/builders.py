@@ -28,7 +28,7 @@ def _arrow(table: str, rows: list[dict]) -> pa.Table:
 
 def frame(table: str, rows: list[dict]) -> DataFrame:
     """Rows as a DataFrame with the table's schema; missing columns are null."""
-    return SparkSession.active().createDataFrame(rows, SCHEMAS[table])
+    return SparkSession.active().createDataFrame(_arrow(table, rows))
 
 
 def deliver(folder: Path, **tables: list[dict]) -> str:

@@ -43,7 +43,7 @@ def test_previous_row(rows, groups, order):
 
 
 def test_running_sum(rows, groups, order):
-    found = ordering.with_running_sum(rows, order, total=F.col("position")).collect()
+    found = ordering.with_running(rows, order, sums={"total": F.col("position")}).collect()
     assert {(r.key, r.position): r.total for r in found} == {
         (key, position): total
         for key, members in groups.items()
@@ -53,7 +53,7 @@ def test_running_sum(rows, groups, order):
 
 def test_running_max_skips_nulls(rows, groups, order):
     marked = F.when(F.col("value") == 2, F.col("position"))
-    found = ordering.with_running_max(rows, order, latest=marked).collect()
+    found = ordering.with_running(rows, order, maxima={"latest": marked}).collect()
     assert {(r.key, r.position): r.latest for r in found} == {
         (key, position): max((p for p, v in members if v == 2 and p <= position), default=None)
         for key, members in groups.items()

@@ -6,13 +6,15 @@ import pytest
 
 from fleetlens.plans.catalog import JOBS
 from fleetlens.plans.statements import has_statement
+from tests.builders import SCHEMAS, deliver
 from tests.comparing import assert_matches_sql
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, odd_dir, sample_dir):
+def comparisons(request, spark, odd_dir, sample_dir, tmp_path_factory):
     """The selected comparisons, run a few at a time because small jobs leave most cores idle."""
-    folders = {"odd": odd_dir, "sample": sample_dir}
+    empty_dir = deliver(tmp_path_factory.mktemp("empty"), **{table: [] for table in SCHEMAS})
+    folders = {"odd": odd_dir, "sample": sample_dir, "empty": empty_dir}
 
     def compare(name: str, fleet: str) -> int:
         return assert_matches_sql(JOBS[name](spark, folders[fleet]), name, folders[fleet])
@@ -23,7 +25,8 @@ def comparisons(request, spark, odd_dir, sample_dir):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("fleet", ["odd", "sample"])
+@pytest.mark.parametrize("fleet", ["odd", "sample", "empty"])
 @pytest.mark.parametrize("name", sorted(filter(has_statement, JOBS)))
 def test_job_matches_its_sql(request, comparisons, name, fleet):
-    assert comparisons[request.node].result() > 0, f"{name} finds nothing in the {fleet} fleet"
+    row_count = comparisons[request.node].result()
+    assert row_count > 0 or fleet == "empty", f"{name} finds nothing in the {fleet} fleet"
