@@ -7,16 +7,18 @@ still fails when its pod is created.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.quantities import is_quantity
 from fleetlens.functions.text import comma_list
 
-# Kubernetes syntax of object names (RFC 1123) and of labels.
+# Kubernetes syntax of object names (RFC 1123), labels and non-negative quantities.
 _DNS_WORD = "[a-z0-9](?:[a-z0-9-]*[a-z0-9])?"
 _SUBDOMAIN = rf"(?![^/]{{254}}){_DNS_WORD}(?:\.{_DNS_WORD})*"
 _LABEL_WORD = "[A-Za-z0-9](?:[A-Za-z0-9_.-]{0,61}[A-Za-z0-9])?"
+_QUANTITY = r"\+?(?:\d+(?:\.\d*)?|\.\d+)(?:[numkMGTPE]|[KMGTPE]i|[eE][+-]?\d+)?"
 SYNTAX = {
     "namespace": f"(?!.{{64}}){_DNS_WORD}",
     "pod_name": _SUBDOMAIN,
+    "memory_request": _QUANTITY,
+    "cpu_request": _QUANTITY,
     "secret_name": _SUBDOMAIN,
     "label_key": f"(?:{_SUBDOMAIN}/)?{_LABEL_WORD}",
     "label_value": f"(?:{_LABEL_WORD})?",
@@ -24,10 +26,8 @@ SYNTAX = {
 
 
 def _offenders(field: str, values: Column) -> Column:
-    def is_allowed(value: Column) -> Column:
-        return value.rlike(rf"\A{SYNTAX[field]}\z") if field in SYNTAX else is_quantity(value)
-
-    refused = F.array_distinct(F.filter(values, lambda value: ~is_allowed(value)))
+    allowed = rf"\A{SYNTAX[field]}\z"
+    refused = F.array_distinct(F.filter(values, lambda value: ~value.rlike(allowed)))
     return F.struct(F.lit(field).alias("field"), refused.alias("values"))
 
 

@@ -67,8 +67,8 @@ def _with_labels(requests: DataFrame) -> DataFrame:
     )
 
 
-def build_requests(submissions: DataFrame) -> DataFrame:
-    """The driver pod that each valid submission asks for: the ``requests`` that others take.
+def as_requests(checked: DataFrame) -> DataFrame:
+    """Row by row, the driver pod that each valid one of the checked submissions asks for.
 
     ``labels`` are final and include the ``fingerprint``; ``selector`` is their text. Neither is a
     safe key, since the fingerprint has 32 bits and the selector escapes nothing, so ``identity``
@@ -76,7 +76,7 @@ def build_requests(submissions: DataFrame) -> DataFrame:
     """
     identity = labels.label_digest(F.col("user_labels"), F.col("namespace"), F.col("pod_name"))
     return (
-        valid_submissions(submissions)
+        checked.where("is_valid")
         .drop("module_path", "class_name", "errors", "is_valid")
         .withColumnRenamed("application_name", "pod_name")
         .withColumn("identity", identity)
@@ -85,6 +85,11 @@ def build_requests(submissions: DataFrame) -> DataFrame:
     )
 
 
+def build_requests(submissions: DataFrame) -> DataFrame:
+    """One request per valid submission of a log: the ``requests`` that other operators take."""
+    return as_requests(valid_submissions(submissions))
+
+
 def distinct_identities(requests: DataFrame) -> DataFrame:
     """One row per identity, with its labels, its number of requests and the first of them.
 

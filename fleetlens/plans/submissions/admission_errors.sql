@@ -27,5 +27,5 @@ WHERE NOT CASE
     WHEN field = 'label_key'
         THEN ends_with_word AND (len(parts) = 1 OR (len(parts) = 2 AND starts_with_domain))
     WHEN field = 'label_value' THEN value = '' OR (len(parts) = 1 AND ends_with_word)
-    ELSE regexp_full_match(value, '\d+(\.\d+)?([mkMGT]|[KMGT]i|e\d\d?)?')
+    ELSE regexp_full_match(value, '\+?(\d+\.?\d*|\.\d+)([numkMGTPE]|[KMGTPE]i|[eE][-+]?\d+)?')
 END

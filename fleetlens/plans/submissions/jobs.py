@@ -43,7 +43,7 @@ def build_pod_requests(
 
 
 def driver_manifests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, in_cluster: bool = True
 ) -> DataFrame:
     """Write the driver pod of every valid submission as JSON, ready to apply.
 
@@ -52,7 +52,7 @@ def driver_manifests(
     """
     submitted, output = _submitted(spark, data_dir), Output(spark, output_dir)
     output.quarantine("submissions", submissions.rejected_submissions(submitted))
-    pods = manifests.driver_manifests(submissions.build_requests(submitted))
+    pods = manifests.driver_manifests(submissions.build_requests(submitted), in_cluster=in_cluster)
     routed = pods.withColumn("namespace", folder_name(F.col("metadata.namespace")))
     container = manifests.only_container()
     return output.publish("driver_manifests", routed, "json", ["namespace"]).select(

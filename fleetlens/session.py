@@ -24,7 +24,10 @@ def session_settings(
     extra_conf: Mapping[str, str] | None = None,
     packages: str | None = None,
 ) -> dict[str, str]:
-    """A job's own settings: sizing, overridden by ``extra_conf``, overridden by ``packages``."""
+    """A job's own settings: sizing, overridden by ``extra_conf``, overridden by ``packages``.
+
+    Spark's web page stays off unless ``extra_conf`` turns it on.
+    """
     built = {
         "spark.app.name": app_name,
         "spark.executor.instances": executor_instances,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.times import HOUR_US, slot_start
 from fleetlens.operators.intervals import with_episode
-from fleetlens.operators.submissions import build_requests
+from fleetlens.operators.submissions import as_requests, check_submissions
 from fleetlens.sources.output import Output
 from fleetlens.sources.scratch import staged
 from fleetlens.streaming.submissions import SubmissionStream
@@ -29,7 +29,7 @@ def _combined(bursts: DataFrame, by: str) -> DataFrame:
 def _slot_bursts(submissions: DataFrame, gap_us: int) -> DataFrame:
     """Requests in one slot as wide as the gap always share a burst, so they merge at once."""
     at = F.col("submitted_at")
-    singles = build_requests(submissions).withColumns(
+    singles = as_requests(check_submissions(submissions)).withColumns(
         {
             "slot": slot_start(at, gap_us),
             "first_submitted_at": at,

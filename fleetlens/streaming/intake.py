@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.matching import lookup_unique
-from fleetlens.operators.submissions import build_requests, rejected_submissions
+from fleetlens.operators.submissions import as_requests, check_submissions, rejected_submissions
 from fleetlens.sources.output import Output
 from fleetlens.sources.schemas import TABLES
 from fleetlens.streaming.submissions import SubmissionStream
@@ -28,7 +28,7 @@ class IntakeStream(SubmissionStream):
         self.rejects = self.table("quarantine/intake", REJECT_SCHEMA)
 
     def apply_new(self, submissions: DataFrame, version: int) -> None:
-        lookups = lookup_unique(build_requests(submissions), self.pods)
+        lookups = lookup_unique(as_requests(check_submissions(submissions)), self.pods)
         self.requests.write(lookups.withColumn("matched_pod", F.col("pod.pod_name")), version)
         self.rejects.write(rejected_submissions(submissions), version)
 

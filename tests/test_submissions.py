@@ -1,4 +1,4 @@
-from fleetlens.operators import specs, submissions
+from fleetlens.operators import admission, specs, submissions
 from fleetlens.plans.submissions import jobs
 from tests.builders import at, deliver, frame, submission
 from tests.comparing import rows_of
@@ -52,3 +52,22 @@ def test_going_back_to_an_earlier_spec_starts_a_new_version():
         (2, "etl:2", at(200), at(200), 1),
         (3, "etl:1", at(200), None, 1),
     ]
+
+
+def test_the_cluster_refuses_what_breaks_its_syntax_or_length_limits():
+    rows = [
+        submission(1, namespace="n" * 63, memory_request=".5Pi", secrets_csv="s" * 253),
+        submission(2, user_labels={"example.test/Team_1": "", "tier": None}),
+        submission(3, application_name="a" * 64, cpu_request="-1", secrets_csv="db,,DB,"),
+        submission(4, namespace="a.b", user_labels={"a/b/c": "fine", "note": "ends\n"}),
+    ]
+    refused = admission.admission_errors(submissions.build_requests(frame("submissions", rows)))
+    assert rows_of(refused) == [
+        (3, "cpu_request", "-1"),
+        (3, "label_value", "a" * 64),
+        (3, "secret_name", ""),
+        (3, "secret_name", "DB"),
+        (4, "label_key", "a/b/c"),
+        (4, "label_value", "ends\n"),
+        (4, "namespace", "a.b"),
+    ]
