@@ -38,7 +38,8 @@ class StatusArchive:
         reads = _dated(observations)
         if exists(self.spark, self.uri):
             days = observations.agg(F.collect_set(utc_day("observed_at"))).first()[0]
-            stored = self.read().where(F.col("day").isin(days))
+            # The keys compress so well that Spark would take millions of them for a small table.
+            stored = self.read().where(F.col("day").isin(days)).hint("merge")
             reads = reads.join(stored, list(_LOG.key), "left_anti")
         # By default appends share a staging folder, and commit what a killed job left there.
         own_staging = {"mapreduce.job.application.attempt.id": str(1 + secrets.randbits(30))}
