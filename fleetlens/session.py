@@ -44,12 +44,32 @@ def session_settings(
     return {key: str(value) for key, value in layered.items() if value is not None}
 
 
+def configure(spark: SparkSession) -> SparkSession:
+    """Give a session those of ``SQL_DEFAULTS`` that neither the cluster nor its owner has set."""
+    for key, value in SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 @contextmanager
 def open_session(job_settings: Mapping[str, str]) -> Iterator[SparkSession]:
     """Start a session on the master that ``spark-submit`` names, and stop it whatever happens."""
     with SparkSession.builder.config(map=dict(job_settings)).getOrCreate() as spark:
-        given = spark.sparkContext.getConf()
-        for key, value in SQL_DEFAULTS.items():
-            if not given.contains(key):
-                spark.conf.set(key, value)
-        yield spark
+        yield configure(spark)

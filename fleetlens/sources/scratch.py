@@ -3,48 +3,53 @@
 A written table outlives lost executors, cuts lineage and gives the optimizer true sizes.
 """
 
-import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.session import overridden
 from fleetlens.sources.files import child, hadoop_path, read_table, write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-
-@cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="fleetlens-")
+# Once a table is written, nothing can need the shuffles that led to it. Spark would keep their
+# files until the next garbage collection, so a job of many steps would fill the executors' disks.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may do without one."""
+    """The folder that all executors can reach: the checkpoint folder, or else the warehouse."""
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
+    if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return folder
-    if context.master.partition("[")[0] == "local":
-        return _local_folder()
-    raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and context.master.partition("[")[0] != "local":
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    return child(warehouse, "checkpoints")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    """A new folder in the shared one, which lasts until the application ends."""
+    folder = child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    filesystem, path = hadoop_path(spark, folder)
+    filesystem.mkdirs(path)
+    filesystem.deleteOnExit(path)
+    return folder
+
+
+def _store(
+    spark: SparkSession, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    with overridden(rows.sparkSession, _RELEASE_SHUFFLES):
+        write_table(rows, folder, mode="append", partition_by=partition_by)
+    return read_table(spark, folder, schema=rows.schema)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once for several readers. The files last until the application ends."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    write_table(rows, folder)
-    filesystem, path = hadoop_path(spark, folder)
-    filesystem.deleteOnExit(path)
-    return read_table(spark, folder, schema=rows.schema)
+    return _store(rows.sparkSession, rows, new_folder(rows.sparkSession, "scratch"))
 
 
 @contextmanager
@@ -55,7 +60,7 @@ def staged(
     folder = new_folder(spark, "scratch")
     filesystem, path = hadoop_path(spark, folder)
     try:
-        write_table(rows, folder, partition_by=partition_by)
-        yield read_table(spark, folder, schema=rows.schema)
+        yield _store(spark, rows, folder, partition_by)
     finally:
         filesystem.delete(path, True)
+        filesystem.cancelDeleteOnExit(path)
