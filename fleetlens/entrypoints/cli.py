@@ -35,10 +35,6 @@ def builtin_job_class(function: Callable[..., DataFrame]) -> type[Job]:
         input_path = Option("folder that holds the input tables")
         output_path = Option("folder in which the job keeps its tables")
 
-        def settings(self) -> dict[str, str]:
-            storage = ObjectStore().session_settings() if is_object_store(self.output_path) else {}
-            return storage | super().settings()
-
         def run(self, spark: SparkSession) -> DataFrame:
             tuning = {p.name: getattr(self, p.name) for p in tunable}
             if "output_dir" in parameters:
@@ -55,6 +51,15 @@ def builtin_job_class(function: Callable[..., DataFrame]) -> type[Job]:
     return BuiltinJob
 
 
+def launch_settings(job: Job) -> dict[str, str]:
+    """A job's own settings, on top of the pod's credentials and the directory committer.
+
+    The commit protocol needs further JARs, so it is chosen only if an option names an object store.
+    """
+    commits = any(is_object_store(getattr(job, name)) for name in job.options())
+    return ObjectStore().session_settings(commits) | job.settings()
+
+
 def usage() -> str:
     """How to call the command, with a line on each built-in job."""
     lines = [f"  {name:30}{job.__doc__.splitlines()[0]}" for name, job in sorted(JOBS.items())]
@@ -74,7 +79,7 @@ def main(arguments: Sequence[str]) -> int:
         print(error, file=sys.stderr)
         return EXIT_NOT_STARTED
     try:
-        with open_session(job.settings()) as spark:
+        with open_session(launch_settings(job)) as spark:
             result = job.run(spark)
             if result is not None:
                 result.show()

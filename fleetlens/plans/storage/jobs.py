@@ -10,10 +10,11 @@ from fleetlens.functions.labels import selector_string
 from fleetlens.functions.times import utc_day
 from fleetlens.operators import archive_reports
 from fleetlens.sources.archive import StatusArchive
-from fleetlens.sources.exports import export_table, import_table
-from fleetlens.sources.files import FORMAT_OPTIONS, child
+from fleetlens.sources.days import DailyLog
+from fleetlens.sources.exports import FORMATS, export_table, import_table
+from fleetlens.sources.files import child
 from fleetlens.sources.fleet import Fleet
-from fleetlens.sources.object_store import ObjectStore, require_safe_commits
+from fleetlens.sources.object_store import ObjectStore
 from fleetlens.sources.output import Output
 from fleetlens.sources.schemas import TABLES
 
@@ -46,9 +47,9 @@ def store_attempts(
 
     Writes ``attempts``.
     """
-    attempts = Fleet(spark, data_dir)["attempts"].distinct()
-    dated = attempts.withColumn("day", utc_day("attempted_at"))
-    return Output(spark, output_dir).publish("attempts", dated, file_format, ["day"])
+    attempts = Fleet(spark, data_dir)["attempts"].withColumn("day", utc_day("attempted_at"))
+    dealt = DailyLog(attempts, TABLES["attempts"].key).without_copies()
+    return Output(spark, output_dir).publish("attempts", dealt, file_format, ["day"], rebalance=False)
 
 
 def archive_observations(
@@ -64,14 +65,15 @@ def archive_observations(
 
 
 def backfill_late_observations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **committer_settings: str
 ) -> DataFrame:
     """Store the reads that came on time, then merge the late ones into just their days.
 
     Adds to ``status_archive`` whatever it lacks, so it can be repeated or restarted at any point.
+    Further keywords are Hadoop settings for the writes.
     """
     reads = Fleet(spark, data_dir)["observations"]
-    archive = StatusArchive(Output(spark, output_dir))
+    archive = StatusArchive(Output(spark, output_dir), committer_settings)
     archive.add(reads.where(~archive_reports.is_late()))
     archive.add(reads.where(archive_reports.is_late()))
     return archive_reports.lateness_by_day(archive.read())
@@ -92,7 +94,6 @@ def object_store_commit(
     """
     reads, store = Fleet(spark, data_dir)["observations"], ObjectStore(endpoint, region)
     archive = StatusArchive(Output(spark, output_dir), store.hadoop_options())
-    require_safe_commits(spark, archive.uri)
     archive.replace(reads)
     return archive_reports.verify_archive(archive.read(), reads)
 
@@ -112,7 +113,7 @@ def submission_format_roundtrip(
         return import_table(spark, child(folder, file_format), file_format, rows.schema)
 
     # The other exports start from the first, which has already paid for dropping the copies.
-    first, *others = FORMAT_OPTIONS
+    first, *others = FORMATS
     exports = {first: round_trip(submissions, first)}
     exports |= {name: round_trip(exports[first], name) for name in others}
     tagged = (rows.select(F.lit(name).alias("file_format"), "*") for name, rows in exports.items())

@@ -5,18 +5,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Applied only where neither the cluster nor the caller has set the key.
-SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Broadcast only what has been measured; estimates from compressed files are far too low.
+# Broadcast only what has been measured; estimates from compressed files are far too low.
+MEASURED_BROADCASTS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
+# Unlike Spark's default type for times, this one has statistics by which scans can skip files.
+PLAIN_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 def session_settings(
     app_name: str,
@@ -44,11 +41,19 @@ def session_settings(
     return {key: str(value) for key, value in layered.items() if value is not None}
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Give a session those of ``SQL_DEFAULTS`` that neither the cluster nor its owner has set."""
-    for key, value in SQL_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
+def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    if all(spark.conf.get(key, None) is None for key in settings):
+        for key, value in settings.items():
             spark.conf.set(key, value)
+
+
+def configure(spark: SparkSession) -> SparkSession:
+    """Give a session the settings that the jobs rely on, unless its owner has made other choices.
+
+    Every job does this as it opens its input, so only direct users of operators need to call it.
+    """
+    _unless_set(spark, MEASURED_BROADCASTS)
+    _unless_set(spark, PLAIN_TIMESTAMPS)
     return spark
 
 
@@ -72,4 +77,5 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 def open_session(job_settings: Mapping[str, str]) -> Iterator[SparkSession]:
     """Start a session on the master that ``spark-submit`` names, and stop it whatever happens."""
     with SparkSession.builder.config(map=dict(job_settings)).getOrCreate() as spark:
+        _unless_set(spark, {"spark.sql.session.timeZone": "UTC"})
         yield configure(spark)

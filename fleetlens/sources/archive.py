@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.times import utc_day
+from fleetlens.sources.days import DailyLog
 from fleetlens.sources.files import exists, read_table, write_table
+from fleetlens.sources.object_store import require_safe_commits
 from fleetlens.sources.output import Output
 from fleetlens.sources.schemas import TABLES
 
@@ -21,6 +23,7 @@ class StatusArchive:
         self.spark = output.spark
         self.uri = output.path("status_archive")
         self.options = dict(options or {})
+        require_safe_commits(self.spark, self.uri)
 
     def read(self) -> DataFrame:
         """The stored reads with their ``day``; a filter on that opens only those folders."""
@@ -28,26 +31,24 @@ class StatusArchive:
 
     def replace(self, observations: DataFrame) -> None:
         """Make these reads the whole archive."""
-        self._write(_dated(observations), "overwrite", {"partitionOverwriteMode": "static"})
+        reads = _by_day(observations).without_copies()
+        self._write(reads, "overwrite", {"partitionOverwriteMode": "static"})
 
     def add(self, observations: DataFrame) -> None:
         """Append the reads that are not stored yet, reading and writing only their days.
 
         No stored file is rewritten, so a stop loses nothing and a second try adds what is missing.
         """
-        reads = _dated(observations)
-        if exists(self.spark, self.uri):
-            days = observations.agg(F.collect_set(utc_day("observed_at"))).first()[0]
-            # The keys compress so well that Spark would take millions of them for a small table.
-            stored = self.read().where(F.col("day").isin(days)).hint("merge")
-            reads = reads.join(stored, list(_LOG.key), "left_anti")
+        stored = self.read() if exists(self.spark, self.uri) else None
+        reads = _by_day(observations).without_copies(stored)
         # By default appends share a staging folder, and commit what a killed job left there.
         own_staging = {"mapreduce.job.application.attempt.id": str(1 + secrets.randbits(30))}
         self._write(reads, "append", own_staging)
 
     def _write(self, reads: DataFrame, mode: str, settings: dict[str, str]) -> None:
-        write_table(reads, self.uri, "parquet", mode, ["day"], **(self.options | settings))
+        options = self.options | settings
+        write_table(reads, self.uri, "parquet", mode, ["day"], rebalance=False, **options)
 
 
-def _dated(observations: DataFrame) -> DataFrame:
-    return observations.distinct().withColumn("day", utc_day("observed_at"))
+def _by_day(observations: DataFrame) -> DailyLog:
+    return DailyLog(observations.withColumn("day", utc_day("observed_at")), _LOG.key)

@@ -5,12 +5,27 @@ which Spark's CSV code drops, gets a hexadecimal escape, as does a backslash tha
 read as such an escape or as the null marker.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
 from fleetlens.sources.files import read_table, write_table
 
+FORMATS = ("parquet", "orc", "json", "csv")
+
+# By default Spark trims CSV fields, ends a record at any line break and confuses null with empty
+# text. These options, used both ways, prevent that.
+_EXACT_CSV = {
+    "multiLine": "true",
+    "lineSep": "\n",
+    "quoteAll": "true",
+    "nullValue": r"\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
 def _is_nested(field: StructField) -> bool:
     return not isinstance(field.dataType, AtomicType)
@@ -34,17 +49,27 @@ def _from_cell(field: StructField) -> Column:
     return F.col(field.name)
 
 
-def export_table(rows: DataFrame, uri: str, file_format: str, mode: str = "errorifexists") -> None:
-    """Write rows so that ``import_table`` restores them exactly."""
+def export_table(
+    rows: DataFrame,
+    uri: str,
+    file_format: str,
+    mode: str = "errorifexists",
+    partition_by: Sequence[str] = (),
+    **options,
+) -> None:
+    """As ``write_table``, but so that ``import_table`` restores the rows exactly."""
     if file_format == "csv":
-        rows = rows.select(*(_to_cell(field).alias(field.name) for field in rows.schema))
-    write_table(rows, uri, file_format, mode)
+        cells = {f.name: _to_cell(f) for f in rows.schema}
+        rows, options = rows.withColumns(cells), _EXACT_CSV | options
+    write_table(rows, uri, file_format, mode, partition_by, **options)
 
 
-def import_table(spark: SparkSession, uri: str, file_format: str, schema: StructType) -> DataFrame:
+def import_table(
+    spark: SparkSession, uri: str, file_format: str, schema: StructType, **options: str
+) -> DataFrame:
     """Read an export with the schema of the rows that it was made from."""
     if file_format != "csv":
-        return read_table(spark, uri, file_format, schema)
+        return read_table(spark, uri, file_format, schema, **options).select(*schema.names)
     cells = [StructField(f.name, StringType()) if _is_nested(f) else f for f in schema]
-    rows = read_table(spark, uri, file_format, StructType(cells))
+    rows = read_table(spark, uri, file_format, StructType(cells), **(_EXACT_CSV | options))
     return rows.select(*(_from_cell(field).alias(field.name) for field in schema))

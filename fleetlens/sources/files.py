@@ -5,33 +5,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.sources.object_store import require_safe_commits, store_options
+
+# By default Spark cuts times in text formats to milliseconds, and reads a broken record as nulls.
 _EXACT_TIMES = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
-
-CSV_NULL = r"\N"
-
-# By default Spark's text formats cut times to milliseconds, trim CSV fields, confuse null with
-# empty text and read a broken record as nulls. These options, used both ways, prevent all that.
-FORMAT_OPTIONS = {
-    "parquet": {},
-    "orc": {},
-    "json": {**_EXACT_TIMES, "mode": "FAILFAST", "ignoreNullFields": "true"},
-    "csv": {
-        **_EXACT_TIMES,
-        "mode": "FAILFAST",
-        "header": "true",
-        "multiLine": "true",
-        "lineSep": "\n",
-        "escape": '"',
-        "quoteAll": "true",
-        "nullValue": CSV_NULL,
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    },
-}
+_STRICT = {"timeZone": "UTC", "mode": "FAILFAST"}
+_RFC_4180 = {"header": "true", "escape": '"'}
+_READ_OPTIONS = {"json": _STRICT, "csv": _STRICT | _RFC_4180}
+_WRITE_OPTIONS = {"json": _EXACT_TIMES, "csv": _EXACT_TIMES | _RFC_4180}
 
 
 def child(folder: str, *names: str) -> str:
@@ -42,8 +27,12 @@ def child(folder: str, *names: str) -> str:
 def read_table(
     spark: SparkSession, uri: str, file_format: str = "parquet", schema=None, **options: str
 ) -> DataFrame:
-    """Scan a file or folder. Pass ``schema`` to spare Spark a job that infers it."""
-    settings = FORMAT_OPTIONS.get(file_format, {}) | options
+    """Scan a file or folder. Pass ``schema`` to spare Spark a job that infers it.
+
+    Text formats may have any ISO times, UTC unless they name a zone, and any line ends. A CSV file
+    has a header and is split among tasks; one with line breaks in its fields needs ``multiLine``.
+    """
+    settings = _READ_OPTIONS.get(file_format, {}) | store_options(spark, uri) | options
     return spark.read.load(uri, format=file_format, schema=schema, **settings)
 
 
@@ -53,23 +42,29 @@ def write_table(
     file_format: str = "parquet",
     mode: str = "errorifexists",
     partition_by: Sequence[str] = (),
+    rebalance: bool = True,
     **options: str,
 ) -> None:
     """Write a folder of files; committer settings pass through ``options``.
 
-    Partitioned output is rebalanced first, so that a small partition becomes one file and a
-    large one is shared among many tasks.
+    Partitioned output is rebalanced first, so that a small partition becomes one file and a large
+    one is shared among many tasks. Turn that off for rows that are already dealt out that way.
+    An object store is refused if the session would commit to it by renaming.
     """
-    if partition_by:
+    require_safe_commits(rows.sparkSession, uri)
+    if partition_by and rebalance:
         rows = rows.hint("rebalance", *partition_by)
-    settings = FORMAT_OPTIONS.get(file_format, {}) | options
+    settings = _WRITE_OPTIONS.get(file_format, {}) | store_options(rows.sparkSession, uri) | options
     rows.write.options(**settings).save(uri, file_format, mode, list(partition_by))
 
 
 def hadoop_path(spark: SparkSession, uri: str):
     """The Hadoop filesystem of a URI, and the URI as its path."""
     path = spark._jvm.org.apache.hadoop.fs.Path(uri)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    for key, value in store_options(spark, uri).items():
+        settings.set(key, value)
+    return path.getFileSystem(settings), path
 
 
 def exists(spark: SparkSession, uri: str) -> bool:
@@ -78,9 +73,13 @@ def exists(spark: SparkSession, uri: str) -> bool:
     return filesystem.exists(path)
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Names of the folders in ``parent`` that a write job has committed."""
-    literal = re.sub(r"([*?\[\]{}])", r"\\\1", parent)
-    filesystem, pattern = hadoop_path(spark, child(literal, "*", "_SUCCESS"))
-    markers = filesystem.globStatus(pattern) or []
-    return [marker.getPath().getParent().getName() for marker in markers]
+def literal_path(uri: str) -> str:
+    """The URI as a pattern that matches nothing else."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", uri)
+
+
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder`` that a glob pattern matches, relative to that folder."""
+    filesystem, path = hadoop_path(spark, child(literal_path(folder), pattern))
+    found = (status.getPath().toString() for status in filesystem.globStatus(path) or [])
+    return ["/".join(uri.split("/")[-1 - pattern.count("/") :]) for uri in found]

@@ -1,12 +1,17 @@
 """The folder that holds a fleet's history."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.sources.files import child, read_table
+from fleetlens.session import configure
+from fleetlens.sources.files import child, literal_path, read_table
+from fleetlens.sources.object_store import store_options
 from fleetlens.sources.schemas import TABLES
 
+FILE_SCHEMA = "path string, length bigint, modified_us bigint"
+
 
 @dataclass(frozen=True)
 class Fleet:
@@ -15,15 +20,31 @@ class Fleet:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        configure(self.spark)
+
     def __getitem__(self, table: str) -> DataFrame:
         """A table as delivered, copies included."""
-        uri = child(self.folder, f"{table}.parquet")
-        return read_table(self.spark, uri, schema=TABLES[table].schema)
+        return read_table(self.spark, self._uri(table), schema=TABLES[table].schema)
+
+    def files(self, table: str) -> DataFrame:
+        """A row of ``FILE_SCHEMA`` for each file of a table; none of them is opened."""
+        listing = read_table(self.spark, self._uri(table), "binaryFile", recursiveFileLookup="true")
+        return listing.selectExpr("path", "length", "unix_micros(modificationTime) AS modified_us")
+
+    def read_files(self, table: str, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's ``files``."""
+        reader = self.spark.read.options(**store_options(self.spark, self.folder))
+        return reader.schema(TABLES[table].schema).parquet(*map(literal_path, paths))
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream that picks up new files."""
         reader = self.spark.readStream.schema(TABLES[table].schema)
+        reader = reader.options(**store_options(self.spark, self.folder))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
         return reader.parquet(child(self.folder, f"{{{table}.parquet}}"))
+
+    def _uri(self, table: str) -> str:
+        return child(self.folder, f"{table}.parquet")

@@ -46,19 +46,32 @@ class ObjectStore:
             options["fs.s3a.endpoint.region"] = self.region
         return options
 
-    def session_settings(self) -> dict[str, str]:
-        """All that a new session needs. The node's credentials are ruled out as a fallback."""
+    def session_settings(self, commits: bool = True) -> dict[str, str]:
+        """All that a new session needs. The node's credentials are ruled out as a fallback.
+
+        Without ``commits``, the settings do no harm on a cluster that lacks the JARs.
+        """
         return {
             **{f"spark.hadoop.{key}": value for key, value in self.hadoop_options().items()},
-            **COMMIT_PROTOCOL,
+            **(COMMIT_PROTOCOL if commits else {}),
             "spark.executorEnv.AWS_EC2_METADATA_DISABLED": "true",
             "spark.kubernetes.driverEnv.AWS_EC2_METADATA_DISABLED": "true",
         }
 
 
-def is_object_store(uri: str) -> bool:
-    """Whether a URI is served by the S3A connector."""
-    return uri.startswith("s3a://")
+def is_object_store(uri: object) -> bool:
+    """Whether a value is a URI that the S3A connector serves."""
+    return str(uri).startswith("s3a://")
+
+
+def store_options(spark: SparkSession, uri: str) -> dict[str, str]:
+    """For a URI in an object store, those connector settings that the session leaves open."""
+    wanted = ObjectStore().hadoop_options() if is_object_store(uri) else {}
+    return {
+        key: value
+        for key, value in wanted.items()
+        if not (spark.conf.get(key, None) or spark.conf.get(f"spark.hadoop.{key}", None))
+    }
 
 
 def require_safe_commits(spark: SparkSession, uri: str) -> None:

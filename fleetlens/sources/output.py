@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fleetlens.sources.files import child, read_table, write_table
+from fleetlens.sources.exports import export_table, import_table
+from fleetlens.sources.files import child
 from fleetlens.sources.scratch import new_folder
 from fleetlens.sources.versioned import VersionedTable
 
 
 class Output:
-    """Named tables below one folder; without a folder, a new one in shared storage is used."""
+    """Named tables below one folder; without one, they last only as long as the application."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
@@ -31,22 +32,26 @@ class Output:
         rows: DataFrame,
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
+        rebalance: bool = True,
         **options: str,
     ) -> DataFrame:
         """Write a table in place of the job's earlier output, and return it as stored."""
         uri = self.path(name)
-        settings = {"partitionOverwriteMode": "static", **options}
-        write_table(rows, uri, file_format, "overwrite", partition_by, **settings)
-        stored = read_table(self.spark, uri, file_format, rows.schema, **options)
-        return stored.select(*rows.columns) if partition_by else stored
+        settings = {"partitionOverwriteMode": "static", "rebalance": rebalance, **options}
+        export_table(rows, uri, file_format, "overwrite", partition_by, **settings)
+        return import_table(self.spark, uri, file_format, rows.schema, **options)
 
     def quarantine(self, name: str, rows: DataFrame) -> DataFrame:
         """Set aside rows that need attention, so that they do not fail the job."""
         return self.publish(f"quarantine/{name}", rows)
 
     def table(
-        self, name: str, schema: StructType | str, keys: Sequence[str] = ()
+        self,
+        name: str,
+        schema: StructType | str,
+        keys: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
     ) -> VersionedTable:
-        """A table that is kept up to date batch by batch."""
+        """A table that is kept up to date batch by batch, and by default looked up by its keys."""
         columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return VersionedTable(self.spark, self.path(name), columns, keys)
+        return VersionedTable(self.spark, self.path(name), columns, keys, bucket_by or keys)

@@ -1,55 +1,89 @@
 """Parquet tables that change batch by batch and survive a stop at any moment.
 
 Each batch is an ordinary Spark write into a numbered folder of its own, and counts once Spark has
-put its ``_SUCCESS`` marker there::
+put its ``_SUCCESS`` marker there. Rows lie in folders by a hash of their key::
 
-    changes/version=7/      the rows that batch 7 adds, replaces or deletes
-    snapshots/version=5/    the whole table as of batch 5
+    changes/version=7/bucket=3of8/      what batch 7 adds, replaces or deletes in bucket 3
+    snapshots/version=5/bucket=3of8/    all of that bucket as of batch 5
 
-A batch therefore costs its own size rather than the table's. Readers take the newest snapshot and
-the changes after it. A table has one writer at a time.
+A batch therefore writes only its own rows and reads only its own buckets: the newest snapshot of
+each, and the changes after it. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import re
+from collections import Counter
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StructField, StructType
 
-from fleetlens.sources.files import child, finished_folders, write_table
+from fleetlens.sources.files import child, hadoop_path, matching_paths, write_table
 
-_CHANGES = "changes"
-_SNAPSHOTS = "snapshots"
-_VERSION = "version"
-_DELETED = "_deleted"
+BUCKETS_SETTING = "spark.fleetlens.table.buckets"
+MAX_CHANGES_SETTING = "spark.fleetlens.table.maxChanges"
+
+_DEFAULTS = {BUCKETS_SETTING: "8", MAX_CHANGES_SETTING: "16"}
+_CHANGES, _SNAPSHOTS = "changes", "snapshots"
+_VERSION, _BUCKET, _DELETED = "version", "bucket", "_deleted"
+
+
+class _Part(NamedTuple):
+    """The folder of one bucket in one version."""
+
+    kind: str
+    version: int
+    bucket: str
+
+
+def _current(parts: Sequence[_Part]) -> list[_Part]:
+    """The parts that no snapshot has replaced."""
+    newest = {part.bucket: part for part in sorted(parts) if part.kind == _SNAPSHOTS}
+    return [
+        part
+        for part in parts
+        if (base := newest.get(part.bucket, part)) == part or part.version > base.version
+    ]
+
+
+def _comparable(column: StructField) -> Column:
+    is_map = isinstance(column.dataType, MapType)
+    return F.sort_array(F.map_entries(column.name)) if is_map else F.col(column.name)
 
 
 @dataclass(frozen=True)
 class VersionedTable:
     """A table in which the newest row per ``keys`` wins; without keys, rows only accumulate.
 
-    Writers that number their own batches pass ``version``; writing a finished version again does
-    nothing, which makes a replayed batch harmless.
+    Rows can be looked up by the columns ``bucket_by``. Writers that number their own batches pass
+    ``version``; writing a finished version again does nothing, which makes a replayed batch
+    harmless. For other writers, each write first compacts the table as needed.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType
     keys: Sequence[str] = ()
+    bucket_by: Sequence[str] = ()
+    _written: set[tuple[str, int]] = field(default_factory=set, init=False, repr=False)
 
     def versions(self) -> list[int]:
         """The finished versions, oldest first."""
-        return sorted({*self._finished(_CHANGES), *self._finished(_SNAPSHOTS)})
+        return sorted({version for _, version in self._finished()})
 
     def write(self, rows: DataFrame, version: int | None = None) -> None:
         """Add rows, replacing stored ones with the same keys."""
         self._commit(_CHANGES, self._live(rows), version)
 
-    def write_differences(self, rows: DataFrame) -> None:
+    def write_differences(self, rows: DataFrame, delete_others: bool = False) -> None:
         """As ``write``, but leave out the rows that are already stored as they are."""
-        stored = self.read().select(F.struct(*self.schema.names).alias("stored"))
-        self.write(rows.join(stored, F.struct(*self.schema.names) == F.col("stored"), "left_anti"))
+        self.compact()
+        stored, whole = self.read(), F.struct(*map(_comparable, self.schema))
+        new = rows.join(stored.select(whole.alias("stored")), whole == F.col("stored"), "left_anti")
+        gone = stored.join(rows, list(self.keys), "left_anti") if delete_others else stored.limit(0)
+        self.change(new, gone, self._next_version())
 
     def change(self, rows: DataFrame, deleted_keys: DataFrame, version: int | None = None) -> None:
         """Delete keys, stored or not, and then write rows, as one version."""
@@ -59,71 +93,139 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(_SNAPSHOTS, self._live(rows), version)
+        self._commit(_SNAPSHOTS, self._live(rows), version, self._bucket_names())
+
+    def start_with(self, rows: DataFrame) -> None:
+        """Make ``rows`` version 0, unless the table has been started before."""
+        if not self.versions():
+            self.replace(rows, 0)
+
+    def compact(self, before: int | None = None) -> None:
+        """Fold the buckets that have many changes into a snapshot, and leave the others alone.
 
-    def compact(self) -> None:
-        """Fold all changes into a snapshot, so that readers no longer open the older folders."""
-        if versions := self.versions():
-            self.replace(self.read(), versions[-1])
+        Versions that this object wrote and that earlier snapshots have replaced are removed, so
+        readers have until the next call to finish. See ``superseded`` for those of earlier runs.
+        """
+        for key in self._written & self._superseded(before):
+            filesystem, path = hadoop_path(self.spark, self._path(*key))
+            filesystem.delete(path, True)
+            self._written.remove(key)
+        parts = _current(self._parts(before))
+        changes = Counter(part.bucket for part in parts if part.kind == _CHANGES)
+        due = {name for name, count in changes.items() if count >= self._setting(MAX_CHANGES_SETTING)}
+        if due and self.bucket_by:
+            rows = self._resolved([part for part in parts if part.bucket in due])
+            self._commit(_SNAPSHOTS, self._live(rows), max(part.version for part in parts), due)
+
+    def superseded(self) -> list[str]:
+        """The folders that neither a reader nor a restart needs, which the owner may delete."""
+        return sorted(self._path(*key) for key in self._superseded(self._next_version() - 1))
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The table now, or as it was before a version.
 
-        ``among`` holds some of the key columns and restricts the result to its values, before
-        versions are resolved.
+        ``among`` restricts it to the values of ``bucket_by`` that those rows have. Only their
+        buckets are opened, and only the files whose range of the first such column can hold them.
         """
-        snapshot = max(self._finished(_SNAPSHOTS, before), default=None)
-        changes = [v for v in self._finished(_CHANGES, before) if snapshot is None or v > snapshot]
-        parts = [self._scan(_SNAPSHOTS, [snapshot])] if snapshot is not None else []
-        parts += [self._scan(_CHANGES, changes)] if changes else []
-        if not parts:
-            return self._empty()
-        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        parts = _current(self._parts(before))
+        if among is None or not parts:
+            return self._resolved(parts)
+        among, leading = among.select(*self.bucket_by), self.bucket_by[0]
+        extent = F.min(leading), F.max(leading), F.collect_set(self._bucket(parts))
+        low, high, buckets = among.agg(*extent).first()
+        in_range = F.col(leading).between(F.lit(low), F.lit(high))
+        return self._resolved([part for part in parts if part.bucket in buckets], in_range, among)
+
+    def written_by(self, version: int) -> DataFrame:
+        """The rows that one call of ``write`` or ``change`` stored."""
+        return self._resolved([part for part in self._parts() if part[:2] == (_CHANGES, version)])
+
+    def _resolved(
+        self, parts: Sequence[_Part], where: Column | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
+        schema = StructType(list(self.schema)).add(_DELETED, "boolean").add(_VERSION, "long")
+        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+        rows = self.spark.range(1).select(*nulls).limit(0)
+        for kind in {part.kind for part in parts}:
+            reader = self.spark.read.schema(schema).option("basePath", child(self.folder, kind))
+            found = reader.parquet(*(self._path(*part) for part in parts if part.kind == kind))
+            rows = rows.unionByName(found.drop(_BUCKET))
         if among is not None:
-            rows = _restricted(rows, among)
-        if self.keys and (len(parts) > 1 or len(changes) > 1):
+            rows = rows.where(where).join(among.distinct(), among.columns, "left_semi")
+        if self.keys and len(parts) > len({part.bucket for part in parts}):
             values = [name for name in rows.columns if name not in (*self.keys, _VERSION)]
             deletions_first = 2 * F.col(_VERSION) - F.col(_DELETED).cast("int")
             newest = F.max_by(F.struct(*values), deletions_first).alias("newest")
             rows = rows.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
         return rows.where(~F.col(_DELETED)).select(*self.schema.names)
 
-    def written_by(self, version: int) -> DataFrame:
-        """The rows that one call of ``write`` or ``change`` stored."""
-        return self._scan(_CHANGES, [version]).where(~F.col(_DELETED)).select(*self.schema.names)
-
     def _live(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names, F.lit(False).alias(_DELETED))
 
-    def _empty(self) -> DataFrame:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self.spark.range(1).select(*nulls).limit(0)
-
-    def _path(self, kind: str, version: int) -> str:
-        return child(self.folder, kind, f"{_VERSION}={version}")
-
-    def _finished(self, kind: str, before: int | None = None) -> list[int]:
-        names = finished_folders(self.spark, child(self.folder, kind))
-        numbers = (int(name.removeprefix(f"{_VERSION}=")) for name in names)
-        return [number for number in numbers if before is None or number < before]
-
-    def _scan(self, kind: str, versions: list[int]) -> DataFrame:
-        schema = StructType(list(self.schema)).add(_DELETED, "boolean").add(_VERSION, "long")
-        reader = self.spark.read.schema(schema).option("basePath", child(self.folder, kind))
-        return reader.parquet(*(self._path(kind, version) for version in versions))
-
-    def _commit(self, kind: str, rows: DataFrame, version: int | None) -> None:
+    def _setting(self, key: str) -> int:
+        return int(self.spark.conf.get(key, _DEFAULTS[key]))
+
+    def _bucket_count(self, parts: Sequence[_Part]) -> int:
+        """A table keeps the number of buckets that it was first written with."""
+        if parts:
+            return int(parts[0].bucket.partition("of")[2])
+        return self._setting(BUCKETS_SETTING) if self.bucket_by else 1
+
+    def _bucket_names(self) -> list[str]:
+        count = self._bucket_count(self._parts())
+        return [f"{number}of{count}" for number in range(count)]
+
+    def _bucket(self, parts: Sequence[_Part]) -> Column:
+        count = self._bucket_count(parts)
+        typed = [F.col(name).cast(self.schema[name].dataType) for name in self.bucket_by]
+        return F.concat(F.pmod(F.xxhash64(F.lit(0), *typed), F.lit(count)), F.lit(f"of{count}"))
+
+    def _path(self, kind: str, version: int, bucket: str | None = None) -> str:
+        folder = child(self.folder, kind, f"{_VERSION}={version}")
+        return child(folder, f"{_BUCKET}={bucket}") if bucket else folder
+
+    def _finished(self, before: int | None = None) -> dict[tuple[str, int], list[str]]:
+        """The buckets of each finished version, by kind and number."""
+        names: dict[tuple[str, int], list[str]] = {}
+        for path in matching_paths(self.spark, self.folder, f"*/{_VERSION}=*/*"):
+            kind, version, name = path.split("/")
+            names.setdefault((kind, int(version.partition("=")[2])), []).append(name)
+        return {
+            key: re.findall(rf"\b{_BUCKET}=(\w+)", " ".join(found))
+            for key, found in names.items()
+            if "_SUCCESS" in found and (before is None or key[1] < before)
+        }
+
+    def _parts(self, before: int | None = None) -> list[_Part]:
+        return [_Part(*key, name) for key, names in self._finished(before).items() for name in names]
+
+    def _superseded(self, before: int | None) -> set[tuple[str, int]]:
+        """The newest version stays even if it is empty, because it tells the next number."""
+        finished, needed = self._finished(before), _current(self._parts(before))
+        newest = max((version for _, version in finished), default=0)
+        return {key for key in finished if key[1] < newest} - {part[:2] for part in needed}
+
+    def _next_version(self) -> int:
+        return max(self.versions(), default=-1) + 1
+
+    def _commit(
+        self, kind: str, rows: DataFrame, version: int | None, replaced: Collection[str] = ()
+    ) -> None:
         if version is None:
-            version = max(self.versions(), default=-1) + 1
-        elif version in self._finished(kind):
+            self.compact()
+            version = self._next_version()
+        elif (kind, version) in self._finished():
             return
+        rows = rows.withColumn(_BUCKET, self._bucket(self._parts()))
+        if replaced:
+            # A deleted row gives a folder even to a bucket that the snapshot leaves empty.
+            names = F.explode(F.lit(list(replaced))).alias(_BUCKET)
+            markers = self.spark.range(0, 1, 1, 1).select(names, F.lit(True).alias(_DELETED))
+            rows = rows.unionByName(markers, allowMissingColumns=True)
+        if self.bucket_by:
+            rows = rows.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, *self.bucket_by)
         marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        write_table(rows, self._path(kind, version), mode="overwrite", **marked)
-
-
-def _restricted(rows: DataFrame, among: DataFrame) -> DataFrame:
-    """A semi-join, behind a range filter that lets the scan skip files by their statistics."""
-    leading = among.columns[0]
-    low, high = among.agg(F.min(leading), F.max(leading)).first()
-    in_range = rows.where(F.col(leading).between(F.lit(low), F.lit(high)))
-    return in_range.join(among.distinct(), among.columns, "left_semi")
+        options = {"partitionOverwriteMode": "static", **marked}
+        uri = self._path(kind, version)
+        write_table(rows, uri, mode="overwrite", partition_by=[_BUCKET], rebalance=False, **options)
+        self._written.add((kind, version))

@@ -45,8 +45,8 @@ def _types(table) -> list[tuple]:
 def assert_matches_sql(result: DataFrame, name: str, data_dir) -> int:
     """Check names, types and rows against the statement of that name; return the row count."""
     actual, expected = result.toArrow(), run_sql(data_dir, statement(name))
-    assert _types(actual) == _types(expected)
+    assert _types(actual) == _types(expected), f"got {_types(actual)}, expected {_types(expected)}"
     for got, wanted in zip(_ordered(actual), _ordered(expected)):
         assert all(map(_same, got, wanted)), f"got {got}, expected {wanted}"
-    assert actual.num_rows == expected.num_rows
+    assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
     return actual.num_rows

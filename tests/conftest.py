@@ -1,14 +1,15 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from fleetlens import session as sessions
 from tests.builders import deliver
+from tests.comparing import rows_of
 from tests.odd_fleet import OddFleet
 
-pytest.register_assert_rewrite("tests.comparing")
-
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
@@ -27,32 +28,52 @@ def spark(tmp_path_factory):
     }
     with SparkSession.builder.config(map=settings).getOrCreate() as session:
         session.sparkContext.setLogLevel("OFF")
-        yield session
+        yield sessions.configure(session)
 
 
 @pytest.fixture
 def configure(spark):
     """Set SQL settings for the length of one test."""
-    before = {}
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(sessions.overridden(spark, settings))
+
+
+@pytest.fixture
+def plan_of(capsys, configure):
+    """The physical plan of a DataFrame as text."""
+    configure({"spark.sql.maxMetadataStringLength": "5000"})
+
+    def explain(rows) -> str:
+        rows.explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
+@pytest.fixture
+def result_of(spark, tmp_path):
+    """The rows that a job returns for a fleet of the given tables."""
+
+    def run(job, options: dict | None = None, **tables: list[dict]) -> list[tuple]:
+        return rows_of(job(spark, deliver(tmp_path, **tables), **(options or {})))
+
+    return run
 
-    def apply(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
 
-    yield apply
-    for key, value in before.items():
-        spark.conf.set(key, value)
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample data")
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

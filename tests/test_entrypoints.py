@@ -8,6 +8,7 @@ import pytest
 from fleetlens.entrypoints import Job, LaunchError, Option, cli, load_job_class
 from fleetlens.plans.catalog import JOBS
 from fleetlens.session import session_settings
+from fleetlens.sources.object_store import COMMIT_PROTOCOL, POD_CREDENTIALS
 from tests.builders import deliver, read
 from tests.comparing import assert_matches_sql, rows_of
 
@@ -104,3 +105,13 @@ def test_the_command_line_from_end_to_end(spark, small_dir, tmp_path):
     subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=300)
     stored = spark.read.parquet(str(tmp_path / "run_outcomes"))
     assert_matches_sql(stored, "run_outcomes", small_dir)
+
+
+@pytest.mark.parametrize("job_class", [load_job_class(COPY), cli.builtin_job_class(JOBS["run_outcomes"])])
+@pytest.mark.parametrize("source", ["/data", "s3a://example-bucket/data"])
+def test_every_job_gets_the_pods_credentials_and_any_store_path_its_committer(job_class, source):
+    arguments = ["--application-name=a", f"--input-path={source}", "--output-path=/results"]
+    settings = cli.launch_settings(job_class.from_arguments(arguments))
+    assert settings["spark.hadoop.fs.s3a.aws.credentials.provider"] == POD_CREDENTIALS
+    assert settings["spark.hadoop.fs.s3a.committer.name"] == "directory"
+    assert (COMMIT_PROTOCOL.items() <= settings.items()) == source.startswith("s3a")

@@ -1,4 +1,5 @@
 import shutil
+from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
 from random import Random
@@ -12,17 +13,24 @@ from fleetlens.operators.archive_reports import verify_archive
 from fleetlens.plans.storage import jobs
 from fleetlens.sources import scratch
 from fleetlens.sources.archive import StatusArchive
-from fleetlens.sources.exports import export_table, import_table
-from fleetlens.sources.files import FORMAT_OPTIONS, write_table
-from fleetlens.sources.object_store import COMMIT_PROTOCOL, ObjectStore, require_safe_commits
+from fleetlens.sources.exports import FORMATS, export_table, import_table
+from fleetlens.sources.files import write_table
+from fleetlens.sources.object_store import (
+    COMMIT_PROTOCOL,
+    POD_CREDENTIALS,
+    ObjectStore,
+    require_safe_commits,
+    store_options,
+)
 from fleetlens.sources.output import Output
+from fleetlens.sources.versioned import BUCKETS_SETTING, MAX_CHANGES_SETTING
 from tests.builders import DAY, deliver, exited, frame, read, submission
 from tests.comparing import rows_of
 from tests.stopping import stopped_while_writing
 
 
 class TestExports:
-    @pytest.mark.parametrize("file_format", FORMAT_OPTIONS)
+    @pytest.mark.parametrize("file_format", FORMATS)
     def test_any_text_comes_back_unchanged(self, spark, tmp_path, file_format):
         random = Random(2)
         alphabet = ['"', "\\", "N", ",", " ", "\r", "\n", "\t", "#", "\0", "\ufeff", "\U0001f600"]
@@ -78,13 +86,46 @@ class TestVersionedTable:
         assert rows_of(table.written_by(1)) == [(2, None), (3, "a")]
         assert rows_of(table.read()) == [(1, None), (2, None), (3, "a")]
 
-    def test_after_compaction_readers_open_one_snapshot(self, table, rows):
+    def test_after_compaction_readers_open_one_snapshot(self, table, rows, configure):
+        configure({MAX_CHANGES_SETTING: "2"})
         table.write(rows((1, "a"), (2, "a")))
         table.change(rows((1, "b")), deleted_keys=rows((2, None)))
         table.compact()
         assert rows_of(table.read()) == [(1, "b")]
         assert all("/snapshots/version=1/" in name for name in table.read().inputFiles())
 
+    def test_a_snapshot_empties_the_buckets_for_which_it_has_no_rows(self, table, rows):
+        table.write(rows(*((key, "a") for key in range(50))))
+        table.replace(rows((7, "b")))
+        assert rows_of(table.read()) == [(7, "b")]
+
+    def test_a_lookup_opens_one_bucket_even_if_the_setting_has_changed(self, table, rows, configure):
+        table.write(rows(*((key, "a") for key in range(50))))
+        configure({BUCKETS_SETTING: "5"})
+        table.write(rows((7, "b"), (8, "b")))
+        found = table.read(among=table.spark.createDataFrame([(7,)], "key long"))
+        assert rows_of(found) == [(7, "b")]
+        assert len({Path(name).parent.name for name in found.inputFiles()}) == 1
+
+    def test_upserts_compact_just_their_bucket_and_remove_their_old_folders(
+        self, table, rows, configure
+    ):
+        configure({MAX_CHANGES_SETTING: "2"})
+        table.replace(rows(*((key, "first") for key in range(50))))
+        for number in range(9):
+            table.write(rows((7, str(number))))
+        assert dict(rows_of(table.read())) == dict.fromkeys(range(50), "first") | {7: "8"}
+        later = [path for path in Path(table.folder).glob("*/*/bucket=*") if "version=0" not in path.parts]
+        assert len({path.name for path in later}) == 1 and len(later) <= 5
+
+    def test_the_folders_of_an_earlier_run_are_only_named(self, table, rows):
+        table.write(rows((1, "a")))
+        restarted = replace(table)
+        restarted.replace(rows((2, "b")))
+        restarted.write(rows((3, "c")))
+        (folder,) = restarted.superseded()
+        assert folder.endswith("changes/version=0") and Path(folder).exists()
+
 
 class TestArchive:
     READS = [read(1, 0, "Pending", 1), read(1, 1, "Failed", DAY, exited(1, None, " x\n"), None)]
@@ -141,11 +182,25 @@ class TestObjectStore:
         assert COMMIT_PROTOCOL.items() <= settings.items()
         assert not [key for key in settings if key.endswith(".key")]
 
-    def test_a_session_that_would_commit_by_renaming_is_refused(self, spark, odd_dir):
+    @pytest.mark.parametrize(
+        "job", [jobs.object_store_commit, jobs.backfill_late_observations, jobs.store_attempts]
+    )
+    def test_a_session_that_would_commit_by_renaming_is_refused(self, spark, odd_dir, job):
         with pytest.raises(ValueError, match="commitProtocolClass"):
-            jobs.object_store_commit(spark, odd_dir, "s3a://example-bucket/archive")
+            job(spark, odd_dir, "s3a://example-bucket/archive")
         require_safe_commits(SimpleNamespace(conf=COMMIT_PROTOCOL), "s3a://example-bucket/archive")
 
+    def test_no_write_gets_past_that(self, spark):
+        with pytest.raises(ValueError, match="commitProtocolClass"):
+            write_table(spark.range(1), "s3a://example-bucket/table")
+
+    def test_a_path_in_a_store_gets_the_settings_that_the_session_leaves_open(self):
+        session = SimpleNamespace(conf={"spark.hadoop.fs.s3a.committer.name": "partitioned"})
+        options = store_options(session, "s3a://example-bucket/table")
+        assert options["fs.s3a.aws.credentials.provider"] == POD_CREDENTIALS
+        assert "fs.s3a.committer.name" not in options
+        assert store_options(session, "hdfs:///table") == {}
+
 
 class TestScratch:
     def test_intermediate_tables_lie_in_the_shared_folder_and_go_afterwards(self, spark):
@@ -156,6 +211,13 @@ class TestScratch:
         assert not folder.exists()
 
     def test_a_cluster_never_falls_back_to_a_local_folder(self):
+        local = {"spark.sql.warehouse.dir": "file:/data/warehouse"}
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-            scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+            scratch.shared_folder(SimpleNamespace(conf=local, sparkContext=context))
+
+    def test_without_a_checkpoint_folder_the_warehouse_serves(self):
+        shared = {"spark.sql.warehouse.dir": "hdfs:///warehouse"}
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        folder = scratch.shared_folder(SimpleNamespace(conf=shared, sparkContext=context))
+        assert folder == "hdfs:///warehouse/checkpoints"
