@@ -5,7 +5,7 @@ matched once per identity and the answer is joined back, so that requests and po
 paired where the pairs themselves are asked for.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.labels import FINGERPRINT_LABEL, selects, unmet_labels
@@ -18,20 +18,25 @@ from fleetlens.sources.scratch import materialize
 ABSENT, FOUND, AMBIGUOUS = "ABSENT", "FOUND", "AMBIGUOUS"
 CREATE, REUSE, CONFLICT = "CREATE", "REUSE", "CONFLICT"
 
+ANCHOR = ["namespace", "fingerprint"]
+
+
+def anchor_of_pod() -> list[Column]:
+    """The ``ANCHOR`` columns of a listed pod: only requests that share them can select it."""
+    return [F.col("namespace"), F.col("labels")[FINGERPRINT_LABEL].alias("fingerprint")]
+
 
 def _selected_pods(identities: DataFrame, pods: DataFrame) -> DataFrame:
     """Each ``identity`` with every ``pod`` that it selects.
 
     Every selector includes the fingerprint, which turns label containment into an equi-join.
     """
-    anchor = ["namespace", "fingerprint"]
     candidates = pods.select(
-        "namespace",
-        F.col("labels")[FINGERPRINT_LABEL].alias("fingerprint"),
+        *anchor_of_pod(),
         F.col("labels").alias("carried"),
         F.struct(*pods.drop("labels").columns).alias("pod"),
     )
-    matches = skew_join(candidates, identities, anchor)
+    matches = skew_join(candidates, identities, ANCHOR)
     return matches.where(selects(F.col("labels"), F.col("carried"))).select("identity", "pod")
 
 
@@ -74,8 +79,10 @@ def reconcile_requests(requests: DataFrame, pods: DataFrame) -> DataFrame:
     Of the requests for one free name, the lowest submission creates the pod. The others reuse
     that pod if they select it, and conflict with it if not.
     """
-    identities = materialize(distinct_identities(requests).drop("hashed_text", "selector"))
+    needed = ["identity", *POD_NAME, "fingerprint", "labels", "first_submission_id"]
+    identities = materialize(distinct_identities(requests).select(*needed))
     looked_up = with_name_taken(_with_matches(identities, identities, pods), pods)
+    looked_up = materialize(looked_up.withColumn("match", F.col("pod.pod_name")).drop("pod"))
     status, claim = F.col("status"), F.struct("first_submission_id", "labels")
     creators = (
         looked_up.where((status == ABSENT) & ~F.col("name_taken"))
@@ -92,7 +99,7 @@ def reconcile_requests(requests: DataFrame, pods: DataFrame) -> DataFrame:
         "identity",
         unless_creator.alias("action"),
         F.col("creator.first_submission_id").alias("creator_id"),
-        F.when(status != AMBIGUOUS, F.coalesce("pod.pod_name", "pod_name")).alias("pod_name"),
+        F.when(status != AMBIGUOUS, F.coalesce("match", "pod_name")).alias("pod_name"),
     )
     action = F.coalesce(F.when(F.col("submission_id") == F.col("creator_id"), CREATE), "action")
     return skew_join(requests.drop("pod_name"), decisions, ["identity"]).select(

@@ -1,71 +1,85 @@
-"""Sliding-window counts of the reads and runs that show a fatal waiting reason."""
+"""Sliding-window counts of the reads and runs that show a fatal waiting reason.
+
+A copy of a read may come at any later time, so the reads that were counted must be remembered. They
+are kept as one bit each, in a row per run, reason, slide of the window and block of sequence
+numbers. A batch recounts just the runs that it touches and adds the difference to the totals.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.status import cannot_start, fatal_reasons
+from fleetlens.functions.times import HOUR_US, MINUTE_US, shifted, slot_start
 from fleetlens.sources.output import Output
+from fleetlens.sources.scratch import staged
 from fleetlens.streaming.runner import StreamJob
 
+WINDOW_US, SLIDE_US = HOUR_US, 15 * MINUTE_US
+ALERT_SCHEMA = """window_start timestamp, namespace string, reason string, read_count bigint,
+    run_count bigint, first_seen_at timestamp"""
 
-def _thinned(rows: DataFrame) -> DataFrame:
-    """At most one copy of a row per input partition.
-
-    A stream drops duplicates only after a shuffle. Salting a first pass spreads the copies of a
-    much repeated row over many tasks.
-    """
-    return rows.withColumn("salt", F.spark_partition_id()).dropDuplicates().drop("salt")
-
+_WINDOW = ["window_start", "namespace", "reason"]
+_BLOCK = ["run_id", "namespace", "reason", "slot", "block"]
 
-def fatal_counts(
-    observations: DataFrame,
-    width: str = "1 hour",
-    slide: str = "15 minutes",
-    max_lateness: str | None = None,
-) -> DataFrame:
-    """Exact counts per window, namespace and reason, of a stream or a table.
 
-    A stream cannot count distinct values. Each read therefore gives two facts, that it was seen
-    and, with a null ``seq``, that its run was; repeats of a fact are dropped before the count.
-    Only fatal reads enter the state, and ``max_lateness`` lets Spark forget closed windows.
-    """
+def _sightings(observations: DataFrame) -> DataFrame:
+    """Each fatal reason of each read, as a block that holds nothing else."""
     containers = F.col("container_statuses"), F.col("init_container_statuses")
-    reason = F.explode(fatal_reasons(*containers)).alias("reason")
-    sightings = observations.where(cannot_start(*containers)).select(
-        "run_id", "seq", "namespace", "observed_at", reason
+    return observations.where(cannot_start(*containers)).select(
+        "run_id",
+        "namespace",
+        F.explode(fatal_reasons(*containers)).alias("reason"),
+        slot_start("observed_at", SLIDE_US).alias("slot"),
+        F.shiftright("seq", 6).alias("block"),
+        F.expr("shiftleft(1L, seq & 63)").alias("reads"),
+        F.col("observed_at").alias("first_seen_at"),
     )
-    if max_lateness:
-        sightings = sightings.withWatermark("observed_at", max_lateness)
-    group = ["window", "namespace", "reason"]
+
+
+def _merged(blocks: DataFrame) -> DataFrame:
+    first = F.min("first_seen_at").alias("first_seen_at")
+    return blocks.groupBy(*_BLOCK).agg(F.bit_or("reads").alias("reads"), first)
+
+
+def _run_counts(blocks: DataFrame, sign: int) -> DataFrame:
+    """What each run adds to each window, or with the sign -1 what it takes back."""
+    starts = F.array(*(shifted("slot", -back) for back in range(0, WINDOW_US, SLIDE_US)))
     return (
-        _thinned(sightings)
-        .withColumn("seq", F.explode(F.array("seq", F.lit(None))))
-        .withColumn("window", F.window("observed_at", width, slide))
-        .select(*group, "run_id", "seq", F.unix_micros("observed_at").alias("seen_us"))
-        .dropDuplicates([*group, "run_id", "seq"])
-        .groupBy(*group)
+        blocks.withColumn("window_start", F.explode(starts))
+        .groupBy(*_WINDOW, "run_id")
         .agg(
-            F.count("seq").alias("read_count"),
-            F.count_if(F.isnull("seq")).alias("run_count"),
-            F.timestamp_micros(F.min("seen_us")).alias("first_seen_at"),
+            (sign * F.sum(F.bit_count("reads"))).alias("read_count"),
+            F.lit(sign).alias("run_count"),
+            F.min("first_seen_at").alias("first_seen_at"),
         )
-        .select(F.col("window.start").alias("window_start"), "*")
-        .drop("window")
     )
 
 
+def _totals(counts: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("read_count", "run_count")]
+    return counts.groupBy(*_WINDOW).agg(*sums, F.min("first_seen_at").alias("first_seen_at"))
+
+
 class AlertStream(StreamJob):
-    """Keeps ``fatal_alerts`` from a stream of ``fatal_counts``; open windows are visible too."""
+    """Keeps ``fatal_alerts``, open windows included; ``state/fatal_reads`` holds what is counted."""
 
     name = "fatal_alerts"
-    output_mode = "update"
 
-    def __init__(self, counts: DataFrame, output: Output) -> None:
-        super().__init__(counts, output)
-        self.alerts = self.table(self.name, counts.schema, ["window_start", "namespace", "reason"])
+    def __init__(self, observations: DataFrame, output: Output) -> None:
+        super().__init__(_sightings(observations), output)
+        self.blocks = self.table("state/fatal_reads", self.stream.schema, _BLOCK, ["run_id"])
+        self.alerts = self.table(self.name, ALERT_SCHEMA, _WINDOW)
+
+    def reduce_batch(self, batch: DataFrame) -> DataFrame:
+        return _merged(batch)
 
     def apply_batch(self, rows: DataFrame, version: int) -> None:
-        self.alerts.write(rows, version)
+        known = self.blocks.read(before=version, among=rows)
+        self.blocks.write(_merged(rows.unionByName(known)), version)
+        recounted = _run_counts(self.blocks.written_by(version), 1).union(_run_counts(known, -1))
+        with staged(self.output.spark, _totals(recounted).where("read_count > 0")) as gains:
+            stored = self.alerts.read(before=version, among=gains)
+            self.alerts.write(_totals(gains.unionByName(stored)), version)
 
     def read(self) -> DataFrame:
         return self.alerts.read()

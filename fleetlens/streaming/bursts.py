@@ -53,14 +53,15 @@ class BurstStream(SubmissionStream):
     def __init__(self, submissions: DataFrame, output: Output, gap_us: int = HOUR_US) -> None:
         super().__init__(submissions, output)
         self.gap_us = gap_us
-        self.bursts = self.table(self.name, BURST_SCHEMA, [*IDENTITY, "first_submitted_at"])
+        keys = [*IDENTITY, "first_submitted_at"]
+        self.bursts = self.table(self.name, BURST_SCHEMA, keys, bucket_by=IDENTITY)
 
     def apply_new(self, submissions: DataFrame, version: int) -> None:
         with staged(self.output.spark, _slot_bursts(submissions, self.gap_us)) as fresh:
             self._merge(fresh, version)
 
     def _merge(self, fresh: DataFrame, version: int) -> None:
-        known = self.bursts.read(before=version, among=fresh.select(*IDENTITY))
+        known = self.bursts.read(before=version, among=fresh)
         pieces = fresh.unionByName(known.withColumn("changed", F.lit(False)))
         linked = with_episode(
             pieces, IDENTITY, "first_submitted_at", "last_submitted_at", self.gap_us

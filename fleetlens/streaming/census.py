@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from fleetlens.operators import pod_feed
 from fleetlens.operators.keys import POD_NAME
 from fleetlens.sources.output import Output
-from fleetlens.streaming.runner import INITIAL_VERSION, StreamJob
+from fleetlens.streaming.runner import StreamJob
 
 
 class CensusStream(StreamJob):
@@ -20,17 +20,16 @@ class CensusStream(StreamJob):
     def __init__(self, changes: DataFrame, pods: DataFrame, output: Output) -> None:
         super().__init__(pod_feed.parse_changes(changes), output)
         listed = pod_feed.listed_inventory(pods)
-        counts = pod_feed.census(listed)
         unusable = pod_feed.unusable_changes(self.stream)
         self.pods = self.table("state/pods", listed.schema, POD_NAME)
-        self.counts = self.table(self.name, counts.schema)
+        self.counts = self.table(self.name, pod_feed.census(listed).schema)
         self.rejects = self.table("quarantine/pod_changes", unusable.schema, ["change_id"])
-        self.pods.replace(listed, INITIAL_VERSION)
-        self.counts.replace(counts, INITIAL_VERSION)
+        self.pods.start_with(listed)
+        self.counts.start_with(pod_feed.census(self.pods.read()))
 
     def apply_batch(self, rows: DataFrame, version: int) -> None:
         self.rejects.write(pod_feed.unusable_changes(rows), version)
-        known = self.pods.read(before=version, among=rows.select(*POD_NAME))
+        known = self.pods.read(before=version, among=rows.dropna(subset=POD_NAME))
         self.pods.write(pod_feed.inventory_updates(rows, known), version)
         counts = self.counts.read(before=version)
         updated = pod_feed.updated_census(counts, known, self.pods.written_by(version))

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.operators.matching import lookup_unique
+from fleetlens.operators.matching import ANCHOR, anchor_of_pod, lookup_unique
 from fleetlens.operators.submissions import as_requests, check_submissions, rejected_submissions
 from fleetlens.sources.output import Output
 from fleetlens.sources.schemas import TABLES
+from fleetlens.sources.scratch import staged
 from fleetlens.streaming.submissions import SubmissionStream
 
 REQUEST_SCHEMA = """submission_id bigint, submitted_at timestamp, namespace string,
@@ -17,19 +18,26 @@ REJECT_SCHEMA = f"{TABLES['submissions'].schema}, errors string"
 
 
 class IntakeStream(SubmissionStream):
-    """Routes each submission to ``accepted_requests`` or ``quarantine/intake``."""
+    """Routes each submission to ``accepted_requests`` or ``quarantine/intake``.
+
+    The first start stores the pods by fingerprint in ``state/selectable_pods``, and a batch reads
+    only those that its requests could select.
+    """
 
     name = "accepted_requests"
 
     def __init__(self, submissions: DataFrame, pods: DataFrame, output: Output) -> None:
         super().__init__(submissions, output)
-        self.pods = pods
+        selectable = pods.select("pod_name", "labels", *anchor_of_pod()).dropna(subset=ANCHOR)
+        self.pods = self.table("state/selectable_pods", selectable.schema, bucket_by=ANCHOR)
+        self.pods.start_with(selectable)
         self.requests = self.table(self.name, REQUEST_SCHEMA)
         self.rejects = self.table("quarantine/intake", REJECT_SCHEMA)
 
     def apply_new(self, submissions: DataFrame, version: int) -> None:
-        lookups = lookup_unique(as_requests(check_submissions(submissions)), self.pods)
-        self.requests.write(lookups.withColumn("matched_pod", F.col("pod.pod_name")), version)
+        with staged(self.output.spark, as_requests(check_submissions(submissions))) as requests:
+            lookups = lookup_unique(requests, self.pods.read(among=requests))
+            self.requests.write(lookups.withColumn("matched_pod", F.col("pod.pod_name")), version)
         self.rejects.write(rejected_submissions(submissions), version)
 
     def read(self) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.operators.runs import STARTUP_TIMEOUT_S
 from fleetlens.sources.fleet import Fleet
 from fleetlens.sources.output import Output
-from fleetlens.streaming.alerts import AlertStream, fatal_counts
+from fleetlens.streaming.alerts import AlertStream
 from fleetlens.streaming.bursts import BurstStream
 from fleetlens.streaming.census import CensusStream
 from fleetlens.streaming.intake import IntakeStream
@@ -64,18 +64,12 @@ def stream_fatal_alerts(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    max_lateness: str | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Count the runs that show each fatal waiting reason, in sliding one-hour windows.
-
-    ``max_lateness``, such as ``"5 days"``, bounds the state by dropping reads that come later than
-    that; by default none is dropped.
-    """
+    """Count the runs that show each fatal waiting reason, in sliding one-hour windows."""
     reads = Fleet(spark, data_dir).stream("observations", files_per_batch)
-    counts = fatal_counts(reads, max_lateness=max_lateness)
-    return AlertStream(counts, Output(spark, output_dir)).run(interval)
+    return AlertStream(reads, Output(spark, output_dir)).run(interval)
 
 
 def stream_pod_census(

@@ -12,6 +12,7 @@ from fleetlens.functions.times import quotient
 from fleetlens.operators import runs
 from fleetlens.operators.joins import skew_join
 from fleetlens.sources.output import Output
+from fleetlens.sources.scratch import staged
 from fleetlens.streaming.runner import StreamJob
 
 READS_PER_BLOCK = 60
@@ -54,7 +55,7 @@ def _certain_outcomes(blocks: DataFrame) -> DataFrame:
 
 
 class OutcomeStream(StreamJob):
-    """Appends to ``streamed_outcomes``; ``state/read_blocks`` holds what has arrived."""
+    """Appends to ``streamed_outcomes``; ``state/read_blocks`` holds the undecided runs."""
 
     name = "streamed_outcomes"
 
@@ -62,19 +63,21 @@ class OutcomeStream(StreamJob):
         self, observations: DataFrame, output: Output, timeout_s: int = runs.STARTUP_TIMEOUT_S
     ) -> None:
         super().__init__(_with_blocks(observations, timeout_s), output)
-        self.blocks = self.table("state/read_blocks", self.stream.schema, _BLOCK_KEY)
-        self.outcomes = self.table(self.name, OUTCOME_SCHEMA)
+        self.blocks = self.table("state/read_blocks", self.stream.schema, _BLOCK_KEY, ["run_id"])
+        self.outcomes = self.table(self.name, OUTCOME_SCHEMA, bucket_by=["run_id"])
 
     def reduce_batch(self, batch: DataFrame) -> DataFrame:
         return _merged(batch)
 
     def apply_batch(self, rows: DataFrame, version: int) -> None:
-        touched = rows.select("run_id")
-        emitted = self.outcomes.read(before=version, among=touched)
-        known = self.blocks.read(before=version, among=touched)
+        emitted = self.outcomes.read(before=version, among=rows)
+        known = self.blocks.read(before=version, among=rows)
         still_open = skew_join(rows.unionByName(known), emitted, ["run_id"], "left_anti")
-        self.blocks.write(_merged(still_open), version)
-        self.outcomes.write(_certain_outcomes(self.blocks.written_by(version)), version)
+        with staged(self.output.spark, _merged(still_open)) as blocks:
+            self.outcomes.write(_certain_outcomes(blocks), version)
+            decided = self.outcomes.written_by(version)
+            undecided = skew_join(blocks, decided, ["run_id"], "left_anti")
+            self.blocks.change(undecided, skew_join(known, decided, ["run_id"], "left_semi"), version)
 
     def read(self) -> DataFrame:
         return self.outcomes.read()

@@ -18,13 +18,11 @@ INITIAL_VERSION = 0
 class StreamJob(ABC):
     """A stream of which each micro-batch becomes one version of the job's tables.
 
-    The checkpoint lies next to those tables, because neither makes sense without the other. Every
-    ``compact_every`` versions the tables are compacted, which bounds the folders a batch opens.
+    The checkpoint lies next to those tables, because neither makes sense without the other. Before
+    a batch, crowded buckets are compacted, which bounds the folders that it has to open.
     """
 
     name: str
-    output_mode = "append"
-    compact_every = 100
 
     def __init__(self, stream: DataFrame, output: Output) -> None:
         self.stream = stream
@@ -32,10 +30,14 @@ class StreamJob(ABC):
         self._tables: list[VersionedTable] = []
 
     def table(
-        self, name: str, schema: StructType | str, keys: Sequence[str] = ()
+        self,
+        name: str,
+        schema: StructType | str,
+        keys: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
     ) -> VersionedTable:
         """Declare one of the job's tables."""
-        self._tables.append(self.output.table(name, schema, keys))
+        self._tables.append(self.output.table(name, schema, keys, bucket_by))
         return self._tables[-1]
 
     def reduce_batch(self, batch: DataFrame) -> DataFrame:
@@ -63,7 +65,6 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.stream.writeStream.foreachBatch(self._handle)
-            .outputMode(self.output_mode)
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .start()
@@ -76,10 +77,10 @@ class StreamJob(ABC):
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         version = INITIAL_VERSION + 1 + batch_id
-        # Staging runs the stateful operators exactly once, and brings the rows back to the
-        # caller's session, where adaptive execution is on and can split hot keys.
+        # Only earlier versions are folded, so a replay of this batch still finds what it read.
+        for table in self._tables:
+            table.compact(before=version)
+        # Staging reads the batch once, and brings its rows back to the caller's session, where
+        # adaptive execution is on and can split hot keys.
         with staged(self.output.spark, self.reduce_batch(batch)) as rows:
             self.apply_batch(rows, version)
-        if version % self.compact_every == 0:
-            for table in self._tables:
-                table.compact()

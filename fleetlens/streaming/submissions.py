@@ -19,7 +19,7 @@ class SubmissionStream(StreamJob):
 
     def __init__(self, submissions: DataFrame, output: Output) -> None:
         super().__init__(submissions, output)
-        self.seen = self.table(f"state/{self.name}_seen", "submission_id bigint")
+        self.seen = self.table(f"state/{self.name}_seen", "submission_id bigint", bucket_by=_ID)
 
     @abstractmethod
     def apply_new(self, submissions: DataFrame, version: int) -> None:
@@ -29,6 +29,6 @@ class SubmissionStream(StreamJob):
         return batch.dropDuplicates(_ID)
 
     def apply_batch(self, rows: DataFrame, version: int) -> None:
-        new = rows.join(self.seen.read(before=version, among=rows.select(*_ID)), _ID, "left_anti")
+        new = rows.join(self.seen.read(before=version, among=rows), _ID, "left_anti")
         self.seen.write(new, version)
         self.apply_new(new, version)

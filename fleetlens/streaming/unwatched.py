@@ -23,7 +23,11 @@ _ID = ["submission_id"]
 
 
 class WatchStream(StreamJob):
-    """Keeps ``submission_watch``; reads wait for their submission in ``state/early_reads``."""
+    """Keeps ``submission_watch``.
+
+    Reads wait in ``state/early_reads`` until their submission comes, whether it is valid or not.
+    ``state/invalid_submissions`` keeps the later reads of an invalid one from waiting there again.
+    """
 
     name = "submission_watch"
 
@@ -34,23 +38,26 @@ class WatchStream(StreamJob):
         output: Output,
         within_s: int = WATCH_WITHIN_S,
     ) -> None:
-        valid = check_submissions(submissions).where("is_valid")
-        submitted = valid.select(*_ID, "namespace", "submitted_at")
+        checked = check_submissions(submissions)
+        submitted = checked.select(*_ID, "namespace", "submitted_at", "is_valid")
         reads = observations.select(F.col("run_id").alias("submission_id"), "observed_at")
         super().__init__(submitted.unionByName(reads, allowMissingColumns=True), output)
         self.within_us = within_s * SECOND_US
         self.watch = self.table(self.name, WATCH_SCHEMA, _ID)
-        self.early_reads = self.table("state/early_reads", EARLY_READ_SCHEMA, reads.columns)
+        self.early_reads = self.table("state/early_reads", EARLY_READ_SCHEMA, reads.columns, _ID)
+        self.invalid = self.table("state/invalid_submissions", "submission_id bigint", _ID)
 
     def apply_batch(self, rows: DataFrame, version: int) -> None:
-        arrived = rows.where(F.isnotnull("namespace")).drop("observed_at")
-        reads = rows.where(F.isnull("namespace")).select(*_ID, "observed_at")
-        known = self.watch.read(before=version, among=rows.select(*_ID))
-        new = arrived.distinct().join(known, _ID, "left_anti")
+        arrived = rows.where(F.isnotnull("is_valid")).drop("observed_at")
+        reads = rows.where(F.isnull("is_valid")).select(*_ID, "observed_at")
+        known = self.watch.read(before=version, among=rows)
+        new = arrived.where("is_valid").distinct().join(known, _ID, "left_anti")
         submissions = known.unionByName(new, allowMissingColumns=True)
-        waited = self.early_reads.read(before=version, among=arrived.select(*_ID))
+        waited = self.early_reads.read(before=version, among=arrived)
         self.watch.write(self._revised(submissions, reads.union(waited)), version)
-        early = skew_join(reads, submissions, _ID, "left_anti").distinct()
+        self.invalid.write(arrived.where("NOT is_valid").select(*_ID).distinct(), version)
+        settled = submissions.select(*_ID).union(self.invalid.read(among=reads))
+        early = skew_join(reads, settled, _ID, "left_anti").distinct()
         self.early_reads.change(early, waited, version)
 
     def read(self) -> DataFrame:

@@ -2,8 +2,10 @@ import pytest
 
 from fleetlens.sources.fleet import Fleet
 from fleetlens.sources.output import Output
+from fleetlens.sources.versioned import BUCKETS_SETTING, MAX_CHANGES_SETTING
 from fleetlens.streaming import jobs
 from fleetlens.streaming.outcomes import READS_PER_BLOCK, OutcomeStream
+from fleetlens.streaming.unwatched import EARLY_READ_SCHEMA
 from tests.builders import (
     DAY,
     HOUR,
@@ -21,7 +23,7 @@ from tests.stopping import stopped_while_writing
 
 # Each job with the tables that it streams and the table that it writes last in a batch.
 STREAMS = [
-    (jobs.stream_run_outcomes, ["observations"], "streamed_outcomes/changes"),
+    (jobs.stream_run_outcomes, ["observations"], "read_blocks/changes"),
     (jobs.stream_new_requests, ["submissions"], "request_bursts/changes"),
     (jobs.stream_submission_intake, ["submissions"], "intake/changes"),
     (jobs.stream_fatal_alerts, ["observations"], "fatal_alerts/changes"),
@@ -42,8 +44,10 @@ def receive(spark, tmp_path):
 
 @pytest.mark.parametrize(("job", "tables", "last_write"), STREAMS)
 def test_batches_order_and_restarts_do_not_matter(
-    receive, tmp_path, odd_tables, odd_dir, job, tables, last_write
+    receive, configure, tmp_path, odd_tables, odd_dir, job, tables, last_write
 ):
+    # Every batch begins with a compaction, so the stopped one is replayed right after one.
+    configure({BUCKETS_SETTING: "3", MAX_CHANGES_SETTING: "1"})
     thirds = [{table: odd_tables[table][part::3] for table in tables} for part in range(3)]
     deliver(tmp_path, pods=odd_tables["pods"], **thirds[0])
     with stopped_while_writing(f"{last_write}/version=2"):
@@ -82,25 +86,40 @@ def test_a_count_that_falls_to_zero_disappears(receive):
     assert rows_of(receive(jobs.stream_pod_census, pod_changes=late)) == []
 
 
-def test_a_lateness_limit_drops_only_what_is_later_than_that(receive):
-    def alerts_after(*days: float):
-        stuck = waiting("ErrImagePull")
-        reads = [read(int(day * DAY), 0, "Pending", day * DAY, stuck) for day in days]
-        return receive(jobs.stream_fatal_alerts, {"max_lateness": "1 day"}, observations=reads)
-
-    alerts_after(5)
-    alerts = rows_of(alerts_after(1, 4.5, 5), "first_seen_at", "read_count")
-    assert alerts == [(at(4.5 * DAY), 1)] * 4 + [(at(5 * DAY), 1)] * 4
-
-
-def test_compaction_between_batches_changes_nothing(spark, tmp_path, odd_tables, odd_dir):
-    for part in range(3):
-        deliver(tmp_path, observations=odd_tables["observations"][part::3])
-    reads = Fleet(spark, str(tmp_path)).stream("observations", files_per_batch=1)
-    job = OutcomeStream(reads, Output(spark, str(tmp_path / "out")))
-    job.compact_every = 2
-    assert_matches_sql(job.run(), "stream_run_outcomes", odd_dir)
-    assert not [name for name in job.read().inputFiles() if "/version=1/" in name]
+def test_a_fatal_read_counts_once_however_late_it_or_its_copy_comes(receive):
+    def alerts_after(*reads: tuple[int, int, float]) -> list[tuple]:
+        rows = [read(*key, "Pending", seconds, waiting("ErrImagePull")) for *key, seconds in reads]
+        stored = receive(jobs.stream_fatal_alerts, observations=rows)
+        return rows_of(stored.where(stored.window_start == at(0)).drop("namespace", "reason"))
+
+    assert alerts_after((1, 0, 5), (9, 0, 400 * DAY)) == [(at(0), 1, 1, at(5))]
+    late = (1, 0, 5), (1, 64, HOUR - 1), (1, 65, HOUR), (2, 63, 0)
+    assert alerts_after(*late) == [(at(0), 3, 2, at(0))]
+
+
+def test_the_reads_of_an_invalid_submission_are_not_kept(spark, receive, tmp_path):
+    def waiting_after(submissions: list[dict], seq: int) -> list[tuple]:
+        reads = [read(run_id, seq, "Running", seq) for run_id in (1, 2)]
+        receive(jobs.stream_unwatched_submissions, submissions=submissions, observations=reads)
+        keys = ["submission_id", "observed_at"]
+        state = Output(spark, str(tmp_path / "out")).table("state/early_reads", EARLY_READ_SCHEMA, keys)
+        return rows_of(state.read(), "submission_id")
+
+    assert waiting_after([], 0) == [(1,), (2,)]
+    assert waiting_after([submission(1, namespace=None)], 1) == [(2,)] * 2
+    assert waiting_after([], 2) == [(2,)] * 3
+
+
+def test_many_batches_leave_few_folders_and_no_blocks_of_decided_runs(spark, configure, tmp_path):
+    configure({BUCKETS_SETTING: "1", MAX_CHANGES_SETTING: "2"})
+    for run_id in range(8):
+        reads = [read(run_id, 0, "Running", 1), read(run_id - 1, 1, "Succeeded", 2)]
+        deliver(tmp_path, observations=reads[: run_id + 1])
+    stream = Fleet(spark, str(tmp_path)).stream("observations", files_per_batch=1)
+    job = OutcomeStream(stream, Output(spark, str(tmp_path / "out")))
+    assert rows_of(job.run(), "run_id") == [(run_id,) for run_id in range(7)]
+    assert rows_of(job.blocks.read(), "run_id") == [(7,)]
+    assert min(job.blocks.versions()) >= 5 and min(job.outcomes.versions()) >= 5
 
 
 def test_tables_without_their_checkpoint_are_refused(spark, tmp_path, odd_dir):
