@@ -75,6 +75,17 @@ def earliest_milestones() -> list[Column]:
     return [F.min(name).alias(name) for name in MILESTONES]
 
 
+def outcome_after(startup_read: Column, terminal_read: Column) -> Column:
+    """The outcome of a run with these two milestones."""
+    startup = F.coalesce(startup_read["verdict"], F.lit(PENDING))
+    return (
+        F.when(startup != STARTED, startup)
+        .when(terminal_read.isNull(), RUNNING)
+        .when(terminal_read["failed"], FAILED)
+        .otherwise(SUCCEEDED)
+    )
+
+
 def with_outcome(summaries: DataFrame) -> DataFrame:
     """Read the outcome off each run's earliest milestones.
 
@@ -82,13 +93,7 @@ def with_outcome(summaries: DataFrame) -> DataFrame:
     ``crashed`` containers of the deciding read. A run that never starts leaves its pod behind.
     """
     start, end = F.col("startup_read"), F.col("terminal_read")
-    startup = F.coalesce(start["verdict"], F.lit(PENDING))
-    outcome = (
-        F.when(startup != STARTED, startup)
-        .when(end.isNull(), RUNNING)
-        .when(end["failed"], FAILED)
-        .otherwise(SUCCEEDED)
-    )
+    startup, outcome = F.coalesce(start["verdict"], F.lit(PENDING)), outcome_after(start, end)
     finished, never_started = outcome_is(*FINISHED), outcome_is(*NEVER_STARTED)
     fatal, failed = outcome_is(FATAL), outcome_is(FAILED)
 

@@ -1,12 +1,18 @@
-"""Run outcomes that are kept current from the status reads received each week."""
+"""Run outcomes that are kept current from the status reads received each week.
+
+A stored row keeps its run's milestones, and those of the run's first week. Merging reads into it
+takes only minima and maxima, so reads may be applied in any order and any number of times, even
+for a week that was finished long ago. The only thing ever skipped is a file that has been applied.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.times import day_start, utc_week
+from fleetlens.functions.times import utc_week
 from fleetlens.operators import runs
+from fleetlens.sources.fleet import FILE_SCHEMA, Fleet
 from fleetlens.sources.output import Output
 from fleetlens.sources.scratch import staged
 
@@ -21,79 +27,85 @@ RESULT_COLUMNS = (
     "first_outcome",
 )
 
-_REVISIONS = 1_000_000
-
+_LOG = "observations"
+_OF_FIRST_WEEK = {"first_startup": "startup_read", "first_terminal": "terminal_read"}
+_MINIMA = (*runs.MILESTONES, *_OF_FIRST_WEEK, "first_batch")
 
-def _first_version(week: date) -> int:
-    return int(f"{week:%Y%m%d}") * _REVISIONS
+# A version is a running number followed by the eight digits of its week's Monday.
+_DATE_DIGITS = 10**8
 
 
 def _deliveries(reads: DataFrame) -> DataFrame:
-    """What each week says about each run, shaped like the stored rows that it is merged with."""
+    """What each ``week`` says about each run, shaped like the stored rows."""
+    week = F.col("week")
+    dated = {
+        name: F.struct(week, F.isnull(milestone).alias("absent"), F.col(milestone).alias("read"))
+        for name, milestone in _OF_FIRST_WEEK.items()
+    }
     return (
-        reads.groupBy("run_id", utc_week("received_at").alias("last_batch"))
-        .agg(*runs.earliest_milestones(), F.count("*").alias("batch_rows"))
-        .withColumn("first_batch", F.col("last_batch"))
-        .withColumn("first_outcome", F.lit(None).cast("string"))
+        reads.groupBy("run_id", utc_week("received_at").alias("week"))
+        .agg(*runs.earliest_milestones())
+        .withColumns({**dated, "first_batch": week, "last_batch": week})
     )
 
 
 def _states(deliveries: DataFrame) -> DataFrame:
-    """Each run's row as it stands after each week that touches it; a run has few of those."""
-    so_far = Window.partitionBy("run_id").orderBy("last_batch")
-    merged = deliveries.withColumns(
-        {name: F.min(name).over(so_far) for name in (*runs.MILESTONES, "first_batch")}
-    )
+    """Each run's row after each week that changes it. Its stored row comes first, without a week."""
+    so_far = Window.partitionBy("run_id").orderBy("week")
+    merged = deliveries.withColumns({name: F.min(name).over(so_far) for name in _MINIMA})
+    merged = merged.withColumn("last_batch", F.max("last_batch").over(so_far))
+    state = F.struct(*_MINIMA, "last_batch")
+    changed = merged.withColumn("same", state.eqNullSafe(F.lag(state).over(so_far))).where("NOT same")
+    first_outcome = runs.outcome_after(F.col("first_startup.read"), F.col("first_terminal.read"))
     return (
-        runs.with_outcome(merged)
-        .withColumn("first_outcome", F.first(F.coalesce("first_outcome", "outcome")).over(so_far))
-        .select(*RESULT_COLUMNS, "batch_rows", *runs.MILESTONES)
+        runs.with_outcome(changed.where(F.isnotnull("week")))
+        .withColumn("first_outcome", first_outcome)
+        .select(*RESULT_COLUMNS, *runs.MILESTONES, *_OF_FIRST_WEEK, "week")
     )
 
 
 class WeeklyOutcomes:
-    """An outcome table with a version per week, numbered by its Monday and a revision.
-
-    Each row keeps its run's milestones, so a week is merged into the runs that it touches without
-    going back to earlier reads. A finished version is also the record that its week is done.
-    """
+    """An outcome table with a version per applied week, and a record of the files behind them."""
 
-    def __init__(self, observations: DataFrame, output: Output, timeout_s: int) -> None:
-        self._reads = runs.with_milestones(observations, timeout_s)
-        self._spark = output.spark
-        schema = _states(_deliveries(self._reads)).schema
+    def __init__(self, fleet: Fleet, output: Output, timeout_s: int) -> None:
+        self._fleet, self._timeout_s = fleet, timeout_s
+        schema = _states(self._deliveries(fleet[_LOG])).drop("week").schema
         self.table = output.table("weekly_run_outcomes", schema, ["run_id"])
+        self.applied_files = output.table("state/applied_status_files", FILE_SCHEMA, ["path"])
 
     def finished_weeks(self) -> list[date]:
-        """The Mondays of the weeks that are in the table."""
-        mondays = sorted({version // _REVISIONS for version in self.table.versions()})
+        """The Mondays of the weeks that the table's versions have applied."""
+        mondays = sorted({version % _DATE_DIGITS for version in self.table.versions()})
         return [date.fromisoformat(f"{monday:08}") for monday in mondays]
 
     def catch_up(self) -> None:
-        """Upsert the unfinished weeks, oldest first, from one scan of the log."""
-        reads, finished = self._reads, self.finished_weeks()
-        if finished:
-            reads = reads.where(F.col("received_at") >= day_start(F.lit(finished[-1])))
-        with staged(self._spark, _deliveries(reads)) as deliveries:
-            sizes = deliveries.groupBy("last_batch").agg(F.sum("batch_rows")).collect()
-            due = sorted(w for w, size in sizes if w not in finished or size != self._newest_size())
-            if due:
-                self._apply(due, deliveries.where(F.col("last_batch") >= due[0]))
+        """Upsert the weeks of all new or rewritten files, oldest first, from one scan of those.
+
+        The files are recorded last. After a stop they are read again, and the weeks that were
+        finished are passed over because they change nothing.
+        """
+        files = self._fleet.files(_LOG)
+        new = files.join(self.applied_files.read(), files.columns, "left_anti").toArrow()
+        if new.num_rows:
+            reads = self._fleet.read_files(_LOG, new["path"].to_pylist())
+            with staged(self._fleet.spark, self._deliveries(reads)) as deliveries:
+                self._apply(deliveries)
+            self.applied_files.write(self._fleet.spark.createDataFrame(new))
 
     def read(self) -> DataFrame:
         """The outcomes as stored."""
         return self.table.read().select(*RESULT_COLUMNS)
 
-    def _newest_size(self) -> int:
-        """The newest week may have been stored before it was over; its number of rows tells."""
-        newest = self.table.written_by(self.table.versions()[-1])
-        return newest.agg(F.sum("batch_rows")).first()[0]
-
-    def _apply(self, weeks: list[date], deliveries: DataFrame) -> None:
-        known = self.table.read(before=_first_version(weeks[0]), among=deliveries.select("run_id"))
-        merged = _states(deliveries.unionByName(known.select(*deliveries.columns)))
-        free = max(self.table.versions(), default=0) + 1
-        with staged(self._spark, merged, partition_by=["last_batch"]) as states:
-            for week in weeks:
-                version = max(_first_version(week), free)
-                self.table.write(states.where(F.col("last_batch") == week), version)
+    def _deliveries(self, reads: DataFrame) -> DataFrame:
+        return _deliveries(runs.with_milestones(reads, self._timeout_s))
+
+    def _apply(self, deliveries: DataFrame) -> None:
+        self.table.compact()
+        known = self.table.read(among=deliveries).select(*deliveries.drop("week").columns)
+        merged = _states(deliveries.unionByName(known, allowMissingColumns=True))
+        done = max(self.table.versions(), default=0) // _DATE_DIGITS
+        with staged(self._fleet.spark, merged, partition_by=["week"]) as states:
+            weeks = states.agg(F.sort_array(F.collect_set("week"))).first()[0]
+            for number, week in enumerate(weeks, done + 1):
+                version = number * _DATE_DIGITS + int(f"{week:%Y%m%d}")
+                self.table.write(states.where(F.col("week") == week), version)

@@ -1,4 +1,5 @@
 from datetime import timedelta
+from pathlib import Path
 
 from fleetlens.operators.runs import STARTUP_TIMEOUT_S, run_outcomes
 from fleetlens.plans.runs.jobs import incremental_run_outcomes
@@ -11,19 +12,19 @@ from tests.stopping import stopped_while_writing
 
 
 def test_a_stop_leaves_the_weeks_so_far_and_a_restart_adds_only_the_rest(spark, tmp_path, odd_dir):
-    with stopped_while_writing("version=20250331"):
+    with stopped_while_writing("20250331"):
         incremental_run_outcomes(spark, odd_dir, str(tmp_path))
     reads = Fleet(spark, odd_dir)["observations"]
-    stored = WeeklyOutcomes(reads, Output(spark, str(tmp_path)), STARTUP_TIMEOUT_S)
+    stored = WeeklyOutcomes(Fleet(spark, odd_dir), Output(spark, str(tmp_path)), STARTUP_TIMEOUT_S)
     assert stored.finished_weeks() == [MONDAY.date() - timedelta(weeks=1), MONDAY.date()]
     so_far = run_outcomes(reads.where(reads.received_at < at(7 * DAY)))
     columns = "run_id", "outcome", "elapsed_s", "detail", "cleanup"
     assert rows_of(stored.read(), *columns) == rows_of(so_far, *columns)
 
-    finished_files = set(tmp_path.glob("*/changes/version=20250324*/part-*"))
+    finished_files = set(tmp_path.glob("*/changes/version=*20250324/*/part-*"))
     resumed = incremental_run_outcomes(spark, odd_dir, str(tmp_path))
     assert_matches_sql(resumed, "incremental_run_outcomes", odd_dir)
-    assert set(tmp_path.glob("*/changes/version=20250324*/part-*")) == finished_files != set()
+    assert set(tmp_path.glob("*/changes/version=*20250324/*/part-*")) == finished_files != set()
 
     versions = stored.table.versions()
     incremental_run_outcomes(spark, odd_dir, str(tmp_path))
@@ -40,3 +41,39 @@ def test_late_reads_revise_an_outcome_within_its_week_and_after_it(spark, tmp_pa
     assert receive(read(1, 2, "Succeeded", DAY)) == [("SUCCEEDED", "SUCCEEDED", MONDAY.date())]
     late = read(1, 0, "Pending", 1, waiting("ErrImagePull"), received_at=at(7 * DAY))
     assert receive(late) == [("FATAL", "SUCCEEDED", at(7 * DAY).date())]
+
+
+def test_a_new_file_may_bring_reads_for_a_week_that_is_long_finished(spark, tmp_path):
+    def catch_up() -> list[tuple]:
+        stored = incremental_run_outcomes(spark, str(tmp_path), str(tmp_path / "out"))
+        return rows_of(stored, "run_id", "outcome", "first_outcome", "first_batch", "last_batch")
+
+    deliver(tmp_path, observations=[read(1, 1, "Succeeded", 9), read(2, 1, "Failed", 7 * DAY)])
+    catch_up()
+    fatal = read(1, 0, "Pending", 1, waiting("ErrImagePull"))
+    deliver(tmp_path, observations=[fatal, read(2, 0, "Pending", 1), read(3, 0, "Running", 1)])
+    for table in ("weekly_run_outcomes", "applied_status_files"):
+        with stopped_while_writing(table):
+            catch_up()
+    first, second = MONDAY.date(), at(7 * DAY).date()
+    assert catch_up() == [
+        (1, "FATAL", "FATAL", first, first),
+        (2, "FAILED", "PENDING", first, second),
+        (3, "RUNNING", "RUNNING", first, first),
+    ]
+
+
+def test_a_second_delivery_of_equal_size_for_the_same_week_is_applied(spark, tmp_path):
+    for run_id in (1, 2):
+        data_dir = deliver(tmp_path / f"batch {run_id}", observations=[read(run_id, 0, "Failed", 1)])
+        stored = incremental_run_outcomes(spark, data_dir, str(tmp_path / "out"))
+    assert rows_of(stored, "run_id") == [(1,), (2,)]
+
+
+def test_a_file_that_is_rewritten_in_place_is_applied_again(spark, tmp_path):
+    target = Path(deliver(tmp_path, observations=[]), "observations.parquet", "part-0.parquet")
+    for run_id in (1, 2):
+        deliver(tmp_path / str(run_id), observations=[read(run_id, 0, "Failed", 1)])
+        target.write_bytes(next(tmp_path.glob(f"{run_id}/*/part-*")).read_bytes())
+        stored = incremental_run_outcomes(spark, str(tmp_path), str(tmp_path / "out"))
+    assert rows_of(stored, "run_id") == [(1,), (2,)]
