@@ -10,16 +10,14 @@ as they keep coming.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.text import comma_list, message_pattern
+from fleetlens.functions.text import comma_list
 from fleetlens.functions.times import HOUR_US, quotient, slot_start, utc_day
+from fleetlens.models.symptoms import generalize_symptoms, symptom
 from fleetlens.operators.intervals import with_episode
 from fleetlens.operators.joins import skew_join
 from fleetlens.operators.runs import DECIDED, ENDED_BADLY, outcome_is
 from fleetlens.sources.scratch import materialize
 
-# Waiting reasons that alternate while an image cannot be pulled.
-PULL_FAILURES = ("ErrImagePull", "ImagePullBackOff")
-
 # The log-likelihood ratio from which a suspect is believed: about one chance in 100,000.
 CONVINCING = 10.0
 
@@ -30,21 +28,8 @@ _SUSPECT = ["cause_kind", "cause"]
 _FAULT = ["symptom", *_SUSPECT]
 
 
-def _symptom() -> Column:
-    """Reason and headline of the first bad container, without the names and numbers that vary."""
-    reason = F.col("reason")
-    headline = F.lower(F.regexp_replace(message_pattern(F.col("message")), '"[^"]*"', '"*"'))
-    return F.concat_ws(
-        ": ",
-        F.when(reason.isin(*PULL_FAILURES), PULL_FAILURES[0]).otherwise(
-            F.coalesce(F.nullif(reason, F.lit("Error")), "outcome")
-        ),
-        F.nullif(F.trim(F.regexp_replace(headline, r"\s+", " ")), F.lit("")),
-    )
-
-
 def _suspects() -> Column:
-    """Structs of ``cause_kind``, ``cause`` and whether the message has ``named`` it."""
+    """Structs of ``cause_kind``, ``cause`` and whether any message has ``named`` it."""
 
     def suspect(kind: str, cause: Column, name: Column | None = None) -> Column:
         named = F.lit(False)
@@ -69,12 +54,11 @@ def _suspects() -> Column:
 
 def _cases(runs: DataFrame, submissions: DataFrame) -> DataFrame:
     """Every decided run with its suspects and, if it ended badly, its symptom."""
-    waiting, ended = F.get("stuck.state.waiting", 0), F.get("crashed.state.terminated", 0)
-    complaint = {part: F.coalesce(waiting[part], ended[part]) for part in ("reason", "message")}
+    messages = F.concat_ws("\n", "stuck.state.waiting.message", "crashed.state.terminated.message")
     specs = submissions.select(F.col("submission_id").alias("run_id"), "image", "secrets_csv")
     return (
         runs.where(outcome_is(*DECIDED))
-        .withColumns(complaint)
+        .withColumn("message", messages)
         .join(specs.dropDuplicates(["run_id"]), "run_id", "left")
         .select(
             "run_id",
@@ -82,7 +66,7 @@ def _cases(runs: DataFrame, submissions: DataFrame) -> DataFrame:
             "pod_name",
             "outcome",
             "decided_at",
-            F.when(outcome_is(*ENDED_BADLY), _symptom()).alias("symptom"),
+            F.when(outcome_is(*ENDED_BADLY), symptom()).alias("symptom"),
             _suspects().alias("suspects"),
         )
     )
@@ -118,7 +102,8 @@ def assign_incidents(
     An incident is over when none of its runs has failed for ``quiet_hours``.
     """
     quiet_us = quiet_hours * HOUR_US
-    blamed = _blamed(materialize(_cases(runs, submissions)))
+    cases = generalize_symptoms(materialize(_cases(runs, submissions)))
+    blamed = _blamed(materialize(cases))
     slotted = materialize(blamed.withColumn("slot", slot_start("decided_at", quiet_us)))
     slots = slotted.groupBy(*_FAULT, "slot").agg(
         F.min("decided_at").alias("first_at"),

@@ -119,6 +119,32 @@ class TestIncidents:
         assert found == {(*cause[:2], min(runs)): runs for cause, runs in planted.items()}
         assert spark.read.parquet(str(tmp_path / "incidents")).count() == len(planted)
 
+    def test_all_lines_of_all_containers_tell_causes_apart(self, spark, tmp_path):
+        # The messages are made up for this test.
+        def traceback(frames: int, ending: str) -> dict:
+            stack = '  File "job.py", line 9, in main\n    raise error\n' * frames
+            return exited(1, "Error", f"Traceback (most recent call last):\n{stack}{ending}")
+
+        sidecar = exited(143, "Error", "terminated", name="proxy")
+        causes = [
+            [[traceback(2, "KeyError: 'day'")], [traceback(5, "KeyError: 'region'")]],
+            [[traceback(2, "ConnectionError: refused")]],
+            [[exited(2, None, f"disk is full\n{tail}")] for tail in ("wrote 3 parts", "at a\nat b")],
+            [[exited(1, None, "job aborted\nCaused by: java.io.IOException: gone")]],
+            [[exited(1, None, "job aborted\nCaused by: java.lang.OutOfMemoryError")]],
+            [[exited(3, None, f"table {name} is locked by another writer")] for name in "abc"],
+            [[sidecar, exited(137, "OOMKilled")], [exited(137, "OOMKilled"), sidecar]],
+            [[sidecar, exited(4, None, "no input")]],
+        ]
+        reads = [
+            run(10 * number + n, "Failed", 0, 9, *containers)
+            for number, cases in enumerate(causes)
+            for n, containers in enumerate(cases)
+        ]
+        found = jobs.failure_cause_clusters(spark, deliver(tmp_path, submissions=[], observations=reads))
+        incidents = dict(rows_of(found, "run_id", "incident_id"))
+        assert incidents == {row["run_id"]: row["run_id"] // 10 * 10 for row in reads}
+
     def test_every_bad_run_is_in_exactly_one_incident(self, spark, odd_dir):
         runs = run_outcomes(Fleet(spark, odd_dir)["observations"])
         bad = runs.where("outcome IN ('FAILED', 'FATAL', 'TIMEOUT')")
