@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.maps import has_key, not_hidden, overlay, top_value
+from fleetlens.functions.maps import has_key, overlay, top_value
 from fleetlens.functions.times import HOUR_US, micros_between
 from fleetlens.operators import settings
 from fleetlens.operators.intervals import split_at_midnight
@@ -11,6 +11,7 @@ from fleetlens.operators.joins import skew_join
 from fleetlens.operators.keys import POD_NAME
 from fleetlens.operators.ordering import Ordering, with_previous
 from fleetlens.operators.runs import FAILED, FINISHED, SUCCEEDED, outcome_is
+from fleetlens.operators.settings import Layered
 from fleetlens.sources.scratch import materialize
 
 COMMIT_ALGORITHM = "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version"
@@ -18,7 +19,7 @@ COMMITTER = "spark.hadoop.fs.s3a.committer.name"
 DIFFERENT_EVERY_TIME = (settings.DRIVER_HOST, settings.TEMPLATE_FILE)
 
 
-def override_report(layered: DataFrame) -> DataFrame:
+def override_report(layered: Layered) -> DataFrame:
     """Per key that users set: how often that is overridden, new, redundant or a real change."""
     *below, user, packages = settings.layers()
     key, value = F.col("conf_key"), F.col("value")
@@ -31,7 +32,8 @@ def override_report(layered: DataFrame) -> DataFrame:
     effects = ["shadowed", "added", "redundant", "changed"]
     popularity = F.when(value.isNotNull(), F.struct(-F.col("sessions"), value))
     return (
-        layered.select("*", F.explode(user).alias("conf_key", "value"))
+        layered.sessions.select("*", F.explode(user).alias("conf_key", "value"))
+        .transform(layered.with_defaults)
         .withColumn("effect", effect)
         .groupBy(key, value)
         .agg(
@@ -47,30 +49,35 @@ def override_report(layered: DataFrame) -> DataFrame:
     )
 
 
-def config_drift(layered: DataFrame) -> DataFrame:
+def config_drift(layered: Layered) -> DataFrame:
     """The settings that differ between each session of an application and the one before it.
 
-    Only what a session sets on top of the shared defaults is carried through the shuffles.
+    All sessions share the defaults, so those are looked up only for keys that otherwise differ.
     """
     built, defaults, *above = settings.layers()
-    own = F.map_filter(
-        overlay(not_hidden(built, [defaults]), *above),
-        lambda name, _: ~name.isin(*DIFFERENT_EVERY_TIME),
-    )
+
+    def lasting(layer: Column) -> Column:
+        return F.map_filter(layer, lambda name, _: ~name.isin(*DIFFERENT_EVERY_TIME))
+
+    def differing(layer: str) -> Column:
+        now, before = F.map_entries(layer), F.map_entries(f"previous.{layer}")
+        return F.concat(F.array_except(now, before), F.array_except(before, now))["key"]
+
     ordering = Ordering.by_time(["namespace", "app_name"], "opened_at", "session_id")
-    sessions = layered.select(*ordering.keys, *ordering.order, defaults, own.alias("own"))
+    own = lasting(built).alias("below"), lasting(overlay(*above)).alias("above")
+    sessions = layered.sessions.select(*ordering.keys, *ordering.order, *own)
     key = F.col("conf_key")
-    old, new = [defaults, F.col("previous.own")], [defaults, F.col("own")]
+    old = [F.col("previous.below"), defaults, F.col("previous.above")]
+    new = [F.col("below"), defaults, F.col("above")]
     change = (
         F.when(~has_key(old, key), "ADDED")
         .when(~has_key(new, key), "REMOVED")
         .when(~F.col("old_value").eqNullSafe(F.col("new_value")), "CHANGED")
     )
-    keys = F.array_union(F.map_keys("previous.own"), F.map_keys("own"))
     return (
-        with_previous(sessions, ordering, ["session_id", "own"])
-        .where(F.map_entries("own") != F.map_entries("previous.own"))
-        .withColumn("conf_key", F.explode(keys))
+        with_previous(sessions, ordering, ["session_id", "below", "above"])
+        .withColumn("conf_key", F.explode(F.array_union(differing("below"), differing("above"))))
+        .transform(layered.with_defaults)
         .withColumns({"old_value": top_value(old, key), "new_value": top_value(new, key)})
         .select(
             "session_id",
@@ -84,14 +91,14 @@ def config_drift(layered: DataFrame) -> DataFrame:
     )
 
 
-def executor_core_hours(layered: DataFrame) -> DataFrame:
+def executor_core_hours(layered: Layered) -> DataFrame:
     """Executor core-hours per namespace and day, for sessions whose size can be read."""
 
     def count(key: str) -> Column:
-        return F.regexp_substr(settings.setting(key), F.lit(r"\A[0-9]{1,6}\z")).cast("long")
+        return F.regexp_substr(layered.setting(key), F.lit(r"\A[0-9]{1,6}\z")).cast("long")
 
     cores = count(settings.EXECUTOR_INSTANCES) * count(settings.EXECUTOR_CORES)
-    sized = layered.select("namespace", "opened_at", "closed_at", cores.alias("cores"))
+    sized = layered.sessions.select("namespace", "opened_at", "closed_at", cores.alias("cores"))
     hours = micros_between("opened_at", "closed_at") / HOUR_US
     return (
         split_at_midnight(sized, "opened_at", "closed_at")
@@ -104,12 +111,13 @@ def executor_core_hours(layered: DataFrame) -> DataFrame:
     )
 
 
-def package_usage(layered: DataFrame) -> DataFrame:
+def package_usage(layered: Layered) -> DataFrame:
     """Per package version, who loads it, and how many load another version next to it."""
-    pieces = F.transform(F.split(settings.setting(settings.PACKAGES), ","), lambda p: F.trim(p))
+    pieces = F.transform(F.split("loaded", ","), lambda piece: F.trim(piece))
     versions_loaded = F.count("*").over(Window.partitionBy("session_id", "package"))
     return (
-        layered.withColumn("coordinate", F.explode(F.array_distinct(pieces)))
+        layered.sessions.withColumn("loaded", layered.setting(settings.PACKAGES))
+        .withColumn("coordinate", F.explode(F.array_distinct(pieces)))
         .where(F.col("coordinate").rlike(r"\A[^:]+:[^:]+:[^:]+\z"))
         .withColumn("package", F.substring_index("coordinate", ":", 2))
         .withColumn("clashes", versions_loaded > 1)
@@ -123,7 +131,7 @@ def package_usage(layered: DataFrame) -> DataFrame:
     )
 
 
-def partial_output_risks(layered: DataFrame, runs: DataFrame) -> DataFrame:
+def partial_output_risks(layered: Layered, runs: DataFrame) -> DataFrame:
     """The sessions of failed runs, whether their committer exposes partial output, and any rerun.
 
     Under commit algorithm 2, finished tasks publish their files before the job commits.
@@ -138,11 +146,11 @@ def partial_output_risks(layered: DataFrame, runs: DataFrame) -> DataFrame:
         .agg(F.max("wait_started_at").alias("rerun_at"))
     )
     failed = skew_join(finished.where(outcome_is(FAILED)), last_successes, POD_NAME, "left")
-    sessions = layered.select(
+    sessions = layered.sessions.select(
         "session_id",
         F.col("submission_id").alias("run_id"),
-        settings.setting(COMMIT_ALGORITHM).alias("commit_algorithm"),
-        settings.setting(COMMITTER).alias("committer"),
+        layered.setting(COMMIT_ALGORITHM).alias("commit_algorithm"),
+        layered.setting(COMMITTER).alias("committer"),
     )
     return skew_join(sessions, failed, ["run_id"]).select(
         *sessions.columns,

@@ -2,18 +2,24 @@
 
 Four layers set them, and the highest that has a key wins, even with a null value: the values that
 the session is built with, the launcher's defaults, the user's own settings, and the package list.
-All four are maps on the session's own row, so resolving them takes no join and no shuffle.
+Three are maps on the session's own row. The defaults stay a table of any size, from which each
+report takes the keys that it needs.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.labels import spelled_out
 from fleetlens.functions.maps import has_key, or_no_entries, text_map, top_value
 from fleetlens.functions.text import is_filled
+from fleetlens.operators.joins import skew_join
 
 LAYERS = ("built", "defaults", "user", "packages")
-MAX_DEFAULTS = 10_000
+
+# Defaults up to this size are sent to every task; larger ones are read by each instead.
+_BROADCAST_BYTES = 8 << 20
 
 # The name that the launcher gives every session, and the Spark settings that it fills in.
 SESSION_NAME = "SparkK8sApp"
@@ -39,18 +45,48 @@ def rejected_sessions(sessions: DataFrame) -> DataFrame:
     return sessions.where(~is_filled(F.col("namespace"))).dropDuplicates(["session_id"])
 
 
-def _default_settings(conf_defaults: DataFrame) -> dict[str, str]:
-    """Every session gets every default, so they go into the plan, once their number is checked."""
-    rows = conf_defaults.select("conf_key", "conf_value").take(MAX_DEFAULTS + 1)
-    if len(rows) > MAX_DEFAULTS:
-        raise ValueError(f"expected at most {MAX_DEFAULTS} default settings")
-    return dict(rows)
+def layers() -> list[Column]:
+    """The layer columns, lowest first."""
+    return [F.col(name) for name in LAYERS]
+
+
+@dataclass(frozen=True)
+class Layered:
+    """Accepted ``sessions`` with a map for each layer but the ``defaults``, which all share."""
+
+    sessions: DataFrame
+    defaults: DataFrame
+
+    def defaults_of(self, *keys: str) -> Column:
+        """The layer of defaults, as a map of just these keys."""
+        entries = F.collect_list(F.struct("conf_key", "conf_value"))
+        wanted = self.defaults.where(F.col("conf_key").isin(*keys))
+        return wanted.agg(F.map_from_entries(entries)).scalar()
+
+    def setting(self, key: str) -> Column:
+        """The effective value of one setting of the ``sessions``."""
+        built, _, *above = layers()
+        return top_value([built, self.defaults_of(key), *above], F.lit(key))
+
+    def with_defaults(self, rows: DataFrame) -> DataFrame:
+        """Add the layer of defaults to rows, as a map of just their ``conf_key``."""
+        entries = self.defaults.select(
+            "conf_key", F.create_map("conf_key", "conf_value").alias("defaults")
+        )
+        joined = skew_join(rows, entries, ["conf_key"], "left")
+        return joined.withColumn("defaults", or_no_entries(F.col("defaults")))
 
+    def every_default(self) -> DataFrame:
+        """Each session with each default's ``conf_key`` and ``conf_value``."""
+        size = F.sum(F.octet_length(F.concat("conf_key", "conf_value")) + 64)
+        is_small = (self.defaults.agg(size).first()[0] or 0) <= _BROADCAST_BYTES
+        strategy = "broadcast" if is_small else "shuffle_replicate_nl"
+        return self.sessions.crossJoin(self.defaults.hint(strategy))
 
-def layered_sessions(sessions: DataFrame, conf_defaults: DataFrame) -> DataFrame:
-    """The accepted sessions with one map column per layer: the ``layered`` that others take."""
+
+def _built_values() -> dict[str, Column | str]:
     host, port = spelled_out(F.col("api_host")), spelled_out(F.col("api_port"))
-    built = {
+    return {
         APP_NAME: SESSION_NAME,
         MASTER: F.concat(F.lit("k8s://https://"), host, F.lit(":"), port),
         EXECUTOR_IMAGE: F.col("executor_image"),
@@ -61,44 +97,38 @@ def layered_sessions(sessions: DataFrame, conf_defaults: DataFrame) -> DataFrame
         EXECUTOR_CORES: F.col("executor_cores").cast("string"),
         TEMPLATE_FILE: F.col("template_file"),
     }
-    jars = F.col("jars_packages")
-    return accepted_sessions(sessions).withColumns(
-        {
-            "built": text_map(built),
-            "defaults": text_map(_default_settings(conf_defaults)),
-            "user": or_no_entries(F.col("extra_conf")),
-            "packages": or_no_entries(F.when(is_filled(jars), text_map({PACKAGES: jars}))),
-        }
-    )
 
 
-def layers() -> list[Column]:
-    """The layer columns, lowest first."""
-    return [F.col(name) for name in LAYERS]
-
-
-def setting(key: str) -> Column:
-    """The effective value of one setting of a layered session."""
-    return top_value(layers(), F.lit(key))
+def layered_sessions(sessions: DataFrame, conf_defaults: DataFrame) -> Layered:
+    """The accepted sessions with their layers: the ``layered`` that other operators take."""
+    jars = F.col("jars_packages")
+    own_layers = {
+        "built": text_map(_built_values()),
+        "user": or_no_entries(F.col("extra_conf")),
+        "packages": or_no_entries(F.when(is_filled(jars), text_map({PACKAGES: jars}))),
+    }
+    return Layered(accepted_sessions(sessions).withColumns(own_layers), conf_defaults)
 
 
-def config_entries(layered: DataFrame) -> DataFrame:
+def config_entries(layered: Layered) -> DataFrame:
     """One row per session, layer and key, with whether a higher layer has ``hidden`` it."""
-    stack = layers()
+    built, _, *above = layers()
+    stack = [built, layered.defaults_of(*_built_values()), *above]
     hidden = F.coalesce(
         *(
             F.when(F.col("layer") == place, has_key(stack[place + 1 :], F.col("conf_key")))
             for place in range(len(stack))
         )
     )
-    return (
-        layered.select("session_id", *stack, F.posexplode(F.array(*stack)).alias("layer", "set"))
-        .select("*", F.explode("set").alias("conf_key", "conf_value"))
-        .select("session_id", "conf_key", "conf_value", "layer", hidden.alias("hidden"))
-    )
+    own_layers = F.posexplode(F.array(built, text_map({}), *above)).alias("layer", "set")
+    own = layered.sessions.select("*", own_layers)
+    own = own.select("*", F.explode("set").alias("conf_key", "conf_value"))
+    shared = layered.every_default().withColumn("layer", F.lit(LAYERS.index("defaults")))
+    entry = ["session_id", "conf_key", "conf_value", "layer", hidden.alias("hidden")]
+    return own.select(*entry).union(shared.select(*entry))
 
 
-def effective_settings(layered: DataFrame) -> DataFrame:
+def effective_settings(layered: Layered) -> DataFrame:
     """One row per session and key, with the winning value and its layer."""
     return config_entries(layered).where("NOT hidden").drop("hidden")
 

@@ -48,8 +48,11 @@ def test_a_value_that_only_moves_to_another_layer_is_no_drift():
     ]
 
 
-def test_an_implausibly_large_table_of_defaults_is_refused(spark):
-    text, columns = F.col("id").cast("string"), ["conf_key", "conf_value"]
-    defaults = spark.range(settings.MAX_DEFAULTS + 1).select(text, text).toDF(*columns)
-    with pytest.raises(ValueError, match="default settings"):
-        settings.layered_sessions(frame("spark_sessions", []), defaults)
+@pytest.mark.parametrize(("count", "join"), [(20_000, "Broadcast"), (200_000, "Cartesian")])
+def test_any_number_of_defaults_is_applied_and_only_few_are_broadcast(spark, plan_of, count, join):
+    text = F.col("id").cast("string")
+    defaults = spark.range(count).select(text.alias("conf_key"), text.alias("conf_value"))
+    sessions = frame("spark_sessions", [session(1, extra_conf={"7": "own"})])
+    effective = settings.effective_settings(settings.layered_sessions(sessions, defaults))
+    assert rows_of(effective.groupBy("layer").count()) == [(0, 9), (1, count - 1), (2, 1)]
+    assert join in plan_of(effective)
