@@ -62,13 +62,13 @@ def overlapping_runs(spans: DataFrame) -> DataFrame:
 def daily_peaks(spans: DataFrame) -> DataFrame:
     """The most runs active at once per day and namespace; a null namespace is the whole fleet.
 
-    Each minute is swept on its own and reduced to its net change and its highest rise, so that
-    only a row per minute, not the fleet's whole day, comes together in one task.
+    Each slice of time is swept on its own and reduced to its net change and its highest rise, so
+    only a row per slice, not the fleet's whole day, comes together in one task.
     """
     scope = ["namespace", "day"]
     ordering = Ordering.by_time(scope, "at")
-    by_minute = Window.partitionBy(*scope).orderBy("minute")
-    earlier = by_minute.rowsBetween(Window.unboundedPreceding, -1)
+    by_slice = Window.partitionBy(*scope).orderBy("slice")
+    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
 
     def highest(level: str) -> list[Column]:
         first_at = F.min_by("at", F.struct(-F.col(level), "at"))
@@ -80,9 +80,9 @@ def daily_peaks(spans: DataFrame) -> DataFrame:
         .select(*scope, _events("step", ("started_at", 1), ("ended_at", -1)))
         .groupBy(*scope, "at")
         .agg(F.sum("step").alias("step"))
-        .withColumn("minute", ordering.slice_number)
-        .withColumn("rise", F.sum("step").over(ordering.window("minute")))
-        .groupBy(*scope, "minute")
+        .transform(ordering.sliced, "slice")
+        .withColumn("rise", F.sum("step").over(ordering.window("slice")))
+        .groupBy(*scope, "slice")
         .agg(F.sum("step").alias("net"), *highest("rise"))
         .withColumn("peak_runs", F.col("rise") + F.coalesce(F.sum("net").over(earlier), F.lit(0)))
         .groupBy(*scope)

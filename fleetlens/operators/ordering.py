@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetlens.functions.times import MINUTE_US, quotient
+from fleetlens.functions.times import quotient
 
 NUMBERS_PER_SLICE = 65_536
 
@@ -21,22 +21,33 @@ _SLICE, _LANE, _FIRST, _LAST = "_slice", "_lane", "_first", "_last"
 
 @dataclass(frozen=True)
 class Ordering:
-    """A total order of the rows of each key. ``slice_number`` never decreases along it."""
+    """A total order of the rows of each key. ``slice_number`` never decreases along it.
+
+    Without one, the slices are ranges of equally many rows, which Spark finds from a sample. That
+    costs a shuffle, but cuts through any burst, even between the rows of a single instant.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
-    slice_number: Column
+    slice_number: Column | None = None
 
     @classmethod
     def by_time(cls, keys: Sequence[str], time: str, *ties: str) -> "Ordering":
-        """Order by a timestamp, in slices of a minute."""
-        return cls(keys, [time, *ties], quotient(F.unix_micros(time), MINUTE_US))
+        """Order by a timestamp, and then by further columns."""
+        return cls(keys, [time, *ties])
 
     @classmethod
     def by_number(cls, keys: Sequence[str], number: str) -> "Ordering":
         """Order by a number that is unique within a key."""
         return cls(keys, [number], quotient(F.col(number), NUMBERS_PER_SLICE))
 
+    def sliced(self, rows: DataFrame, name: str = _SLICE) -> DataFrame:
+        """The rows with the number of their slice."""
+        if self.slice_number is not None:
+            return rows.withColumn(name, self.slice_number)
+        ranges = rows.repartitionByRange(*self.keys, *self.order)
+        return ranges.withColumn(name, F.spark_partition_id())
+
     def window(self, *parts: str) -> WindowSpec:
         """This order within the given part of each key."""
         return Window.partitionBy(*self.keys, *parts).orderBy(*self.order)
@@ -59,7 +70,7 @@ def with_previous(rows: DataFrame, ordering: Ordering, columns: Sequence[str]) -
     """Add ``previous``, a struct of the preceding row's columns; null for a key's first row."""
     local, lane = ordering.window(_SLICE), ordering.window(_LANE)
     before = F.lag(F.struct(*columns))
-    sliced = rows.withColumn(_SLICE, ordering.slice_number).withColumns(
+    sliced = ordering.sliced(rows).withColumns(
         {"previous": before.over(local), _LAST: F.lead(_SLICE).over(local).isNull()}
     )
     return (
@@ -89,7 +100,7 @@ def with_running(
         within[name] = aggregate(value).over(_so_far(local))
         earlier[carry] = F.when(F.col(_LAST), aggregate(name).over(_so_far(lane, -1)))
         overall[name] = combine(F.col(name), F.max(carry).over(_whole(local)))
-    sliced = rows.withColumn(_SLICE, ordering.slice_number).withColumns(within)
+    sliced = ordering.sliced(rows).withColumns(within)
     return (
         _with_lane(sliced, F.col(_LAST))
         .withColumns(earlier)
@@ -115,7 +126,7 @@ def stretches(
     value, following = F.struct(*equal_in), F.lead(F.struct(*peek))
     next_position = F.coalesce(F.lead("_position").over(local), F.col("_size") + 1)
     pieces = (
-        rows.withColumn(_SLICE, ordering.slice_number)
+        ordering.sliced(rows)
         .withColumns(
             {
                 "_position": F.row_number().over(local),

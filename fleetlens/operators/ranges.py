@@ -1,7 +1,8 @@
-"""Counting the events within periods, without pairing events with periods.
+"""Counting the events within periods.
 
-A range join is quadratic where many periods of a key overlap. Here the cost is that of sorting the
-events, times the logarithm of the number of periods for the few events that are a member's first.
+Nearly all keys have few periods, and their events are simply joined with them. That would be
+quadratic for a key with many. Such keys take a sweep instead, which costs a sort of their events,
+times the logarithm of the number of periods for the few events that are a member's first.
 """
 
 from collections.abc import Sequence
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.times import DAY_US, shifted
+from fleetlens.operators.joins import skew_join
 from fleetlens.operators.ordering import Ordering, with_previous, with_running
 from fleetlens.sources.scratch import materialize
 
@@ -18,12 +20,41 @@ _START, _END, _EVENT = range(3)
 _FOREVER_US = 1_000_000 * DAY_US
 
 
-def count_within(periods: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
+def count_within(
+    periods: DataFrame, events: DataFrame, keys: Sequence[str], few_periods: int = 16
+) -> DataFrame:
     """The ``event_count``, distinct ``member_count`` and ``last_at`` of each period with events.
 
     Periods have an ``id``, a ``start`` and an ``end`` that is null while they last. Events have an
-    ``id`` that is unique within a key, a time ``at`` and a ``member``.
+    ``id`` that is unique within a key, a time ``at`` and a ``member``. ``few_periods`` chooses
+    between the two methods, which give the same result.
     """
+    crowded = periods.groupBy(*keys).count().where(F.col("count") > few_periods)
+    if crowded.isEmpty():
+        return _count_by_join(periods, events, keys)
+
+    def of_keys(how: str) -> list[DataFrame]:
+        return [skew_join(rows, crowded, keys, how) for rows in (periods, events)]
+
+    joined = _count_by_join(*of_keys("left_anti"), keys)
+    return joined.unionByName(_count_by_sweep(*of_keys("left_semi"), keys))
+
+
+def _count_by_join(periods: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    at = F.col("at")
+    return (
+        skew_join(events.select(*keys, "at", "member"), periods, keys)
+        .where((at >= F.col("start")) & (F.isnull("end") | (at < F.col("end"))))
+        .groupBy("id")
+        .agg(
+            F.count("*").alias("event_count"),
+            F.max(at).alias("last_at"),
+            F.count_distinct("member").alias("member_count"),
+        )
+    )
+
+
+def _count_by_sweep(periods: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
     swept = materialize(_sweep(periods, events, keys))
     is_event = F.col("kind") == _EVENT
     busy_periods = (

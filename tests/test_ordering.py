@@ -28,11 +28,21 @@ def rows(spark, groups):
     return spark.createDataFrame(flat[::-1], "key string, position int, value int")
 
 
-@pytest.fixture(params=[1, 7, 1000], ids="slices of {}".format)
-def order(request) -> ordering.Ordering:
+@pytest.fixture(params=[1, 7, 1000, "sampled size"], ids="slices of {}".format)
+def order(request, configure) -> ordering.Ordering:
+    if request.param == "sampled size":
+        configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+        return ordering.Ordering(["key"], ["position"])
     return ordering.Ordering(["key"], ["position"], F.floor(F.col("position") / request.param))
 
 
+def test_a_burst_in_a_single_instant_is_cut_along_its_ties(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    burst = spark.range(8000).selectExpr("id", "id DIV 8000 AS key", "timestamp_seconds(key) AS at")
+    slices = ordering.Ordering.by_time(["key"], "at", "id").sliced(burst, "slice")
+    assert slices.groupBy("slice").count().agg(F.max("count")).first()[0] < 2000
+
+
 def test_previous_row(rows, groups, order):
     found = ordering.with_previous(rows, order, ["position", "value"]).collect()
     assert {(r.key, r.position): r.previous and tuple(r.previous) for r in found} == {

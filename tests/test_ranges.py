@@ -1,11 +1,14 @@
 from random import Random
 
+import pytest
+
 from fleetlens.operators.ranges import count_within
 from tests.builders import at
 from tests.comparing import rows_of
 
 
-def test_counts_equal_those_of_a_range_join(spark):
+@pytest.mark.parametrize("few_periods", [0, 16, 1000])
+def test_counts_equal_those_of_a_range_join(spark, few_periods):
     random = Random(9)
     instants = [at(25 * n) for n in range(-5, 40)]
     period_keys = ["crowded"] * 130 + ["few"] * 3 + ["one", "eventless"]
@@ -28,5 +31,6 @@ def test_counts_equal_those_of_a_range_join(spark):
         spark.createDataFrame(periods, "id int, key string, start timestamp, end timestamp"),
         spark.createDataFrame(events, "id int, key string, at timestamp, member int"),
         ["key"],
+        few_periods,
     )
     assert sorted(rows_of(counts, "id", "event_count", "member_count", "last_at")) == expected
