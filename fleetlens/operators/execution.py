@@ -6,10 +6,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.status import PENDING_PHASE
 from fleetlens.operators import matching
-from fleetlens.operators.inventory import purge_completed
 from fleetlens.operators.joins import skew_join
-from fleetlens.operators.keys import POD_NAME
+from fleetlens.operators.keys import POD_NAME, name_holders
+from fleetlens.operators.pod_feed import POD_STATE
 from fleetlens.operators.runs import PENDING, RUNNING, SUCCEEDED, outcome_is
 from fleetlens.operators.submissions import build_requests, normalize_submissions
 from fleetlens.sources.scratch import materialize
@@ -21,21 +22,34 @@ def _by_submission(runs: DataFrame, *columns: str) -> DataFrame:
     return runs.select(F.col("run_id").alias("submission_id"), *columns)
 
 
-def place_waiting(submissions: DataFrame, runs: DataFrame, pods: DataFrame) -> DataFrame:
-    """Reconcile the requests that have no run yet with the pods that cleanup leaves."""
-    waiting = skew_join(submissions, _by_submission(runs), ["submission_id"], "left_anti")
-    return matching.reconcile_requests(build_requests(waiting), purge_completed(pods, runs))
+def waiting_requests(submissions: DataFrame, runs: DataFrame) -> DataFrame:
+    """The requests that have no run yet."""
+    return build_requests(skew_join(submissions, _by_submission(runs), ["submission_id"], "left_anti"))
 
 
-def submission_results(submissions: DataFrame, runs: DataFrame, pods: DataFrame) -> DataFrame:
-    """The ``stage`` that each submission has reached and its ``result`` there."""
-    placements = place_waiting(submissions, runs, pods).select("submission_id", "action")
+def placed_inventory(requests: DataFrame, pods: DataFrame) -> DataFrame:
+    """A row per name, by ``origin``: the pods that are ``KEPT``, and those ``CREATED`` by requests."""
+    creators = matching.reconcile_requests(requests, pods).where(F.col("action") == matching.CREATE)
+    new = {"created_at": F.col("submitted_at"), "phase": F.lit(PENDING_PHASE)}
+    created = requests.join(creators, "submission_id", "left_semi").withColumns(new)
+
+    def tagged(rows: DataFrame, origin: str) -> DataFrame:
+        return rows.select(*POD_NAME, F.lit(origin).alias("origin"), *POD_STATE)
+
+    return tagged(name_holders(pods), "KEPT").union(tagged(created, "CREATED"))
+
+
+def submission_results(submissions: DataFrame, runs: DataFrame, placements: DataFrame) -> DataFrame:
+    """The ``stage`` that each submission has reached and its ``result`` there.
+
+    ``placements`` holds the action of each of the ``waiting_requests``.
+    """
     invalid, result = ~F.col("is_valid"), F.col("result")
     stage = F.when(invalid, "VALIDATE").when(F.isnotnull("outcome"), "RUN").otherwise("PLACE")
     return (
         normalize_submissions(submissions)
         .join(_by_submission(runs, "outcome", "detail"), "submission_id", "left")
-        .join(placements, "submission_id", "left")
+        .join(placements.select("submission_id", "action"), "submission_id", "left")
         .select(
             "submission_id",
             "namespace",

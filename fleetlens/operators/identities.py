@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions import labels
+from fleetlens.functions.maps import or_no_entries
 from fleetlens.functions.times import utc_day
+from fleetlens.operators.joins import skew_join
 from fleetlens.operators.submissions import distinct_identities
 
 # 2^14 registers give a standard error below one percent in at most 16 KiB.
@@ -35,20 +37,44 @@ def fingerprint_collisions(requests: DataFrame) -> DataFrame:
     )
 
 
-def verify_fingerprints(pods: DataFrame) -> DataFrame:
-    """Compare each pod's fingerprint label with the fingerprint of its other labels."""
+def verify_fingerprints(pods: DataFrame, requests: DataFrame) -> DataFrame:
+    """Whether the labels of each driver pod are ``INTACT``, ``EDITED`` or ``FINGERPRINT_REMOVED``.
+
+    A driver has that role or a fingerprint. It is intact if its other labels give that fingerprint,
+    or if its labels are just those of a request. The second test is needed because a fingerprint
+    that the submitter set is hashed and then overwritten, so that the pod no longer shows it.
+    """
     carried = F.col("labels")
-    return (
-        pods.select(
-            "pod_id",
-            "namespace",
-            "pod_name",
-            carried[labels.FINGERPRINT_LABEL].alias("stored_fingerprint"),
-            labels.label_fingerprint(labels.without_fingerprint(carried)).alias("fingerprint"),
-        )
-        .where(F.col("stored_fingerprint").isNotNull())
-        .withColumn("intact", F.col("stored_fingerprint") == F.col("fingerprint"))
+    stored, digest = carried[labels.FINGERPRINT_LABEL], labels.label_digest(carried).alias("digest")
+    drivers = pods.where(stored.isNotNull() | (carried[labels.ROLE_LABEL] == labels.DRIVER)).select(
+        "pod_id",
+        "namespace",
+        "pod_name",
+        stored.alias("stored_fingerprint"),
+        labels.label_fingerprint(labels.without_fingerprint(carried)).alias("fingerprint"),
+        digest,
+    )
+    overwritten = requests.where(F.map_contains_key("user_labels", labels.FINGERPRINT_LABEL))
+    requested = distinct_identities(overwritten).select(digest, F.lit(True).alias("requested"))
+    status = (
+        F.when(F.isnull("stored_fingerprint"), "FINGERPRINT_REMOVED")
+        .when((F.col("stored_fingerprint") == F.col("fingerprint")) | F.col("requested"), "INTACT")
+        .otherwise("EDITED")
     )
+    checked = skew_join(drivers, requested.distinct(), ["digest"], "left")
+    return checked.select(*drivers.drop("digest").columns, status.alias("status"))
+
+
+def label_sets(pods: DataFrame) -> DataFrame:
+    """Each namespace's distinct sets of labels as ``selector`` text, with their pods counted.
+
+    The text escapes nothing, so two different sets may read alike; they stay two rows.
+    """
+    entries = labels.sorted_labels(or_no_entries(F.col("labels"))).alias("entries")
+    counts = F.count("*").alias("pod_count"), F.min("pod_id").alias("first_pod_id")
+    selector = labels.selector_string(F.map_from_entries("entries")).alias("selector")
+    counted = pods.groupBy("namespace", entries).agg(*counts)
+    return counted.select("namespace", selector, "pod_count", "first_pod_id")
 
 
 def label_cardinality(requests: DataFrame) -> DataFrame:

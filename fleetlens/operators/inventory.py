@@ -10,8 +10,11 @@ from fleetlens.operators.keys import POD_NAME
 from fleetlens.operators.submissions import valid_submissions
 
 
-def _with_cleanup_due(pods: DataFrame, runs: DataFrame) -> DataFrame:
-    """Names recur, so a run that finished before a pod was created concerns an older pod."""
+def with_cleanup_due(pods: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add ``due``: whether a finished run cleans the pod up.
+
+    Names recur, so a run that finished before a pod was created concerns an older pod.
+    """
     finishes = runs.where("cleanup").groupBy(*POD_NAME).agg(F.max("decided_at").alias("done_at"))
     due = (F.col("done_at") >= F.col("created_at")).eqNullSafe(True)
     return pods.join(finishes, POD_NAME, "left").select(*pods.columns, due.alias("due"))
@@ -19,12 +22,12 @@ def _with_cleanup_due(pods: DataFrame, runs: DataFrame) -> DataFrame:
 
 def pods_to_delete(pods: DataFrame, runs: DataFrame) -> DataFrame:
     """The pods that a finished run cleans up."""
-    return _with_cleanup_due(pods, runs).where("due").drop("due")
+    return with_cleanup_due(pods, runs).where("due").drop("due")
 
 
 def purge_completed(pods: DataFrame, runs: DataFrame) -> DataFrame:
     """The pods that remain after cleanup. A run whose pod is already gone changes nothing."""
-    return _with_cleanup_due(pods, runs).where("NOT due").drop("due")
+    return with_cleanup_due(pods, runs).where("NOT due").drop("due")
 
 
 def leaked_pods(pods: DataFrame, runs: DataFrame, submissions: DataFrame) -> DataFrame:

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions import labels
-from fleetlens.functions.status import PENDING_PHASE
 from fleetlens.operators import execution, identities, inventory, matching, pod_feed
-from fleetlens.operators.keys import POD_NAME, name_holders
+from fleetlens.operators.keys import POD_NAME
 from fleetlens.operators.runs import STARTUP_TIMEOUT_S, run_outcomes
 from fleetlens.operators.submissions import build_requests, rejected_submissions
 from fleetlens.sources.fleet import Fleet
@@ -46,14 +45,13 @@ def stale_pod_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pod_fingerprint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver pod's fingerprint computed afresh, which exposes labels edited by hand."""
-    return identities.verify_fingerprints(Fleet(spark, data_dir)["pods"])
+    requests, pods = _requests_and_pods(spark, data_dir)
+    return identities.verify_fingerprints(pods, requests)
 
 
 def pod_label_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every label set in use as a selector, with the number of pods that have exactly that set."""
-    selector = labels.selector_string(F.col("labels")).alias("selector")
-    label_sets = Fleet(spark, data_dir)["pods"].groupBy("namespace", selector)
-    return label_sets.agg(F.count("*").alias("pod_count"), F.min("pod_id").alias("first_pod_id"))
+    return identities.label_sets(Fleet(spark, data_dir)["pods"])
 
 
 def reconcile_requests(
@@ -117,9 +115,14 @@ def execute_submissions(
     output.quarantine("submissions", rejected_submissions(submissions))
     outcomes = run_outcomes(fleet["observations"], timeout_s)
     needed = outcomes.select("run_id", *POD_NAME, "outcome", "decided_at", "detail", "cleanup")
-    with staged(spark, needed) as runs:
-        output.publish("pods_to_delete", inventory.pods_to_delete(pods, runs))
-        results = execution.submission_results(submissions, runs, pods)
+    with (
+        staged(spark, needed) as runs,
+        staged(spark, inventory.with_cleanup_due(pods, runs)) as listed,
+        staged(spark, execution.waiting_requests(submissions, runs)) as waiting,
+    ):
+        output.publish("pods_to_delete", listed.where("due").drop("due"))
+        placements = matching.reconcile_requests(waiting, listed.where("NOT due"))
+        results = execution.submission_results(submissions, runs, placements)
         table = output.table("submission_results", results.schema, ["submission_id"])
         table.write_differences(results)
     return table.read()
@@ -130,26 +133,19 @@ def sync_pod_inventory(
 ) -> DataFrame:
     """Delete the pods of finished runs from the inventory and insert those now to be created.
 
-    Keeps ``pod_inventory``. It starts afresh from the listing, and the deletions and insertions
-    are one version, so no reader sees the first without the second.
+    Keeps ``pod_inventory``. All deletions and insertions are one version, so readers see either the
+    earlier inventory or the new one, wherever the job stops.
     """
     fleet = Fleet(spark, data_dir)
-    submissions, pods = fleet["submissions"], fleet["pods"]
-    holders = name_holders(pods)
-    listed = holders.select(*POD_NAME, F.lit("KEPT").alias("origin"), *pod_feed.POD_STATE)
-    table = Output(spark, output_dir).table("pod_inventory", listed.schema, POD_NAME)
-    table.replace(listed)
-    outcomes = run_outcomes(fleet["observations"])
-    with staged(spark, outcomes.select("run_id", *POD_NAME, "decided_at", "cleanup")) as runs:
-        placements = execution.place_waiting(submissions, runs, pods)
-        created = matching.pods_to_create(submissions, placements).withColumns(
-            {
-                "origin": F.lit("CREATED"),
-                "created_at": F.col("submitted_at"),
-                "phase": F.lit(PENDING_PHASE),
-            }
-        )
-        table.change(created, inventory.pods_to_delete(table.read(), runs))
+    outcomes = run_outcomes(fleet["observations"]).select("run_id", *POD_NAME, "decided_at", "cleanup")
+    with (
+        staged(spark, outcomes) as runs,
+        staged(spark, inventory.purge_completed(fleet["pods"], runs)) as remaining,
+        staged(spark, execution.waiting_requests(fleet["submissions"], runs)) as waiting,
+        staged(spark, execution.placed_inventory(waiting, remaining)) as wanted,
+    ):
+        table = Output(spark, output_dir).table("pod_inventory", wanted.schema, POD_NAME)
+        table.write_differences(wanted, delete_others=True)
     return _labels_as_text(table.read())
 
 
@@ -181,7 +177,7 @@ def merge_pod_changes(
     fleet, output = Fleet(spark, data_dir), Output(spark, output_dir)
     listed = pod_feed.listed_inventory(fleet["pods"])
     table = output.table("tracked_pods", listed.schema, POD_NAME)
-    table.replace(listed, version=0)
+    table.start_with(listed)
     with staged(spark, pod_feed.parse_changes(fleet["pod_changes"])) as parsed:
         unusable = pod_feed.unusable_changes(parsed)
         output.table("quarantine/unmerged_changes", unusable.schema, ["change_id"]).write(unusable)

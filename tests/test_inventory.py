@@ -3,8 +3,10 @@ from random import Random
 import pytest
 
 from fleetlens.operators import inventory, pod_feed
+from fleetlens.operators.keys import POD_NAME
 from fleetlens.operators.runs import run_outcomes
 from fleetlens.plans.pods import jobs
+from fleetlens.sources.output import Output
 from tests.builders import at, change, deliver, frame, pod, pod_document, run, submission
 from tests.comparing import assert_matches_sql, rows_of
 from tests.stopping import stopped_while_writing
@@ -128,3 +130,19 @@ def test_results_are_upserted_by_submission(spark, tmp_path):
     results = jobs.execute_submissions(spark, second, str(output))
     assert rows_of(results, "submission_id", "result") == [(1, "CREATE"), (2, "SUCCEEDED")]
     assert rows_of(spark.read.parquet(str(output / "pods_to_delete")), "pod_id") == [(7,)]
+
+
+def test_a_stopped_rerun_leaves_the_earlier_inventory(spark, tmp_path):
+    def fleet(name: str, *submissions: dict) -> str:
+        tables = {"pods": [pod(1, "etl")], "observations": [run(1, "Succeeded", 0, 9)]}
+        return deliver(tmp_path / name, submissions=list(submissions), **tables)
+
+    output = str(tmp_path / "out")
+    jobs.sync_pod_inventory(spark, fleet("a", submission(2, application_name="first")), output)
+    later = fleet("b", submission(3, application_name="second"))
+    with stopped_while_writing("pod_inventory"):
+        jobs.sync_pod_inventory(spark, later, output)
+    stored = Output(spark, output).table("pod_inventory", "namespace string, pod_name string", POD_NAME)
+    assert rows_of(stored.read()) == [("prod", "first")]
+    assert rows_of(jobs.sync_pod_inventory(spark, later, output), "pod_name") == [("second",)]
+    assert stored.versions() == [0, 1]

@@ -88,5 +88,5 @@ def test_collisions_of_text_are_told_from_collisions_of_the_hash():
 def test_a_label_added_by_hand_breaks_a_pods_fingerprint():
     created = final_labels("etl", "prod", None)
     pods = [pod(1, "etl", created), pod(2, "edited", created | {"debug": "1"}), pod(3, "other")]
-    checked = identities.verify_fingerprints(frame("pods", pods))
-    assert rows_of(checked, "pod_id", "intact") == [(1, True), (2, False)]
+    checked = identities.verify_fingerprints(frame("pods", pods), requests_of())
+    assert rows_of(checked, "pod_id", "status") == [(1, "INTACT"), (2, "EDITED")]
