@@ -23,20 +23,24 @@ def class_ancestors(job_classes: DataFrame) -> DataFrame:
 
 
 def base_class_impact(job_classes: DataFrame, submissions: DataFrame) -> DataFrame:
-    """Per base class, the classes that inherit from it and how much those are submitted."""
+    """Per base class, its descendants, and the submissions of those and of the class itself."""
     usage = (
         submissions.select("submission_id", "submitted_at", F.col("classpath").alias("job_class"))
         .distinct()
         .groupBy("job_class")
         .agg(F.count("*").alias("submissions"), F.max("submitted_at").alias("last_at"))
     )
+    base, inherits = F.col("ancestor"), F.col("job_class") != F.col("base_class")
+    reached = F.explode(F.array("job_class", base)).alias("job_class")
     return (
         _ancestry(job_classes)
+        .select(base.alias("base_class"), reached)
+        .distinct()
         .join(usage, "job_class", "left")
-        .groupBy(F.col("ancestor").alias("base_class"))
+        .groupBy("base_class")
         .agg(
-            F.count("*").alias("descendants"),
-            F.count("submissions").alias("submitted_descendants"),
+            F.count_if(inherits).alias("descendants"),
+            F.count_if(inherits & F.isnotnull("submissions")).alias("submitted_descendants"),
             F.coalesce(F.sum("submissions"), F.lit(0)).alias("submission_count"),
             F.max("last_at").alias("last_submitted_at"),
         )
