@@ -31,14 +31,24 @@ def _offenders(field: str, values: Column) -> Column:
     return F.struct(F.lit(field).alias("field"), refused.alias("values"))
 
 
-def admission_errors(requests: DataFrame) -> DataFrame:
-    """One row per request, ``field`` and ``value`` that breaks that field's syntax."""
+def _checked_fields() -> Column:
+    """Each field of a request with its ``values`` that break its syntax."""
     singles = ("namespace", "pod_name", "memory_request", "cpu_request")
     fields = {name: F.array(name) for name in singles} | {
         "secret_name": comma_list(F.col("secrets_csv")),
         "label_key": F.map_keys("labels"),
         "label_value": F.map_values("labels"),
     }
-    offenders = F.array(*(_offenders(field, values) for field, values in fields.items()))
-    by_field = requests.select("submission_id", F.inline(offenders))
+    return F.array(*(_offenders(field, values) for field, values in fields.items()))
+
+
+def refused_fields() -> Column:
+    """The names of a request's fields that have such a value, in order."""
+    refused = F.filter(_checked_fields(), lambda checked: F.size(checked["values"]) > 0)
+    return F.sort_array(refused["field"])
+
+
+def admission_errors(requests: DataFrame) -> DataFrame:
+    """One row per request, ``field`` and ``value`` that breaks that field's syntax."""
+    by_field = requests.select("submission_id", F.inline(_checked_fields()))
     return by_field.select("submission_id", "field", F.explode("values").alias("value"))

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.functions.status import has_failed, is_terminal
 from fleetlens.functions.text import message_pattern, or_empty
 from fleetlens.functions.times import seconds_between
+from fleetlens.operators.joins import skew_join
 from fleetlens.operators.keys import POD_NAME
 from fleetlens.operators.ordering import Ordering, stretches
 from fleetlens.operators.runs import DECIDED, ENDED_BADLY, FAILED, NEVER_STARTED, outcome_is
+from fleetlens.sources.scratch import materialize
 
 
 def startup_failures_by_image(runs: DataFrame, submissions: DataFrame) -> DataFrame:
@@ -34,16 +37,24 @@ def startup_failures_by_image(runs: DataFrame, submissions: DataFrame) -> DataFr
     )
 
 
-def abandoned_startups(runs: DataFrame) -> DataFrame:
+def abandoned_startups(runs: DataFrame, observations: DataFrame) -> DataFrame:
     """Per reason for giving up on a startup, how often the pod was later seen to finish after all.
 
-    A run counts under each fatal waiting reason of its deciding read, or else under TIMEOUT.
+    A run counts under each fatal waiting reason of its deciding read, or else under TIMEOUT. How it
+    finished is told by the first terminal read after that one.
     """
     reasons = F.coalesce(F.array_distinct("stuck.state.waiting.reason"), F.array("outcome"))
-    failed = F.col("terminal_read.failed")
+    given_up = runs.where(outcome_is(*NEVER_STARTED))
+    given_up = materialize(given_up.select("run_id", "decided_seq", reasons.alias("reasons")))
+    phase, failed = F.col("phase"), F.col("failed")
+    endings = observations.where(is_terminal(phase)).select(
+        "run_id", "seq", has_failed(phase, F.col("container_statuses")).alias("failed")
+    )
+    later = skew_join(endings, given_up, ["run_id"]).where("seq > decided_seq")
+    first_endings = later.groupBy("run_id").agg(F.min_by(failed, "seq").alias("failed"))
     return (
-        runs.where(outcome_is(*NEVER_STARTED))
-        .withColumn("reason", F.explode(reasons))
+        given_up.join(first_endings, "run_id", "left")
+        .withColumn("reason", F.explode("reasons"))
         .groupBy("reason")
         .agg(
             F.count("*").alias("run_count"),

@@ -1,10 +1,13 @@
-"""Report on retries, load, outages and pod deletions."""
+"""Report on retries, load, outages, pod deletions and failed placements."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import api_calls
+from fleetlens.operators.placement_failures import explain_failed_placements
 from fleetlens.operators.runs import run_outcomes
+from fleetlens.operators.submissions import build_requests
 from fleetlens.sources.fleet import Fleet
+from fleetlens.sources.output import Output
 
 
 def retry_outcomes(
@@ -28,3 +31,15 @@ def cleanup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every run that owed a pod deletion made one, and no other run did."""
     fleet = Fleet(spark, data_dir)
     return api_calls.cleanup_audit(run_outcomes(fleet["observations"]), fleet["attempts"])
+
+
+def placement_failures(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the submissions that ended on a failed list or create call, and what explains it.
+
+    Writes ``placement_failures``.
+    """
+    fleet = Fleet(spark, data_dir)
+    failures = explain_failed_placements(fleet["attempts"], build_requests(fleet["submissions"]))
+    return Output(spark, output_dir).publish("placement_failures", failures)

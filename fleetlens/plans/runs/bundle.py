@@ -1,4 +1,4 @@
-"""The main reports on runs from one pass over the status log, which is by far the largest input."""
+"""The main reports on runs from one table of runs, which is far smaller than the status log."""
 
 from pyspark.sql import DataFrame
 
@@ -7,7 +7,7 @@ from fleetlens.operators.runs import OUTCOME_COLUMNS, run_outcomes
 from fleetlens.sources.fleet import Fleet
 from fleetlens.sources.output import Output
 
-RUN_COLUMNS = (*OUTCOME_COLUMNS, "age_s", "stuck", "crashed", "terminal_read")
+RUN_COLUMNS = (*OUTCOME_COLUMNS, "age_s", "stuck", "crashed", "decided_seq")
 
 
 def publish_bundle(fleet: Fleet, output: Output, timeout_s: int) -> dict[str, DataFrame]:
@@ -18,7 +18,7 @@ def publish_bundle(fleet: Fleet, output: Output, timeout_s: int) -> dict[str, Da
         "namespace_outcome_report": run_reports.namespace_outcomes(runs),
         "daily_run_health": run_reports.daily_health(runs),
         "overdue_runs": run_reports.overdue_runs(runs),
-        "abandoned_startups": failures.abandoned_startups(runs),
+        "abandoned_startups": failures.abandoned_startups(runs, fleet["observations"]),
         "top_failure_signatures": failures.top_failure_signatures(runs),
         "failure_streaks": failures.failure_streaks(runs),
         "startup_failures_by_image": failures.startup_failures_by_image(runs, submissions),

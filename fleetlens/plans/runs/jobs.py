@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators import (
     concurrency,
     failures,
+    launch_costs,
     resources,
     run_reports,
     runs,
@@ -102,10 +103,10 @@ def incremental_run_outcomes(
 ) -> DataFrame:
     """Keep run outcomes current from weekly deliveries, revising runs when late reads arrive.
 
-    Keeps ``weekly_run_outcomes`` and resumes with the first week that it has not finished.
+    Keeps ``weekly_run_outcomes`` and resumes with the first week that it has not finished. A later
+    run reads only new files, which may bring reads for any week.
     """
-    reads = _reads(spark, data_dir)
-    outcomes = WeeklyOutcomes(reads, Output(spark, output_dir), timeout_s)
+    outcomes = WeeklyOutcomes(Fleet(spark, data_dir), Output(spark, output_dir), timeout_s)
     outcomes.catch_up()
     return outcomes.read()
 
@@ -132,7 +133,7 @@ def overdue_runs(spark: SparkSession, data_dir: str, *, factor: float = 3) -> Da
 
 def abandoned_startups(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a pod ran to its end after its client gave up, so that a rerun doubles the work."""
-    return failures.abandoned_startups(_runs(spark, data_dir))
+    return failures.abandoned_startups(_runs(spark, data_dir), _reads(spark, data_dir))
 
 
 def top_failure_signatures(spark: SparkSession, data_dir: str, *, top: int = 5) -> DataFrame:
@@ -175,6 +176,18 @@ def peak_concurrent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return concurrency.daily_peaks(concurrency.run_spans(_reads(spark, data_dir)))
 
 
+def run_time_breakdown(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Split each finished job's time into placement, startup, Spark sessions and the rest.
+
+    Writes ``run_time_breakdown``.
+    """
+    sessions = Fleet(spark, data_dir)["spark_sessions"]
+    durations = launch_costs.time_breakdown(*_runs_and_submissions(spark, data_dir), sessions)
+    return Output(spark, output_dir).publish("run_time_breakdown", durations)
+
+
 def publish_run_reports(
     spark: SparkSession,
     data_dir: str,
@@ -182,7 +195,7 @@ def publish_run_reports(
     *,
     timeout_s: int = STARTUP_TIMEOUT_S,
 ) -> DataFrame:
-    """Store a dozen reports on runs for the price of one scan of the status log.
+    """Store a dozen reports on runs and follow the runs through the status log only once.
 
     Writes ``runs`` and each report under its job's name. The result counts each report's rows.
     """

@@ -151,6 +151,8 @@ class OddFleet(Random):
 
     def attempts(self, call_id: int) -> list[dict]:
         verb, owner = self.choice(["read", "read", "delete", "READ"]), self.randrange(100, 430)
+        creates = verb == "READ" and call_id % 5 > 0
+        verb, failure = ("create", 409) if creates else (verb, 500)
         return [
             {
                 "call_id": call_id,
@@ -160,7 +162,7 @@ class OddFleet(Random):
                 "attempted_at": at(self.moment()),
                 "latency_ms": self.choice([None, 0, self.randrange(50)]),
                 "ok": self.random() < 0.4,
-                "http_status": self.choice([200, 404, 500, None]),
+                "http_status": self.choice([200, 404, failure, None]),
                 "error": self.choice([f"error {number}", None]),
             }
             for number in range(5)

@@ -4,8 +4,8 @@ import re
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
-from fleetlens.operators import settings
 from fleetlens.operators.joins import skew_join
 from fleetlens.operators.runs import run_outcomes
 from fleetlens.plans.catalog import JOBS
@@ -13,14 +13,20 @@ from fleetlens.sources.fleet import Fleet
 
 
 @pytest.fixture
-def plan_of(capsys, configure):
-    configure({"spark.sql.maxMetadataStringLength": "5000"})
+def plans_of(spark, odd_dir, plan_of, monkeypatch):
+    """The plans of all that a job writes on its way, and that of its result."""
+    plans, write = [], DataFrame.write
 
-    def explain(rows) -> str:
-        rows.explain()
-        return capsys.readouterr().out
+    def noted(rows: DataFrame):
+        plans.append(plan_of(rows))
+        return write.fget(rows)
 
-    return explain
+    def run(name: str) -> list[str]:
+        monkeypatch.setattr(DataFrame, "write", property(noted))
+        result = JOBS[name](spark, odd_dir)
+        return [*plans, plan_of(result)]
+
+    return run
 
 
 def test_run_outcomes_take_one_shuffle_and_read_messages_only_for_details(spark, odd_dir, plan_of):
@@ -30,11 +36,9 @@ def test_run_outcomes_take_one_shuffle_and_read_messages_only_for_details(spark,
     assert "message" not in plan_of(runs.select("namespace", "outcome", "elapsed_s"))
 
 
-def test_settings_are_resolved_without_a_join(spark, odd_dir, plan_of):
-    fleet = Fleet(spark, odd_dir)
-    layered = settings.layered_sessions(fleet["spark_sessions"], fleet["conf_defaults"])
-    plan = plan_of(settings.effective_settings(layered))
-    assert (plan.count("Exchange"), plan.count("Join")) == (1, 0)
+def test_a_report_reads_only_the_defaults_that_it_needs_and_joins_nothing(plans_of):
+    (plan,) = plans_of("package_version_usage")
+    assert "EqualTo(conf_key,spark.jars.packages)" in plan and "Join" not in plan
 
 
 @pytest.mark.parametrize(
@@ -58,11 +62,44 @@ def test_filters_reach_the_scan(spark, odd_dir, plan_of, name, pushed):
         "config_drift",
         "api_outage_windows",
         "unknown_option_suggestions",
+        "execute_submissions",
+        "placement_failures",
+        "run_time_breakdown",
+        "failure_cause_clusters",
     ],
 )
-def test_no_nested_loop_single_task_or_python(spark, odd_dir, plan_of, name):
-    plan = plan_of(JOBS[name](spark, odd_dir))
-    assert not re.search("CartesianProduct|NestedLoop|SinglePartition|EvalPython", plan)
+def test_no_nested_loop_single_task_or_python(plans_of, name):
+    for plan in plans_of(name):
+        assert not re.search("CartesianProduct|NestedLoop|SinglePartition|EvalPython", plan)
+
+
+@pytest.mark.parametrize(
+    ("name", "in_one_plan", "in_all"),
+    [("execute_submissions", 14, 28), ("sync_pod_inventory", 9, 28), ("secret_usage", 7, 7)],
+)
+def test_shuffles_stay_few(plans_of, name, in_one_plan, in_all):
+    exchanges = [plan.count("Exchange") for plan in plans_of(name)]
+    assert max(exchanges) <= in_one_plan and sum(exchanges) <= in_all, exchanges
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["archive_observations", "backfill_late_observations", "object_store_commit", "store_attempts"],
+)
+def test_a_log_is_stored_with_one_shuffle(plans_of, name):
+    assert {plan.count("Exchange") for plan in plans_of(name)[:-1]} == {1}
+
+
+def test_a_stock_session_broadcasts_nothing_on_an_estimate(spark, odd_dir, plan_of):
+    assert "Broadcast" not in plan_of(JOBS["lookup_unique"](spark.newSession(), odd_dir))
+
+
+def test_an_owners_broadcast_limit_is_left_alone(spark, odd_dir):
+    own = spark.newSession()
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    JOBS["lookup_unique"](own, odd_dir)
+    assert own.conf.get("spark.sql.autoBroadcastJoinThreshold") == "1k"
+    assert own.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) is None
 
 
 def test_matching_derives_each_fingerprint_once(spark, odd_dir, plan_of):
@@ -73,7 +110,7 @@ def test_matching_derives_each_fingerprint_once(spark, odd_dir, plan_of):
 def test_a_hot_key_is_split_even_between_aggregations_by_that_key(spark, configure, plan_of, how):
     configure(
         {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
             "spark.sql.shuffle.partitions": "32",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
