@@ -3,7 +3,7 @@
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,8 @@ from fleetlens.sources.output import Output
 
 EXIT_OK, EXIT_JOB_FAILED, EXIT_NOT_STARTED = range(3)
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 _log = logging.getLogger(__name__)
 
 
@@ -60,20 +62,20 @@ def launch_settings(job: Job) -> dict[str, str]:
     return ObjectStore().session_settings(commits) | job.settings()
 
 
-def usage() -> str:
+def usage(jobs: Jobs = JOBS) -> str:
     """How to call the command, with a line on each built-in job."""
-    lines = [f"  {name:30}{job.__doc__.splitlines()[0]}" for name, job in sorted(JOBS.items())]
+    lines = [f"  {name:30}{job.__doc__.splitlines()[0]}" for name, job in sorted(jobs.items())]
     return "\n".join(["usage: python -m fleetlens JOB|CLASS [--help] [OPTIONS]", "", *lines])
 
 
-def main(arguments: Sequence[str]) -> int:
+def main(arguments: Sequence[str], jobs: Jobs = JOBS) -> int:
     """Run the job named first with the options that follow, and return the exit code."""
     if not arguments or arguments[0] in ("-h", "--help"):
         print(usage())
         return EXIT_OK if arguments else EXIT_NOT_STARTED
     name, *options = arguments
     try:
-        job_class = builtin_job_class(JOBS[name]) if name in JOBS else load_job_class(name)
+        job_class = builtin_job_class(jobs[name]) if name in jobs else load_job_class(name)
         job = job_class.from_arguments(options)
     except LaunchError as error:
         print(error, file=sys.stderr)

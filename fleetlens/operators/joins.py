@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _HASH = "_key_hash"
+_ROW_OVERHEAD = 32
 
 
 def skew_join(
@@ -21,3 +22,12 @@ def skew_join(
     hashed = F.xxhash64(*keys)
     left, right = rows.withColumn(_HASH, hashed), lookup.withColumn(_HASH, hashed)
     return left.join(right, [_HASH, *keys], how).drop(_HASH)
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int = 8 << 20) -> DataFrame:
+    """The rows of a stored table, marked for broadcast only if a scan shows that they are few.
+
+    Adaptive execution decides the same, but only after it has shuffled the other side.
+    """
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD)
+    return F.broadcast(rows) if (rows.agg(size).first()[0] or 0) <= max_bytes else rows

@@ -14,13 +14,10 @@ from pyspark.sql import functions as F
 from fleetlens.functions.labels import spelled_out
 from fleetlens.functions.maps import has_key, or_no_entries, text_map, top_value
 from fleetlens.functions.text import is_filled
-from fleetlens.operators.joins import skew_join
+from fleetlens.operators.joins import broadcast_if_small, skew_join
 
 LAYERS = ("built", "defaults", "user", "packages")
 
-# Defaults up to this size are sent to every task; larger ones are read by each instead.
-_BROADCAST_BYTES = 8 << 20
-
 # The name that the launcher gives every session, and the Spark settings that it fills in.
 SESSION_NAME = "SparkK8sApp"
 APP_NAME = "spark.app.name"
@@ -78,10 +75,7 @@ class Layered:
 
     def every_default(self) -> DataFrame:
         """Each session with each default's ``conf_key`` and ``conf_value``."""
-        size = F.sum(F.octet_length(F.concat("conf_key", "conf_value")) + 64)
-        is_small = (self.defaults.agg(size).first()[0] or 0) <= _BROADCAST_BYTES
-        strategy = "broadcast" if is_small else "shuffle_replicate_nl"
-        return self.sessions.crossJoin(self.defaults.hint(strategy))
+        return self.sessions.crossJoin(broadcast_if_small(self.defaults))
 
 
 def _built_values() -> dict[str, Column | str]:

@@ -1,7 +1,11 @@
 """All built-in jobs by name."""
 
 import inspect
+from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
+
+from pyspark.sql import DataFrame
 
 AREAS = (
     "plans.submissions",
@@ -16,9 +20,15 @@ AREAS = (
     "streaming",
 )
 
-JOBS = {
-    name: function
-    for module in (import_module(f"fleetlens.{area}.jobs") for area in AREAS)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of these modules, each of which takes a session and an input folder."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_of(*(import_module(f"fleetlens.{area}.jobs") for area in AREAS))
