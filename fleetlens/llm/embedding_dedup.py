@@ -12,6 +12,7 @@ from fleetlens.llm.arrays import spanning_links
 from fleetlens.llm.batches import Columns, matrix, numbers, sliced_udf
 from fleetlens.llm.binary_codes import Quantiser, fit_quantiser, unit_rows
 from fleetlens.llm.hamming import MultiIndex, map_tiles, tile_members
+from fleetlens.llm.sampling import bounded_sample
 from fleetlens.llm.vectors import is_finite
 from fleetlens.operators.graphs import component_roots
 from fleetlens.operators.joins import skew_join
@@ -97,8 +98,8 @@ def embedding_components(
     links = vectors.sparkSession.createDataFrame([], _LINKS)
     if count := distinct.count():
         bits = segment_bits or max(16, count.bit_length())
-        sample = distinct.orderBy(F.xxhash64("id", F.lit(seed))).limit(sample_rows)
-        sample = matrix(sample.select("embedding").toArrow()["embedding"].combine_chunks())
+        sample = bounded_sample(distinct.select("id", "embedding"), count, sample_rows, "id")
+        sample = matrix(sample.toArrow().sort_by("id")["embedding"].combine_chunks())
         quantiser, max_distance = fit_quantiser(sample, bits, _RADIUS, min_cosine, recall, seed)
         index = MultiIndex(bits, _RADIUS, max_distance, tile_rows)
         segments = sliced_udf(partial(_encode, quantiser), "array<long>")("embedding")

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.batches import Columns, map_batches, map_partitions, matrix, sliced_udf, slices
-from fleetlens.llm.linear import Ftrl, SparseRows, bounded_sample, softmax, summed_cells, uniform
+from fleetlens.llm.linear import Ftrl, SparseRows, softmax, summed_cells
+from fleetlens.llm.sampling import bounded_sample, uniform
 from fleetlens.sources.scratch import staged
 
 UNDETERMINED = "und"
@@ -105,6 +106,7 @@ def fit_language_model(
 
     Document frequencies are counted over all of them. Weights and temperature are fitted on at most
     ``sample_rows``, shared as evenly as possible among the languages, so that rare ones are learned.
+    The model takes one megabyte per language.
     """
     labelled = docs.select("doc_id", "lang", "text").dropna(subset=["lang", "text"])
     sizes = dict(sorted(labelled.groupBy("lang").count().collect()))
@@ -116,7 +118,7 @@ def fit_language_model(
     languages = F.lit(list(sizes))
     size = F.map_from_arrays(languages, F.lit(list(sizes.values())))[F.col("lang")]
     target = F.transform(languages, lambda name: (name == F.col("lang")).cast("double"))
-    sample = bounded_sample(labelled, uniform("language") * size, sample_rows)
+    sample = bounded_sample(labelled, size, sample_rows)
     with staged(docs.sparkSession, sample.withColumn("target", target)) as examples:
         set_aside = (uniform("calibration") < _CALIBRATION_SHARE) & (size * _CALIBRATION_SHARE > 1)
         shape = len(sizes), 1 << FEATURE_BITS

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.batches import sliced_udf
 from fleetlens.llm.label_model import GOOD, LabelModel, fit_label_model
-from fleetlens.llm.linear import Ftrl, SparseRows, bounded_sample, softmax, summed_cells, uniform
+from fleetlens.llm.linear import Ftrl, SparseRows, softmax, summed_cells
+from fleetlens.llm.sampling import bounded_sample
 from fleetlens.llm.text_signals import (
     FEATURE_BITS,
     LABELLERS,
@@ -73,7 +74,7 @@ def fit_quality_model(
     def posteriors(texts: pa.Array) -> pa.Array:
         return pa.array(labels.posteriors(votes_of(vote_patterns(Profile(texts)))).tolist())
 
-    sample = bounded_sample(docs.select("doc_id", "text"), uniform("quality"), sample_rows)
+    sample = bounded_sample(docs.select("doc_id", "text"), counts.sum().item(), sample_rows)
     sample = sample.withColumn("target", sliced_udf(posteriors, "array<double>")("text"))
     with staged(docs.sparkSession, sample) as examples:
         return QualityModel(labels, learner.fit(examples, _features, (2, 1 << FEATURE_BITS)))
