@@ -10,7 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.llm.sampling import uniform
 from fleetlens.llm.words import word_count
+from fleetlens.operators.joins import broadcast_if_small
 from fleetlens.sources.scratch import materialize
 
 _RANK_SLICES = 1 << 14
@@ -92,7 +94,7 @@ def _plan(sized: DataFrame, weights: DataFrame, share: float, max_copies: int) -
     # Certain documents all have the odds 0. They get slices of their own, by their random number.
     odds = F.col("rank.odds")
     position = F.when(odds == 0, F.col("draw") - 1).otherwise(1 - 1 / (1 + odds))
-    ranked = _with_rank(_by_source(drawable, targets)).where("chance > 0")
+    ranked = _with_rank(_by_source(drawable, broadcast_if_small(targets))).where("chance > 0")
     ranked = ranked.withColumn("slice", F.floor(position * _RANK_SLICES))
     slices = ranked.groupBy("source", "rest", "slice").agg(F.sum("size").alias("words"))
     so_far = F.sum("words").over(Window.partitionBy("source").orderBy("slice"))
@@ -101,7 +103,7 @@ def _plan(sized: DataFrame, weights: DataFrame, share: float, max_copies: int) -
         F.max("slice").alias("border"), F.min("wanted").alias("wanted")
     )
 
-    border = _by_source(ranked, materialize(borders)).where("slice = border")
+    border = _by_source(ranked, broadcast_if_small(materialize(borders))).where("slice = border")
     so_far = F.sum("size").over(Window.partitionBy("source").orderBy("rank"))
     border = border.withColumn("missing", F.col("wanted") - so_far + F.col("size"))
     crossing = F.struct("rank", (F.col("missing") >= F.col("size") / 2).alias("is_drawn"))
@@ -112,18 +114,18 @@ def _plan(sized: DataFrame, weights: DataFrame, share: float, max_copies: int) -
 def _with_copies(sized: DataFrame, plan: DataFrame) -> DataFrame:
     drawn = F.expr("rank < last.rank OR rank = last.rank AND last.is_drawn")
     copies = F.col("whole") + F.when(drawn, 1).otherwise(0)
-    return _with_rank(_by_source(sized, plan)).withColumn("copies", copies.cast("int"))
+    ranked = _with_rank(_by_source(sized, broadcast_if_small(plan)))
+    return ranked.withColumn("copies", copies.cast("int"))
 
 
 def _sized(docs: DataFrame, priority: Column | None, seed: int, *carried: Column) -> DataFrame:
     """What the draw needs to know of each document; priorities are rounded to steps of 4%."""
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12)
     sized = docs.select(
         "doc_id",
         "source",
         word_count(F.col("text")).alias("size"),
         F.lit(priority).cast("double").alias("priority"),
-        ((bits + 0.5) / float(1 << 52)).alias("draw"),
+        uniform(seed).alias("draw"),
         *carried,
     )
     exact = F.log1p("size") if priority is None else F.col("priority")
