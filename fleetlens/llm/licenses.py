@@ -2,130 +2,113 @@
 
 Passages are compared with templates by the cosine of sparse TF-IDF vectors of words and word pairs.
 The templates are the collection that is searched, so they supply the document frequencies, and a
-file's result does not depend on the rest of the corpus. All work is done by built-in functions.
+file's result does not depend on the rest of the corpus. No text is shuffled, only paths.
 """
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.llm.batches import sliced_udf
 from fleetlens.llm.license_templates import RESERVED, TEMPLATES
 from fleetlens.operators.joins import skew_join
 from fleetlens.sources.scratch import materialize
 
 UNRECOGNIZED = "NOASSERTION"
 
-_WORD = r"[a-z0-9]+(?:\.[0-9]+)*"
-_LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser|lib))?$"
+# A passage is compared only if it has one of these in lower case, as every template does.
+CUES = ("licen", "copyright", "rights reserved", "public domain", "cc by", "cc-by", "cc0")
+
+_WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
+_LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)(-[^/]*|\.(txt|md|rst|lesser|lib))?$"
 
 # Where a text is cut into passages: blocks, the paragraphs of a comment, lines and sentences.
-_BREAKS = (r"\n\s*\n", r"\n[^a-z0-9\n]*\n", r"\n", r"\n|(?<=[.!?])\s")
+_BREAKS = (r"\n\s*\n", r"\n[^\w\n]*\n", r"\n", r"\n|(?<=[.!?])\s")
 
 
-def _vector(text: str) -> Counter:
-    words = re.findall(_WORD, text.lower().replace("licence", "license"))
-    return Counter([*words, *map(" ".join, zip(words, words[1:]))])
+def _terms(text: str) -> Counter:
+    words = _WORD.findall(text.lower().replace("licence", "license"))
+    terms = Counter(words)
+    terms.update(zip(words, words[1:]))
+    return terms
 
 
 class TemplateIndex:
-    """Inverted lists of the templates' unit vectors, which are small enough to broadcast."""
+    """Inverted lists of the unit vectors of ``templates``, which are given by licence."""
 
-    def __init__(self, templates: Mapping[str, Sequence[str]]) -> None:
+    def __init__(
+        self, templates: Mapping[str, Sequence[str]] = TEMPLATES, cues: Sequence[str] = CUES
+    ) -> None:
+        self.cues = cues
         self.licenses = [name for name, texts in templates.items() for _ in texts]
-        counts = [_vector(text) for texts in templates.values() for text in texts]
-        frequencies = Counter(term for vector in counts for term in vector)
-        self.unseen_idf = 1 + math.log(1 + len(counts))
+        counted = [_terms(text) for texts in templates.values() for text in texts]
+        frequencies = Counter(term for terms in counted for term in terms)
+        self.unseen_idf = 1 + math.log(1 + len(counted))
         self.idf = {term: self.unseen_idf - math.log(1 + n) for term, n in frequencies.items()}
-        self.vectors = []
-        for vector in counts:
-            weights = {term: (1 + math.log(n)) * self.idf[term] for term, n in vector.items()}
-            length = math.hypot(*weights.values())
-            self.vectors.append({term: weight / length for term, weight in weights.items()})
-
-    def postings(self) -> list[tuple]:
-        """Each term with its ``idf``, and with its weight in every template that has it."""
-        numbered = list(enumerate(self.vectors))
-        return [
-            (term, idf, [(number, vector[term]) for number, vector in numbered if term in vector])
-            for term, idf in self.idf.items()
-        ]
-
-
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
-
-
-def _mentions(text: Column, cues: Sequence[str]) -> Column:
-    return F.greatest(F.lit(False), *(text.contains(cue) for cue in cues))
-
-
-def match_licenses(
-    docs: DataFrame,
-    min_score: float = 0.7,
-    templates: Mapping[str, Sequence[str]] = TEMPLATES,
-    cues: Sequence[str] = ("licen", "right", "public domain", "cc by", "cc-by", "cc0"),
-) -> DataFrame:
-    """The ``license`` and ``score`` of each ``doc_id`` whose text states one.
+        self.postings = {term: [] for term in frequencies}
+        for number, terms in enumerate(counted):
+            for term, weight in self._unit_vector(terms).items():
+                self.postings[term].append((number, weight))
+
+    def _unit_vector(self, terms: Counter) -> dict:
+        """Terms that no template has add to the length, and are then left out."""
+        weights = [(1 + math.log(n)) * self.idf.get(t, self.unseen_idf) for t, n in terms.items()]
+        length = math.hypot(*weights)
+        return {term: weight / length for term, weight in zip(terms, weights) if term in self.idf}
+
+    def cosines(self, passage: str) -> list[tuple[str, float]]:
+        """The licence of each template that shares a term with the passage, and their cosine."""
+        products = defaultdict(float)
+        for term, weight in self._unit_vector(_terms(passage)).items():
+            for number, template_weight in self.postings[term]:
+                products[number] += weight * template_weight
+        return [(self.licenses[number], round(product, 6)) for number, product in products.items()]
+
+    def best_match(self, lowered: str, min_score: float) -> tuple[str, float] | None:
+        """The licence that a lower-case text states, with its score; see ``stated_license``."""
+        passages = {lowered}.union(*(re.split(pattern, lowered) for pattern in _BREAKS))
+        cued = (passage for passage in passages if any(cue in passage for cue in self.cues))
+        matches = (m for passage in cued for m in self.cosines(passage) if m[1] >= min_score)
+        return min(matches, key=lambda m: (m[0] == RESERVED, -m[1], m[0]), default=None)
+
+
+def stated_license(
+    text: Column, min_score: float = 0.7, index: TemplateIndex | None = None
+) -> Column:
+    """A struct of the ``license`` that a text states and its ``score``; null if it states none.
 
     Notices stand at the top of files but often at the foot of articles, so every block, paragraph,
-    line and sentence that has one of the lower-case ``cues`` is compared, and so is the whole text.
-    The greatest cosine wins if it reaches ``min_score``, and the first name if there is a tie. But
-    a grant always beats "all rights reserved", which many open licences begin with.
+    line and sentence is compared, and so is the whole text. The greatest cosine wins if it reaches
+    ``min_score``, and the first name if there is a tie. But a grant always beats "all rights
+    reserved", which many open licences begin with.
     """
-    index = TemplateIndex(templates)
-    postings = docs.sparkSession.createDataFrame(
-        index.postings(), "term string, idf double, postings array<struct<template:int,w:double>>"
-    )
-    texts = docs.select("doc_id", F.lower("text").alias("text"))
-    texts = texts.where(_mentions(F.col("text"), cues))
-    cuts = F.concat(F.array("text"), *(F.split("text", pattern) for pattern in _BREAKS))
-    cuts = F.array_distinct(F.filter(cuts, lambda passage: _mentions(passage, cues)))
-    passages = texts.select("doc_id", F.posexplode(cuts).alias("passage", "text"))
-    spelled = F.replace("text", F.lit("licence"), F.lit("license"))
-    passages = passages.select("doc_id", "passage", _words(spelled).alias("words"))
-
-    following = F.slice("words", 2, F.size("words"))
-    pairs = F.zip_with("words", following, lambda a, b: F.concat(a, F.lit(" "), b))
-    terms = F.posexplode(F.concat("words", F.array_compact(pairs))).alias("place", "term")
-    terms = passages.select("doc_id", "passage", terms).repartition("doc_id")
-    counts = terms.groupBy("doc_id", "passage", "term").agg(F.countDistinct("place").alias("n"))
-    weighted = counts.join(F.broadcast(postings), "term", "left").withColumn(
-        "weight", (1 + F.log("n")) * F.coalesce("idf", F.lit(index.unseen_idf))
-    )
-    # The product of a passage with itself, under the number -1, gives its length in the same pass.
-    itself = F.array(F.struct(F.lit(-1).alias("template"), F.col("weight").alias("w")))
-    products = (
-        weighted.select("*", F.inline(F.concat(itself, F.coalesce("postings", F.array()))))
-        .groupBy("doc_id", "passage", "template")
-        .agg(F.sum(F.col("weight") * F.col("w")).alias("product"))
-    )
-    return _best_matches(products, index.licenses, min_score)
+    index, lowered = index or TemplateIndex(), F.lower(text)
+    match_type = pa.struct({"license": pa.string(), "score": pa.float64()})
 
+    def matches(texts: pa.Array) -> pa.Array:
+        found = [one and index.best_match(one, min_score) for one in texts.to_pylist()]
+        return pa.array(found, match_type)
 
-def _best_matches(products: DataFrame, licenses: Sequence[str], min_score: float) -> DataFrame:
-    squared = "max(IF(template < 0, product, NULL)) OVER (PARTITION BY doc_id, passage)"
-    scores = products.withColumn("score", F.round(F.col("product") / F.sqrt(F.expr(squared)), 6))
-    matches = scores.where((F.col("template") >= 0) & (F.col("score") >= min_score))
-    matches = matches.withColumn("license", F.lit(list(licenses))[F.col("template")])
-    best = matches.groupBy("doc_id").agg(F.min(_ranked()).alias("best"))
-    return best.select("doc_id", "best.license", "best.score")
+    has_cue = F.greatest(F.lit(False), *(lowered.contains(cue) for cue in index.cues))
+    return sliced_udf(matches, "license string, score double")(F.when(has_cue, lowered))
 
 
-def _ranked(*more: str) -> Column:
-    """A match in a form that sorts the better one first."""
+def _ranked() -> Column:
+    """A licence file in a form that sorts the better one first."""
     standing = F.array_position(F.lit([RESERVED, UNRECOGNIZED]), F.col("license"))
     order = [standing.alias("standing"), (-F.col("score")).alias("shortfall")]
-    return F.struct(*order, "license", "score", *more)
+    return F.struct(*order, "license", "score", "path")
 
 
 def _nearest_license_files(scanned: DataFrame) -> DataFrame:
     """For each ``folder``, the best licence file of the deepest folder at or above it with any."""
     declared = scanned.where("is_license_file").groupBy(F.col("folder").alias("ancestor"))
-    declared = declared.agg(F.min(_ranked("path")).alias("inherited"))
+    declared = declared.agg(F.min(_ranked()).alias("inherited"))
     depths = F.sequence(F.lit(0), F.size("folder"))
     ancestors = F.explode(F.transform(depths, lambda depth: F.slice("folder", 1, depth)))
     folders = scanned.select("folder").dropna().distinct().withColumn("ancestor", ancestors)
@@ -134,7 +117,7 @@ def _nearest_license_files(scanned: DataFrame) -> DataFrame:
 
 
 def scan_licenses(
-    files: DataFrame, min_score: float = 0.7, templates: Mapping[str, Sequence[str]] = TEMPLATES
+    files: DataFrame, min_score: float = 0.7, index: TemplateIndex | None = None
 ) -> DataFrame:
     """Per row: ``doc_id``, ``path``, ``license``, ``score``, ``basis`` and ``license_path``.
 
@@ -144,21 +127,20 @@ def scan_licenses(
     nulls. A licence file that matches no template counts as ``NOASSERTION`` with the score 0, and
     still hides those above it.
 
-    Null and empty texts state nothing, and neither does a row without a ``doc_id``. A row without a
-    path inherits nothing. Repeated rows are repeated in the result. Other columns are ignored.
+    Null and empty texts state nothing, and a row without a path inherits nothing. Ids may be null,
+    and repeated rows are repeated in the result. Other columns are ignored.
     """
-    found = materialize(match_licenses(files.dropna(subset="doc_id"), min_score, templates))
+    found = stated_license(F.col("text"), min_score, index)
     is_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
     folder = F.regexp_extract_all("path", F.lit(r"(?<![^/])(?!\./)[^/]+(?=/)"), 0)
-    scanned = files.select("doc_id", "path").join(found, "doc_id", "left")
     scanned = materialize(
-        scanned.select(
+        files.select(
             "doc_id",
             "path",
             folder.alias("folder"),
             is_file.alias("is_license_file"),
-            F.coalesce("license", F.when(is_file, UNRECOGNIZED)).alias("license"),
-            F.coalesce("score", F.when(is_file, 0.0)).alias("score"),
+            F.coalesce(found["license"], F.when(is_file, UNRECOGNIZED)).alias("license"),
+            F.coalesce(found["score"], F.when(is_file, 0.0)).alias("score"),
         )
     )
     basis = (

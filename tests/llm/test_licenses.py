@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from fleetlens.llm.license_templates import RESERVED, TEMPLATES
-from fleetlens.llm.licenses import UNRECOGNIZED, match_licenses, scan_licenses
+from fleetlens.llm.licenses import UNRECOGNIZED, TemplateIndex, scan_licenses, stated_license
 from tests.llm.corpora import documents, prose, with_clutter
 
 # The holder and the notices around the templates are made up for these tests.
@@ -18,8 +18,8 @@ def files(spark, rows):
 
 
 def matched(spark, texts, **options) -> list:
-    found = {row.doc_id: row for row in match_licenses(documents(spark, texts), **options).collect()}
-    return [found.get(number) for number in range(len(texts))]
+    docs = documents(spark, texts)
+    return [match for (match,) in docs.select(stated_license(docs.text, **options)).collect()]
 
 
 def test_every_template_is_recognized_alone_and_as_a_comment_above_code(spark):
@@ -58,7 +58,7 @@ def test_scores_equal_dense_tf_idf_cosines(spark):
         weights = {term: (1 + math.log(n)) * idf[term] for term, n in vector.items()}
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
-    for text, row in zip(texts, matched(spark, texts, min_score=0, templates=templates)):
+    for text, row in zip(texts, matched(spark, texts, min_score=0, index=TemplateIndex(templates))):
         own = unit(counts(text))
         cosines = [(sum(w * own.get(t, 0) for t, w in unit(one).items()), n) for n, one in known]
         assert (row.score, row.license) == (pytest.approx(max(cosines)[0], abs=1e-6), max(cosines)[1])
