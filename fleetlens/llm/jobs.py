@@ -1,10 +1,4 @@
-"""Each operator with its production settings, applied to a folder of Parquet tables.
-
-The folder holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``) and
-``embeddings.parquet`` (``vec_id``, ``embedding``, ``label``).
-"""
-
-import os
+"""Each operator with its production settings, applied to a whole table in an input folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,40 +6,23 @@ from pyspark.sql import functions as F
 from fleetlens.llm.embedding_dedup import embedding_components
 from fleetlens.llm.exact_repeats import kept_bytes, repeated_spans
 from fleetlens.llm.fuzzy_passages import find_passages, remove_passages
+from fleetlens.llm.inputs import load_piece_model, read_documents, read_embeddings
 from fleetlens.llm.language import fit_language_model, identify_languages
 from fleetlens.llm.mixing import allocate_copies, cyclic_weights
-from fleetlens.llm.piece_model import PieceModel
 from fleetlens.llm.pieces import decode, encode_documents
 from fleetlens.llm.quality import score_quality
 from fleetlens.llm.simhash import simhash_components
 from fleetlens.llm.spans import covered
 from fleetlens.llm.top_k import top_inner_products
-from fleetlens.sources.files import child, read_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 MAX_COPIES = 2
-PIECE_MODEL_FILE = "piece_bpe_32k.model"
-
-
-def read_documents(spark: SparkSession, input_path: str) -> DataFrame:
-    """The table of documents."""
-    return read_table(spark, child(input_path, "documents.parquet"))
-
 
-def read_embeddings(spark: SparkSession, input_path: str) -> DataFrame:
-    """The table of vectors."""
-    return read_table(spark, child(input_path, "embeddings.parquet"))
 
-
-def load_piece_model(model_path: str | None = None) -> PieceModel:
-    """The model at the path, or the usual one in the folder that ``TOKENIZER_DIR`` names."""
-    return PieceModel.load(model_path or child(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
-
-
-def repeated_bytes(spark: SparkSession, input_path: str) -> DataFrame:
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, what removing repeated 200-byte strings takes, and a digest of the rest."""
-    marked, spans = repeated_spans(read_documents(spark, input_path)), F.col("removed_spans")
+    marked, spans = repeated_spans(read_documents(spark, data_dir)), F.col("removed_spans")
     return marked.select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
@@ -55,43 +32,47 @@ def repeated_bytes(spark: SparkSession, input_path: str) -> DataFrame:
     )
 
 
-def quality_scores(spark: SparkSession, input_path: str) -> DataFrame:
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good prose, learned without labels, and whether it stays."""
-    return score_quality(read_documents(spark, input_path)).select("doc_id", "quality_score", "keep")
+    return score_quality(read_documents(spark, data_dir)).select("doc_id", "quality_score", "keep")
 
 
-def simhash_groups(spark: SparkSession, input_path: str) -> DataFrame:
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and its group of near duplicates."""
-    groups = simhash_components(read_documents(spark, input_path))
+    groups = simhash_components(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def predicted_languages(spark: SparkSession, input_path: str) -> DataFrame:
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the ``held_out`` quarter."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    docs = read_documents(spark, input_path).withColumn("held_out", held_out)
+    docs = read_documents(spark, data_dir).withColumn("held_out", held_out)
     model = fit_language_model(docs.where("NOT held_out"))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
-def embedding_groups(spark: SparkSession, input_path: str) -> DataFrame:
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's near duplicates within its label, and whether it is the one to keep."""
-    return embedding_components(read_embeddings(spark, input_path))
+    return embedding_components(read_embeddings(spark, data_dir))
+
 
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages that it takes, perhaps edited, from earlier ones.
 
-def deduplicated_passages(spark: SparkSession, input_path: str) -> DataFrame:
-    """Each document without the passages that it takes, perhaps edited, from earlier ones."""
-    docs = read_documents(spark, input_path).select("doc_id", "text")
+    ``n_passages`` also counts those that later documents take from it; ``n_removed`` counts words.
+    """
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     passages, spans = find_passages(docs), F.col("removed_spans")
-    sources = passages.groupBy("doc_id").agg(F.sort_array(F.collect_set("source_id")).alias("ids"))
+    sides = passages.selectExpr("stack(2, doc_id, source_id, source_id, NULL) AS (doc_id, source)")
+    shared = sides.groupBy("doc_id").agg(F.count("*").alias("n"), F.collect_set("source").alias("ids"))
     return (
         remove_passages(docs, passages)
-        .join(sources, "doc_id", "left")
+        .join(shared, "doc_id", "left")
         .select(
             "doc_id",
+            F.coalesce("n", F.lit(0)).alias("n_passages"),
             covered(spans).alias("n_removed"),
-            F.size(spans).cast("long").alias("n_spans"),
-            F.coalesce("ids", F.array()).alias("source_ids"),
+            F.sort_array(F.coalesce("ids", F.array())).alias("source_ids"),
             spans,
             "text",
         )
@@ -99,25 +80,25 @@ def deduplicated_passages(spark: SparkSession, input_path: str) -> DataFrame:
 
 
 def encoded_documents(
-    spark: SparkSession, input_path: str, model_path: str | None = None
+    spark: SparkSession, data_dir: str, *, model_path: str | None = None
 ) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     model = load_piece_model(model_path)
-    encoded = encode_documents(read_documents(spark, input_path), model)
+    encoded = encode_documents(read_documents(spark, data_dir), model)
     restored = decode(F.col("token_ids"), model).eqNullSafe(F.col("text"))
     return encoded.select("doc_id", "n_tokens", "token_ids", restored.alias("round_trips"))
 
 
-def source_mix(spark: SparkSession, input_path: str) -> DataFrame:
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that each document gives to a mix of the sources by ``SOURCE_WEIGHTS``."""
-    docs = read_documents(spark, input_path)
+    docs = read_documents(spark, data_dir)
     mix = allocate_copies(docs, cyclic_weights(docs, SOURCE_WEIGHTS), MIX_SHARE, MAX_COPIES)
     return mix.selectExpr(
         "doc_id", "size", "source_size", "target", "copies * size AS taken", "source", "copies"
     )
 
 
-def nearest_vectors(spark: SparkSession, input_path: str) -> DataFrame:
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth vector, the ten others with the greatest integer inner product."""
-    vectors = read_embeddings(spark, input_path)
+    vectors = read_embeddings(spark, data_dir)
     return top_inner_products(vectors.where("vec_id % 100 = 0"), vectors)

@@ -4,7 +4,7 @@ from collections import Counter
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from fleetlens.llm.jobs import load_piece_model
+from fleetlens.llm.inputs import load_piece_model
 from tests.llm.corpora import prose, with_clutter
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"

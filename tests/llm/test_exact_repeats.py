@@ -10,7 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fleetlens.llm.exact_repeats import remove_repeats, repeated_spans
-from fleetlens.llm.jobs import read_documents, repeated_bytes
+from fleetlens.llm.inputs import read_documents
+from fleetlens.llm.jobs import repeated_bytes
 from fleetlens.llm.suffix_sort import Polynomial, sort_suffixes
 from tests.llm.corpora import documents, prose, with_clutter
 

@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 
 from fleetlens.llm.chaining import GAP_COST, best_predecessors, extend, fewest_covering, fuse_seeds
 from fleetlens.llm.fuzzy_passages import PassageSearch, find_passages, remove_passages
-from fleetlens.llm.jobs import deduplicated_passages, read_documents
+from fleetlens.llm.inputs import read_documents
+from fleetlens.llm.jobs import deduplicated_passages
 from tests.llm.corpora import documents, with_clutter, words
 
 SEEDS = st.lists(st.tuples(st.integers(0, 150), st.integers(0, 150)), max_size=30)

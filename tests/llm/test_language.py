@@ -5,9 +5,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from fleetlens.llm.jobs import predicted_languages, read_documents
+from fleetlens.llm.inputs import read_documents
+from fleetlens.llm.jobs import predicted_languages
 from fleetlens.llm.language import FEATURE_BITS, fit_language_model, identify_languages, ngram_counts
-from fleetlens.llm.linear import Ftrl, bounded_sample, uniform
+from fleetlens.llm.linear import Ftrl
+from fleetlens.llm.sampling import bounded_sample
 from tests.llm.corpora import SYLLABLES, documents, prose, with_clutter
 
 
@@ -37,8 +39,8 @@ def test_a_stronger_l1_penalty_leaves_fewer_weights():
 
 def test_the_sample_keeps_its_bound_even_with_repeated_and_null_ids(spark):
     docs = spark.range(3000).selectExpr("IF(id < 1000, id, IF(id < 2000, 7, NULL)) AS doc_id")
-    assert bounded_sample(docs, uniform("test"), 2500).count() <= 1001
-    assert bounded_sample(docs.distinct(), uniform("test"), 50).count() == 50
+    assert bounded_sample(docs, 3000, 2500).count() <= 1001
+    assert bounded_sample(docs.distinct(), 1001, 50).count() == 50
 
 
 def test_rare_languages_and_odd_texts(spark):

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from fleetlens.llm.jobs import encoded_documents, load_piece_model, read_documents
+from fleetlens.llm.inputs import load_piece_model, read_documents
+from fleetlens.llm.jobs import encoded_documents
 from fleetlens.llm.piece_model import BPE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, USER_DEFINED, PieceModel
 from fleetlens.llm.pieces import decode, encode_documents
 from fleetlens.llm.viterbi import WordSplitter

@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 import xxhash
 
-from fleetlens.llm.jobs import read_documents, simhash_groups
+from fleetlens.llm.inputs import read_documents
+from fleetlens.llm.jobs import simhash_groups
 from fleetlens.llm.simhash import drop_near_duplicates, link_fingerprints, simhash_components
 from tests.llm.corpora import documents, prose, with_clutter
 
