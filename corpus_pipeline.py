@@ -7,12 +7,15 @@ the last return the columns of the documents table.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import jobs
+from fleetlens.entrypoints import Job, Option
 from fleetlens.llm.exact_repeats import remove_repeats
+from fleetlens.llm.inputs import load_piece_model, read_documents
+from fleetlens.llm.jobs import MAX_COPIES, MIX_SHARE, SOURCE_WEIGHTS
 from fleetlens.llm.mixing import cyclic_weights, mix_sources
 from fleetlens.llm.pieces import encode_documents
 from fleetlens.llm.quality import drop_low_quality
 from fleetlens.llm.simhash import drop_near_duplicates
+from fleetlens.sources.output import Output
 from fleetlens.sources.scratch import materialize
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -36,13 +39,13 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their weights; a document that is taken twice becomes two equal rows."""
-    weights = cyclic_weights(docs, jobs.SOURCE_WEIGHTS)
-    return mix_sources(docs.select(COLUMNS), weights, jobs.MIX_SHARE, jobs.MAX_COPIES)
+    weights = cyclic_weights(docs, SOURCE_WEIGHTS)
+    return mix_sources(docs.select(COLUMNS), weights, MIX_SHARE, MAX_COPIES)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace the text of each row by its SentencePiece ids."""
-    return encode_documents(docs.select(COLUMNS), jobs.load_piece_model()).drop("text")
+    return encode_documents(docs.select(COLUMNS), load_piece_model()).drop("text")
 
 
 STAGES = [
@@ -56,7 +59,18 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents in ``sf_dir``, storing each result in the shared folder."""
-    docs = jobs.read_documents(spark, sf_dir)
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+class PrepareCorpus(Job):
+    """Run the pipeline from the command line."""
+
+    input_path = Option("folder that holds documents.parquet")
+    output_path = Option("folder in which training_tokens replaces an earlier result")
+
+    def run(self, spark: SparkSession) -> DataFrame:
+        stored = Output(spark, self.output_path).publish("training_tokens", run(spark, self.input_path))
+        return stored.groupBy("source").agg(F.sum("n_tokens").alias("n_tokens"))
