@@ -63,7 +63,7 @@ def fuse_seeds(seeds: Iterable[tuple[int, int]], words: int) -> list[Match]:
 def best_predecessors(matches: Sequence[Match]) -> tuple[list[float], list[int]]:
     """For matches in order of start: the best score of a chain ending in each, and the one before.
 
-    A chain advances in both sequences. It gains the words that it matches and loses ``GAP_COST`` per
+    A chain advances in both sequences. It gains the words that it matches, less ``GAP_COST`` per
     word that it skips in either. That cost is a sum of one part per match, so the best predecessor
     is a prefix maximum over the source ends of the matches that the sweep has passed.
     """

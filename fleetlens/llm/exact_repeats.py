@@ -166,7 +166,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 200, bucket_rows: int = 204
     repeat each other like any copies. Null, empty and shorter texts, and rows without a ``doc_id``,
     take no part and get no spans. Other columns are kept, but one of the new name is replaced.
 
-    ``bucket_rows`` is about the most suffixes that are sorted together; results do not depend on it.
+    ``bucket_rows`` is about the most suffixes that are sorted together; it changes no result.
     """
     if not 1 <= min_bytes <= MAX_WINDOW_BYTES or bucket_rows < 2:
         raise ValueError(f"min_bytes must be 1 to {MAX_WINDOW_BYTES}, and bucket_rows at least 2")

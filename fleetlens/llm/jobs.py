@@ -64,7 +64,8 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     passages, spans = find_passages(docs), F.col("removed_spans")
     sides = passages.selectExpr("stack(2, doc_id, source_id, source_id, NULL) AS (doc_id, source)")
-    shared = sides.groupBy("doc_id").agg(F.count("*").alias("n"), F.collect_set("source").alias("ids"))
+    tallies = F.count("*").alias("n"), F.collect_set("source").alias("ids")
+    shared = sides.groupBy("doc_id").agg(*tallies)
     return (
         remove_passages(docs, passages)
         .join(shared, "doc_id", "left")

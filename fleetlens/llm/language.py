@@ -81,7 +81,7 @@ def _inverse_frequencies(texts: DataFrame, count: int) -> np.ndarray:
 def _best_temperature(model: LanguageModel, examples: DataFrame) -> float:
     """The temperature with the least cross-entropy on examples that the weights have not seen.
 
-    As in Platt scaling, the targets are softened by one imagined error. Otherwise a model that makes
+    As in Platt scaling, the targets are softened by one imagined error. Else a model that makes
     no mistake on these examples would be pushed to claim certainty.
     """
     if not (count := examples.count()):
@@ -95,7 +95,8 @@ def _best_temperature(model: LanguageModel, examples: DataFrame) -> float:
         loss = [-(targets * np.log(predicted)).sum() for predicted in chances]
         yield {"step": np.arange(len(loss)), "loss": loss}
 
-    totals = summed_cells(map_batches(examples, losses, "step long, loss double"), len(_TEMPERATURES))
+    by_batch = map_batches(examples, losses, "step long, loss double")
+    totals = summed_cells(by_batch, len(_TEMPERATURES))
     return float(_TEMPERATURES[totals.argmin()])
 
 
@@ -105,7 +106,7 @@ def fit_language_model(
     """Learn from the documents that have a ``lang`` and a ``text``.
 
     Document frequencies are counted over all of them. Weights and temperature are fitted on at most
-    ``sample_rows``, shared as evenly as possible among the languages, so that rare ones are learned.
+    ``sample_rows``, shared as evenly as can be among the languages, so that rare ones are learned.
     The model takes one megabyte per language.
     """
     labelled = docs.select("doc_id", "lang", "text").dropna(subset=["lang", "text"])
@@ -122,7 +123,8 @@ def fit_language_model(
     with staged(docs.sparkSession, sample.withColumn("target", target)) as examples:
         set_aside = (uniform("calibration") < _CALIBRATION_SHARE) & (size * _CALIBRATION_SHARE > 1)
         shape = len(sizes), 1 << FEATURE_BITS
-        model = replace(model, weights=learner.fit(examples.where(~set_aside), model.features, shape))
+        weights = learner.fit(examples.where(~set_aside), model.features, shape)
+        model = replace(model, weights=weights)
         return replace(model, temperature=_best_temperature(model, examples.where(set_aside)))
 
 

@@ -121,7 +121,7 @@ def scan_licenses(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``path``, ``license``, ``score``, ``basis`` and ``license_path``.
 
-    ``path`` is separated by slashes and begins with whatever tells repositories apart. The ``basis``
+    ``path`` is separated by slashes and begins with what tells repositories apart. The ``basis``
     is ``license_file`` for files named like LICENSE or COPYING, ``notice`` for others that state a
     licence themselves, ``inherited`` from the licence file at ``license_path``, or ``none``, with
     nulls. A licence file that matches no template counts as ``NOASSERTION`` with the score 0, and

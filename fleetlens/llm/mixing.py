@@ -142,7 +142,7 @@ def allocate_copies(
     priority: Column | None = None,
     seed: int = 0,
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``chance``, ``copies``.
+    """Each ``doc_id`` with its ``size``, ``chance`` and ``copies``, and its source's ``target``.
 
     The mix has ``share`` times the words of ``docs``, divided among the sources by ``weights``
     (``source``, ``weight``). No target exceeds ``max_copies`` times its source; the excess goes to

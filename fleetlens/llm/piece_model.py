@@ -71,7 +71,7 @@ class PieceModel:
             unknown_surface=trainer.get(44, " ⁇ ".encode()),
         )
         if model.kind not in (UNIGRAM, BPE) or {USER_DEFINED, UNUSED} & set(model.types):
-            raise ValueError("only unigram and BPE models without user-defined pieces are supported")
+            raise ValueError("expected a unigram or BPE model without user-defined pieces")
         if any(re.search(f"[^{MARK}]{MARK}", piece) for piece in model.ids()):
             raise ValueError("the model has pieces that reach across the start of a word")
         return model
@@ -90,7 +90,7 @@ class PieceModel:
         """The bytes that each id decodes to."""
         special = {UNKNOWN: self.unknown_surface, CONTROL: b""}
         spelled = zip(self.pieces, self.types)
-        surfaces = [special.get(type_, piece.replace(MARK, " ").encode()) for piece, type_ in spelled]
+        surfaces = [special.get(type_, text.replace(MARK, " ").encode()) for text, type_ in spelled]
         for value, number in self.byte_ids().items():
             surfaces[number] = bytes([value])
         return surfaces

@@ -14,7 +14,7 @@ def bounded_sample(
 ) -> DataFrame:
     """At most ``max_rows`` rows with distinct keys, shared as evenly as can be among the strata.
 
-    A row's rank is a random place within its stratum, and the least ranks are taken. Only ranks that
+    A row's rank is a random place in its stratum, and the least ranks are taken. Only ranks that
     have a chance are brought together to find the limit, and the rows are then picked by a filter.
     """
     rank = uniform("sample", key) * stratum_size

@@ -115,7 +115,7 @@ LABELLERS = (
     Labeller("running_prose", lambda p: p.share(_flows(p)), good=0.6, bad=0.3),
     Labeller("function_words", lambda p: p.share(_is_plain(p) & (p.letters <= 3)), 0.2, 0.08, 30),
     Labeller("symbols", lambda p: p.share((p.kind >= _CLUTTERED) | (p.marks > 1)), 0.15, 0.35),
-    Labeller("letterless", lambda p: p.share((p.kind == _SYMBOLS) | (p.kind == _NUMBER)), 0.15, 0.35),
+    Labeller("letterless", lambda p: p.share(np.isin(p.kind, [_SYMBOLS, _NUMBER])), 0.15, 0.35),
     Labeller("shouting", lambda p: p.share(p.kind == _CAPITALS), good=0.15, bad=0.5),
     Labeller("stuttering", lambda p: p.share(p.stutters), good=0.1, bad=0.35),
     Labeller("repeated_phrases", lambda p: p.share(p.known_phrase), good=0.3, bad=0.65),

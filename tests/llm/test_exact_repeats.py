@@ -35,7 +35,8 @@ def spans_of(marked) -> list[list[tuple[int, int]]]:
 
 def full_suffix_array(data: bytes, polynomial: Polynomial, attempts: int = 8):
     starts, ends = np.arange(len(data)), np.full(len(data), len(data))
-    return sort_suffixes(np.frombuffer(data, np.uint8), starts, ends, ends[:1], polynomial, attempts)
+    text = np.frombuffer(data, np.uint8)
+    return sort_suffixes(text, starts, ends, ends[:1], polynomial, attempts)
 
 
 @settings(deadline=None)
@@ -89,7 +90,7 @@ def test_boundaries_nulls_repeated_rows_and_clashing_columns(spark):
 def test_a_character_that_a_span_cuts_goes_whole_and_emptied_documents_can_go(spark):
     texts = ["xäshared textäy", "xĤshared textöy", "a whole copy", "a whole copy", "", None]
     cut = remove_repeats(documents(spark, texts), 10, drop_emptied=True)
-    assert sorted(cut.select("doc_id", "text").collect()) == [(0, "xy"), (1, "xy"), (4, ""), (5, None)]
+    assert dict(cut.select("doc_id", "text").collect()) == {0: "xy", 1: "xy", 4: "", 5: None}
 
 
 def test_very_long_texts_are_read_to_their_end(spark):

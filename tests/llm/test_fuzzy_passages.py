@@ -124,7 +124,8 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_the_sample_corpus_loses_all_verbatim_repeats_and_only_true_passages(spark, sample_dir):
     docs = read_documents(spark, sample_dir)
     texts = {row.doc_id: row.text.lower().split() for row in docs.collect()}
-    rows, passages = deduplicated_passages(spark, sample_dir).collect(), find_passages(docs).collect()
+    rows = deduplicated_passages(spark, sample_dir).collect()
+    passages = find_passages(docs).collect()
     found = {(row.doc_id, at) for row in rows for span in row.removed_spans for at in range(*span)}
     assert len(rows) == len(texts) and found >= verbatim_repeats(texts, 50)
     assert found == {(row.doc_id, at) for row in passages for at in range(row.start, row.end)}

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.inputs import read_documents
 from fleetlens.llm.jobs import predicted_languages
-from fleetlens.llm.language import FEATURE_BITS, fit_language_model, identify_languages, ngram_counts
+from fleetlens.llm.language import (
+    FEATURE_BITS,
+    fit_language_model,
+    identify_languages,
+    ngram_counts,
+)
 from fleetlens.llm.linear import Ftrl
 from fleetlens.llm.sampling import bounded_sample
 from tests.llm.corpora import SYLLABLES, documents, prose, with_clutter
@@ -52,7 +57,7 @@ def test_rare_languages_and_odd_texts(spark):
     assert model.languages == ("aa", "bb", "cc")
 
     late_majority = f"{prose(rng, 30, 'aa')} {prose(rng, 100_000, 'bb')}"
-    texts = [*(prose(rng, 15, language) for language in SYLLABLES), late_majority, None, "", "12 ½!"]
+    texts = [*(prose(rng, 15, name) for name in SYLLABLES), late_majority, None, "", "12 ½!"]
     found = identify_languages(with_clutter(documents(spark, texts), "lang", "score"), model)
     _, names, scores = zip(*sorted(found.select("doc_id", "lang_pred", "score").collect()))
     assert names == ("aa", "bb", "cc", "bb", "und", "und", "und")
@@ -67,7 +72,8 @@ def test_scores_are_calibrated_when_labels_are_noisy(spark):
         return n, prose(rng, 6, spoken), other if rng.random() < 0.2 else spoken
 
     docs = labelled(spark, list(map(row, range(4000))))
-    found = identify_languages(docs.where("doc_id >= 3000"), fit_language_model(docs.where("doc_id < 3000")))
+    model = fit_language_model(docs.where("doc_id < 3000"))
+    found = identify_languages(docs.where("doc_id >= 3000"), model)
     claimed, right = found.agg(F.avg("score"), F.expr("avg(int(lang = lang_pred))")).first()
     assert right > 0.7 and abs(claimed - right) < 0.06
 

@@ -54,14 +54,14 @@ def test_scores_equal_dense_tf_idf_cosines(spark):
     known = [(name, counts(text)) for name, some in templates.items() for text in some]
 
     def unit(vector: Counter) -> dict:
-        idf = {term: 1 + math.log(4 / (1 + sum(term in one for _, one in known))) for term in vector}
+        idf = {t: 1 + math.log(4 / (1 + sum(t in one for _, one in known))) for t in vector}
         weights = {term: (1 + math.log(n)) * idf[term] for term, n in vector.items()}
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
     for text, row in zip(texts, matched(spark, texts, min_score=0, index=TemplateIndex(templates))):
         own = unit(counts(text))
         cosines = [(sum(w * own.get(t, 0) for t, w in unit(one).items()), n) for n, one in known]
-        assert (row.score, row.license) == (pytest.approx(max(cosines)[0], abs=1e-6), max(cosines)[1])
+        assert (pytest.approx(row.score, abs=1e-6), row.license) == max(cosines)
 
 
 def test_files_inherit_from_the_nearest_licence_file_above_them(spark):

@@ -37,7 +37,8 @@ def assert_meets_targets(rows) -> None:
         taken[row.source] += row.size * row.copies
     targets = reshared(sizes)
     for row in rows:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.copies <= 2
         assert abs(row.copies - row.target / max(row.source_size, 1)) < 1 + 1e-9
     for source, target in targets.items():
@@ -47,7 +48,8 @@ def assert_meets_targets(rows) -> None:
 
 def test_targets_are_reshared_and_met_whatever_the_partitioning(spark):
     rng = random.Random(0)
-    sources = rng.choices(["Z", "a", "b", "é", "", "￿", "😀", None], [30, 1, 9, 3, 2, 5, 9, 4], k=900)
+    names = ["Z", "a", "b", "é", "", "￿", "\U0001f600", None]
+    sources = rng.choices(names, [30, 1, 9, 3, 2, 5, 9, 4], k=900)
     rows = [(n, source, "w\t" * int(rng.lognormvariate(3, 1))) for n, source in enumerate(sources)]
     rows += [(900, "a", None), (901, "silent", ""), (902, "b", "w " * 30_000), (None, "Z", "w w")]
     docs = with_clutter(corpus(spark, rows), "size", "target", "weight", "rank", "copies", "row")
@@ -73,7 +75,7 @@ def test_documents_are_drawn_in_proportion_to_their_priority_up_to_certainty(spa
 
 
 def test_sources_without_weight_get_nothing_and_others_stop_at_the_cap(spark):
-    docs = corpus(spark, [(1, "a", "x y"), (1, "a", "x y"), (2, "b", "x"), (3, "c", "x"), (4, "d", "x")])
+    docs = corpus(spark, [(1, "a", "x y")] * 2 + [(2, "b", "x"), (3, "c", "x"), (4, "d", "x")])
     allocated = allocate_copies(docs, weighted(spark, a=1.0, b=0.0, c=float("nan")), 10, 3)
     expected = [(1, 12.0, 3), (1, 12.0, 3), (2, 0.0, 0), (3, 0.0, 0), (4, 0.0, 0)]
     assert sorted(allocated.select("doc_id", "target", "copies").collect()) == expected

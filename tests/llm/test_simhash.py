@@ -49,7 +49,8 @@ def test_links_equal_brute_force_however_buckets_are_tiled(spark, distance, tile
 
 
 def test_odd_texts_have_the_defined_fingerprints(spark):
-    texts = [None, "", " \t\r\n\v\f", "One", "one\vTWO", "a b c d", "É é\xa0x\x1cy z", "a a a a a b"]
+    texts = [None, "", " \t\r\n\v\f", "One", "one\vTWO", "a b c d"]
+    texts += ["É é\xa0x\x1cy z", "a a a a a b"]
     texts.append(prose(random.Random(0), 70_000))
     docs = with_clutter(documents(spark, texts), "fingerprint", "component_id", "id")
     rows = simhash_components(docs).orderBy("doc_id").collect()
@@ -72,6 +73,7 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_the_sample_corpus_matches_brute_force(spark, small_dir):
-    prints = {row.doc_id: fingerprint(row.text) for row in read_documents(spark, small_dir).collect()}
+    docs = read_documents(spark, small_dir).collect()
+    prints = {row.doc_id: fingerprint(row.text) for row in docs}
     expected = [(doc, f"{prints[doc]:016x}", least) for doc, least in components(prints).items()]
     assert sorted(simhash_groups(spark, small_dir).collect()) == sorted(expected)

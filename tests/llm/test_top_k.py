@@ -13,7 +13,8 @@ def brute_force(vectors: dict[int, list[float]], query_ids, k: int) -> list[tupl
     whole = {n: [math.floor(1024 * x) for x in vector] for n, vector in vectors.items()}
     found = []
     for query in query_ids:
-        scores = {n: sum(a * b for a, b in zip(whole[query], whole[n])) for n in whole if n != query}
+        others = whole.keys() - {query}
+        scores = {n: sum(a * b for a, b in zip(whole[query], whole[n])) for n in others}
         best = sorted(scores, key=lambda n: (-scores[n], n))[:k]
         found += [(query, rank, n, scores[n]) for rank, n in enumerate(best, 1)]
     return found
