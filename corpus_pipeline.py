@@ -72,5 +72,6 @@ class PrepareCorpus(Job):
     output_path = Option("folder in which training_tokens replaces an earlier result")
 
     def run(self, spark: SparkSession) -> DataFrame:
-        stored = Output(spark, self.output_path).publish("training_tokens", run(spark, self.input_path))
+        tokens = run(spark, self.input_path)
+        stored = Output(spark, self.output_path).publish("training_tokens", tokens)
         return stored.groupBy("source").agg(F.sum("n_tokens").alias("n_tokens"))
