@@ -1,3 +1,3 @@
 """Analytics over the history of a fleet of Spark jobs on Kubernetes."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

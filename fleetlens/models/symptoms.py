@@ -1,4 +1,4 @@
-"""The symptom of a bad run: what its containers say, without the parts that vary from run to run."""
+"""The symptom of a bad run: what its containers say, without the parts that vary between runs."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

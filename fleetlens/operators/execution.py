@@ -24,11 +24,12 @@ def _by_submission(runs: DataFrame, *columns: str) -> DataFrame:
 
 def waiting_requests(submissions: DataFrame, runs: DataFrame) -> DataFrame:
     """The requests that have no run yet."""
-    return build_requests(skew_join(submissions, _by_submission(runs), ["submission_id"], "left_anti"))
+    waiting = skew_join(submissions, _by_submission(runs), ["submission_id"], "left_anti")
+    return build_requests(waiting)
 
 
 def placed_inventory(requests: DataFrame, pods: DataFrame) -> DataFrame:
-    """A row per name, by ``origin``: the pods that are ``KEPT``, and those ``CREATED`` by requests."""
+    """A row per name, by ``origin``: the pods that are ``KEPT`` and those newly ``CREATED``."""
     creators = matching.reconcile_requests(requests, pods).where(F.col("action") == matching.CREATE)
     new = {"created_at": F.col("submitted_at"), "phase": F.lit(PENDING_PHASE)}
     created = requests.join(creators, "submission_id", "left_semi").withColumns(new)

@@ -14,19 +14,20 @@ from fleetlens.sources.scratch import materialize
 
 def _moments(runs: DataFrame, submissions: DataFrame) -> DataFrame:
     """The four moments of each finished run. Clocks differ, so none may precede the one before."""
-    submitted = submissions.select(F.col("submission_id").alias("run_id"), "submitted_at").distinct()
+    submitted = submissions.selectExpr("submission_id AS run_id", "submitted_at").distinct()
+    moments = ["submitted_at", "placed_at", "started_at", "ended_at"]
     return (
         runs.where(outcome_is(*FINISHED))
         .join(submitted, "run_id")
         .withColumn("placed_at", F.greatest("submitted_at", "wait_started_at"))
         .withColumn("started_at", F.greatest("placed_at", "startup_read.observed_at"))
         .withColumn("ended_at", F.greatest("started_at", "decided_at"))
-        .select("run_id", *POD_NAME, "outcome", "submitted_at", "placed_at", "started_at", "ended_at")
+        .select("run_id", *POD_NAME, "outcome", *moments)
     )
 
 
 def _time_in_sessions(moments: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Per run, for how long at least one session was open, by a sweep over openings and closings."""
+    """Per run, for how long any session was open, by a sweep over openings and closings."""
     opened = sessions.where(is_filled(F.col("namespace")))
     opened = opened.select(F.col("submission_id").alias("run_id"), "opened_at", "closed_at")
     start, end = F.greatest("opened_at", "started_at"), F.least("closed_at", "ended_at")

@@ -2,7 +2,9 @@
 WITH first_failures AS (
     FROM attempts
     WHERE verb IN ('list', 'create') AND NOT ok
-    QUALIFY row_number() OVER (PARTITION BY submission_id ORDER BY attempted_at, call_id, attempt) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY submission_id ORDER BY attempted_at, call_id, attempt
+    ) = 1
 ), creations AS (
     SELECT submission_id, namespace, pod_name, attempted_at
     FROM attempts JOIN requests USING (submission_id)

@@ -137,7 +137,8 @@ def sync_pod_inventory(
     earlier inventory or the new one, wherever the job stops.
     """
     fleet = Fleet(spark, data_dir)
-    outcomes = run_outcomes(fleet["observations"]).select("run_id", *POD_NAME, "decided_at", "cleanup")
+    needed = ["run_id", *POD_NAME, "decided_at", "cleanup"]
+    outcomes = run_outcomes(fleet["observations"]).select(*needed)
     with (
         staged(spark, outcomes) as runs,
         staged(spark, inventory.purge_completed(fleet["pods"], runs)) as remaining,

@@ -10,7 +10,8 @@ WITH moments AS (
     JOIN observations o ON o.run_id = r.run_id AND o.seq = s.seq
     WHERE outcome IN ('SUCCEEDED', 'FAILED')
 ), periods AS (
-    SELECT run_id, greatest(epoch_us(opened_at), m3) AS opened, least(epoch_us(closed_at), m4) AS closed
+    SELECT run_id, greatest(epoch_us(opened_at), m3) AS opened,
+        least(epoch_us(closed_at), m4) AS closed
     FROM moments JOIN accepted_sessions ON submission_id = run_id
     WHERE opened < closed
 ), gains AS (

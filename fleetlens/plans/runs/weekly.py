@@ -50,12 +50,12 @@ def _deliveries(reads: DataFrame) -> DataFrame:
 
 
 def _states(deliveries: DataFrame) -> DataFrame:
-    """Each run's row after each week that changes it. Its stored row comes first, without a week."""
+    """Each run's row after each week that changes it. Its stored row comes first, with no week."""
     so_far = Window.partitionBy("run_id").orderBy("week")
     merged = deliveries.withColumns({name: F.min(name).over(so_far) for name in _MINIMA})
     merged = merged.withColumn("last_batch", F.max("last_batch").over(so_far))
     state = F.struct(*_MINIMA, "last_batch")
-    changed = merged.withColumn("same", state.eqNullSafe(F.lag(state).over(so_far))).where("NOT same")
+    changed = merged.withColumn("new", ~state.eqNullSafe(F.lag(state).over(so_far))).where("new")
     first_outcome = runs.outcome_after(F.col("first_startup.read"), F.col("first_terminal.read"))
     return (
         runs.with_outcome(changed.where(F.isnotnull("week")))

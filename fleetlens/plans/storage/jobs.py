@@ -49,7 +49,8 @@ def store_attempts(
     """
     attempts = Fleet(spark, data_dir)["attempts"].withColumn("day", utc_day("attempted_at"))
     dealt = DailyLog(attempts, TABLES["attempts"].key).without_copies()
-    return Output(spark, output_dir).publish("attempts", dealt, file_format, ["day"], rebalance=False)
+    output = Output(spark, output_dir)
+    return output.publish("attempts", dealt, file_format, ["day"], rebalance=False)
 
 
 def archive_observations(

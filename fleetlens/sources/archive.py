@@ -4,7 +4,6 @@ import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetlens.functions.times import utc_day
 from fleetlens.sources.days import DailyLog

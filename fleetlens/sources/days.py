@@ -1,4 +1,4 @@
-"""Logs on their way into a folder per day: one shuffle both drops the copies and sizes the files."""
+"""Logs on their way into a folder per day: one shuffle both drops copies and sizes the files."""
 
 import math
 from collections.abc import Sequence
@@ -28,7 +28,7 @@ class DailyLog:
         counts = places.groupingSets([["day"], ["cell"]], "day", "cell").count().collect()
         self._files = {day: math.ceil(count / rows_per_file) for day, _, count in counts if day}
         usual = sum(count for day, _, count in counts if day) / _CELLS
-        # So many copies of a row would swamp one task, so each task first drops those that it reads.
+        # So many copies of a row would swamp one task, so each task first drops those it reads.
         hot = [n for day, n, count in counts if not day and count > 2 * usual + rows_per_file / 100]
         if hot:
             rows = rows.where(~cell.isin(hot)).union(rows.where(cell.isin(hot)).distinct())

@@ -112,7 +112,8 @@ class VersionedTable:
             self._written.remove(key)
         parts = _current(self._parts(before))
         changes = Counter(part.bucket for part in parts if part.kind == _CHANGES)
-        due = {name for name, count in changes.items() if count >= self._setting(MAX_CHANGES_SETTING)}
+        limit = self._setting(MAX_CHANGES_SETTING)
+        due = {name for name, count in changes.items() if count >= limit}
         if due and self.bucket_by:
             rows = self._resolved([part for part in parts if part.bucket in due])
             self._commit(_SNAPSHOTS, self._live(rows), max(part.version for part in parts), due)
@@ -197,7 +198,8 @@ class VersionedTable:
         }
 
     def _parts(self, before: int | None = None) -> list[_Part]:
-        return [_Part(*key, name) for key, names in self._finished(before).items() for name in names]
+        finished = self._finished(before)
+        return [_Part(*key, bucket) for key in finished for bucket in finished[key]]
 
     def _superseded(self, before: int | None) -> set[tuple[str, int]]:
         """The newest version stays even if it is empty, because it tells the next number."""

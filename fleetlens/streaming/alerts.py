@@ -61,7 +61,7 @@ def _totals(counts: DataFrame) -> DataFrame:
 
 
 class AlertStream(StreamJob):
-    """Keeps ``fatal_alerts``, open windows included; ``state/fatal_reads`` holds what is counted."""
+    """Keeps ``fatal_alerts``, open windows included; ``state/fatal_reads`` has what is counted."""
 
     name = "fatal_alerts"
 

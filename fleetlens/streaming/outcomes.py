@@ -77,7 +77,8 @@ class OutcomeStream(StreamJob):
             self.outcomes.write(_certain_outcomes(blocks), version)
             decided = self.outcomes.written_by(version)
             undecided = skew_join(blocks, decided, ["run_id"], "left_anti")
-            self.blocks.change(undecided, skew_join(known, decided, ["run_id"], "left_semi"), version)
+            spent = skew_join(known, decided, ["run_id"], "left_semi")
+            self.blocks.change(undecided, spent, version)
 
     def read(self) -> DataFrame:
         return self.outcomes.read()

@@ -107,7 +107,9 @@ def test_the_command_line_from_end_to_end(spark, small_dir, tmp_path):
     assert_matches_sql(stored, "run_outcomes", small_dir)
 
 
-@pytest.mark.parametrize("job_class", [load_job_class(COPY), cli.builtin_job_class(JOBS["run_outcomes"])])
+@pytest.mark.parametrize(
+    "job_class", [load_job_class(COPY), cli.builtin_job_class(JOBS["run_outcomes"])]
+)
 @pytest.mark.parametrize("source", ["/data", "s3a://example-bucket/data"])
 def test_every_job_gets_the_pods_credentials_and_any_store_path_its_committer(job_class, source):
     arguments = ["--application-name=a", f"--input-path={source}", "--output-path=/results"]

@@ -32,7 +32,8 @@ def test_an_image_is_charged_once_per_run_and_reason_of_the_deciding_read(result
         read(4, 0, "Pending", 999),
         *(read(run_id, 0, "Pending", 1, UNPULLABLE) for run_id in (5, 6)),
     ]
-    submitted = [*map(submission, [1, 1, 2, 3]), submission(4, classpath=None), submission(5, image=None)]
+    submitted = [submission(4, classpath=None), submission(5, image=None)]
+    submitted += map(submission, [1, 1, 2, 3])
     assert result_of(jobs.startup_failures_by_image, observations=reads, submissions=submitted) == [
         ("etl:1", "ErrImagePull", 2, 2, at(5), at(9), 4, 0.5),
         ("etl:1", "InvalidImageName", 1, 1, at(5), at(5), 4, 0.25),
@@ -97,7 +98,7 @@ def test_a_failed_placement_is_explained_by_its_fields_or_by_the_last_other_crea
         *(create(10 + owner, owner, 10, 201) for owner in (1, 2)),
         create(13, 3, 10, 409),
         create(14, 4, 9, 409),
-        *(create(call_id, 5, call_id, status) for call_id, status in [(20, 201), (21, 201), (22, 409)]),
+        *(create(n, 5, n, status) for n, status in [(20, 201), (21, 201), (22, 409)]),
         create(31, 6, 1, 500),
         create(30, 6, 1, 422),
         create(40, 7, 1, None, "list"),

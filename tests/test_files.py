@@ -56,13 +56,14 @@ def numbered_log(spark, key: str):
     return spark.range(30_000).selectExpr(f"{key} AS key", f"array({key}) AS load", day)
 
 
-def test_one_shuffle_drops_copies_and_deals_a_large_day_into_several_files(spark, configure, plan_of):
+def test_one_shuffle_drops_copies_and_deals_a_large_day_into_files(spark, configure, plan_of):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     log = DailyLog(numbered_log(spark, "id DIV 2"), ["key"], rows_per_file=2000)
     rows = log.without_copies(stored=numbered_log(spark, "id").where("key < 100"))
     assert plan_of(rows).count("Exchange") == 1
     days = rows.withColumn("task", F.spark_partition_id()).groupBy("day")
-    assert rows_of(days.agg(F.count("*"), F.count_distinct("task") > 2).drop("day")) == [(7450, True)] * 2
+    spread = days.agg(F.count("*"), F.count_distinct("task") > 2).drop("day")
+    assert rows_of(spread) == [(7450, True)] * 2
 
 
 def test_the_copies_of_a_hot_row_are_dropped_before_they_are_shuffled(spark, plan_of):

@@ -142,7 +142,8 @@ def test_a_stopped_rerun_leaves_the_earlier_inventory(spark, tmp_path):
     later = fleet("b", submission(3, application_name="second"))
     with stopped_while_writing("pod_inventory"):
         jobs.sync_pod_inventory(spark, later, output)
-    stored = Output(spark, output).table("pod_inventory", "namespace string, pod_name string", POD_NAME)
+    names = "namespace string, pod_name string"
+    stored = Output(spark, output).table("pod_inventory", names, POD_NAME)
     assert rows_of(stored.read()) == [("prod", "first")]
     assert rows_of(jobs.sync_pod_inventory(spark, later, output), "pod_name") == [("second",)]
     assert stored.versions() == [0, 1]

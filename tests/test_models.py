@@ -129,7 +129,7 @@ class TestIncidents:
         causes = [
             [[traceback(2, "KeyError: 'day'")], [traceback(5, "KeyError: 'region'")]],
             [[traceback(2, "ConnectionError: refused")]],
-            [[exited(2, None, f"disk is full\n{tail}")] for tail in ("wrote 3 parts", "at a\nat b")],
+            [[exited(2, None, f"disk is full\n{end}")] for end in ("wrote 3 parts", "at a\nat b")],
             [[exited(1, None, "job aborted\nCaused by: java.io.IOException: gone")]],
             [[exited(1, None, "job aborted\nCaused by: java.lang.OutOfMemoryError")]],
             [[exited(3, None, f"table {name} is locked by another writer")] for name in "abc"],
@@ -141,7 +141,8 @@ class TestIncidents:
             for number, cases in enumerate(causes)
             for n, containers in enumerate(cases)
         ]
-        found = jobs.failure_cause_clusters(spark, deliver(tmp_path, submissions=[], observations=reads))
+        data_dir = deliver(tmp_path, submissions=[], observations=reads)
+        found = jobs.failure_cause_clusters(spark, data_dir)
         incidents = dict(rows_of(found, "run_id", "incident_id"))
         assert incidents == {row["run_id"]: row["run_id"] // 10 * 10 for row in reads}
 

@@ -1,5 +1,6 @@
 """Every job whose result SQL can state returns exactly that result."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -11,10 +12,12 @@ from tests.comparing import assert_matches_sql
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, odd_dir, sample_dir, tmp_path_factory):
+def comparisons(request, spark, odd_dir, tmp_path_factory):
     """The selected comparisons, run a few at a time because small jobs leave most cores idle."""
     empty_dir = deliver(tmp_path_factory.mktemp("empty"), **{table: [] for table in SCHEMAS})
-    folders = {"odd": odd_dir, "sample": sample_dir, "empty": empty_dir}
+    folders = {"odd": odd_dir, "empty": empty_dir}
+    if "TEST_DATA_DIR" in os.environ:
+        folders["sample"] = request.getfixturevalue("sample_dir")
 
     def compare(name: str, fleet: str) -> int:
         return assert_matches_sql(JOBS[name](spark, folders[fleet]), name, folders[fleet])
@@ -28,5 +31,7 @@ def comparisons(request, spark, odd_dir, sample_dir, tmp_path_factory):
 @pytest.mark.parametrize("fleet", ["odd", "sample", "empty"])
 @pytest.mark.parametrize("name", sorted(filter(has_statement, JOBS)))
 def test_job_matches_its_sql(request, comparisons, name, fleet):
+    if fleet == "sample":
+        request.getfixturevalue("sample_dir")
     row_count = comparisons[request.node].result()
     assert row_count > 0 or fleet == "empty", f"{name} finds nothing in the {fleet} fleet"

@@ -23,10 +23,11 @@ def test_fatal_reasons_list_regular_containers_before_init_containers(result_of)
     stuck = waiting("ErrImagePull", "\u3000no\nsuch \x1f", name=None)
     reads = [
         read(1, 0, "Running", 0, None, stuck, init_container_statuses=init),
-        read(1, 1, "Pending", 0, waiting("ContainerCreating"), waiting("errimagepull"), waiting(None)),
+        read(1, 1, "Pending", 0, *map(waiting, ["ContainerCreating", "errimagepull", None])),
         read(1, 2, "Pending", 0),
     ]
-    detail = "<unknown> reason=ErrImagePull message=no\nsuch; setup reason=CrashLoopBackOff message="
+    detail = "<unknown> reason=ErrImagePull message=no\nsuch; "
+    detail += "setup reason=CrashLoopBackOff message="
     assert result_of(jobs.fatal_waiting_reasons, observations=reads * 2) == [(1, 0, 2, detail)]
 
 

@@ -99,7 +99,7 @@ class TestVersionedTable:
         table.replace(rows((7, "b")))
         assert rows_of(table.read()) == [(7, "b")]
 
-    def test_a_lookup_opens_one_bucket_even_if_the_setting_has_changed(self, table, rows, configure):
+    def test_a_lookup_opens_one_bucket_even_after_a_change_of_setting(self, table, rows, configure):
         table.write(rows(*((key, "a") for key in range(50))))
         configure({BUCKETS_SETTING: "5"})
         table.write(rows((7, "b"), (8, "b")))
@@ -115,7 +115,7 @@ class TestVersionedTable:
         for number in range(9):
             table.write(rows((7, str(number))))
         assert dict(rows_of(table.read())) == dict.fromkeys(range(50), "first") | {7: "8"}
-        later = [path for path in Path(table.folder).glob("*/*/bucket=*") if "version=0" not in path.parts]
+        later = list(Path(table.folder).glob("*/version=[1-9]/bucket=*"))
         assert len({path.name for path in later}) == 1 and len(later) <= 5
 
     def test_the_folders_of_an_earlier_run_are_only_named(self, table, rows):

@@ -102,7 +102,8 @@ def test_the_reads_of_an_invalid_submission_are_not_kept(spark, receive, tmp_pat
         reads = [read(run_id, seq, "Running", seq) for run_id in (1, 2)]
         receive(jobs.stream_unwatched_submissions, submissions=submissions, observations=reads)
         keys = ["submission_id", "observed_at"]
-        state = Output(spark, str(tmp_path / "out")).table("state/early_reads", EARLY_READ_SCHEMA, keys)
+        output = Output(spark, str(tmp_path / "out"))
+        state = output.table("state/early_reads", EARLY_READ_SCHEMA, keys)
         return rows_of(state.read(), "submission_id")
 
     assert waiting_after([], 0) == [(1,), (2,)]

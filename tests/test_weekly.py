@@ -65,7 +65,7 @@ def test_a_new_file_may_bring_reads_for_a_week_that_is_long_finished(spark, tmp_
 
 def test_a_second_delivery_of_equal_size_for_the_same_week_is_applied(spark, tmp_path):
     for run_id in (1, 2):
-        data_dir = deliver(tmp_path / f"batch {run_id}", observations=[read(run_id, 0, "Failed", 1)])
+        data_dir = deliver(tmp_path / f"day {run_id}", observations=[read(run_id, 0, "Failed", 1)])
         stored = incremental_run_outcomes(spark, data_dir, str(tmp_path / "out"))
     assert rows_of(stored, "run_id") == [(1,), (2,)]
 
