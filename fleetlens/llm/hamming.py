@@ -92,5 +92,8 @@ def tile_members(index: MultiIndex, codes: DataFrame) -> DataFrame:
 def map_tiles(
     members: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[Columns]], returns: str
 ) -> DataFrame:
-    """Hand ``compute`` batches of whole tiles, as ``MultiIndex.near_pairs`` needs them."""
-    return map_groups(members, TILE, compute, returns, order=["is_high"])
+    """Hand ``compute`` batches of whole tiles, as ``MultiIndex.near_pairs`` needs them.
+
+    The order is total, so a task that is run again gives the very same rows.
+    """
+    return map_groups(members, TILE, compute, returns, order=["is_high", "id"])
