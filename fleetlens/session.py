@@ -48,12 +48,11 @@ def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> None:
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Give a session the settings that the jobs rely on, unless its owner has made other choices.
+    """Let a session broadcast by measured size only, unless its owner has set a limit for that.
 
     Every job does this as it opens its input, so only direct users of operators need to call it.
     """
     _unless_set(spark, MEASURED_BROADCASTS)
-    _unless_set(spark, PLAIN_TIMESTAMPS)
     return spark
 
 
@@ -78,4 +77,5 @@ def open_session(job_settings: Mapping[str, str]) -> Iterator[SparkSession]:
     """Start a session on the master that ``spark-submit`` names, and stop it whatever happens."""
     with SparkSession.builder.config(map=dict(job_settings)).getOrCreate() as spark:
         _unless_set(spark, {"spark.sql.session.timeZone": "UTC"})
+        _unless_set(spark, PLAIN_TIMESTAMPS)
         yield configure(spark)
