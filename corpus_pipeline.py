@@ -4,6 +4,8 @@ Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befo
 the last return the columns of the documents table.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from fleetlens.llm.pieces import encode_documents
 from fleetlens.llm.quality import drop_low_quality
 from fleetlens.llm.simhash import drop_near_duplicates
 from fleetlens.sources.output import Output
-from fleetlens.sources.scratch import materialize
+from fleetlens.sources.scratch import materialize, staged
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -60,9 +62,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents in ``sf_dir``, storing each result in the shared folder."""
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *cleaning, (_, encode) = STAGES
+    with ExitStack() as intermediate:
+        for _, stage in cleaning:
+            docs = intermediate.enter_context(staged(spark, stage(spark, docs, sf_dir)))
+        return materialize(encode(spark, docs, sf_dir))
 
 
 class PrepareCorpus(Job):
