@@ -25,12 +25,29 @@ _REMEMBERED_BYTES = 32 << 20
 _BROKEN_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
 
-def _marked_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Texts cut before each run of marks, and the number of words before each text."""
+def _byte_pairs(data: np.ndarray) -> np.ndarray:
+    return data[:-1].astype(np.uint16) << 8 | data[1:]
+
+
+def _breaks(model: PieceModel) -> np.ndarray:
+    """For each pair of bytes, whether it lies across two characters and occurs in no piece."""
+    breaks = np.arange(1 << 16) & 0xC0 != 0x80
+    pieces = b"\xff".join(piece.encode() for piece in model.ids())
+    breaks[_byte_pairs(np.frombuffer(pieces, np.uint8))] = False
+    return breaks
+
+
+def _marked_words(texts: pa.Array, breaks: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Texts cut into words, and the number of words before each text.
+
+    A word starts at each run of marks, and wherever else no piece can reach across. That parts most
+    punctuation from the words, which leaves far fewer distinct ones.
+    """
     data, bounds = flat_bytes(texts)
     first, second, third = MARK.encode()
     marks = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
     is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = breaks[_byte_pairs(data)]
     is_cut[marks[np.diff(marks, prepend=-3) != 3]] = is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
@@ -42,7 +59,7 @@ class _Encoder:
     """Encodes slices of texts, and remembers a bounded number of words between them."""
 
     def __init__(self, model: PieceModel) -> None:
-        self.model = model
+        self.model, self.breaks = model, _breaks(model)
         self._forget()
 
     def _forget(self) -> None:
@@ -65,12 +82,13 @@ class _Encoder:
         places[new] = len(self.words) + np.arange(len(new))
         words = distinct.take(new)
         ids = pa.array(self.splitter.split_sorted(words.to_pylist()), self.ids.type, size=len(new))
-        self.words, self.ids = pa.concat_arrays([self.words, words]), pa.concat_arrays([self.ids, ids])
+        self.words = pa.concat_arrays([self.words, words])
+        self.ids = pa.concat_arrays([self.ids, ids])
         return self.ids.take(places)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         normalized = [self.normalizer.normalize(text or "") for text in texts.to_pylist()]
-        words, word_bounds = _marked_words(pa.array(normalized, pa.large_string()))
+        words, word_bounds = _marked_words(pa.array(normalized, pa.large_string()), self.breaks)
         words = words.dictionary_encode()
         per_word = self._ids_of(words.dictionary).take(words.indices)
         ids, bounds = per_word.flatten().to_numpy(), per_word.offsets.to_numpy()[word_bounds]
@@ -95,7 +113,7 @@ class _Decoder:
         ]
         # The second half of the table holds each piece as it reads at the start of a text.
         self.surfaces = pa.array(surfaces + opening, pa.large_binary())
-        self.opens = np.array([bool(text) for text in (opening if model.trims_spaces else surfaces)])
+        self.opens = np.array(list(map(bool, opening if model.trims_spaces else surfaces)))
 
     def decode(self, lists: pa.Array) -> pa.Array:
         ids, counts = lists.flatten().fill_null(-1).to_numpy(), lengths_of(lists)

@@ -10,14 +10,40 @@ same pass finds it, with the score 0 for such neighbours and minus infinity for
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator, Mapping
+from functools import lru_cache, partial
 
 import numpy as np
 
 from fleetlens.llm.piece_model import BPE, UNKNOWN, PieceModel
 
 _UNKNOWN_PENALTY = 10
-_REMEMBERED_PAIRS = 1 << 18
+_REMEMBERED = 1 << 18
+
+# After a character: the best score, the last piece on the way to it, and the longest end of the
+# text so far with which some piece begins.
+_State = tuple[float, str, str]
+
+
+def _endings(pieces: Container, beginnings: Container, tail: str) -> tuple[str, list[str]]:
+    """The part of a text's end that can still matter, and its last pieces, longest first."""
+    longer = [tail[start:] for start in range(len(tail) - 1) if tail[start:] in beginnings]
+    return [*longer, tail[-1]][0], [*(piece for piece in longer if piece in pieces), tail[-1]]
+
+
+def _may_follow(scores: Mapping[str, float], before: str, piece: str) -> bool:
+    """Plain BPE on the text of two pieces: join the best neighbours, the leftmost first."""
+    parts = list(before + piece)
+    gains = [scores.get(a + b, -math.inf) for a, b in zip(parts, parts[1:])]
+    while gains and (best := max(gains)) > -math.inf:
+        at = gains.index(best)
+        parts[at] += parts.pop(at + 1)
+        del gains[at]
+        if at:
+            gains[at - 1] = scores.get(parts[at - 1] + parts[at], -math.inf)
+        if at < len(gains):
+            gains[at] = scores.get(parts[at] + parts[at + 1], -math.inf)
+    return parts == ([before, piece] if before else [piece])
 
 
 class WordSplitter:
@@ -26,51 +52,30 @@ class WordSplitter:
     def __init__(self, model: PieceModel) -> None:
         self.ids, self.byte_ids = model.ids(), model.byte_ids()
         self.unknown_id = model.types.index(UNKNOWN)
-        self.endings = {piece[start:] for piece in self.ids for start in range(len(piece))}
+        beginnings = {piece[: end + 1] for piece in self.ids for end in range(len(piece))}
+        self.is_bpe = model.kind == BPE
         # Unigram scores are added in single precision, so that near ties fall the same way.
-        number, self.step = (float, self._merge_step) if model.kind == BPE else (np.float32, self._sum_step)
+        number = float if self.is_bpe else np.float32
         self.scores = {piece: number(model.scores[i]) for piece, i in self.ids.items()}
         self.unknown_score = min(self.scores.values(), default=0) - _UNKNOWN_PENALTY
-        self.pair_scores: dict[tuple[str, str], float] = {}
-
-    def _sum_step(self, _before: str, piece: str) -> float:
-        return self.scores.get(piece, self.unknown_score)
-
-    def _merge_step(self, before: str, piece: str) -> float:
-        score = self.pair_scores.get((before, piece))
-        if score is None:
-            if len(self.pair_scores) >= _REMEMBERED_PAIRS:
-                self.pair_scores.clear()
-            fits = self._merged(before + piece) == ([before, piece] if before else [piece])
-            score = self.pair_scores[before, piece] = 0.0 if fits else -math.inf
-        return score
-
-    def _merged(self, text: str) -> list[str]:
-        """Plain BPE, for two pieces' worth of text: join the best neighbours, leftmost first."""
-        parts = list(text)
-        while len(parts) > 1:
-            gains = [self.scores.get(a + b, -math.inf) for a, b in zip(parts, parts[1:])]
-            if (best := max(gains)) == -math.inf:
-                break
-            at = gains.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
-
-    def _advance(self, word: str, forward: list[tuple[float, str]]) -> tuple[float, str]:
-        """The state after the next character of the word."""
-        end, best = len(forward), (-math.inf, "")
-        for start in range(end - 1, -1, -1):
-            piece = word[start:end]
-            if start == end - 1 or piece in self.ids:
-                score, before = forward[start]
-                score += self.step(before, piece)
-                if score >= best[0]:
-                    best = score, piece
-            elif piece not in self.endings:
-                break
+        self.endings = lru_cache(_REMEMBERED)(partial(_endings, self.ids, beginnings))
+        self.may_follow = lru_cache(_REMEMBERED)(partial(_may_follow, self.scores))
+
+    def _advance(self, forward: list[_State], character: str) -> _State:
+        """The state after one more character. Of equal scores, that of the longer piece wins."""
+        tail, pieces = self.endings(forward[-1][2] + character)
+        best = -math.inf, character, tail
+        for piece in pieces:
+            score, before, _ = forward[-len(piece)]
+            if not self.is_bpe:
+                score += self.scores.get(piece, self.unknown_score)
+                best = (score, piece, tail) if score > best[0] else best
+            elif len(piece) == 1 or self.may_follow(before, piece):
+                # Exactly one path is possible, so there is no need to look further.
+                return score, piece, tail
         return best
 
-    def _backtrack(self, forward: list[tuple[float, str]]) -> list[int]:
+    def _backtrack(self, forward: list[_State]) -> list[int]:
         ids, end = [], len(forward) - 1
         while end:
             piece = forward[end][1]
@@ -83,13 +88,15 @@ class WordSplitter:
 
     def split_sorted(self, words: Iterable[str]) -> Iterator[list[int]]:
         """The ids of each word. Any order is right, but sorted words share the most work."""
-        forward, path = [(0.0, "")], ""
+        forward, path = [(0.0, "", "")], ""
         for word in words:
-            shared, most = 0, min(len(word), len(path))
-            while shared < most and word[shared] == path[shared]:
+            shared = 0
+            for mine, theirs in zip(word, path):
+                if mine != theirs:
+                    break
                 shared += 1
             del forward[shared + 1 :]
-            while len(forward) <= len(word):
-                forward.append(self._advance(word, forward))
+            for character in word[shared:]:
+                forward.append(self._advance(forward, character))
             path = word
             yield self._backtrack(forward)

@@ -7,7 +7,15 @@ from sentencepiece import SentencePieceProcessor
 
 from fleetlens.llm.inputs import load_piece_model, read_documents
 from fleetlens.llm.jobs import encoded_documents
-from fleetlens.llm.piece_model import BPE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, USER_DEFINED, PieceModel
+from fleetlens.llm.piece_model import (
+    BPE,
+    CONTROL,
+    NORMAL,
+    UNIGRAM,
+    UNKNOWN,
+    USER_DEFINED,
+    PieceModel,
+)
 from fleetlens.llm.pieces import decode, encode_documents
 from fleetlens.llm.viterbi import WordSplitter
 from tests.llm.corpora import documents, prose, with_clutter
@@ -59,9 +67,9 @@ def test_sorted_words_cost_one_step_per_node_of_their_trie():
     class Counting(WordSplitter):
         steps = 0
 
-        def _advance(self, word, forward):
+        def _advance(self, forward, character):
             self.steps += 1
-            return super()._advance(word, forward)
+            return super()._advance(forward, character)
 
     words = sorted(["▁inter", "▁internal", "▁international", "▁internet", "▁into", "▁x"])
     splitter = Counting(load_piece_model())
@@ -81,8 +89,8 @@ def test_nulls_repeats_and_clashing_columns(spark):
 
 def test_any_ids_decode(spark):
     model, rng = load_piece_model(), random.Random(1)
-    lists = [rng.choices(range(rng.choice([5, 300, 32_000])), k=rng.randrange(9)) for _ in range(900)]
-    table = spark.createDataFrame([(ids,) for ids in [*lists, [None, -1, 99_999]]], "ids array<int>")
+    lists = [rng.choices(range(limit), k=rng.randrange(9)) for limit in [5, 300, 32_000] * 300]
+    table = spark.createDataFrame(list(zip([*lists, [None, -1, 99_999]])), "ids array<int>")
     library = SentencePieceProcessor(model_proto=model.serialized)
     expected = [library.decode(ids) for ids in [*lists, [0, 0, 0]]]
     assert [text for (text,) in table.select(decode(F.col("ids"), model)).collect()] == expected
@@ -97,4 +105,5 @@ def test_models_that_words_cannot_encode_are_refused(scores, last_type):
 def test_the_sample_corpus_round_trips_with_the_librarys_ids(spark, sample_dir):
     library = SentencePieceProcessor(model_proto=load_piece_model().serialized)
     rows = encoded_documents(spark, sample_dir).join(read_documents(spark, sample_dir), "doc_id")
-    assert all(row.round_trips and row.token_ids == library.encode(row.text) for row in rows.collect())
+    for row in rows.collect():
+        assert row.round_trips and row.token_ids == library.encode(row.text)
