@@ -2,7 +2,7 @@
 
 The texts are only counted. Everything else is decided on a table of ids and sizes and ends in a
 *plan* of one row per source, from which each document can tell its own number of copies. Windows
-run over summaries, or over one narrow slice of a source, so a large source is never sorted whole.
+run over summaries, or over a few hundred documents, so a large source is never sorted.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,9 @@ from fleetlens.llm.words import word_count
 from fleetlens.operators.joins import broadcast_if_small
 from fleetlens.sources.scratch import materialize
 
-_RANK_SLICES = 1 << 14
+_SLICES = 64
+_MAX_NARROWINGS = 8
+_ROWS_TO_SORT = 256
 _STEPS_PER_DOUBLING = 16
 
 
@@ -80,6 +82,35 @@ def _with_rank(planned: DataFrame) -> DataFrame:
     return planned.withColumns({"chance": chance, "rank": rank})
 
 
+def _narrowed(rivals: DataFrame, resolution: int) -> DataFrame:
+    """The slice of ranks in which each source's ``wanted`` words run out, and what is left of them.
+
+    Certain documents all have the odds 0. They get slices of their own, by their random number.
+    """
+    odds = F.col("rank.odds")
+    position = F.when(odds == 0, F.col("rank.draw") - 1).otherwise(1 - 1 / (1 + odds))
+    sliced = rivals.withColumn("slice", F.floor(position * resolution))
+    slices = sliced.groupBy("source", "wanted", "slice").agg(F.sum("size").alias("words"))
+    before = F.sum("words").over(Window.partitionBy("source").orderBy("slice")) - F.col("words")
+    begun = slices.withColumn("wanted", F.col("wanted") - before).where("wanted > 0")
+    border = F.max("slice").alias("border"), F.min("wanted").alias("wanted")
+    borders = broadcast_if_small(materialize(begun.groupBy("source").agg(*border)))
+    return _by_source(sliced.drop("wanted"), borders).where("slice = border").select(rivals.columns)
+
+
+def _last_ranks(rivals: DataFrame) -> DataFrame:
+    """Per source, the rank at which the ``wanted`` words run out, and whether to draw it too."""
+    for narrowing in range(1, _MAX_NARROWINGS + 1):
+        rivals = materialize(_narrowed(rivals, _SLICES**narrowing))
+        if rivals.groupBy("source").count().where(F.col("count") > _ROWS_TO_SORT).isEmpty():
+            break
+    ranks = rivals.groupBy("source", "wanted", "rank").agg(F.sum("size").alias("words"))
+    before = F.sum("words").over(Window.partitionBy("source").orderBy("rank")) - F.col("words")
+    begun = ranks.withColumn("wanted", F.col("wanted") - before).where("wanted > 0")
+    crossing = F.struct("rank", (F.col("wanted") >= F.col("words") / 2).alias("is_drawn"))
+    return begun.groupBy("source").agg(F.max(crossing).alias("last"))
+
+
 def _plan(sized: DataFrame, weights: DataFrame, share: float, max_copies: int) -> DataFrame:
     """Per source: its target, whole copies, scale of chances and the ``last`` rank in question."""
     targets = materialize(_targets(sized, weights, share, max_copies))
@@ -90,25 +121,9 @@ def _plan(sized: DataFrame, weights: DataFrame, share: float, max_copies: int) -
     )
     levels = _water_level(vessels, ["source"]).groupBy("source").agg(F.max("level").alias("level"))
     targets = materialize(_by_source(targets, levels))
-
-    # Certain documents all have the odds 0. They get slices of their own, by their random number.
-    odds = F.col("rank.odds")
-    position = F.when(odds == 0, F.col("draw") - 1).otherwise(1 - 1 / (1 + odds))
     ranked = _with_rank(_by_source(drawable, broadcast_if_small(targets))).where("chance > 0")
-    ranked = ranked.withColumn("slice", F.floor(position * _RANK_SLICES))
-    slices = ranked.groupBy("source", "rest", "slice").agg(F.sum("size").alias("words"))
-    so_far = F.sum("words").over(Window.partitionBy("source").orderBy("slice"))
-    begun = slices.withColumn("wanted", F.col("rest") - so_far + F.col("words")).where("wanted > 0")
-    borders = begun.groupBy("source").agg(
-        F.max("slice").alias("border"), F.min("wanted").alias("wanted")
-    )
-
-    border = _by_source(ranked, broadcast_if_small(materialize(borders))).where("slice = border")
-    so_far = F.sum("size").over(Window.partitionBy("source").orderBy("rank"))
-    border = border.withColumn("missing", F.col("wanted") - so_far + F.col("size"))
-    crossing = F.struct("rank", (F.col("missing") >= F.col("size") / 2).alias("is_drawn"))
-    last = F.coalesce(F.max(F.when(F.col("missing") > 0, crossing)), F.min(crossing))
-    return materialize(_by_source(targets, border.groupBy("source").agg(last.alias("last"))))
+    rivals = ranked.selectExpr("source", "size", "rank", "rest AS wanted")
+    return materialize(_by_source(targets, _last_ranks(rivals)))
 
 
 def _with_copies(sized: DataFrame, plan: DataFrame) -> DataFrame:
