@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +16,24 @@ Columns = Mapping[str, Sequence]
 
 SLICE_SIZE = 1 << 20
 
+_BLOCK_ROWS = 4096
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session's owner has set a size.
+
+    Both the JVM and the Python workers keep buffers as large as the largest batch they have seen.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
+def _release_memory() -> None:
+    """Workers are reused, and would otherwise hold the peak of every allocator for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
 
 def numbers(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
     """The named columns, which hold no nulls, as NumPy arrays."""
@@ -55,8 +73,11 @@ def sliced_udf(
     """A column function that hands ``compute`` its input in ``slices``."""
 
     def by_slices(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in slices(values, size)])
+        results = pa.concat_arrays([compute(part) for part in slices(values, size)])
+        _release_memory()
+        return results
 
+    limit_batches(SparkSession.active())
     return F.arrow_udf(by_slices, returns)
 
 
@@ -69,7 +90,9 @@ def map_partitions(
     def as_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(batches):
             yield pa.RecordBatch.from_pydict(columns, schema)
+        _release_memory()
 
+    limit_batches(rows.sparkSession)
     return rows.mapInArrow(as_batches, returns)
 
 
@@ -94,8 +117,9 @@ def map_groups(
 
     def by_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         unfinished = []
-        for batch in batches:
-            block = pa.concat_batches([*unfinished, batch])
+        parts = (b.slice(n, _BLOCK_ROWS) for b in batches for n in range(0, len(b), _BLOCK_ROWS))
+        for part in parts:
+            block = pa.concat_batches([*unfinished, part])
             last_group = runs(*numbers(block, *keys))[0][-1]
             if last_group:
                 yield from compute(block[:last_group])

@@ -26,8 +26,6 @@ from fleetlens.llm.text_signals import (
 )
 from fleetlens.sources.scratch import staged
 
-_SLICE_BYTES = 2 << 20
-
 
 def _features(texts: pa.Array) -> SparseRows:
     return hashed_features(Profile(texts))
@@ -56,7 +54,7 @@ class QualityModel:
             good = softmax(rows.logits(self.weights))[:, GOOD]
             return pa.array(np.where(np.diff(rows.bounds) > 0, good, 0.0))
 
-        return sliced_udf(scores, "double", _SLICE_BYTES)(text)
+        return sliced_udf(scores, "double")(text)
 
 
 def fit_quality_model(
@@ -66,7 +64,7 @@ def fit_quality_model(
 
     Only a count per pattern of votes leaves the executors, however many documents there are.
     """
-    pattern = sliced_udf(_patterns, "long", _SLICE_BYTES)("text").alias("pattern")
+    pattern = sliced_udf(_patterns, "long")("text").alias("pattern")
     counts = summed_cells(docs.select(pattern, F.lit(1).alias("texts")), 3 ** len(LABELLERS))
     patterns = np.flatnonzero(counts)
     labels = fit_label_model(votes_of(patterns), counts[patterns])

@@ -18,7 +18,7 @@ import numpy as np
 from fleetlens.llm.piece_model import BPE, UNKNOWN, PieceModel
 
 _UNKNOWN_PENALTY = 10
-_REMEMBERED = 1 << 18
+_REMEMBERED = 1 << 16
 
 # After a character: the best score, the last piece on the way to it, and the longest end of the
 # text so far with which some piece begins.
