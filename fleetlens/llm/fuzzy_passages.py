@@ -18,13 +18,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.arrays import cuts_by_weight, expand, minimizers, ngram_hashes, runs
 from fleetlens.llm.batches import SLICE_SIZE, Columns, lengths_of, map_batches, map_groups, numbers
 from fleetlens.llm.chaining import Match, align_chain, collinear_chains, fewest_covering, fuse_seeds
-from fleetlens.llm.spans import cut_if_any, merge_spans, parts_between, with_spans
+from fleetlens.llm.spans import cut_if_any, join_by_id, merge_spans, parts_between, with_spans
 from fleetlens.llm.words import WORD, split_words
 from fleetlens.operators.joins import skew_join
 from fleetlens.sources.scratch import materialize, staged
@@ -35,6 +35,7 @@ _PAIR = ["doc_id", "source_id"]
 # A seed answers for the ``windows`` of passage length in which it is the least k-mer. The first of
 # them starts ``lead`` words before it.
 _SEEDS = "seed long, doc_id long, start int, lead int, windows int"
+_LONG_SEEDS = "seed long, doc_id long, start int"
 _CHAINS = "doc_id long, source_id long, number int, bounds array<int>, matches binary"
 _PASSAGES = "doc_id long, source_id long, " + ", ".join(f"{name} int" for name in Match._fields)
 
@@ -100,13 +101,14 @@ class PassageSearch:
         """The k-mers of passage length in the ``wanted`` ranges of documents."""
         for docs, hashes, bounds in _hashed_words(batch):
             wanted = pa.RecordBatch.from_struct_array(docs["wanted"].flatten())
-            firsts, windows = numbers(wanted, "first", "windows")
-            which, nth = expand(windows)
-            row, starts = pc.list_parent_indices(docs["wanted"]).to_numpy()[which], firsts[which] + nth
+            firsts, lasts = numbers(wanted, "first", "last")
+            which, nth = expand(lasts - firsts + 1)
+            row = pc.list_parent_indices(docs["wanted"]).to_numpy()[which]
+            starts = firsts[which] + nth
             present = bounds[row] + starts + self.min_words <= bounds[row + 1]
             row, starts = row[present], starts[present]
             seeds = ngram_hashes(hashes, self.min_words)[bounds[row] + starts]
-            yield {"seed": seeds.view(np.int64), "doc_id": docs["doc_id"].take(row), "start": starts}
+            yield {"seed": seeds.view("i8"), "doc_id": docs["doc_id"].take(row), "start": starts}
 
     def chains(self, seed_words: int, shared: pa.RecordBatch) -> Iterator[Columns]:
         """The chains of each pair of documents that reach far enough to be part of a passage."""
@@ -131,10 +133,10 @@ class PassageSearch:
     def alignments(self, batch: pa.RecordBatch) -> Iterator[Columns]:
         """The passages of chains that come with the ``blocks`` of words around them."""
         found = []
-        for row in (row for start in range(len(batch)) for row in batch.slice(start, 1).to_pylist()):
+        for row in map(pa.StructScalar.as_py, batch.to_struct_array()):
             words, origins = [], []
             for side in (0, 1):
-                blocks = {one["block"]: one["words"] for one in row["blocks"] if one["side"] == side}
+                blocks = {b["block"]: b["words"] for b in row["blocks"] if b["side"] == side}
                 words.append(np.frombuffer(b"".join(blocks.values()), np.uint32).tolist())
                 origins += [min(blocks) * _BLOCK_WORDS] * 2
             shift = np.array([*origins, 0])
@@ -175,28 +177,59 @@ def _passages(
         wanted = needs.groupBy(F.col("owner").alias("doc_id"))
         wanted = wanted.agg(F.collect_set("block").alias("wanted"))
         returns = "owner long, block long, words binary"
-        blocks = map_batches(texts.join(wanted, "doc_id"), _cut_blocks, returns)
+        blocks = map_batches(join_by_id(texts, wanted), _cut_blocks, returns)
         listed = F.sort_array(F.collect_list(F.struct("side", "block", "words")))
         fetched = skew_join(needs, blocks, ["owner", "block"]).groupBy(*_PAIR, "number")
         ready = chains.join(fetched.agg(listed.alias("blocks")), [*_PAIR, "number"])
         return materialize(map_batches(ready, search.alignments, _PASSAGES))
 
 
-def _unexplained(shared: DataFrame, passages: DataFrame, min_words: int) -> DataFrame:
-    """Per document, the windows of all seeds of which some later occurrence is not covered."""
-    duties = shared.where("windows > 0").withColumn("first", F.col("start") - F.col("lead"))
-    end = F.col("first") + F.col("windows") - 1 + min_words
-    covered = F.exists("removed_spans", lambda s: (s["start"] <= F.col("first")) & (s["end"] >= end))
-    later = with_spans(duties.where("doc_id > source_id"), merge_spans(passages))
-    reopened = skew_join(duties, later.where(~covered).select("seed").distinct(), ["seed"])
-    return reopened.groupBy("doc_id").agg(F.collect_set(F.struct("first", "windows")).alias("wanted"))
+def _possible_windows(shared: DataFrame, search: PassageSearch) -> DataFrame:
+    """Shared seeds with those of their windows, from ``first`` to ``last``, that could repeat.
+
+    All seeds of a repeated window are shared, and they lie at most ``seed_window`` words apart. So
+    the window cannot reach far beyond a stretch of such seeds, which rules out mere common phrases.
+    """
+    in_order, start = Window.partitionBy("doc_id").orderBy("start"), F.col("start")
+    stretch, slack = Window.partitionBy("doc_id", "stretch"), search.seed_window - 1
+    first = start - F.col("lead")
+    latest = F.max(start).over(stretch) + slack + search.seed_words - search.min_words
+    return (
+        shared.withColumn("after_gap", start - F.lag(start).over(in_order) > search.seed_window)
+        .withColumn("stretch", F.count_if("after_gap").over(in_order))
+        .withColumn("first", F.greatest(first, F.min(start).over(stretch) - slack))
+        .withColumn("last", F.least(first + F.col("windows") - 1, latest))
+        .where("first <= last")
+    )
+
+
+def _uncovered(seeds: DataFrame, found: DataFrame, start: Column, end: Column) -> DataFrame:
+    """The later occurrences of seeds for which no span ``found`` holds this range of words."""
+    covered = F.exists("removed_spans", lambda span: (span.start <= start) & (span.end >= end))
+    return with_spans(seeds.where("doc_id > source_id"), found).where(~covered)
+
+
+def _missed_passages(
+    texts: DataFrame, shared: DataFrame, passages: DataFrame, search: PassageSearch
+) -> DataFrame:
+    """The passages around verbatim repeats that ``passages`` does not cover yet."""
+    found = materialize(merge_spans(passages))
+    windows, start = materialize(_possible_windows(shared, search)), F.col("start")
+    unexplained = _uncovered(windows, found, F.col("first"), F.col("last") + search.min_words)
+    reopened = skew_join(windows, unexplained.select("seed").distinct(), ["seed"])
+    ranges = F.collect_set(F.struct("first", "last"))
+    wanted = reopened.groupBy("doc_id").agg(ranges.alias("wanted"))
+    seeds = map_batches(join_by_id(texts, wanted), search.long_seeds, _LONG_SEEDS)
+    with staged(texts.sparkSession, seeds) as seeds:
+        missed = _uncovered(_shared(seeds), found, start, start + search.min_words)
+        return _passages(texts, missed, search.min_words, search)
 
 
 def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """A row per passage of ``doc_id`` that repeats one of the lesser ``source_id``.
 
     ``start``, ``end``, ``source_start`` and ``source_end`` count words from 0; ``edits`` and
-    ``similarity`` tell how the two differ. Passages from several sources may overlap. Repeats within
+    ``similarity`` tell how the two differ. Passages of several sources may overlap. Repeats within
     one document, or between rows with one id, do not count. Null, empty and short texts, and rows
     without a ``doc_id``, take no part. Other columns are ignored.
     """
@@ -204,11 +237,7 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
     with staged(spark, map_batches(texts, search.seeds, _SEEDS)) as seeds:
         shared = materialize(_shared(seeds))
     fuzzy = _passages(texts, shared, search.seed_words, search)
-
-    reopened = texts.join(_unexplained(shared, fuzzy, search.min_words), "doc_id")
-    long_seeds = map_batches(reopened, search.long_seeds, "seed long, doc_id long, start int")
-    with staged(spark, long_seeds) as seeds:
-        verbatim = _passages(texts, _shared(seeds), search.min_words, search)
+    verbatim = _missed_passages(texts, shared, fuzzy, search)
     similarity = F.expr("1 - edits / greatest(end - start, source_end - source_start)")
     return fuzzy.unionByName(verbatim).distinct().withColumn("similarity", similarity)
 
@@ -229,5 +258,6 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     ``removed_spans`` lists the ranges of words that went, each with the white space after it. Every
     row stays, and null stays null. Other columns are kept, but one of the new name is replaced.
     """
-    shortened = cut_if_any(F.arrow_udf(_without_words, "string"), F.col("text"), F.col("removed_spans"))
+    cut = F.arrow_udf(_without_words, "string")
+    shortened = cut_if_any(cut, F.col("text"), F.col("removed_spans"))
     return with_spans(docs, merge_spans(passages)).withColumn("text", shortened)

@@ -22,9 +22,17 @@ def merge_spans(spans: DataFrame) -> DataFrame:
     return merged.groupBy("doc_id").agg(listed.alias("removed_spans"))
 
 
+def join_by_id(docs: DataFrame, lists: DataFrame, how: str = "inner") -> DataFrame:
+    """Attach a list to each document. Such lists grow with the corpus, so they are never broadcast.
+
+    They also compress so well that Spark would take a large table of them for a small one.
+    """
+    return docs.join(lists.hint("merge"), "doc_id", how)
+
+
 def with_spans(docs: DataFrame, merged: DataFrame) -> DataFrame:
     """Documents with the ``removed_spans`` of ``merge_spans``, empty where there are none."""
-    joined = docs.drop("removed_spans").join(merged, "doc_id", "left")
+    joined = join_by_id(docs.drop("removed_spans"), merged, "left")
     return joined.withColumn("removed_spans", F.coalesce("removed_spans", F.array().cast(SPANS)))
 
 
