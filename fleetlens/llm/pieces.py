@@ -10,7 +10,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -18,7 +18,7 @@ from fleetlens.llm.batches import flat_bytes, lengths_of, sliced_udf
 from fleetlens.llm.piece_model import MARK, NORMAL, UNKNOWN, PieceModel
 from fleetlens.llm.viterbi import WordSplitter
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _REMEMBERED_BYTES = 32 << 20
 
 # Python's stand-ins for bytes that are not UTF-8, each mapped to the replacement character.
@@ -55,15 +55,18 @@ def _marked_words(texts: pa.Array, breaks: np.ndarray) -> tuple[pa.Array, np.nda
     return words, np.searchsorted(cuts, bounds)
 
 
+def _no_words() -> dict[str, pa.Array]:
+    return {"words": pa.array([], pa.large_string()), "ids": pa.array([], pa.list_(pa.int32()))}
+
+
 class _Encoder:
     """Encodes slices of texts, and remembers a bounded number of words between them."""
 
     def __init__(self, model: PieceModel) -> None:
         self.model, self.breaks = model, _breaks(model)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+        # Each Python worker keeps its copy of a broadcast value from task to task, and drops it
+        # when other work comes. So the words that one task has split are known to the next.
+        self.known = SparkSession.active().sparkContext.broadcast(_no_words())
 
     @cached_property
     def splitter(self) -> WordSplitter:
@@ -74,17 +77,20 @@ class _Encoder:
         return SentencePieceProcessor(model_proto=self.model.serialized)
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        if self.words.nbytes + self.ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
-        places = pc.index_in(distinct, self.words).fill_null(-1).to_numpy().copy()
+        known = self.known.value
+        if sum(column.nbytes for column in known.values()) > _REMEMBERED_BYTES:
+            known.update(_no_words())
+        needed_at = pc.index_in(known["words"], distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[needed_at[needed_at >= 0]] = np.flatnonzero(needed_at >= 0)
         new = np.flatnonzero(places < 0)
         new = new[pc.sort_indices(distinct.take(new)).to_numpy()]
-        places[new] = len(self.words) + np.arange(len(new))
+        places[new] = len(known["words"]) + np.arange(len(new))
         words = distinct.take(new)
-        ids = pa.array(self.splitter.split_sorted(words.to_pylist()), self.ids.type, size=len(new))
-        self.words = pa.concat_arrays([self.words, words])
-        self.ids = pa.concat_arrays([self.ids, ids])
-        return self.ids.take(places)
+        ids = pa.array(list(self.splitter.split_sorted(words.to_pylist())), known["ids"].type)
+        added = {"words": words, "ids": ids}
+        known.update({name: pa.concat_arrays([known[name], added[name]]) for name in added})
+        return known["ids"].take(places)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         normalized = [self.normalizer.normalize(text or "") for text in texts.to_pylist()]
