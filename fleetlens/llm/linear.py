@@ -63,7 +63,7 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Ftrl:
-    """The learner's settings. A block of few texts is repeated until it has had ``min_steps``."""
+    """The learner's settings. Few texts are repeated until ``min_steps`` have been taken."""
 
     alpha: float = 1.0
     beta: float = 0.1
@@ -94,13 +94,15 @@ class Ftrl:
         shape: tuple[int, int],
     ) -> np.ndarray:
         """Weights by class and feature, from blocks of texts with their class probabilities."""
-        leader, squares = np.zeros((2, *shape), np.float32)
+        (leader, squares), done = np.zeros((2, *shape), np.float32), 0
         for texts, targets in blocks:
             starts = range(0, len(texts), self.texts_per_step)
-            for _ in range(max(self.epochs, math.ceil(self.min_steps / len(starts)))):
-                for start in starts:
-                    some = slice(start, start + self.texts_per_step)
-                    self._step(leader, squares, featurize(texts[some]), targets[some])
+            parts = [slice(start, start + self.texts_per_step) for start in starts]
+            steps = [(featurize(texts[part]), targets[part]) for part in parts]
+            steps *= max(self.epochs, math.ceil((self.min_steps - done) / len(steps)))
+            for rows, wanted in steps:
+                self._step(leader, squares, rows, wanted)
+            done += len(steps)
         return self._weights(leader, squares)
 
     def fit(
