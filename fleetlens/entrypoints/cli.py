@@ -62,16 +62,16 @@ def launch_settings(job: Job) -> dict[str, str]:
     return ObjectStore().session_settings(commits) | job.settings()
 
 
-def usage(jobs: Jobs = JOBS) -> str:
+def usage(jobs: Jobs = JOBS, package: str = "fleetlens") -> str:
     """How to call the command, with a line on each built-in job."""
     lines = [f"  {name:30}{job.__doc__.splitlines()[0]}" for name, job in sorted(jobs.items())]
-    return "\n".join(["usage: python -m fleetlens JOB|CLASS [--help] [OPTIONS]", "", *lines])
+    return "\n".join([f"usage: python -m {package} JOB|CLASS [--help] [OPTIONS]", "", *lines])
 
 
-def main(arguments: Sequence[str], jobs: Jobs = JOBS) -> int:
+def main(arguments: Sequence[str], jobs: Jobs = JOBS, package: str = "fleetlens") -> int:
     """Run the job named first with the options that follow, and return the exit code."""
     if not arguments or arguments[0] in ("-h", "--help"):
-        print(usage())
+        print(usage(jobs, package))
         return EXIT_OK if arguments else EXIT_NOT_STARTED
     name, *options = arguments
     try:
