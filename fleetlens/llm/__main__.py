@@ -7,4 +7,4 @@ from fleetlens.llm import jobs
 from fleetlens.plans.catalog import jobs_of
 
 if __name__ == "__main__":
-    sys.exit(main(sys.argv[1:], jobs_of(jobs)))
+    sys.exit(main(sys.argv[1:], jobs_of(jobs), __package__))
