@@ -190,6 +190,8 @@ class VersionedTable:
         names: dict[tuple[str, int], list[str]] = {}
         for path in matching_paths(self.spark, self.folder, f"*/{_VERSION}=*/*"):
             kind, version, name = path.split("/")
+            if name.endswith(".parquet"):
+                raise ValueError(f"{self.folder} was written without buckets; use a new folder")
             names.setdefault((kind, int(version.partition("=")[2])), []).append(name)
         return {
             key: re.findall(rf"\b{_BUCKET}=(\w+)", " ".join(found))

@@ -118,6 +118,11 @@ class TestVersionedTable:
         later = list(Path(table.folder).glob("*/version=[1-9]/bucket=*"))
         assert len({path.name for path in later}) == 1 and len(later) <= 5
 
+    def test_a_table_without_buckets_is_refused_rather_than_read_as_empty(self, table, rows):
+        write_table(rows((1, "a")), f"{table.folder}/changes/version=0")
+        with pytest.raises(ValueError, match="without buckets"):
+            table.read()
+
     def test_the_folders_of_an_earlier_run_are_only_named(self, table, rows):
         table.write(rows((1, "a")))
         restarted = replace(table)
