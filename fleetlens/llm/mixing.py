@@ -2,7 +2,8 @@
 
 The texts are only counted. Everything else is decided on a table of ids and sizes and ends in a
 *plan* of one row per source, from which each document can tell its own number of copies. Windows
-run over summaries, or over a few hundred documents, so a large source is never sorted.
+run over a source's summaries, or over a few hundred of its documents, so neither a large source nor
+the list of all sources has to fit in a task.
 """
 
 from collections.abc import Sequence
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetlens.llm.sampling import uniform
 from fleetlens.llm.words import word_count
 from fleetlens.operators.joins import broadcast_if_small
+from fleetlens.operators.ordering import Ordering, with_running
 from fleetlens.sources.scratch import materialize
 
 _SLICES = 64
@@ -23,9 +25,12 @@ _STEPS_PER_DOUBLING = 16
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A ``weight`` per ``source``: the cycle's values in turn, by code point and null last."""
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    weight = F.lit([float(value) for value in cycle])[place % len(cycle)]
-    return docs.select("source").distinct().withColumn("weight", weight)
+    sources = docs.select("source").distinct().withColumn("unnamed", F.isnull("source"))
+    by_name = Ordering([], ["unnamed", "source"])
+    numbered = with_running(sources, by_name, sums={"place": F.lit(1)})
+    turn = ((F.col("place") - 1) % len(cycle)).cast("int")
+    weight = F.lit([float(value) for value in cycle])[turn]
+    return numbered.select("source", weight.alias("weight"))
 
 
 def _by_source(rows: DataFrame, summary: DataFrame) -> DataFrame:
@@ -35,19 +40,38 @@ def _by_source(rows: DataFrame, summary: DataFrame) -> DataFrame:
     return rows.join(summary, matched, "left").drop("summarized")
 
 
-def _water_level(vessels: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows with the ``level`` at which ``least(room, level * weight)`` sums to their ``amount``.
+def _water_levels(vessels: DataFrame) -> DataFrame:
+    """Per source, the ``level`` at which ``least(room, level * weight)`` sums to its ``amount``.
 
     Vessels fill up in the order of ``room / weight``. Supposing any first few to be full and the
     rest not gives a level that is too low or right, so the level is the greatest of those.
     """
-    group = Window.partitionBy(*keys)
+    group = Window.partitionBy("source")
     order = group.orderBy(F.try_divide("room", "weight"))
     full = F.sum("room").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("room")
     spent = F.sum("weight").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("weight")
     left = F.greatest(F.sum("weight").over(group) - spent, F.col("weight"))
     guesses = vessels.withColumn("level", F.try_divide(F.col("amount") - full, left))
-    return guesses.withColumn("level", F.coalesce(F.max("level").over(group), F.lit(0.0)))
+    return guesses.groupBy("source").agg(F.max("level").alias("level"))
+
+
+def _words_per_weight(sources: DataFrame, share: float) -> float:
+    """What a unit of weight gets once the excess of all full sources has gone to the others.
+
+    Each pass is one sum over the sources, and a step of Newton's method, so few are needed.
+    """
+    level, full_before = 0.0, None
+    while True:
+        is_full = F.col("room") <= level * F.col("weight")
+        words, full, filled, open_weight = sources.agg(
+            F.sum("source_size"),
+            F.count_if(is_full),
+            F.sum(F.when(is_full, F.col("room")).otherwise(0)),
+            F.sum(F.when(~is_full, F.col("weight"))),
+        ).first()
+        if full == full_before or not open_weight:
+            return level
+        level, full_before = max(level, (share * words - filled) / open_weight), full
 
 
 def _targets(sized: DataFrame, weights: DataFrame, share: float, max_copies: int) -> DataFrame:
@@ -55,17 +79,13 @@ def _targets(sized: DataFrame, weights: DataFrame, share: float, max_copies: int
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     weights = weights.groupBy("source").agg(F.max("weight").cast("double").alias("weight"))
     weight = F.when(_is_positive(F.col("weight")), F.col("weight")).otherwise(0.0)
-    vessels = _by_source(sources, weights).select(
-        "source",
-        "source_size",
-        weight.alias("weight"),
-        F.when(weight > 0, F.col("source_size") * max_copies).otherwise(0).alias("room"),
-        (F.sum("source_size").over(Window.partitionBy()) * float(share)).alias("amount"),
-    )
-    target = F.least("room", F.col("level") * F.col("weight"))
+    room = F.when(weight > 0, F.col("source_size") * max_copies).otherwise(0)
+    weighted = _by_source(sources, weights).withColumns({"weight": weight, "room": room})
+    sources = materialize(weighted)
+    target = F.least("room", _words_per_weight(sources, share) * F.col("weight"))
     whole = F.coalesce(F.floor(F.try_divide(target, "source_size")), F.lit(0))
     rest = target - whole * F.col("source_size")
-    return _water_level(vessels, []).select(
+    return sources.select(
         "source", "source_size", target.alias("target"), whole.alias("whole"), rest.alias("rest")
     )
 
@@ -113,14 +133,13 @@ def _last_ranks(rivals: DataFrame) -> DataFrame:
 
 def _plan(sized: DataFrame, weights: DataFrame, share: float, max_copies: int) -> DataFrame:
     """Per source: its target, whole copies, scale of chances and the ``last`` rank in question."""
-    targets = materialize(_targets(sized, weights, share, max_copies))
+    targets = _targets(sized, weights, share, max_copies)
     drawable = sized.where("size > 0 AND priority > 0")
     classes = drawable.groupBy("source", "priority").agg(F.sum("size").alias("room"))
     vessels = _by_source(classes, targets).selectExpr(
         "source", "room", "room * priority AS weight", "rest AS amount"
     )
-    levels = _water_level(vessels, ["source"]).groupBy("source").agg(F.max("level").alias("level"))
-    targets = materialize(_by_source(targets, levels))
+    targets = materialize(_by_source(targets, _water_levels(vessels)))
     ranked = _with_rank(_by_source(drawable, broadcast_if_small(targets))).where("chance > 0")
     rivals = ranked.selectExpr("source", "size", "rank", "rest AS wanted")
     return materialize(_by_source(targets, _last_ranks(rivals)))

@@ -31,10 +31,11 @@ def reshared(sizes: dict, share: float = 1.5) -> dict:
 
 
 def assert_meets_targets(rows) -> None:
-    sizes, taken = Counter(), Counter()
+    sizes, taken, largest = Counter(), Counter(), Counter()
     for row in rows:
         sizes[row.source] += row.size
         taken[row.source] += row.size * row.copies
+        largest[row.source] = max(largest[row.source], row.size)
     targets = reshared(sizes)
     for row in rows:
         assert row.source_size == sizes[row.source]
@@ -42,8 +43,7 @@ def assert_meets_targets(rows) -> None:
         assert 0 <= row.copies <= 2
         assert abs(row.copies - row.target / max(row.source_size, 1)) < 1 + 1e-9
     for source, target in targets.items():
-        largest = max(row.size for row in rows if row.source == source)
-        assert abs(taken[source] - target) <= largest / 2 + 1e-6
+        assert abs(taken[source] - target) <= largest[source] / 2 + 1e-6
 
 
 def test_targets_are_reshared_and_met_whatever_the_partitioning(spark):
@@ -63,6 +63,20 @@ def test_targets_are_reshared_and_met_whatever_the_partitioning(spark):
     assert Counter(row.doc_id for row in mixed.select("doc_id").collect()) == copies
 
 
+def test_many_sources_get_their_weights_and_targets_without_meeting_in_one_task(
+    spark, configure, plan_of
+):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    docs = spark.range(9000, numPartitions=4).selectExpr(
+        "id AS doc_id",
+        "if(id % 3 = 0, NULL, concat('site', id % 2000)) AS source",
+        "repeat('w ', int(1 + id % 2000 % 97)) AS text",
+    )
+    weights = cyclic_weights(docs, [5, 2, 1])
+    assert "SinglePartition" not in plan_of(weights)
+    assert_meets_targets(allocate_copies(docs, weights, 1.5).collect())
+
+
 def test_documents_are_drawn_in_proportion_to_their_priority_up_to_certainty(spark):
     docs = spark.range(30_000).selectExpr("id AS doc_id", "'s' AS source", "'w' AS text")
     priority = F.lit([1.0, 4.0, 1024.0, 0.0, None])[F.col("doc_id") % 5]
