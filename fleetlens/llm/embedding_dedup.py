@@ -84,13 +84,14 @@ def embedding_components(
 
     A row links with nothing if its id, label or vector is null, or the vector is empty, zero or has
     a null or non-finite component. Equal vectors are searched for once and always link. Repeated
-    rows count as one vector and are repeated in the result. Other columns are ignored.
+    rows count as one vector and are repeated in the result. So are different rows with one id, of
+    whose usable vectors that with the least hash counts. Other columns are ignored.
     """
     if not 0 < min_cosine <= 1:
         raise ValueError("min_cosine must be above 0 and at most 1")
     keyed = _keyed(vectors)
-    members = materialize(keyed.select("vec_id", "content"))
-    classes = members.dropna().distinct().groupBy("content")
+    members = materialize(keyed.groupBy("vec_id").agg(F.min("content").alias("content")))
+    classes = members.dropna().groupBy("content")
     classes = materialize(classes.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
     leaders = keyed.selectExpr("vec_id AS id", "scope", "embedding", "content")
     distinct = materialize(leaders.join(classes, ["id", "content"]).dropDuplicates(["id"]))
@@ -112,7 +113,8 @@ def embedding_components(
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
     linked = degrees.join(component_roots(links, []), "node", "left")
     classes = classes.join(linked.withColumnRenamed("node", "id"), "id", "left")
-    return skew_join(members, classes, ["content"], "left").selectExpr(
+    members = skew_join(members, classes, ["content"], "left")
+    return skew_join(vectors.select("vec_id"), members, ["vec_id"], "left").selectExpr(
         "vec_id",
         "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
         "coalesce(root, id, vec_id) AS component_id",

@@ -96,4 +96,4 @@ def map_tiles(
 
     The order is total, so a task that is run again gives the very same rows.
     """
-    return map_groups(members, TILE, compute, returns, order=["is_high", "id"])
+    return map_groups(members, TILE, compute, returns, order=["is_high", "id", "segments"])

@@ -47,6 +47,14 @@ def simhash(text: Column, shingle_words: int = 3) -> Column:
     return sliced_udf(fingerprints, "long")(text)
 
 
+def _links_by_id(prints: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Links from each id that has several fingerprints to the least id of each of them."""
+    varied = (F.min("fingerprint") != F.max("fingerprint")).alias("varied")
+    reused = prints.groupBy("doc_id").agg(varied).where("varied")
+    versions = skew_join(prints, reused, ["doc_id"], "left_semi").distinct()
+    return skew_join(versions, distinct, ["fingerprint"]).selectExpr("doc_id node", "id other")
+
+
 def link_fingerprints(prints: DataFrame, max_distance: int = 3, tile_rows: int = 256) -> DataFrame:
     """Rows of ``doc_id`` and ``fingerprint``, with the least id that links reach from each.
 
@@ -64,7 +72,8 @@ def link_fingerprints(prints: DataFrame, max_distance: int = 3, tile_rows: int =
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")).dropna())
     halves = "array(shiftrightunsigned(fingerprint, 32), fingerprint & 4294967295) AS segments"
     tiles = tile_members(index, distinct.selectExpr("id", "0L AS scope", halves))
-    roots = component_roots(map_tiles(tiles, forest, "node long, other long"), [])
+    links = map_tiles(tiles, forest, "node long, other long")
+    roots = component_roots(links.unionByName(_links_by_id(prints, distinct)), [])
     classes = distinct.join(roots.withColumnRenamed("node", "id"), "id", "left")
     classes = classes.select("fingerprint", F.coalesce("root", "id").alias("least"))
     component = F.when(F.col("doc_id").isNotNull(), F.col("least"))
@@ -76,8 +85,8 @@ def simhash_components(docs: DataFrame, shingle_words: int = 3, max_distance: in
     """Per row: ``doc_id``, ``fingerprint`` and ``component_id``, the least id of its group.
 
     Null and wordless texts have the fingerprint 0, which links like any other. Repeated rows are
-    repeated in the result. A row without a ``doc_id`` links with nothing and has no component.
-    Other columns are ignored.
+    repeated in the result, and different texts with one ``doc_id`` are in one group. A row without
+    a ``doc_id`` links with nothing and has no component. Other columns are ignored.
     """
     prints = docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint"))
     return link_fingerprints(materialize(prints), max_distance)
@@ -88,8 +97,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group of ``simhash_components``: that with the least ``doc_id``.
 
-    All columns are kept. Of repeated rows one stays, and rows without a ``doc_id`` go.
+    All columns are kept. Of several rows with that id, one with the least text stays, null being
+    least. Rows without a ``doc_id`` go.
     """
     components = simhash_components(docs, shingle_words, max_distance)
     leaders = components.where("doc_id = component_id").select("doc_id")
-    return docs.join(leaders, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    rows = docs.join(leaders, "doc_id", "left_semi").select("doc_id", F.struct("*").alias("row"))
+    least = F.min_by("row", F.struct("row.text")).alias("row")
+    return rows.groupBy("doc_id").agg(least).select("row.*")

@@ -111,8 +111,9 @@ def top_inner_products(
     Components become ``floor(scale * x)``, and the score is their exact inner product, held at the
     limits of a long if it lies beyond. Ties go to the smaller ``vec_id``, and a query never finds
     its own id. Shorter vectors count as padded with zeros. Rows take no part if their id or vector
-    is null, or a component is null or not finite. Repeated rows count once, other columns are
-    ignored, and the result is empty if either side is.
+    is null, or a component is null or not finite. Repeated rows count once, and of different
+    vectors with one id the least counts. Other columns are ignored, and the result is empty if
+    either side is.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -134,6 +135,7 @@ def top_inner_products(
         dealt(candidates, False, one_of(shards), all_of(blocks))
     )
     returns = "query_id long, vec_id long, score long"
-    best = map_groups(cells, _CELL, partial(_search, k, scale), returns, ["is_query", "vec_id"])
+    order = ["is_query", "vec_id", "embedding"]
+    best = map_groups(cells, _CELL, partial(_search, k, scale), returns, order)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -75,6 +75,16 @@ def test_odd_rows_link_with_nothing_and_chains_join_components(spark):
     assert Counter(map(tuple, found.collect())) == Counter(expected)
 
 
+def test_of_different_vectors_with_one_id_the_same_one_counts_in_any_order(spark):
+    x, y = [1.0, 0.0], [0.0, 1.0]
+    rows = [(1, x, 0), (2, y, 0), (3, x, 0), (3, y, 0), (3, None, 0)]
+    tables = [embeddings(spark, rows), embeddings(spark, rows[::-1])]
+    found, reversed_found = (sorted(embedding_components(table).collect()) for table in tables)
+    twin = found[-1].component_id
+    expected = [(n, int(n == twin), n, True) for n in (1, 2)] + [(3, 1, twin, False)] * 3
+    assert found == reversed_found == expected
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, 0)], [(1, [2.0], 0)]])
 def test_tables_with_nothing_to_compare(spark, rows):
     assert embedding_components(embeddings(spark, rows)).collect() == [(1, 0, 1, True)][: len(rows)]

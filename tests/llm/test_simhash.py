@@ -68,6 +68,16 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert Counter(row.doc_id for row in kept.collect()) == {2: 1, 7: 1, 9: 1}
 
 
+@pytest.mark.parametrize("direction", [1, -1])
+def test_different_texts_with_one_id_are_one_group_and_the_least_stays(spark, direction):
+    rows = [(1, "a"), (2, "a"), (2, "b"), (3, "b"), (4, "c"), (4, "d"), (5, None), (5, "e")]
+    docs = with_clutter(documents(spark, rows[::direction]), "row")
+    groups = simhash_components(docs).select("doc_id", "component_id").collect()
+    assert sorted(groups) == [(n, 1 if n < 4 else n) for n, _ in rows]
+    kept = drop_near_duplicates(docs).select("doc_id", "text").collect()
+    assert sorted(kept) == [(1, "a"), (4, "c"), (5, None)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
 

@@ -54,6 +54,13 @@ def test_odd_rows_and_scores_beyond_double_precision(spark):
     assert sorted(top_inner_products(table, table).collect()) == brute_force(usable, usable, 10)
 
 
+@pytest.mark.parametrize("direction", [1, -1])
+def test_of_different_vectors_with_one_id_the_least_counts(spark, direction):
+    rows = [(0, [1.0], 0), (0, [5.0], 0), (1, [2.0], 0), (1, [9.0], 0), (2, [3.0], 0)]
+    table, least = embeddings(spark, rows[::direction]), {0: [1.0], 1: [2.0], 2: [3.0]}
+    assert sorted(top_inner_products(table, table).collect()) == brute_force(least, least, 10)
+
+
 def test_a_score_beyond_a_long_is_held_at_its_limit(spark):
     table = embeddings(spark, [(0, [3e38], 0), (1, [3e38], 0), (2, [-3e38], 0)])
     found = top_inner_products(table.where("vec_id = 0"), table)
