@@ -24,10 +24,15 @@ def skew_join(
     return left.join(right, [_HASH, *keys], how).drop(_HASH)
 
 
+def measured_bytes(rows: DataFrame) -> int:
+    """A generous size of the rows in memory, found by scanning them."""
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD)
+    return rows.agg(size).first()[0] or 0
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = 8 << 20) -> DataFrame:
     """The rows of a stored table, marked for broadcast only if a scan shows that they are few.
 
     Adaptive execution decides the same, but only after it has shuffled the other side.
     """
-    size = F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD)
-    return F.broadcast(rows) if (rows.agg(size).first()[0] or 0) <= max_bytes else rows
+    return F.broadcast(rows) if measured_bytes(rows) <= max_bytes else rows

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from fleetlens.functions.labels import spelled_out
 from fleetlens.functions.maps import has_key, or_no_entries, text_map, top_value
 from fleetlens.functions.text import is_filled
-from fleetlens.operators.joins import broadcast_if_small, skew_join
+from fleetlens.operators.joins import measured_bytes, skew_join
 
 LAYERS = ("built", "defaults", "user", "packages")
+DEFAULTS_BLOCK_BYTES = 2 << 20
 
 # The name that the launcher gives every session, and the Spark settings that it fills in.
 SESSION_NAME = "SparkK8sApp"
@@ -73,9 +74,29 @@ class Layered:
         joined = skew_join(rows, entries, ["conf_key"], "left")
         return joined.withColumn("defaults", or_no_entries(F.col("defaults")))
 
+    def contested_defaults(self) -> DataFrame:
+        """Each session with the ``conf_key`` and ``conf_value`` of the defaults it sets too."""
+        built, _, *above = layers()
+        keys = F.array_distinct(F.concat(*map(F.map_keys, [built, *above])))
+        own = self.sessions.withColumn("conf_key", F.explode(keys))
+        return skew_join(own, self.defaults, ["conf_key"])
+
     def every_default(self) -> DataFrame:
-        """Each session with each default's ``conf_key`` and ``conf_value``."""
-        return self.sessions.crossJoin(broadcast_if_small(self.defaults))
+        """Each session with each default's ``conf_key`` and ``conf_value``.
+
+        The defaults are measured and packed into blocks of a bounded size. A single block goes to
+        the sessions where they are; of several, each is fetched by its number.
+        """
+        count = measured_bytes(self.defaults) // DEFAULTS_BLOCK_BYTES + 1
+        packed = F.collect_list(F.struct("conf_key", "conf_value")).alias("packed")
+        if count == 1:
+            filled = self.sessions.withColumn("packed", self.defaults.agg(packed).scalar())
+        else:
+            number = F.pmod(F.hash("conf_key"), F.lit(count)).alias("block")
+            numbers = F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+            blocks = self.defaults.groupBy(number).agg(packed).hint("merge")
+            filled = skew_join(self.sessions.withColumn("block", numbers), blocks, ["block"])
+        return filled.select(*self.sessions.columns, F.inline("packed"))
 
 
 def _built_values() -> dict[str, Column | str]:
@@ -104,8 +125,11 @@ def layered_sessions(sessions: DataFrame, conf_defaults: DataFrame) -> Layered:
     return Layered(accepted_sessions(sessions).withColumns(own_layers), conf_defaults)
 
 
-def config_entries(layered: Layered) -> DataFrame:
-    """One row per session, layer and key, with whether a higher layer has ``hidden`` it."""
+def config_entries(layered: Layered, *, uncontested_defaults: bool = True) -> DataFrame:
+    """One row per session, layer and key, with whether a higher layer has ``hidden`` it.
+
+    Without ``uncontested_defaults``, a default appears only where another layer has its key too.
+    """
     built, _, *above = layers()
     stack = [built, layered.defaults_of(*_built_values()), *above]
     hidden = F.coalesce(
@@ -117,7 +141,8 @@ def config_entries(layered: Layered) -> DataFrame:
     own_layers = F.posexplode(F.array(built, text_map({}), *above)).alias("layer", "set")
     own = layered.sessions.select("*", own_layers)
     own = own.select("*", F.explode("set").alias("conf_key", "conf_value"))
-    shared = layered.every_default().withColumn("layer", F.lit(LAYERS.index("defaults")))
+    shared = layered.every_default() if uncontested_defaults else layered.contested_defaults()
+    shared = shared.withColumn("layer", F.lit(LAYERS.index("defaults")))
     entry = ["session_id", "conf_key", "conf_value", "layer", hidden.alias("hidden")]
     return own.select(*entry).union(shared.select(*entry))
 

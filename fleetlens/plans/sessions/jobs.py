@@ -11,7 +11,7 @@ from fleetlens.sources.fleet import Fleet
 from fleetlens.sources.output import Output
 
 
-def _layered(spark: SparkSession, data_dir: str) -> DataFrame:
+def _layered(spark: SparkSession, data_dir: str) -> settings.Layered:
     fleet = Fleet(spark, data_dir)
     return settings.layered_sessions(fleet["spark_sessions"], fleet["conf_defaults"])
 
@@ -31,8 +31,8 @@ def resolve_session_config(
 
 def contested_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The settings that several layers of a session contest, with the winner and what it hid."""
-    resolved = settings.resolve_config(settings.config_entries(_layered(spark, data_dir)))
-    return resolved.where(F.col("layer_count") > 1)
+    entries = settings.config_entries(_layered(spark, data_dir), uncontested_defaults=False)
+    return settings.resolve_config(entries).where(F.col("layer_count") > 1)
 
 
 def executor_templates(

@@ -60,6 +60,7 @@ def test_filters_reach_the_scan(spark, odd_dir, plan_of, name, pushed):
         "missing_secret_refs",
         "secret_usage",
         "config_drift",
+        "contested_settings",
         "api_outage_windows",
         "unknown_option_suggestions",
         "execute_submissions",

@@ -48,11 +48,19 @@ def test_a_value_that_only_moves_to_another_layer_is_no_drift():
     ]
 
 
-@pytest.mark.parametrize(("count", "join"), [(20_000, "Broadcast"), (200_000, "Cartesian")])
-def test_any_number_of_defaults_is_applied_and_only_few_are_broadcast(spark, plan_of, count, join):
+@pytest.mark.parametrize(("count", "is_joined"), [(20_000, False), (200_000, True)])
+def test_any_number_of_defaults_is_applied_and_only_few_go_whole(spark, plan_of, count, is_joined):
     text = F.col("id").cast("string")
     defaults = spark.range(count).select(text.alias("conf_key"), text.alias("conf_value"))
     sessions = frame("spark_sessions", [session(1, extra_conf={"7": "own"})])
     effective = settings.effective_settings(settings.layered_sessions(sessions, defaults))
     assert rows_of(effective.groupBy("layer").count()) == [(0, 9), (1, count - 1), (2, 1)]
-    assert join in plan_of(effective)
+    plan = plan_of(effective)
+    assert ("SortMergeJoin" in plan) == is_joined
+    assert "Cartesian" not in plan and "NestedLoop" not in plan
+
+
+def test_without_defaults_a_session_has_just_its_own_settings():
+    sessions = frame("spark_sessions", [session(1)])
+    bare = settings.layered_sessions(sessions, frame("conf_defaults", []))
+    assert rows_of(settings.effective_settings(bare).groupBy("layer").count()) == [(0, 9)]
