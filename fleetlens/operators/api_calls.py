@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.times import HOUR_US, MINUTE_US, quotient, shifted, slot_start
-from fleetlens.operators.intervals import with_episode
+from fleetlens.functions.times import HOUR_US, MINUTE_US, quotient, shifted, slot_start, utc_day
 from fleetlens.operators.joins import skew_join
+from fleetlens.operators.ordering import Ordering, with_previous, with_running
 from fleetlens.operators.quantiles import values_at_ranks
 from fleetlens.operators.runs import FINISHED, RUNNING, outcome_is
 
@@ -75,25 +75,25 @@ def outage_windows(
     slot = slot_start("attempted_at", slot_us).alias("slot")
     reads = attempts.where(F.col("verb") == READ)
     bad_slots = (
-        reads.select("call_id", "attempt", "verb", "ok", slot)
+        reads.select("call_id", "attempt", "ok", slot)
         .distinct()
-        .groupBy("verb", "slot")
+        .groupBy("slot")
         .agg(F.count("*").alias("tried"), F.count_if(~F.col("ok")).alias("failed"))
         .where((F.col("tried") >= min_attempts) & (2 * F.col("failed") > F.col("tried")))
         .withColumn("slot_end", shifted("slot", slot_us))
     )
-    outages = with_episode(bad_slots, ["verb"], "slot", "slot_end", 0).select(
-        "slot",
-        F.col("episode_start").alias("outage_start"),
-        F.col("episode_end").alias("outage_end"),
-    )
+    by_day = Ordering([], ["slot"], utc_day("slot"))
+    opening = F.when(~F.col("previous.slot_end").eqNullSafe(F.col("slot")), F.col("slot"))
+    linked = with_previous(bad_slots, by_day, ["slot_end"])
+    outages = with_running(linked, by_day, maxima={"outage_start": opening})
     tries = reads.select("call_id", "attempt", "submission_id", "ok", slot)
     victim = F.when(~F.col("ok"), F.col("submission_id"))
     return (
-        skew_join(tries, outages, ["slot"])
+        skew_join(tries, outages.select("slot", "slot_end", "outage_start"), ["slot"])
         .distinct()
-        .groupBy("outage_start", "outage_end")
+        .groupBy("outage_start")
         .agg(
+            F.max("slot_end").alias("outage_end"),
             F.count("*").alias("attempt_count"),
             F.count(victim).alias("failures"),
             F.count_distinct(victim).alias("affected_submissions"),

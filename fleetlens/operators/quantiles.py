@@ -5,6 +5,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.functions.times import quotient
+
+VALUES_PER_SLICE = 4096
+
 
 def values_at_ranks(
     rows: DataFrame, keys: Sequence[str], value: str, **ranks: Callable[[Column], Column]
@@ -12,16 +16,24 @@ def values_at_ranks(
     """Per group, ``value_count`` and, for each keyword, the value at a rank.
 
     A rank counts from 1 in ascending order and is given as a function of the number of non-null
-    values. Rows are reduced to a histogram before anything is sorted, so a group costs its number
-    of distinct values, which for a duration is bounded by the longest one.
+    values. Rows are reduced to a histogram, which is cut into slices of bounded size. Only the
+    counts of a group's slices meet in one task; they tell at which rank each slice begins.
     """
-    group = Window.partitionBy(*keys)
-    histogram = rows.groupBy(*keys, value).agg(F.count(value).alias("count"))
-    cumulative = histogram.withColumns(
-        {"reached": F.sum("count").over(group.orderBy(value)), "total": F.sum("count").over(group)}
+    group, in_slice = Window.partitionBy("group"), Window.partitionBy("group", "slice")
+    histogram = (
+        rows.groupBy(*keys, value)
+        .agg(F.count(value).alias("count"))
+        .select(F.struct(*keys).alias("group"), value, "count")
+        .withColumn("slice", F.coalesce(quotient(F.col(value), VALUES_PER_SLICE), F.lit(0)))
     )
+    slices = histogram.groupBy("group", "slice").agg(F.sum("count").alias("size"))
+    before = F.sum("size").over(group.orderBy("slice")) - F.col("size")
+    slices = slices.withColumns({"before": before, "total": F.sum("size").over(group)})
+    reached = F.col("before") + F.sum("count").over(in_slice.orderBy(value))
+    cumulative = histogram.join(slices, ["group", "slice"]).withColumn("reached", reached)
     picks = [
         F.min(F.when(F.col("reached") >= rank(F.col("total")), F.col(value))).alias(name)
         for name, rank in ranks.items()
     ]
-    return cumulative.groupBy(*keys).agg(F.max("total").alias("value_count"), *picks)
+    picked = cumulative.groupBy("group").agg(F.max("total").alias("value_count"), *picks)
+    return picked.select("group.*", "value_count", *ranks)

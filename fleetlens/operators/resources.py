@@ -1,13 +1,15 @@
 """What drivers ask for and whether it is enough. ``runs`` is the result of ``run_outcomes``."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.quantities import BINARY_SUFFIXES, quantity, quantity_bytes
 from fleetlens.functions.status import OUT_OF_MEMORY
+from fleetlens.operators.joins import skew_join
 from fleetlens.operators.keys import POD_NAME
 from fleetlens.operators.runs import FINISHED, SUCCEEDED, outcome_is
 from fleetlens.operators.submissions import normalize_submissions
+from fleetlens.sources.scratch import materialize
 
 TEAM_LABEL = "team"
 LARGEST_CREDIBLE_BYTES = 10**15
@@ -53,8 +55,7 @@ def memory_advice(runs: DataFrame, submissions: DataFrame) -> DataFrame:
     """For applications that ran out of memory, the least larger request that has succeeded."""
     killed = F.array_contains("crashed.state.terminated.reason", OUT_OF_MEMORY).alias("killed")
     size, too_small = F.col("bytes"), F.col("largest_killed_bytes")
-    largest_killed = F.max(F.when(F.col("killed") > 0, size)).over(Window.partitionBy(*POD_NAME))
-    return (
+    requests = materialize(
         _finished_with_requests(runs, submissions, *POD_NAME, "outcome", killed)
         .groupBy(*POD_NAME, "memory_request")
         .agg(
@@ -64,8 +65,11 @@ def memory_advice(runs: DataFrame, submissions: DataFrame) -> DataFrame:
         )
         .withColumn("bytes", quantity_bytes(F.col("memory_request")))
         .where(size <= LARGEST_CREDIBLE_BYTES)
-        .withColumn("largest_killed_bytes", largest_killed)
-        .where(too_small.isNotNull())
+    )
+    largest = F.max(size).alias("largest_killed_bytes")
+    starved = requests.where(F.col("killed") > 0).groupBy(*POD_NAME).agg(largest)
+    return (
+        skew_join(requests, starved, POD_NAME)
         .groupBy(*POD_NAME)
         .agg(
             F.sum("runs").alias("run_count"),
