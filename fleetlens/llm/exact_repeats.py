@@ -36,14 +36,21 @@ MAX_WINDOW_BYTES = 1000
 
 _WINDOWS_AT_ONCE = 1 << 16
 _SEGMENTS_AT_ONCE = 1 << 13
-_PIECE = ["doc_id", "origin"]
+_TEXT = ["doc_id", "version"]
+_PIECE = [*_TEXT, "origin"]
 _BUCKET = ["anchor", "part"]
 _WHOLE_BUCKET = -1
 
+# ``version`` is a hash of the whole text, and tells apart different texts that have one id.
 # ``origin`` is where a piece of text starts in its document, ``lead`` the bytes before the anchor.
-_ANCHORS = "anchor long, doc_id long, origin int, start int, size int, lead int, run_end int"
-_SEGMENTS = "anchor long, part long, doc_id long, start int, lead int, data binary"
-_FINDINGS = "doc_id long, start int, end int, unsettled binary"
+_OWNER = "doc_id long, version long"
+_ANCHORS = f"{_OWNER}, anchor long, origin int, start int, size int, lead int, run_end int"
+_SEGMENTS = f"{_OWNER}, anchor long, part long, start int, lead int, data binary"
+_FINDINGS = f"{_OWNER}, start int, end int, unsettled binary"
+
+
+def _owners(batch: pa.RecordBatch, rows: np.ndarray) -> dict[str, pa.Array]:
+    return {name: batch[name].take(rows) for name in _TEXT}
 
 
 class _Pass:
@@ -57,7 +64,7 @@ class _Pass:
     def anchors(self, pieces: pa.RecordBatch) -> Iterator[Columns]:
         """A row per segment; equal segments in a row, as periodic text has them, share one."""
         everything, bounds = flat_bytes(pieces["data"])
-        doc_ids, origins = numbers(pieces, *_PIECE)
+        (origins,) = numbers(pieces, "origin")
         edges = np.concatenate([bounds, bounds - self.window + 1])
         for base in range(0, len(everything) - self.window + 1, _WINDOWS_AT_ONCE):
             data = everything[base : base + _WINDOWS_AT_ONCE + self.window - 1]
@@ -78,8 +85,8 @@ class _Pass:
             first, times = runs(np.cumsum(is_new))
             in_document = base + starts - bounds[piece] + origins[piece]
             yield {
+                **_owners(pieces, piece[first]),
                 "anchor": anchors[first],
-                "doc_id": doc_ids[piece[first]],
                 "origin": origins[piece[first]],
                 "start": in_document[first],
                 "size": sizes[first],
@@ -90,7 +97,7 @@ class _Pass:
     def findings(self, segments: pa.RecordBatch) -> Iterator[Columns]:
         """The repeated span of each segment, then the bytes that parts of buckets pass on."""
         data, bounds = flat_bytes(segments["data"])
-        doc_ids, starts, leads, parts = numbers(segments, "doc_id", "start", "lead", "part")
+        starts, leads, parts = numbers(segments, "start", "lead", "part")
         repeated, first_of_kind = self._judge(data, bounds, leads, numbers(segments, *_BUCKET))
         passed_on = first_of_kind & (parts != _WHOLE_BUCKET)
         for windows, with_bytes in ((repeated, False), (passed_on, True)):
@@ -98,7 +105,7 @@ class _Pass:
             begin = (leads - len(windows) + 1 + windows[::-1].argmax(axis=0))[rows]
             end = (leads - windows.argmax(axis=0))[rows] + self.window
             yield {
-                "doc_id": doc_ids[rows],
+                **_owners(segments, rows),
                 "start": starts[rows] + begin,
                 "end": starts[rows] + end,
                 "unsettled": _substrings(data, bounds[rows] + begin, bounds[rows] + end)
@@ -131,17 +138,16 @@ def _substrings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[
 def _cut_segments(pieces: pa.RecordBatch) -> Iterator[Columns]:
     data, bounds = flat_bytes(pieces["data"])
     piece = pc.list_parent_indices(pieces["wanted"]).to_numpy()
-    doc_ids, origins = (column[piece] for column in numbers(pieces, *_PIECE))
+    (origins,) = numbers(pieces, "origin")
     wanted = pa.RecordBatch.from_struct_array(pieces["wanted"].flatten())
     anchors, parts, starts, sizes, leads = numbers(wanted, *_BUCKET, "start", "size", "lead")
-    at = bounds[piece] + starts - origins
-    present = np.flatnonzero(at + sizes <= bounds[piece + 1])
-    for first in range(0, len(present), _SEGMENTS_AT_ONCE):
-        rows = present[first : first + _SEGMENTS_AT_ONCE]
+    at = bounds[piece] + starts - origins[piece]
+    for first in range(0, len(at), _SEGMENTS_AT_ONCE):
+        rows = slice(first, first + _SEGMENTS_AT_ONCE)
         yield {
+            **_owners(pieces, piece[rows]),
             "anchor": anchors[rows],
             "part": parts[rows],
-            "doc_id": doc_ids[rows],
             "start": starts[rows],
             "lead": leads[rows],
             "data": _substrings(data, at[rows], at[rows] + sizes[rows]),
@@ -151,7 +157,7 @@ def _cut_segments(pieces: pa.RecordBatch) -> Iterator[Columns]:
 def _shared_segments(anchors: DataFrame, bucket_rows: int) -> DataFrame:
     """Per piece of text, the segments whose anchor occurs again, each with its bucket."""
     counts = anchors.groupBy("anchor").count().where("count > 1")
-    dealt = F.pmod(F.xxhash64("doc_id", "start"), F.ceil(F.col("count") / bucket_rows))
+    dealt = F.pmod(F.xxhash64(*_TEXT, "start"), F.ceil(F.col("count") / bucket_rows))
     part = F.when(F.col("count") > bucket_rows, dealt).otherwise(_WHOLE_BUCKET)
     segment = F.struct("anchor", part.alias("part"), "start", "size", "lead")
     shared = skew_join(anchors, counts, ["anchor"])
@@ -163,16 +169,18 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 200, bucket_rows: int = 204
 
     A string counts if it has ``min_bytes`` bytes of UTF-8 and also starts anywhere else, in the
     same document or another; occurrences may overlap, and all of them are covered. Repeated rows
-    repeat each other like any copies. Null, empty and shorter texts, and rows without a ``doc_id``,
-    take no part and get no spans. Other columns are kept, but one of the new name is replaced.
+    repeat each other like any copies, and different texts with one ``doc_id`` each get their own
+    spans. Null, empty and shorter texts, and rows without a ``doc_id``, take no part and get no
+    spans. Other columns are kept, but one of the new name is replaced.
 
     ``bucket_rows`` is about the most suffixes that are sorted together; it changes no result.
     """
     if not 1 <= min_bytes <= MAX_WINDOW_BYTES or bucket_rows < 2:
         raise ValueError(f"min_bytes must be 1 to {MAX_WINDOW_BYTES}, and bucket_rows at least 2")
-    spark, spans = docs.sparkSession, []
-    pieces = docs.where(F.col("doc_id").isNotNull()).select(
-        "doc_id", F.lit(0).alias("origin"), F.col("text").cast("binary").alias("data")
+    spark, docs, spans = docs.sparkSession, docs.drop("removed_spans"), []
+    rows = docs.select("doc_id", F.xxhash64("text").alias("version"), F.struct("*").alias("row"))
+    pieces = rows.where(F.col("doc_id").isNotNull()).select(
+        *_TEXT, F.lit(0).alias("origin"), F.col("row.text").cast("binary").alias("data")
     )
     while not spans or not pieces.isEmpty():
         work = _Pass(min_bytes, len(spans))
@@ -181,12 +189,13 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 200, bucket_rows: int = 204
             staged(spark, _shared_segments(anchors, bucket_rows)) as wanted,
         ):
             segments = map_batches(pieces.join(wanted, _PIECE), _cut_segments, _SEGMENTS)
-            found = map_groups(segments, _BUCKET, work.findings, _FINDINGS, ["doc_id", "start"])
-            periodic = anchors.select("doc_id", "start", F.col("run_end").alias("end")).dropna()
+            found = map_groups(segments, _BUCKET, work.findings, _FINDINGS, [*_TEXT, "start"])
+            periodic = anchors.select(*_TEXT, "start", F.col("run_end").alias("end")).dropna()
             found = materialize(found.unionByName(periodic, allowMissingColumns=True))
         spans.append(found.where(F.col("unsettled").isNull()))
-        pieces = found.selectExpr("doc_id", "start AS origin", "unsettled AS data").dropna()
-    return with_spans(docs, merge_spans(reduce(DataFrame.unionByName, spans)))
+        pieces = found.selectExpr(*_TEXT, "start AS origin", "unsettled AS data").dropna()
+    merged = merge_spans(reduce(DataFrame.unionByName, spans), _TEXT)
+    return with_spans(rows, merged).select("row.*", "removed_spans")
 
 
 def _remainders(texts: pa.Array, spans: pa.Array) -> Iterator[Iterator[bytes]]:

@@ -8,26 +8,27 @@ from pyspark.sql import functions as F
 SPANS = "array<struct<start:int,end:int>>"
 
 
-def merge_spans(spans: DataFrame) -> DataFrame:
-    """Per ``doc_id``, the maximal runs that its spans cover, in order, as ``removed_spans``."""
-    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+def merge_spans(spans: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Per document, the maximal runs that its spans cover, in order, as ``removed_spans``."""
+    in_order = Window.partitionBy(*keys).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = spans.select("doc_id", "start", "end", (F.col("start") > reached).alias("after_gap"))
+    marked = spans.select(*keys, "start", "end", (F.col("start") > reached).alias("after_gap"))
     merged = (
         marked.withColumn("run", F.count_if("after_gap").over(in_order))
-        .groupBy("doc_id", "run")
+        .groupBy(*keys, "run")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
     )
     listed = F.sort_array(F.collect_list(F.struct("start", "end")))
-    return merged.groupBy("doc_id").agg(listed.alias("removed_spans"))
+    return merged.groupBy(*keys).agg(listed.alias("removed_spans"))
 
 
 def join_by_id(docs: DataFrame, lists: DataFrame, how: str = "inner") -> DataFrame:
-    """Attach a list to each document. Such lists grow with the corpus, so they are never broadcast.
+    """Attach the last column of ``lists`` to the documents that its other columns identify.
 
-    They also compress so well that Spark would take a large table of them for a small one.
+    Such lists grow with the corpus, so they are never broadcast. They also compress so well that
+    Spark would take a large table of them for a small one.
     """
-    return docs.join(lists.hint("merge"), "doc_id", how)
+    return docs.join(lists.hint("merge"), lists.columns[:-1], how)
 
 
 def with_spans(docs: DataFrame, merged: DataFrame) -> DataFrame:

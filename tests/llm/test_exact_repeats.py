@@ -87,6 +87,18 @@ def test_boundaries_nulls_repeated_rows_and_clashing_columns(spark):
     assert Counter(map(tuple, cut.select("doc_id", "text").collect())) == Counter(expected)
 
 
+def test_different_texts_with_one_id_get_their_own_spans(spark):
+    rng = random.Random(4)
+    passage = prose(rng, 45)
+    texts = [f"{prose(rng, 5 * n)} {passage if n % 2 else ''} {prose(rng, 50)}" for n in range(40)]
+    texts += [None, "short"]
+    docs = with_clutter(documents(spark, [(7, text) for text in texts]), "version", "row")
+    marked = repeated_spans(docs, bucket_rows=8)
+    assert marked.columns == [*docs.columns, "removed_spans"]
+    found = {row.text: list(map(tuple, row.removed_spans)) for row in marked.collect()}
+    assert found == dict(zip(texts, brute_force(texts, 200)))
+
+
 def test_a_character_that_a_span_cuts_goes_whole_and_emptied_documents_can_go(spark):
     texts = ["xäshared textäy", "xĤshared textöy", "a whole copy", "a whole copy", "", None]
     cut = remove_repeats(documents(spark, texts), 10, drop_emptied=True)
