@@ -106,22 +106,26 @@ def fit_language_model(
     """Learn from the documents that have a ``lang`` and a ``text``.
 
     Document frequencies are counted over all of them. Weights and temperature are fitted on at most
-    ``sample_rows``, shared as evenly as can be among the languages, so that rare ones are learned.
-    The model takes one megabyte per language.
+    ``sample_rows`` distinct examples, shared as evenly as can be among the languages, so that rare
+    ones are learned. Ids do not matter, and no text serves for both weights and temperature. The
+    model takes one megabyte per language.
     """
-    labelled = docs.select("doc_id", "lang", "text").dropna(subset=["lang", "text"])
-    sizes = dict(sorted(labelled.groupBy("lang").count().collect()))
-    idf = _inverse_frequencies(labelled.select("text"), sum(sizes.values()))
-    model = LanguageModel(tuple(sizes), idf)
-    if not sizes:
-        return model
-
-    languages = F.lit(list(sizes))
-    size = F.map_from_arrays(languages, F.lit(list(sizes.values())))[F.col("lang")]
+    labelled = docs.select("lang", "text", F.xxhash64("lang", "text").alias("key")).dropna()
+    with staged(docs.sparkSession, labelled.drop("text")) as keys:
+        tallies = keys.groupBy("lang").agg(F.count("*"), F.approx_count_distinct("key")).collect()
+        sizes = {language: distinct for language, _, distinct in sorted(tallies)}
+        idf = _inverse_frequencies(labelled.select("text"), sum(rows for _, rows, _ in tallies))
+        model = LanguageModel(tuple(sizes), idf)
+        if not sizes:
+            return model
+        languages = F.lit(list(sizes))
+        size = F.map_from_arrays(languages, F.lit(list(sizes.values())))[F.col("lang")]
+        sample = bounded_sample(labelled, size, sample_rows, "key", keys)
+
     target = F.transform(languages, lambda name: (name == F.col("lang")).cast("double"))
-    sample = bounded_sample(labelled, size, sample_rows)
     with staged(docs.sparkSession, sample.withColumn("target", target)) as examples:
-        set_aside = (uniform("calibration") < _CALIBRATION_SHARE) & (size * _CALIBRATION_SHARE > 1)
+        can_spare = size * _CALIBRATION_SHARE > 1
+        set_aside = can_spare & (uniform("calibration", "text") < _CALIBRATION_SHARE)
         shape = len(sizes), 1 << FEATURE_BITS
         weights = learner.fit(examples.where(~set_aside), model.features, shape)
         model = replace(model, weights=weights)

@@ -111,7 +111,7 @@ class Ftrl:
         featurize: Callable[[pa.Array], SparseRows],
         shape: tuple[int, int],
     ) -> np.ndarray:
-        """Weights from rows of ``doc_id``, ``text`` and ``target``, a probability per class."""
+        """Weights from rows of ``text`` and ``target``, a probability per class."""
 
         def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             sizes = []
@@ -127,7 +127,7 @@ class Ftrl:
 
         count = examples.count()
         shards = math.ceil(count / self.shard_rows) or 1
-        order = F.xxhash64(F.lit("training order"), "doc_id")
+        order = F.xxhash64(F.lit("training order"), "text", "target")
         dealt = examples.repartitionById(shards, F.pmod(order, F.lit(shards)).cast("int"))
         trained = map_partitions(
             dealt.sortWithinPartitions(order, "text"), train_shard, "cell long, weight float"

@@ -62,17 +62,21 @@ def fit_quality_model(
 ) -> QualityModel:
     """Fit the label model on the votes of all documents, and the scorer on ``sample_rows`` of them.
 
-    Only a count per pattern of votes leaves the executors, however many documents there are.
+    Only a count per pattern of votes leaves the executors, however many documents there are. The
+    sample is one of distinct texts, so copies cannot crowd it and ids do not matter.
     """
+    texts = docs.select("text", F.xxhash64("text").alias("key"))
     pattern = sliced_udf(_patterns, "long")("text").alias("pattern")
-    counts = summed_cells(docs.select(pattern, F.lit(1).alias("texts")), 3 ** len(LABELLERS))
+    with staged(docs.sparkSession, texts.select("key", pattern)) as votes:
+        counts = summed_cells(votes.select("pattern", F.lit(1).alias("texts")), 3 ** len(LABELLERS))
+        distinct = votes.agg(F.approx_count_distinct("key")).first()[0]
+        sample = bounded_sample(texts, distinct, sample_rows, "key", votes)
     patterns = np.flatnonzero(counts)
     labels = fit_label_model(votes_of(patterns), counts[patterns])
 
     def posteriors(texts: pa.Array) -> pa.Array:
         return pa.array(labels.posteriors(votes_of(vote_patterns(Profile(texts)))).tolist())
 
-    sample = bounded_sample(docs.select("doc_id", "text"), counts.sum().item(), sample_rows)
     sample = sample.withColumn("target", sliced_udf(posteriors, "array<double>")("text"))
     with staged(docs.sparkSession, sample) as examples:
         return QualityModel(labels, learner.fit(examples, _features, (2, 1 << FEATURE_BITS)))

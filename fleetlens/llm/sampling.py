@@ -10,14 +10,20 @@ def uniform(purpose: str | int, key: str = "doc_id") -> Column:
 
 
 def bounded_sample(
-    rows: DataFrame, stratum_size: Column | int, max_rows: int, key: str = "doc_id"
+    rows: DataFrame,
+    stratum_size: Column | int,
+    max_rows: int,
+    key: str = "doc_id",
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """At most ``max_rows`` rows with distinct keys, shared as evenly as can be among the strata.
 
     A row's rank is a random place in its stratum, and the least ranks are taken. Only ranks that
     have a chance are brought together to find the limit, and the rows are then picked by a filter.
+    Where keys are costly to compute, a stored table of the rows' ``keys`` and strata spares a scan.
     """
     rank = uniform("sample", key) * stratum_size
-    hopeful = rows.select(rank.alias("rank")).where(F.col("rank") <= 2 * max_rows + 64).distinct()
+    ranks = (rows if keys is None else keys).select(rank.alias("rank"))
+    hopeful = ranks.where(F.col("rank") <= 2 * max_rows + 64).distinct()
     limit = hopeful.orderBy("rank").limit(max_rows).agg(F.max("rank")).first()[0]
     return rows.where(rank <= F.lit(limit)).dropDuplicates([key])

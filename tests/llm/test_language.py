@@ -64,6 +64,15 @@ def test_rare_languages_and_odd_texts(spark):
     assert all(1 / 3 < score <= 1 for score in scores[:4]) and scores[4:] == (0, 0, 0)
 
 
+def test_training_needs_no_ids_and_is_not_crowded_out_by_copies(spark):
+    rng = random.Random(3)
+    rows = [(None, prose(rng, 30, language), language) for language in ["aa", "bb"] * 40]
+    rows += rows[:1] * 3000 + [(None, prose(rng, 200, "cc"), "cc")] * 3000
+    model = fit_language_model(labelled(spark, rows), sample_rows=60)
+    unseen = documents(spark, [prose(rng, 100, language) for language in SYLLABLES])
+    assert [row.lang_pred for row in identify_languages(unseen, model).collect()] == list(SYLLABLES)
+
+
 def test_scores_are_calibrated_when_labels_are_noisy(spark):
     rng = random.Random(2)
 

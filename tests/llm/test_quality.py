@@ -68,6 +68,15 @@ def test_unseen_junk_goes_and_odd_rows_are_judged(spark):
     assert kept.columns == docs.columns and kept.count() == len(good)
 
 
+def test_training_needs_no_ids_and_is_not_crowded_out_by_copies(spark):
+    rng = random.Random(3)
+    good = [prose(rng, rng.randint(20, 200)) for _ in range(150)]
+    texts = [*good, *good[:1] * 2000, *(junk(rng) for junk in JUNK * 8)]
+    docs = documents(spark, [(None, text) for text in texts])
+    kept = drop_low_quality(docs, fit_quality_model(docs, sample_rows=200))
+    assert {row.text for row in kept.collect()} == set(good)
+
+
 def test_a_clean_corpus_loses_nothing(spark):
     rng = random.Random(2)
     docs = documents(spark, [prose(rng, rng.randint(1, 200)) for _ in range(200)])
