@@ -26,7 +26,7 @@ from fleetlens.llm.batches import SLICE_SIZE, Columns, lengths_of, map_batches,
 from fleetlens.llm.chaining import Match, align_chain, collinear_chains, fewest_covering, fuse_seeds
 from fleetlens.llm.spans import cut_if_any, join_by_id, merge_spans, parts_between, with_spans
 from fleetlens.llm.words import WORD, split_words
-from fleetlens.operators.joins import skew_join
+from fleetlens.operators.joins import broadcast_if_small, skew_join
 from fleetlens.sources.scratch import materialize, staged
 
 _BLOCK_WORDS = 128
@@ -225,16 +225,25 @@ def _missed_passages(
         return _passages(texts, missed, search.min_words, search)
 
 
+def _identified(texts: DataFrame) -> DataFrame:
+    """The texts whose ``doc_id`` is that of no other text."""
+    version = F.xxhash64("text")
+    versions = texts.groupBy("doc_id").agg((F.min(version) != F.max(version)).alias("varied"))
+    ambiguous = materialize(versions.where("varied").select("doc_id"))
+    return texts.dropna().join(broadcast_if_small(ambiguous), "doc_id", "left_anti")
+
+
 def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """A row per passage of ``doc_id`` that repeats one of the lesser ``source_id``.
 
     ``start``, ``end``, ``source_start`` and ``source_end`` count words from 0; ``edits`` and
     ``similarity`` tell how the two differ. Passages of several sources may overlap. Repeats within
-    one document, or between rows with one id, do not count. Null, empty and short texts, and rows
-    without a ``doc_id``, take no part. Other columns are ignored.
+    one document, or between repeated rows, do not count. Null, empty and short texts take no part.
+    Nor do rows that a passage could not name: those without a ``doc_id``, and different texts with
+    the same one. Other columns are ignored.
     """
-    spark, texts = docs.sparkSession, docs.select("doc_id", "text").dropna()
-    with staged(spark, map_batches(texts, search.seeds, _SEEDS)) as seeds:
+    spark, texts = docs.sparkSession, docs.select("doc_id", "text").dropna(subset="doc_id")
+    with staged(spark, map_batches(_identified(texts), search.seeds, _SEEDS)) as seeds:
         shared = materialize(_shared(seeds))
     fuzzy = _passages(texts, shared, search.seed_words, search)
     verbatim = _missed_passages(texts, shared, fuzzy, search)

@@ -94,6 +94,30 @@ def test_no_verbatim_repeat_is_missed_when_every_seed_is_common(spark):
     assert found >= verbatim_repeats(dict(enumerate(texts)), 16) != set()
 
 
+def test_verbatim_repeats_far_apart_in_long_texts_are_found_behind_an_earlier_decoy(spark):
+    rng = random.Random(3)
+    passages = [[f"p{number}w{n}" for n in range(70)] for number in range(3)]
+    # The first document has every seed, but in an order that makes no passage.
+    decoy = [word for one in passages for at in range(65, -1, -1) for word in one[at : at + 5]]
+    texts = [decoy]
+    for _ in range(3):
+        texts.append([w for one in passages for w in words(rng, rng.randint(300, 700)) + one])
+    found = find_passages(documents(spark, map(" ".join, texts))).collect()
+    assert_sound(found, texts, PassageSearch())
+    covered = {(row.doc_id, at) for row in found for at in range(row.start, row.end)}
+    assert covered >= verbatim_repeats(dict(enumerate(texts)), 50)
+    assert Counter((row.doc_id, row.source_id) for row in found) == {(2, 1): 3, (3, 1): 3}
+
+
+def test_different_texts_with_one_id_are_left_alone(spark):
+    rng = random.Random(4)
+    passage, other = (" ".join(words(rng, 80)) for _ in range(2))
+    rows = [(1, passage), (2, passage), (2, other), (3, passage), (3, None)]
+    docs = documents(spark, [*rows, (4, passage), (4, passage)])
+    cut = remove_passages(docs, find_passages(docs)).select("doc_id", "text")
+    assert Counter(map(tuple, cut.collect())) == Counter([*rows, (4, ""), (4, "")])
+
+
 def test_a_widespread_passage_makes_one_pair_per_document(spark):
     rng = random.Random(2)
     passage = words(rng, 60)
