@@ -8,10 +8,13 @@
 A seed's first occurrence need not be where its passage comes from. So wherever a shared seed is
 left unexplained, the same steps run again with every k-mer of full passage length as a seed. Hence
 no word of a verbatim repeat is missed, however common its phrases are.
+
+The search shuffles the texts once, to cut out the blocks of hashed words that either pass can need.
 """
 
 import re
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,8 +24,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.arrays import cuts_by_weight, expand, minimizers, ngram_hashes, runs
-from fleetlens.llm.batches import SLICE_SIZE, Columns, lengths_of, map_batches, map_groups, numbers
+from fleetlens.llm.arrays import cuts_by_weight, expand, minimizers, ngram_hashes, runs, scramble
+from fleetlens.llm.batches import (
+    SLICE_SIZE,
+    Columns,
+    flat_bytes,
+    lengths_of,
+    map_batches,
+    map_groups,
+    numbers,
+)
 from fleetlens.llm.chaining import Match, align_chain, collinear_chains, fewest_covering, fuse_seeds
 from fleetlens.llm.spans import cut_if_any, join_by_id, merge_spans, parts_between, with_spans
 from fleetlens.llm.words import WORD, split_words
@@ -36,6 +47,7 @@ _PAIR = ["doc_id", "source_id"]
 # them starts ``lead`` words before it.
 _SEEDS = "seed long, doc_id long, start int, lead int, windows int"
 _LONG_SEEDS = "seed long, doc_id long, start int"
+_BLOCKS = "owner long, block long, words binary"
 _CHAINS = "doc_id long, source_id long, number int, bounds array<int>, matches binary"
 _PASSAGES = "doc_id long, source_id long, " + ", ".join(f"{name} int" for name in Match._fields)
 
@@ -56,6 +68,12 @@ def _cut_blocks(batch: pa.RecordBatch) -> Iterator[Columns]:
         yield {"owner": docs["doc_id"].take(row), "block": blocks, "words": words}
 
 
+def _entries(lists: pa.Array) -> tuple[np.ndarray, pa.RecordBatch]:
+    """For the structs of all lists end to end: the number of each one's list, and their fields."""
+    owners = pc.list_parent_indices(lists).to_numpy()
+    return owners, pa.RecordBatch.from_struct_array(lists.flatten())
+
+
 @dataclass(frozen=True)
 class PassageSearch:
     """What counts as a repeated passage, and how closely to look for it.
@@ -97,18 +115,18 @@ class PassageSearch:
                 "windows": duties[1],
             }
 
-    def long_seeds(self, batch: pa.RecordBatch) -> Iterator[Columns]:
-        """The k-mers of passage length in the ``wanted`` ranges of documents."""
-        for docs, hashes, bounds in _hashed_words(batch):
-            wanted = pa.RecordBatch.from_struct_array(docs["wanted"].flatten())
-            firsts, lasts = numbers(wanted, "first", "last")
-            which, nth = expand(lasts - firsts + 1)
-            row = pc.list_parent_indices(docs["wanted"]).to_numpy()[which]
-            starts = firsts[which] + nth
-            present = bounds[row] + starts + self.min_words <= bounds[row + 1]
-            row, starts = row[present], starts[present]
-            seeds = ngram_hashes(hashes, self.min_words)[bounds[row] + starts]
-            yield {"seed": seeds.view("i8"), "doc_id": docs["doc_id"].take(row), "start": starts}
+    def long_seeds(self, docs: pa.RecordBatch) -> Iterator[Columns]:
+        """The k-mers of passage length in the ``wanted`` ranges of documents' sorted ``blocks``."""
+        (row, wanted), (holder, blocks) = _entries(docs["wanted"]), _entries(docs["blocks"])
+        firsts, lasts = numbers(wanted, "first", "last")
+        which, nth = expand(lasts - firsts + 1)
+        row, starts = row[which], firsts[which] + nth
+        data, bounds = flat_bytes(blocks["words"])
+        words, held = data.view(np.uint32), holder << 32 | blocks["block"].to_numpy()
+        block = np.searchsorted(held, row << 32 | starts // _BLOCK_WORDS)
+        at = bounds[block] // words.itemsize + starts % _BLOCK_WORDS
+        seeds = ngram_hashes(scramble(words), self.min_words)[at]
+        yield {"seed": seeds.view(np.int64), "doc_id": docs["doc_id"].take(row), "start": starts}
 
     def chains(self, seed_words: int, shared: pa.RecordBatch) -> Iterator[Columns]:
         """The chains of each pair of documents that reach far enough to be part of a passage."""
@@ -161,27 +179,44 @@ def _shared(seeds: DataFrame) -> DataFrame:
     return skew_join(seeds, firsts, ["seed"])
 
 
-def _passages(
-    texts: DataFrame, shared: DataFrame, seed_words: int, search: PassageSearch
-) -> DataFrame:
-    """Chain and align shared seeds. A block that many chains need is cut from its text once."""
+def _chains(shared: DataFrame, seed_words: int, search: PassageSearch) -> DataFrame:
     later = shared.where("doc_id > source_id").select(*_PAIR, "start", "source_start")
-    chains = map_groups(later, _PAIR, partial(search.chains, seed_words), _CHAINS)
-    with staged(texts.sparkSession, chains) as chains:
-        sides = chains.select("*", F.posexplode(F.array(*_PAIR)).alias("side", "owner"))
-        first = f"greatest(bounds[2 * side] - {search.min_words}, 0) DIV {_BLOCK_WORDS}"
-        last = f"(bounds[2 * side + 1] + {search.min_words}) DIV {_BLOCK_WORDS}"
-        needs = sides.selectExpr(
-            *_PAIR, "number", "side", "owner", f"explode(sequence({first}, {last})) AS block"
-        )
-        wanted = needs.groupBy(F.col("owner").alias("doc_id"))
-        wanted = wanted.agg(F.collect_set("block").alias("wanted"))
-        returns = "owner long, block long, words binary"
-        blocks = map_batches(join_by_id(texts, wanted), _cut_blocks, returns)
-        listed = F.sort_array(F.collect_list(F.struct("side", "block", "words")))
-        fetched = skew_join(needs, blocks, ["owner", "block"]).groupBy(*_PAIR, "number")
-        ready = chains.join(fetched.agg(listed.alias("blocks")), [*_PAIR, "number"])
-        return materialize(map_batches(ready, search.alignments, _PASSAGES))
+    return map_groups(later, _PAIR, partial(search.chains, seed_words), _CHAINS)
+
+
+def _blocks_around(start: str, end: str, search: PassageSearch) -> Column:
+    """A row per ``block`` within a passage's length of this range of words."""
+    first = f"greatest({start} - {search.min_words}, 0) DIV {_BLOCK_WORDS}"
+    last = f"({end} + {search.min_words}) DIV {_BLOCK_WORDS}"
+    return F.expr(f"explode(sequence({first}, {last}))").alias("block")
+
+
+def _needs(chains: DataFrame, search: PassageSearch) -> DataFrame:
+    """The ``owner`` and ``block`` of the words that each ``side`` of each chain is aligned on."""
+    sides = chains.select("*", F.posexplode(F.array(*_PAIR)).alias("side", "owner"))
+    block = _blocks_around("bounds[2 * side]", "bounds[2 * side + 1]", search)
+    return sides.select(*_PAIR, "number", "side", "owner", block)
+
+
+def _word_blocks(
+    texts: DataFrame, chains: DataFrame, windows: DataFrame, search: PassageSearch
+) -> DataFrame:
+    """The hashed ``words`` around chains, and from each document's first window to its last."""
+    reach = windows.groupBy(F.col("doc_id").alias("owner")).agg(
+        F.min("first").alias("first"), (F.max("last") + search.min_words).alias("beyond")
+    )
+    needs = _needs(chains, search).select("owner", "block")
+    needs = needs.unionByName(reach.select("owner", _blocks_around("first", "beyond", search)))
+    wanted = needs.groupBy(F.col("owner").alias("doc_id"))
+    wanted = wanted.agg(F.collect_set("block").alias("wanted"))
+    return map_batches(join_by_id(texts, wanted), _cut_blocks, _BLOCKS)
+
+
+def _aligned(chains: DataFrame, blocks: DataFrame, search: PassageSearch) -> DataFrame:
+    listed = F.sort_array(F.collect_list(F.struct("side", "block", "words"))).alias("blocks")
+    fetched = skew_join(_needs(chains, search), blocks, ["owner", "block"])
+    ready = chains.join(fetched.groupBy(*_PAIR, "number").agg(listed), [*_PAIR, "number"])
+    return materialize(map_batches(ready, search.alignments, _PASSAGES))
 
 
 def _possible_windows(shared: DataFrame, search: PassageSearch) -> DataFrame:
@@ -209,20 +244,31 @@ def _uncovered(seeds: DataFrame, found: DataFrame, start: Column, end: Column) -
     return with_spans(seeds.where("doc_id > source_id"), found).where(~covered)
 
 
-def _missed_passages(
-    texts: DataFrame, shared: DataFrame, passages: DataFrame, search: PassageSearch
+def _reopened(
+    blocks: DataFrame, windows: DataFrame, found: DataFrame, search: PassageSearch
 ) -> DataFrame:
-    """The passages around verbatim repeats that ``passages`` does not cover yet."""
-    found = materialize(merge_spans(passages))
-    windows, start = materialize(_possible_windows(shared, search)), F.col("start")
+    """Per document, the windows ``wanted`` because their seed is unexplained somewhere."""
     unexplained = _uncovered(windows, found, F.col("first"), F.col("last") + search.min_words)
     reopened = skew_join(windows, unexplained.select("seed").distinct(), ["seed"])
-    ranges = F.collect_set(F.struct("first", "last"))
-    wanted = reopened.groupBy("doc_id").agg(ranges.alias("wanted"))
-    seeds = map_batches(join_by_id(texts, wanted), search.long_seeds, _LONG_SEEDS)
-    with staged(texts.sparkSession, seeds) as seeds:
+    ranges = F.collect_set(F.struct("first", "last")).alias("wanted")
+    listed = F.sort_array(F.array_distinct(F.collect_list(F.struct("block", "words"))))
+    held = blocks.groupBy(F.col("owner").alias("doc_id")).agg(listed.alias("blocks"))
+    return join_by_id(held, reopened.groupBy("doc_id").agg(ranges))
+
+
+def _missed_passages(
+    blocks: DataFrame, windows: DataFrame, passages: DataFrame, search: PassageSearch
+) -> DataFrame:
+    """The passages around verbatim repeats that ``passages`` does not cover yet."""
+    spark, start = blocks.sparkSession, F.col("start")
+    with (
+        staged(spark, merge_spans(passages)) as found,
+        staged(spark, _reopened(blocks, windows, found, search)) as docs,
+        staged(spark, map_batches(docs, search.long_seeds, _LONG_SEEDS)) as seeds,
+    ):
         missed = _uncovered(_shared(seeds), found, start, start + search.min_words)
-        return _passages(texts, missed, search.min_words, search)
+        with staged(spark, _chains(missed, search.min_words, search)) as chains:
+            return _aligned(chains, docs.selectExpr("doc_id AS owner", "inline(blocks)"), search)
 
 
 def _identified(texts: DataFrame) -> DataFrame:
@@ -243,10 +289,18 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
     the same one. Other columns are ignored.
     """
     spark, texts = docs.sparkSession, docs.select("doc_id", "text").dropna(subset="doc_id")
-    with staged(spark, map_batches(_identified(texts), search.seeds, _SEEDS)) as seeds:
-        shared = materialize(_shared(seeds))
-    fuzzy = _passages(texts, shared, search.seed_words, search)
-    verbatim = _missed_passages(texts, shared, fuzzy, search)
+    with ExitStack() as tables:
+
+        def stored(rows: DataFrame) -> DataFrame:
+            return tables.enter_context(staged(spark, rows))
+
+        with staged(spark, map_batches(_identified(texts), search.seeds, _SEEDS)) as seeds:
+            shared = stored(_shared(seeds))
+        chains = stored(_chains(shared, search.seed_words, search))
+        windows = stored(_possible_windows(shared, search))
+        blocks = stored(_word_blocks(texts, chains, windows, search))
+        fuzzy = _aligned(chains, blocks, search)
+        verbatim = _missed_passages(blocks, windows, fuzzy, search)
     similarity = F.expr("1 - edits / greatest(end - start, source_end - source_start)")
     return fuzzy.unionByName(verbatim).distinct().withColumn("similarity", similarity)
 

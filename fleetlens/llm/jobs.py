@@ -65,18 +65,15 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     passages, spans = find_passages(docs), F.col("removed_spans")
     sides = passages.selectExpr("stack(2, doc_id, source_id, source_id, NULL) AS (doc_id, source)")
     tallies = F.count("*").alias("n"), F.collect_set("source").alias("ids")
-    shared = sides.groupBy("doc_id").agg(*tallies)
-    return (
-        remove_passages(docs, passages)
-        .join(shared, "doc_id", "left")
-        .select(
-            "doc_id",
-            F.coalesce("n", F.lit(0)).alias("n_passages"),
-            covered(spans).alias("n_removed"),
-            F.sort_array(F.coalesce("ids", F.array())).alias("source_ids"),
-            spans,
-            "text",
-        )
+    # Joined before the cut, the tallies share one shuffle of the texts with the spans.
+    tallied = docs.join(sides.groupBy("doc_id").agg(*tallies).hint("merge"), "doc_id", "left")
+    return remove_passages(tallied, passages).select(
+        "doc_id",
+        F.coalesce("n", F.lit(0)).alias("n_passages"),
+        covered(spans).alias("n_removed"),
+        F.sort_array(F.coalesce("ids", F.array())).alias("source_ids"),
+        spans,
+        "text",
     )
 
 
