@@ -9,7 +9,8 @@ A seed's first occurrence need not be where its passage comes from. So wherever
 left unexplained, the same steps run again with every k-mer of full passage length as a seed. Hence
 no word of a verbatim repeat is missed, however common its phrases are.
 
-The search shuffles the texts once, to cut out the blocks of hashed words that either pass can need.
+An edited passage can hide behind earlier fragments too. So a last pass compares each seed that is
+still unexplained with all its earlier holders, until one gives a passage or none is left.
 """
 
 import re
@@ -35,18 +36,22 @@ from fleetlens.llm.batches import (
     numbers,
 )
 from fleetlens.llm.chaining import Match, align_chain, collinear_chains, fewest_covering, fuse_seeds
+from fleetlens.llm.contexts import ContextSearch
 from fleetlens.llm.spans import cut_if_any, join_by_id, merge_spans, parts_between, with_spans
 from fleetlens.llm.words import WORD, split_words
 from fleetlens.operators.joins import broadcast_if_small, skew_join
 from fleetlens.sources.scratch import materialize, staged
 
 _BLOCK_WORDS = 128
+_CONTEXT_ROWS = 4096
 _PAIR = ["doc_id", "source_id"]
 
 # A seed answers for the ``windows`` of passage length in which it is the least k-mer. The first of
 # them starts ``lead`` words before it.
 _SEEDS = "seed long, doc_id long, start int, lead int, windows int"
 _LONG_SEEDS = "seed long, doc_id long, start int"
+_MARKED_SEEDS = "seed long, doc_id long, start int, unexplained boolean"
+_CONTEXTS = f"{_MARKED_SEEDS}, words binary"
 _BLOCKS = "owner long, block long, words binary"
 _CHAINS = "doc_id long, source_id long, number int, bounds array<int>, matches binary"
 _PASSAGES = "doc_id long, source_id long, " + ", ".join(f"{name} int" for name in Match._fields)
@@ -74,6 +79,34 @@ def _entries(lists: pa.Array) -> tuple[np.ndarray, pa.RecordBatch]:
     return owners, pa.RecordBatch.from_struct_array(lists.flatten())
 
 
+def _marked(
+    docs: pa.RecordBatch, hashes: np.ndarray, bounds: np.ndarray, at: np.ndarray, words: int
+) -> Columns:
+    """The seeds at these places, ``unexplained`` if a word lies outside the ``removed_spans``."""
+    owner, spans = _entries(docs["removed_spans"])
+    starts, ends = numbers(spans, "start", "end")
+    span, nth = expand(ends - starts)
+    kept = np.ones(len(hashes), bool)
+    kept[(bounds[owner] + starts)[span] + nth] = False
+    kept, row = np.append(0, np.cumsum(kept)), np.searchsorted(bounds, at, "right") - 1
+    return {
+        "seed": ngram_hashes(hashes, words)[at].view(np.int64),
+        "doc_id": docs["doc_id"].take(row),
+        "start": at - bounds[row],
+        "unexplained": kept[at + words] > kept[at],
+    }
+
+
+def _thinned(passages: pa.RecordBatch) -> Iterator[Columns]:
+    """Of the sorted passages of each pair of documents, the fewest that cover the same words."""
+    rows, found = np.column_stack(numbers(passages, *_PAIR, *Match._fields)).tolist(), []
+    for start, count in zip(*runs(*numbers(passages, *_PAIR))):
+        matches = [Match(*row[2:]) for row in rows[start : start + count]]
+        matches.sort(key=lambda match: (match.start, -match.end, match.edits))
+        found += [(*rows[start][:2], *match) for match in fewest_covering(matches)]
+    yield dict(zip([*_PAIR, *Match._fields], zip(*found)))
+
+
 @dataclass(frozen=True)
 class PassageSearch:
     """What counts as a repeated passage, and how closely to look for it.
@@ -128,6 +161,42 @@ class PassageSearch:
         seeds = ngram_hashes(scramble(words), self.min_words)[at]
         yield {"seed": seeds.view(np.int64), "doc_id": docs["doc_id"].take(row), "start": starts}
 
+    @property
+    def around_seeds(self) -> ContextSearch:
+        """The search of the last pass."""
+        return ContextSearch(self.min_words, self.min_similarity, self.seed_words)
+
+    def marked_seeds(self, batch: pa.RecordBatch) -> Iterator[Columns]:
+        """The seeds of the last pass."""
+        for docs, hashes, bounds in _hashed_words(batch):
+            at = np.unique(minimizers(ngram_hashes(hashes, self.seed_words), self.seed_window))
+            at = at[at + self.seed_words <= bounds[np.searchsorted(bounds, at, "right")]]
+            yield _marked(docs, hashes, bounds, at, self.seed_words)
+
+    def contexts(self, batch: pa.RecordBatch) -> Iterator[Columns]:
+        """The seeds at the ``wanted`` places of documents, with the hashed ``words`` around."""
+        size, reach = self.around_seeds.seed_words, self.around_seeds.reach
+        for docs, hashes, bounds in _hashed_words(batch):
+            row = pc.list_parent_indices(docs["wanted"]).to_numpy()
+            at = bounds[row] + docs["wanted"].flatten().to_numpy()
+            seeds, (owner, _) = _marked(docs, hashes, bounds, at, size), expand(np.diff(bounds))
+            spaced = np.zeros(len(hashes) + reach * len(bounds) + size, np.uint32)
+            spaced[np.arange(len(hashes)) + reach * (owner + 1)] = hashes.astype(np.uint32).clip(1)
+            windows = np.lib.stride_tricks.sliding_window_view(spaced, size + 2 * reach)
+            for part in (slice(n, n + _CONTEXT_ROWS) for n in range(0, len(at), _CONTEXT_ROWS)):
+                words = list(map(np.ndarray.tobytes, windows[at[part] + reach * row[part]]))
+                yield {name: column[part] for name, column in seeds.items()} | {"words": words}
+
+    def extensions(self, holders: pa.RecordBatch) -> Iterator[Columns]:
+        """A passage for each unexplained seed that makes one with any earlier holder."""
+        *columns, starts = numbers(holders, "seed", "doc_id", "unexplained", "start")
+        words = flat_bytes(holders["words"])[0].view(np.uint32).reshape(len(holders), -1)
+        if found := list(self.around_seeds.passages(*columns, words)):
+            own, source, *offsets, edits = np.array(found).T
+            bounds = starts[np.array([own, own, source, source])] + offsets
+            ids = holders["doc_id"].take(own), holders["doc_id"].take(source)
+            yield dict(zip([*_PAIR, *Match._fields], [*ids, *bounds, edits]))
+
     def chains(self, seed_words: int, shared: pa.RecordBatch) -> Iterator[Columns]:
         """The chains of each pair of documents that reach far enough to be part of a passage."""
         doc_ids, source_ids, *positions = numbers(shared, *_PAIR, "start", "source_start")
@@ -271,6 +340,21 @@ def _missed_passages(
             return _aligned(chains, docs.selectExpr("doc_id AS owner", "inline(blocks)"), search)
 
 
+def _further_passages(texts: DataFrame, passages: DataFrame, search: PassageSearch) -> DataFrame:
+    """The passages through seeds that ``passages`` does not cover yet, from any earlier holder."""
+    spark, last = texts.sparkSession, F.max(F.when(F.col("unexplained"), F.col("doc_id")))
+    with staged(spark, with_spans(texts, merge_spans(passages))) as docs:
+        seeds = map_batches(docs, search.marked_seeds, _MARKED_SEEDS)
+        extent = seeds.groupBy("seed").agg(F.min("doc_id").alias("first"), last.alias("last"))
+        with staged(spark, extent.where("first < last").drop("first")) as reopened:
+            holders = skew_join(seeds.drop("unexplained"), reopened, ["seed"])
+            wanted = holders.where("doc_id <= last").groupBy("doc_id")
+            wanted = materialize(wanted.agg(F.sort_array(F.collect_set("start")).alias("wanted")))
+        contexts = map_batches(join_by_id(docs, wanted), search.contexts, _CONTEXTS)
+        found = map_groups(contexts, ["seed"], search.extensions, _PASSAGES, ["doc_id", "start"])
+        return materialize(map_groups(found, _PAIR, _thinned, _PASSAGES, Match._fields))
+
+
 def _identified(texts: DataFrame) -> DataFrame:
     """The texts whose ``doc_id`` is that of no other text."""
     version = F.xxhash64("text")
@@ -294,15 +378,17 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
         def stored(rows: DataFrame) -> DataFrame:
             return tables.enter_context(staged(spark, rows))
 
-        with staged(spark, map_batches(_identified(texts), search.seeds, _SEEDS)) as seeds:
+        identified = _identified(texts)
+        with staged(spark, map_batches(identified, search.seeds, _SEEDS)) as seeds:
             shared = stored(_shared(seeds))
         chains = stored(_chains(shared, search.seed_words, search))
         windows = stored(_possible_windows(shared, search))
         blocks = stored(_word_blocks(texts, chains, windows, search))
         fuzzy = _aligned(chains, blocks, search)
-        verbatim = _missed_passages(blocks, windows, fuzzy, search)
+        found = fuzzy.unionByName(_missed_passages(blocks, windows, fuzzy, search))
+    found = found.unionByName(_further_passages(identified, found, search))
     similarity = F.expr("1 - edits / greatest(end - start, source_end - source_start)")
-    return fuzzy.unionByName(verbatim).distinct().withColumn("similarity", similarity)
+    return found.distinct().withColumn("similarity", similarity)
 
 
 def _without_words(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -109,6 +109,15 @@ def test_verbatim_repeats_far_apart_in_long_texts_are_found_behind_an_earlier_de
     assert Counter((row.doc_id, row.source_id) for row in found) == {(2, 1): 3, (3, 1): 3}
 
 
+@pytest.mark.parametrize("quotes", [1, 80])
+def test_an_edited_copy_is_found_behind_earlier_fragments(spark, quotes):
+    passage = [f"w{n}" for n in range(70)]
+    texts = [[f"own{n}", *part] for n in range(quotes) for part in (passage[:49], passage[21:])]
+    texts += [passage, [*passage[:34], "changed", *passage[35:]]]
+    found = find_passages(documents(spark, map(" ".join, texts))).drop("similarity")
+    assert found.collect() == [(len(texts) - 1, len(texts) - 2, 0, 70, 0, 70, 1)]
+
+
 def test_different_texts_with_one_id_are_left_alone(spark):
     rng = random.Random(4)
     passage, other = (" ".join(words(rng, 80)) for _ in range(2))
