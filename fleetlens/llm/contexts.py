@@ -1,7 +1,7 @@
 """Find a passage through a seed by comparing its context with those of all earlier holders.
 
 A *context* is a row of hashed words with the seed in the middle, and 0 beyond the text's ends. An
-edit breaks at most two pairs of successive words, so a source must have most of a passage's pairs.
+edit loses at most one word and two pairs of successive words, so a source must have most of both.
 That rules out nearly all holders of a common phrase without aligning them, and never a true source.
 """
 
@@ -13,35 +13,64 @@ import numpy as np
 
 from fleetlens.llm.arrays import cuts_by_weight, expand, runs, scramble
 
-_ROWS = 2048
+_ROWS = 512
 _HITS = 1 << 16
 _ROUNDING = 1e-6
 _LOW = np.uint64(0xFFFFFFFF)
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _nearest_ends(own: np.ndarray, other: np.ndarray, rate: float) -> tuple[np.ndarray, np.ndarray]:
-    """Per row and number of ``own`` words: how many of ``other`` to align them with, and the edits.
+def _portions(rows: np.ndarray) -> Iterator[np.ndarray]:
+    return (rows[n : n + _ROWS] for n in range(0, len(rows), _ROWS))
 
-    Alignments end in equal words, and the edits are infinite if there is none. Of several, the one
-    that uses least of an allowance of ``rate`` edits per word is taken.
+
+def _with_rows(keys: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return keys | rows.astype(np.uint64).reshape(-1, 1, 1, 1)
+
+
+def _unused(lost: np.ndarray, rate: float) -> np.ndarray:
+    """What is left of an allowance of ``rate`` losses per word after 0, 1, ... words."""
+    losses = np.zeros((*lost.shape[:-1], lost.shape[-1] + 1), np.int32)
+    np.cumsum(lost, axis=-1, dtype=np.int32, out=losses[..., 1:])
+    return rate * np.arange(losses.shape[-1]) - losses
+
+
+def _occurrences(keys: np.ndarray) -> np.ndarray:
+    """Along the last axis, how often the upper half of each key has come before."""
+    width = keys.shape[-1]
+    ordered = np.sort(keys & ~_LOW | np.arange(width, dtype=np.uint64)).ravel()
+    again = np.flatnonzero(ordered[1:] ^ ordered[:-1] <= _LOW) + 1
+    again = again[again % width > 0]
+    counts, nth = np.zeros(keys.size, np.uint64), expand(runs(again - np.arange(len(again)))[1])[1]
+    counts[again - again % width + (ordered[again] & _LOW).view(np.int64)] = nth + 1
+    return counts.reshape(keys.shape)
+
+
+def _best_ends(own: np.ndarray, other: np.ndarray, rate: float) -> tuple[np.ndarray, np.ndarray]:
+    """Per row, measure and number of ``own`` words: the words of ``other`` to take, and the edits.
+
+    Alignments end in equal words, and the edits are infinite if there is none. The best leaves most
+    of an allowance of ``rate`` edits per word, measured first by ``own`` and then by ``other``.
     """
+    rows, width = own.shape
     own, other = np.ascontiguousarray(own.T), np.ascontiguousarray(other.T)
-    steps = np.arange(len(own) + 1, dtype=np.int32)[:, None]
-    distances = np.repeat(steps, own.shape[1], axis=1)
-    taken, edits = np.zeros(distances.shape, np.int64), np.full(distances.shape, np.inf)
-    edits[0] = 0
-    for i, word in enumerate(own, 1):
-        equal = (other == word) & (word != 0)
-        distances[1:] = np.minimum(distances[:-1] + ~equal, distances[1:] + 1)
-        distances[0] = i
-        for shift in (1 << n for n in range(len(own).bit_length())):
-            np.minimum(distances[shift:], distances[:-shift] + shift, out=distances[shift:])
-        j, row = np.divmod(np.flatnonzero(equal), len(word))
-        cost = distances[j + 1, row] - rate * np.maximum(i, j + 1)
-        order = np.lexsort((-j, cost, row))
-        best = order[runs(row[order])[0]]
-        taken[i, row[best]], edits[i, row[best]] = j[best] + 1, distances[j[best] + 1, row[best]]
-    return taken.T, edits.T
+    equal = (own[:, None] == other) & (other != 0)
+    distances = np.empty((width + 1, width + 1, rows), np.min_scalar_type(2 * width))
+    distances[0] = distances[:, 0] = np.arange(width + 1)[:, None]
+    for above, line, same in zip(distances, distances[1:], equal):
+        np.minimum(above[:-1] + ~same, above[1:] + 1, out=line[1:])
+        for shift in (1 << n for n in range(width.bit_length())):
+            np.minimum(line[shift:], line[:-shift] + shift, out=line[shift:])
+    i, j, row = np.unravel_index(np.flatnonzero(equal), equal.shape)
+    cell, found = row * (width + 1) + i + 1, distances[i + 1, j + 1, row]
+    taken, edits = np.zeros((2, rows * (width + 1)), int), np.full((2, rows * (width + 1)), np.inf)
+    edits[:, :: width + 1] = 0
+    for measure, cost in enumerate((found.astype(float), found - rate * j)):
+        least = np.full(edits.shape[1], np.inf)
+        np.minimum.at(least, cell, cost)
+        best = np.flatnonzero(cost == least[cell])
+        taken[measure, cell[best]], edits[measure, cell[best]] = j[best] + 1, found[best]
+    return taken.reshape(2, rows, -1).swapaxes(0, 1), edits.reshape(2, rows, -1).swapaxes(0, 1)
 
 
 @dataclass(frozen=True)
@@ -54,8 +83,12 @@ class ContextSearch:
 
     @property
     def reach(self) -> int:
-        """The words on each side of a seed: as many as the source of a shortest passage can have."""
-        return math.ceil(self.min_words / self.min_similarity)
+        """The words on each side of a seed, enough for any passage that holds no shorter one.
+
+        A passage can be split at any equal word ``min_words`` from both ends, and one of the halves
+        is a passage again. One without such a word has under twice ``min_words`` equal words.
+        """
+        return math.ceil(2 * (self.min_words - 1) / self.min_similarity) + 1 - self.seed_words
 
     def passages(
         self, seeds: np.ndarray, doc_ids: np.ndarray, unexplained: np.ndarray, words: np.ndarray
@@ -72,25 +105,62 @@ class ContextSearch:
         pending, low, high = unexplained & (rank[earlier] > 0), 0, 64
         while (rows := np.flatnonzero(pending & (rank[earlier] > low))).size:
             sources = distinct[(rank[distinct] >= low) & (rank[distinct] < high)]
-            index = self._pair_keys(words[sources], group[sources])
-            index |= sources.astype(np.uint64)[:, None]
-            index = index[(words[sources, 1:] != 0) & (words[sources, :-1] != 0)]
-            index.sort()
-            index = index[runs(index)[0]]
-            for some in np.split(rows, range(_ROWS, len(rows), _ROWS)):
-                keys = self._pair_keys(words[some], group[some])
+            rows = self._promising(rows, sources, words, group)
+            index = self._index(sources[np.isin(group[sources], group[rows])], words, group)
+            for some in _portions(rows):
+                keys = self._keys(words[some], group[some])
                 for which, other in self._candidates(keys, earlier[some], index):
                     own = some[which]
                     useful = pending[own] & (group[own] == group[other])
                     yield from self._aligned(own[useful], other[useful], words, pending)
             low, high = high, 32 * high
 
-    def _pair_keys(self, words: np.ndarray, group: np.ndarray) -> np.ndarray:
-        """In the upper 32 bits, a hash of each pair of words with its seed and its side of it."""
-        keys = words[:, :-1].astype(np.uint64) << 32 | words[:, 1:]
-        keys[:, : self.reach] += scramble(2 * group)[:, None]
-        keys[:, self.reach :] += scramble(2 * group + 1)[:, None]
-        return keys * np.uint64(0x9E3779B97F4A7C15) & ~_LOW
+    def _promising(
+        self, rows: np.ndarray, sources: np.ndarray, words: np.ndarray, group: np.ndarray
+    ) -> np.ndarray:
+        """A quick first test: the rows of which all earlier sources together have enough pairs."""
+
+        def slots(some: np.ndarray) -> np.ndarray:
+            salt = scramble(group[some]).astype(np.uint32)[:, None]
+            return (words[some, :-1] * np.uint32(31) + words[some, 1:] + salt) % len(first)
+
+        first = np.full(4 * len(sources) * words.shape[1] + 1, len(words), np.int32)
+        for some in _portions(sources):
+            filled = (words[some, :-1] != 0) & (words[some, 1:] != 0)
+            holders = np.repeat(some.astype(np.int32), filled.sum(axis=1))
+            np.minimum.at(first, slots(some)[filled], holders)
+        rate, kept = 2 * (1 - self.min_similarity), [rows[:0]]
+        for some in _portions(rows):
+            lost = first[slots(some)] >= some[:, None]
+            unused = (_unused(side, rate) for side in self._sides(lost))
+            kept.append(some[self._long_enough(*unused, rate)])
+        return np.concatenate(kept)
+
+    def _sides(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The columns before and after the seed, both leading away from it."""
+        return values[:, : self.reach][:, ::-1], values[:, -self.reach :]
+
+    def _keys(self, words: np.ndarray, group: np.ndarray) -> np.ndarray:
+        """Hashes in the upper 32 bits, by row, kind (word or numbered pair), side and distance."""
+        words = words.astype(np.uint64)
+        kinds = words, words[:, :-1] << 32 | words[:, 1:]
+        keys = np.stack([np.stack(self._sides(kind), axis=1) for kind in kinds], axis=1)
+        keys += scramble(2 * group[:, None] + np.arange(2))[:, None, :, None]
+        keys = keys * _SPREAD & ~_LOW
+        keys[:, 1] += _occurrences(keys[:, 1]) * _SPREAD
+        return keys & ~_LOW
+
+    def _index(self, sources: np.ndarray, words: np.ndarray, group: np.ndarray) -> np.ndarray:
+        """The sorted keys of sources, with their rows in the lower 32 bits."""
+        entries = [np.zeros(0, np.uint64)]
+        for some in _portions(sources):
+            keys = _with_rows(self._keys(words[some], group[some]), some)
+            filled = np.stack(self._sides(words[some] != 0), axis=1)[:, None]
+            keys = np.sort(keys[np.broadcast_to(filled, keys.shape)])
+            entries.append(keys[runs(keys)[0]])
+        index = np.concatenate(entries)
+        index.sort()
+        return index
 
     def _long_enough(self, left: np.ndarray, right: np.ndarray, rate: float) -> np.ndarray:
         """Whether a passage's length is reached, given what 0, 1, ... words a side leave unused."""
@@ -99,13 +169,12 @@ class ContextSearch:
         return (left + beyond[:, needed]).max(axis=1) + rate * self.seed_words >= -_ROUNDING
 
     def _possible(self, lost: np.ndarray) -> np.ndarray:
-        """Whether contexts can hold a passage although the source lacks these pairs of words."""
-        rate = 2 * (1 - self.min_similarity)
-        kept = lost.shape[1] - np.count_nonzero(lost, axis=1)
-        possible = kept + 1 + _ROUNDING >= (1 - rate) * self.min_words
-        sides = lost[possible, : self.reach][:, ::-1], lost[possible, -self.reach :]
-        unused = (np.pad(np.cumsum(rate - side, axis=1), ((0, 0), (1, 0))) for side in sides)
-        possible[possible] = self._long_enough(*unused, rate)
+        """Whether contexts can hold a passage although the source lacks these of their keys."""
+        rate = 1 - self.min_similarity
+        words = np.where(np.insert(lost[:, 0], 0, False, -1), -np.inf, _unused(lost[:, 0], rate))
+        possible = self._long_enough(words[:, 0], words[:, 1], rate)
+        pairs = _unused(lost[possible, 1], 2 * rate)
+        possible[possible] = self._long_enough(pairs[:, 0], pairs[:, 1], 2 * rate)
         return possible
 
     def _candidates(
@@ -113,11 +182,11 @@ class ContextSearch:
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """In order, the rows of ``keys`` with the sources before ``earlier`` that share enough.
 
-        A row looks up its rarest pairs of words, so many that the others cannot make a passage.
+        A row looks up its rarest keys, so many that the others cannot make a passage.
         """
         order = np.argsort(keys, axis=None)
         firsts, ends = np.empty((2, *keys.shape), np.int64)
-        for places, sought in ((firsts, keys), (ends, keys | earlier.astype(np.uint64)[:, None])):
+        for places, sought in ((firsts, keys), (ends, _with_rows(keys, earlier))):
             places.ravel()[order] = np.searchsorted(index, sought.ravel()[order])
         counts = ends - firsts
         rows = np.flatnonzero(self._possible(counts == 0))
@@ -126,17 +195,17 @@ class ContextSearch:
         while unsettled.size and limit <= 2 * len(index):
             limits[unsettled] = 2 * limit
             unsettled, limit = unsettled[self._possible(counts[unsettled] <= limit)], 2 * limit
-        rare = counts <= limits[:, None]
+        rare = counts <= limits.reshape(-1, 1, 1, 1)
         counts = counts * rare
-        for start, end in cuts_by_weight(counts.sum(axis=1), _HITS):
+        for start, end in cuts_by_weight(counts.sum(axis=(1, 2, 3)), _HITS):
             entry, nth = expand(counts[start:end].ravel())
             sources = (index[firsts[start:end].ravel()[entry] + nth] & _LOW).view(np.int64)
-            row, place = np.divmod(entry, keys.shape[1])
+            row, place = np.divmod(entry, keys[0].size)
             pairs, pair = np.unique((start + row) << 32 | sources, return_inverse=True)
             lost = rare[pairs >> 32]
-            lost[pair, place] = False
-            pairs = pairs[self._possible(lost)]
-            for some in np.split(pairs, range(_ROWS, len(pairs), _ROWS)):
+            lost.reshape(len(pairs), keys[0].size)[pair, place] = False
+            possible = [self._possible(some) for some in _portions(lost)]
+            for some in _portions(pairs[np.concatenate([np.zeros(0, bool), *possible])]):
                 yield rows[some >> 32], some & 0xFFFFFFFF
 
     def _aligned(
@@ -146,20 +215,20 @@ class ContextSearch:
         if not own.size:
             return
         rate, steps = 1 - self.min_similarity, np.arange(self.reach + 1)
-        sides = words[:, : self.reach][:, ::-1], words[:, -self.reach :]
-        ends = [_nearest_ends(side[own], side[other], rate) for side in sides]
-        unused = (rate * np.maximum(steps, taken) - edits for taken, edits in ends)
+        ends = [_best_ends(side[own], side[other], rate) for side in self._sides(words)]
+        unused = ((rate * np.maximum(steps, taken) - edits).max(axis=1) for taken, edits in ends)
         (before, left_edits), (after, right_edits) = ends
         length = steps[:, None] + self.seed_words + steps
         for n in np.flatnonzero(self._long_enough(*unused, rate)).tolist():
             if not pending[own[n]]:
                 continue
-            size = np.maximum(length, before[n, :, None] + self.seed_words + after[n])
-            edits = left_edits[n, :, None] + right_edits[n]
+            size = np.maximum(length, before[n, :, :, None] + self.seed_words + after[n, :, None])
+            edits = left_edits[n, :, :, None] + right_edits[n, :, None]
             valid = (length >= self.min_words) & (1 - edits / size >= self.min_similarity)
             if valid.any():
                 # As in chains, an edit must bring two equal words to be worth taking in.
-                i, j = divmod(np.where(valid, size - 3 * edits, -np.inf).argmax(), len(steps))
-                bounds = -i, self.seed_words + j, -before[n, i], self.seed_words + after[n, j]
+                best = np.where(valid, size - 3 * edits, -np.inf).argmax()
+                measure, i, j = np.unravel_index(best, valid.shape)
+                source = -before[n, measure, i], self.seed_words + after[n, measure, j]
                 pending[own[n]] = False
-                yield own[n], other[n], *bounds, int(edits[i, j])
+                yield own[n], other[n], -i, self.seed_words + j, *source, int(edits.flat[best])

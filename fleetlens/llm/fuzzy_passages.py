@@ -9,10 +9,12 @@ A seed's first occurrence need not be where its passage comes from. So wherever
 left unexplained, the same steps run again with every k-mer of full passage length as a seed. Hence
 no word of a verbatim repeat is missed, however common its phrases are.
 
-An edited passage can hide behind earlier fragments too. So a last pass compares each seed that is
-still unexplained with all its earlier holders, until one gives a passage or none is left.
+An edited passage can hide behind earlier fragments too, or keep too few winnowed seeds for a chain.
+So a last pass takes every k-mer, short enough that each passage has an unedited one. Any that is
+unexplained is extended against its earlier holders, until one gives a passage or none is left.
 """
 
+import math
 import re
 from collections.abc import Iterator
 from contextlib import ExitStack
@@ -112,8 +114,8 @@ class PassageSearch:
     """What counts as a repeated passage, and how closely to look for it.
 
     A passage has ``min_words`` words, and ``min_similarity`` is the share that needs no edit. Case
-    is ignored. Of every ``seed_window`` successive k-mers of ``seed_words`` words, one is a seed;
-    a smaller window finds more heavily edited passages and costs more.
+    is ignored. Of every ``seed_window`` successive k-mers of ``seed_words`` words, one is a seed of
+    the first pass. What that misses is left to the last pass, which takes every k-mer.
     """
 
     min_words: int = 50
@@ -163,15 +165,17 @@ class PassageSearch:
 
     @property
     def around_seeds(self) -> ContextSearch:
-        """The search of the last pass."""
-        return ContextSearch(self.min_words, self.min_similarity, self.seed_words)
+        """The search of the last pass, whose seeds fit between edits however those are spread."""
+        equal = self.min_words * self.min_similarity
+        unedited = math.ceil(round(equal / (self.min_words - equal + 1), 6))
+        return ContextSearch(self.min_words, self.min_similarity, min(self.seed_words, unedited))
 
     def marked_seeds(self, batch: pa.RecordBatch) -> Iterator[Columns]:
-        """The seeds of the last pass."""
+        """Every k-mer of documents, as a seed of the last pass."""
+        size = self.around_seeds.seed_words
         for docs, hashes, bounds in _hashed_words(batch):
-            at = np.unique(minimizers(ngram_hashes(hashes, self.seed_words), self.seed_window))
-            at = at[at + self.seed_words <= bounds[np.searchsorted(bounds, at, "right")]]
-            yield _marked(docs, hashes, bounds, at, self.seed_words)
+            words_left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(hashes))
+            yield _marked(docs, hashes, bounds, np.flatnonzero(words_left >= size), size)
 
     def contexts(self, batch: pa.RecordBatch) -> Iterator[Columns]:
         """The seeds at the ``wanted`` places of documents, with the hashed ``words`` around."""

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -7,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fleetlens.llm.chaining import GAP_COST, best_predecessors, extend, fewest_covering, fuse_seeds
+from fleetlens.llm.contexts import ContextSearch
 from fleetlens.llm.fuzzy_passages import PassageSearch, find_passages, remove_passages
 from fleetlens.llm.inputs import read_documents
 from fleetlens.llm.jobs import deduplicated_passages
@@ -68,6 +70,35 @@ def test_short_gaps_are_aligned_with_the_fewest_edits(a, b):
     assert extend(a, b, to_ends=True) == (len(a), len(b), edit_distance(a, b))
 
 
+@pytest.mark.parametrize("vocabulary", [3, 6, 20])
+def test_holders_are_ruled_out_only_if_no_alignment_makes_a_passage(vocabulary):
+    search, rng, count = ContextSearch(10, 0.8, 2), np.random.default_rng(vocabulary), 80
+    rows = rng.integers(1, vocabulary + 1, (count, 2 * search.reach + 2), np.uint32)
+    for n in range(count // 2, count):
+        rows[n] = np.where(rng.random(rows.shape[1]) < 0.6, rows[n - rng.integers(1, 9)], rows[n])
+    rows[:, search.reach : -search.reach] = 1
+
+    def ends(a, b) -> np.ndarray:
+        found, line = [(0, 0, 0)], range(len(b) + 1)
+        for i, x in enumerate(a, 1):
+            above, line = line, [i]
+            for j, y in enumerate(b, 1):
+                line.append(above[j - 1] if x == y else 1 + min(above[j - 1], above[j], line[-1]))
+                found += [(i, j, line[-1])] * (x == y)
+        return np.array(found).T
+
+    def is_passage(a, b) -> bool:
+        left = ends(a[: search.reach][::-1], b[: search.reach][::-1])
+        right = ends(a[-search.reach :], b[-search.reach :])
+        i, j, edits = left[:, :, None] + right[:, None]
+        return ((i + 2 >= 10) & (5 * edits <= np.maximum(i, j) + 2)).any()
+
+    lists = rows.tolist()
+    expected = {n for n, one in enumerate(lists) if any(is_passage(one, x) for x in lists[:n])}
+    found = search.passages(np.zeros(count), np.arange(count), np.ones(count, bool), rows)
+    assert {row for row, *_ in found} == expected != set()
+
+
 def test_edited_passages_are_found_and_clean_documents_left_alone(spark):
     rng = random.Random(0)
     texts = [words(rng, 400) for _ in range(120)]
@@ -118,6 +149,29 @@ def test_an_edited_copy_is_found_behind_earlier_fragments(spark, quotes):
     assert found.collect() == [(len(texts) - 1, len(texts) - 2, 0, 70, 0, 70, 1)]
 
 
+def test_short_passages_at_the_least_similarity_are_all_found(spark):
+    rng, texts, planted = random.Random(5), [], set()
+    for size in (50, 51, 60, 75, 100):
+        most = size // 5
+        spreads = [rng.sample(range(1, size - 1), most) for _ in range(10)]
+        spreads += [range(2, 5 * most, 5), range(2 * most, 3 * most)]
+        for places, kind in product(spreads, ["replaced", "added", "dropped"]):
+            n = len(texts)
+            copy = [f"p{n}w{at}" for at in range(size)]
+            source = list(copy)
+            for at in sorted(places, reverse=True):
+                edits = {"replaced": ["other"], "added": [], "dropped": ["other", source[at]]}
+                source[at : at + 1] = edits[kind]
+            for part in (source, copy):
+                own = [f"own{len(texts)}w{at}" for at in range(60)]
+                texts.append(own[:30] + part + own[30:])
+            planted.add((n + 1, n))
+    passages = find_passages(documents(spark, map(" ".join, texts))).collect()
+    assert_sound(passages, texts, PassageSearch())
+    found = {(row.doc_id, row.source_id) for row in passages}
+    assert found == planted, f"{len(found)} of {len(planted)}"
+
+
 def test_different_texts_with_one_id_are_left_alone(spark):
     rng = random.Random(4)
     passage, other = (" ".join(words(rng, 80)) for _ in range(2))
