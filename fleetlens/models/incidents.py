@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.text import comma_list
 from fleetlens.functions.times import HOUR_US, quotient, slot_start, utc_day
-from fleetlens.models.symptoms import generalize_symptoms, symptom
+from fleetlens.models.symptoms import complete_symptoms, generalize_symptoms, symptom
 from fleetlens.operators.intervals import with_episode
 from fleetlens.operators.joins import skew_join
 from fleetlens.operators.runs import DECIDED, ENDED_BADLY, outcome_is
@@ -67,6 +67,7 @@ def _cases(runs: DataFrame, submissions: DataFrame) -> DataFrame:
             "outcome",
             "decided_at",
             F.when(outcome_is(*ENDED_BADLY), symptom()).alias("symptom"),
+            F.when(outcome_is(*ENDED_BADLY), symptom(outline=True)).alias("outline"),
             _suspects().alias("suspects"),
         )
     )
@@ -103,7 +104,7 @@ def assign_incidents(
     """
     quiet_us = quiet_hours * HOUR_US
     cases = generalize_symptoms(materialize(_cases(runs, submissions)))
-    blamed = _blamed(materialize(cases))
+    blamed = _blamed(materialize(complete_symptoms(materialize(cases))))
     slotted = materialize(blamed.withColumn("slot", slot_start("decided_at", quiet_us)))
     slots = slotted.groupBy(*_FAULT, "slot").agg(
         F.min("decided_at").alias("first_at"),

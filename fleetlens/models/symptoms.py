@@ -17,32 +17,48 @@ MIN_WORDS = 6
 # addresses, and numbers in any base.
 _MASKS = (
     (r"(traceback) \(most recent call last\):\r?\n(?:[ \t][^\n]*\n)*+", "$1: "),
+    (r'\n([ \t]*)file "[^"\n]*", line [0-9]+[^\n]*(?:\n\1[ \t][^\n]*)*+', ""),
     (r""""[^"\n]*"|(?<!\w)'[^'\n]*'""", '"*"'),
     (r"(?<=://)\S+", "*"),
     (r"\b(?:0x[0-9a-f]+|(?=[a-f]*[0-9])[0-9a-f]{8}[0-9a-f-]*)\b|[0-9]+", "#"),
 )
-_STATES_ERROR = r"^(?!at |file )(?:traceback|caused by|.*(?:error|exception|fatal|panic)\b)"
+
+# Whole masked lines that are stack frames of the JVM, Node, Python, Go or native code.
+_FRAMES = (
+    r"at (?:new |async )?\S+(?: ?\([^()]*\))?(?: ~?\[.*\])?",
+    r"\.\.\. # (?:more|common frames omitted)",
+    r"file \S+, line #(?:, in \S+)?",
+    r"goroutine # \[.*\]:|\S+\.go:#(?: \+#)?|\S+\.[\w#]+\([#{}?,. ]*\)",
+    r"## # in .*",
+)
+_FRAME_OR_BLANK = f"^(?:{'|'.join(_FRAMES)})?$"
+_STATES_ERROR = r"^(?:traceback|caused by|.*(?:error|exception|fatal|panic)\b)"
 _NAMES_ERROR = r"error|exception|[A-Z]"
 
 
-def _gist(message: Column) -> Column:
-    """A message's headline and every further line that states an error, but no stack frames."""
+def _gist(message: Column, outline: bool) -> Column:
+    """A message's headline and all further lines but stack frames."""
     text = F.lower(stripped(message))
     for pattern, mask in _MASKS:
         text = F.regexp_replace(text, pattern, mask)
     lines = F.split(F.regexp_replace(text, r"[^\S\n]+", " "), " ?\n ?")
-    telling = F.filter(lines, lambda line, number: (number == 0) | line.rlike(_STATES_ERROR))
-    return F.array_join(F.array_distinct(telling), " / ")
+    lines = F.filter(lines, lambda line, number: (number == 0) | ~line.rlike(_FRAME_OR_BLANK))
+    if outline:
+        lines = F.filter(lines, lambda line, number: (number == 0) | line.rlike(_STATES_ERROR))
+    return F.array_join(F.array_distinct(lines), " / ")
 
 
-def symptom() -> Column:
-    """The distinct complaints of all stuck or crashed containers of a run, or else its outcome."""
+def symptom(outline: bool = False) -> Column:
+    """The distinct complaints of all stuck or crashed containers of a run, or else its outcome.
+
+    Its ``outline`` has only the headlines and the lines that name an error.
+    """
 
     def complaint(state: Column) -> Column:
         reason = F.when(state["reason"].isin(*PULL_FAILURES), PULL_FAILURES[0]).otherwise(
             F.coalesce(F.nullif(state["reason"], F.lit("Error")), "outcome")
         )
-        return F.btrim(F.concat_ws(": ", reason, _gist(state["message"])), F.lit(": "))
+        return F.btrim(F.concat_ws(": ", reason, _gist(state["message"], outline)), F.lit(": "))
 
     states = ("stuck.state.waiting", "crashed.state.terminated")
     complaints = F.coalesce(*(F.transform(some, complaint) for some in states))
@@ -76,3 +92,19 @@ def generalize_symptoms(cases: DataFrame) -> DataFrame:
     )
     generalized = skew_join(cases, chosen, ["symptom"], "left")
     return generalized.withColumn("symptom", F.coalesce("general", "symptom")).select(cases.columns)
+
+
+def complete_symptoms(cases: DataFrame) -> DataFrame:
+    """Give a ``symptom`` that is just its ``outline`` the further lines of others like it.
+
+    This happens only if those all agree, so symptoms whose further lines differ stay apart.
+    """
+    fuller = (
+        cases.where("symptom != outline")
+        .groupBy("outline")
+        .agg(F.min("symptom").alias("fuller"), F.max("symptom").alias("last"))
+        .where("fuller = last")
+    )
+    completed = F.coalesce(F.when(F.expr("symptom = outline"), F.col("fuller")), "symptom")
+    joined = skew_join(cases, fuller, ["outline"], "left")
+    return joined.withColumn("symptom", completed).select(cases.drop("outline").columns)

@@ -146,6 +146,25 @@ class TestIncidents:
         incidents = dict(rows_of(found, "run_id", "incident_id"))
         assert incidents == {row["run_id"]: row["run_id"] // 10 * 10 for row in reads}
 
+    def test_plain_lines_tell_causes_apart_but_stack_frames_do_not(self, spark, tmp_path):
+        # The messages are made up for this test.
+        stacks = [
+            "",
+            "\n\tat a.Job.run(Job.java:7)\n\tat a.Error.of(Native Method)\n\t... 3 more",
+            '\n  File "job.py", line 9, in main\n    write(rows)',
+            "\n\ngoroutine 1 [running]:\nmain.main()\n\t/app/main.go:12 +0x1d",
+        ]
+        lines = ["No space left on device", "Permission denied", "File is gone", "At most one fits"]
+        messages = [(f"Job aborted{stack}\n{line}", line) for line in lines for stack in stacks]
+        messages.append(("Job aborted", ""))
+        reads = [run(n, "Failed", 0, 9, exited(1, None, m)) for n, (m, _) in enumerate(messages)]
+        data_dir = deliver(tmp_path, submissions=[], observations=reads)
+        found = jobs.failure_cause_clusters(spark, data_dir)
+        assert set(rows_of(found, "run_id", "incident_id", "symptom")) == {
+            (n, n - n % len(stacks), f"FAILED: job aborted / {line.lower()}".rstrip(" /"))
+            for n, (_, line) in enumerate(messages)
+        }
+
     def test_every_bad_run_is_in_exactly_one_incident(self, spark, odd_dir):
         runs = run_outcomes(Fleet(spark, odd_dir)["observations"])
         bad = runs.where("outcome IN ('FAILED', 'FATAL', 'TIMEOUT')")
