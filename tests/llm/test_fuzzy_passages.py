@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fleetlens.llm import contexts, fuzzy_passages
 from fleetlens.llm.chaining import GAP_COST, best_predecessors, extend, fewest_covering, fuse_seeds
 from fleetlens.llm.contexts import ContextSearch
 from fleetlens.llm.fuzzy_passages import PassageSearch, find_passages, remove_passages
@@ -99,6 +100,48 @@ def test_holders_are_ruled_out_only_if_no_alignment_makes_a_passage(vocabulary):
     assert {row for row, *_ in found} == expected != set()
 
 
+@pytest.mark.parametrize("width", [5, 64, 130])
+def test_alignment_ends_have_the_fewest_edits_at_any_width(width):
+    own, other = np.random.default_rng(width).integers(1, 30, (2, 1, width), np.uint32)
+    a, b = (list(map(str, side[0])) for side in (own, other))
+    expected = [0]
+    for i, word in enumerate(a, 1):
+        ends = [j for j, equal in enumerate(b, 1) if equal == word]
+        expected.append(min((edit_distance(a[:i], b[:j]) for j in ends), default=np.inf))
+    assert contexts._best_ends(own, other, 0.2)[1][0, 0].tolist() == expected
+
+
+def test_runs_of_one_word_too_short_for_a_passage_are_not_aligned(monkeypatch):
+    search, count = PassageSearch().around_seeds, 200
+    width = 2 * search.reach + search.seed_words
+    rows = np.arange(2, 2 + count * width, dtype=np.uint32).reshape(count, width)
+    rows[:, search.reach - 15 : search.reach + 15] = 1
+    rows[-1] = 1
+    monkeypatch.setattr(contexts, "_best_ends", lambda *_: pytest.fail("aligned in vain"))
+    assert not list(search.passages(np.zeros(count), np.arange(count), np.ones(count, bool), rows))
+
+
+def test_the_seeds_of_a_common_line_share_their_words_and_meet_in_small_tiles(spark, monkeypatch):
+    line, tiles, grouped = [f"w{n}" for n in range(19)], [], fuzzy_passages.map_groups
+    texts = [line + [f"own{n}w{at}" for at in range(31)] for n in range(40)]
+    # Beyond the line no 4-gram of the copies is unedited, so only the line leads to their source.
+    for copy in (25, 39):
+        for at in range(20, 50):
+            if (at - 19) % 4:
+                texts[copy][at] = texts[12][at]
+
+    def measured(rows, keys, *more):
+        if "words" in rows.columns:
+            tiles.extend(row["count"] for row in rows.groupBy(*keys).count().collect())
+        return grouped(rows, keys, *more)
+
+    monkeypatch.setattr(fuzzy_passages, "map_groups", measured)
+    found = find_passages(documents(spark, map(" ".join, texts)), PassageSearch(block_seeds=10))
+    expected = [(copy, 12, 0, 50, 0, 50, 8) for copy in (25, 39)]
+    assert sorted(found.drop("similarity").collect()) == expected
+    assert Counter(tiles) == {10: 4, 20: 6}
+
+
 def test_edited_passages_are_found_and_clean_documents_left_alone(spark):
     rng = random.Random(0)
     texts = [words(rng, 400) for _ in range(120)]
