@@ -11,6 +11,10 @@ MEASURED_BROADCASTS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
 }
 
+# Logs compress more than tenfold, and a task sorts all the reads that it scans before it reduces
+# them to runs. With Spark's 128 MB of files to a task, that sort would take gigabytes.
+SMALL_SCANS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 # Unlike Spark's default type for times, this one has statistics by which scans can skip files.
 PLAIN_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
@@ -56,6 +60,12 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def limit_scans(spark: SparkSession) -> SparkSession:
+    """Give a longer log more tasks rather than larger ones, unless the owner has set their size."""
+    _unless_set(spark, SMALL_SCANS)
+    return spark
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block."""

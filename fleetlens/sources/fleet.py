@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.session import configure
+from fleetlens.session import configure, limit_scans
 from fleetlens.sources.files import child, literal_path, read_table
 from fleetlens.sources.object_store import store_options
 from fleetlens.sources.schemas import TABLES
@@ -21,7 +21,7 @@ class Fleet:
     folder: str
 
     def __post_init__(self) -> None:
-        configure(self.spark)
+        limit_scans(configure(self.spark))
 
     def __getitem__(self, table: str) -> DataFrame:
         """A table as delivered, copies included."""
