@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlens.operators import runs
 from fleetlens.plans.catalog import JOBS
 from fleetlens.sources.fleet import Fleet
 from fleetlens.streaming.outcomes import OutcomeStream
@@ -54,3 +55,21 @@ def test_a_long_backlog_is_shared_among_small_tasks(busy_session, long_log_dir,
     monkeypatch.setattr(OutcomeStream, "reduce_batch", measured)
     JOBS["stream_run_outcomes"](busy_session, long_log_dir)
     assert max(shares) < 1 / 3
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "incremental_run_outcomes",
+    ],
+)
+def test_a_long_log_is_shared_among_small_tasks(busy_session, long_log_dir, monkeypatch, name):
+    shares, with_milestones = [], runs.with_milestones
+
+    def measured(reads, timeout_s):
+        shares.append(largest_share(reads))
+        return with_milestones(reads, timeout_s)
+
+    monkeypatch.setattr(runs, "with_milestones", measured)
+    JOBS[name](busy_session, long_log_dir)
+    assert max(shares) < 1 / 3
