@@ -61,6 +61,7 @@ def test_a_long_backlog_is_shared_among_small_tasks(busy_session, long_log_dir,
     "name",
     [
         "incremental_run_outcomes",
+        "run_outcomes",
     ],
 )
 def test_a_long_log_is_shared_among_small_tasks(busy_session, long_log_dir, monkeypatch, name):
