@@ -62,6 +62,7 @@ def test_a_long_backlog_is_shared_among_small_tasks(busy_session, long_log_dir,
     [
         "incremental_run_outcomes",
         "run_outcomes",
+        "startup_timeout_comparison",
     ],
 )
 def test_a_long_log_is_shared_among_small_tasks(busy_session, long_log_dir, monkeypatch, name):
