@@ -64,6 +64,7 @@ def test_a_long_backlog_is_shared_among_small_tasks(busy_session, long_log_dir,
         "run_outcomes",
         "startup_timeout_comparison",
         "execute_submissions",
+        "resume_interrupted_runs",
     ],
 )
 def test_a_long_log_is_shared_among_small_tasks(busy_session, long_log_dir, monkeypatch, name):
