@@ -65,6 +65,7 @@ def test_a_long_backlog_is_shared_among_small_tasks(busy_session, long_log_dir,
         "startup_timeout_comparison",
         "execute_submissions",
         "resume_interrupted_runs",
+        "top_failure_signatures",
     ],
 )
 def test_a_long_log_is_shared_among_small_tasks(busy_session, long_log_dir, monkeypatch, name):
