@@ -7,9 +7,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetlens.llm import contexts, fuzzy_passages
+from fleetlens.llm import contexts, fuzzy_passages, holders
 from fleetlens.llm.chaining import GAP_COST, best_predecessors, extend, fewest_covering, fuse_seeds
 from fleetlens.llm.contexts import ContextSearch
+from fleetlens.llm.crowding import crowded
 from fleetlens.llm.fuzzy_passages import PassageSearch, find_passages, remove_passages
 from fleetlens.llm.inputs import read_documents
 from fleetlens.llm.jobs import deduplicated_passages
@@ -142,6 +143,67 @@ def test_the_seeds_of_a_common_line_share_their_words_and_meet_in_small_tiles(sp
     assert Counter(tiles) == {10: 4, 20: 6}
 
 
+@pytest.fixture
+def contexts_sent(monkeypatch) -> list[int]:
+    """The number of contexts in each shuffle of them."""
+    sent, grouped = [], fuzzy_passages.map_groups
+
+    def measured(rows, *more):
+        if "words" in rows.columns:
+            sent.append(rows.count())
+        return grouped(rows, *more)
+
+    monkeypatch.setattr(fuzzy_passages, "map_groups", measured)
+    return sent
+
+
+def test_no_words_are_sent_after_a_phrase_that_stands_alone(spark, contexts_sent):
+    texts = [[f"own{n}w{at}" for at in range(80)] for n in range(20)]
+    for text in texts:
+        text[30:39] = [f"w{at}" for at in range(9)]
+    assert find_passages(documents(spark, map(" ".join, texts))).count() == 0
+    assert contexts_sent == [0]
+
+
+def test_contexts_that_outweigh_the_text_are_sent_in_waves(spark, contexts_sent, monkeypatch):
+    texts = [[f"own{n}w{at}" for at in range(50)] for n in range(80)]
+    # Only the first 19 words of each copy hold unedited 4-grams, too few for the earlier passes.
+    for source, at in product(range(40), range(50)):
+        if at < 19 or (at - 19) % 4:
+            texts[40 + source][at] = texts[source][at]
+    monkeypatch.setattr(holders, "_MIN_WAVE_CONTEXTS", 50, raising=False)
+    found = find_passages(documents(spark, map(" ".join, texts))).drop("similarity")
+    assert sorted(found.collect()) == [(40 + n, n, 0, 50, 0, 50, 8) for n in range(40)]
+    assert sum(contexts_sent) == 80 and max(contexts_sent) < 60
+
+
+def test_every_tile_is_whole_in_one_wave(spark):
+    held = [(family, block, 1 + family % 3) for family in range(9) for block in range(3)]
+    rows = [(n, [entry]) for n, entry in enumerate(held) if entry[1] < entry[2]]
+    schema = "doc_id long, wanted array<struct<family:long,block:int,blocks:int>>"
+    reopened = spark.createDataFrame(rows, schema)
+
+    def tiles(wave: holders.Wave) -> list:
+        dealt = wave.in_tiles(wave.wanted(reopened).selectExpr("inline(wanted)"))
+        return dealt.groupBy(*holders.TILE).count().collect()
+
+    shares = [tiles(holders.Wave(number, 3)) for number in range(3)]
+    assert all(shares)
+    assert sorted(tile for share in shares for tile in share) == sorted(tiles(holders.Wave(0, 1)))
+
+
+@settings(deadline=None)
+@given(st.integers(50, 123), st.sampled_from([0.7, 0.8, 0.9, 1.0]), st.randoms())
+def test_the_unedited_seeds_of_a_passage_are_crowded(length, similarity, rng):
+    search = PassageSearch(min_similarity=similarity).around_seeds
+    size, most = search.seed_words, int(round(length * (1 - similarity), 6))
+    offset = rng.randrange(length)
+    for edits in (rng.sample(range(length), most), range(offset, offset + size * most, size)):
+        broken = {at % length - before for at in edits for before in range(size)}
+        starts = np.array([at for at in range(length - size + 1) if at not in broken], int)
+        assert crowded(np.zeros_like(starts), starts, search).all()
+
+
 def test_edited_passages_are_found_and_clean_documents_left_alone(spark):
     rng = random.Random(0)
     texts = [words(rng, 400) for _ in range(120)]
