@@ -42,11 +42,8 @@ def _deliveries(reads: DataFrame) -> DataFrame:
         name: F.struct(week, F.isnull(milestone).alias("absent"), F.col(milestone).alias("read"))
         for name, milestone in _OF_FIRST_WEEK.items()
     }
-    return (
-        reads.groupBy("run_id", utc_week("received_at").alias("week"))
-        .agg(*runs.earliest_milestones())
-        .withColumns({**dated, "first_batch": week, "last_batch": week})
-    )
+    weeks = runs.summarize(reads.withColumn("week", utc_week("received_at")), ["run_id", "week"])
+    return weeks.withColumns({**dated, "first_batch": week, "last_batch": week})
 
 
 def _states(deliveries: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """A Spark session for the duration of a job."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -66,6 +67,16 @@ def limit_scans(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _bytes(size: str) -> int:
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", size.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
+def scans_are_small(spark: SparkSession) -> bool:
+    """Whether a task of this session scans no more than ``limit_scans`` would give it."""
+    return all(_bytes(spark.conf.get(key)) <= _bytes(size) for key, size in SMALL_SCANS.items())
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block."""

@@ -67,7 +67,7 @@ class OutcomeStream(StreamJob):
         self.outcomes = self.table(self.name, OUTCOME_SCHEMA, bucket_by=["run_id"])
 
     def reduce_batch(self, batch: DataFrame) -> DataFrame:
-        return _merged(batch)
+        return runs.summarize(batch, _BLOCK_KEY, F.bit_or("arrived").alias("arrived"))
 
     def apply_batch(self, rows: DataFrame, version: int) -> None:
         emitted = self.outcomes.read(before=version, among=rows)

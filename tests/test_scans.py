@@ -1,19 +1,26 @@
-"""A task sorts all the status reads that it scans, so its share of a long log must stay small."""
+"""A task's share of a long log must stay small, or else the task must not sort all of it."""
 
+import random
+import re
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from fleetlens.operators import runs
 from fleetlens.plans.catalog import JOBS
+from fleetlens.session import scans_are_small
 from fleetlens.sources.fleet import Fleet
 from fleetlens.streaming.outcomes import OutcomeStream
-from tests.builders import deliver
+from tests.builders import HOUR, at, deliver, exited, frame, read, waiting
+from tests.comparing import assert_matches_sql, rows_of
 
 LOG_BYTES = 64 << 20
+SCAN_SIZE = "spark.sql.files.maxPartitionBytes"
+LOG_SCAN = r"FileScan parquet.*observations\.parquet|Scan ExistingRDD.*first_read"
 
 
 @pytest.fixture(scope="module")
@@ -78,3 +85,60 @@ def test_a_long_log_is_shared_among_small_tasks(busy_session, long_log_dir, monk
     monkeypatch.setattr(runs, "with_milestones", measured)
     JOBS[name](busy_session, long_log_dir)
     assert max(shares) < 1 / 3
+
+
+@pytest.mark.parametrize(
+    ("size", "small"),
+    [("16m", True), ("64KB", True), ("16777216b", True), ("16777217", False), ("1g", False)],
+)
+def test_scan_sizes_are_compared_in_bytes(spark, configure, size, small):
+    configure({SCAN_SIZE: size})
+    assert scans_are_small(spark) == small
+
+
+def test_summaries_of_unruly_reads_do_not_depend_on_the_scan_size(configure):
+    rng = random.Random(0)
+    states = [waiting("ErrImagePull", "a"), waiting("ErrImagePull"), exited(0), exited(2, "Error")]
+    times = [None, *map(at, (-1.5, 0, 1, 301, HOUR - 0.000001, HOUR, 9 * HOUR))]
+    rows = [
+        read(
+            rng.choice([None, *range(100)]),
+            rng.choice([None, -(2**31), 2**31 - 1, *[0, 1, 2] * 9]),
+            rng.choice([None, "Pending", "Running", "Failed", "Succeeded"]),
+            0,
+            *rng.sample(states, rng.choice([0, 0, 1, 2])),
+            pod_name=rng.choice([None, "etl", "etl"]),
+            observed_at=rng.choice(times),
+        )
+        for _ in range(2000)
+    ]
+    reads, results = runs.with_milestones(frame("observations", rows)), []
+    for size in ("16m", "1g"):
+        configure({SCAN_SIZE: size})
+        results.append(rows_of(runs.summarize(reads, ["run_id"])))
+    assert results[0] == results[1] and len(results[0]) == 101
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_run_outcomes",
+        "incremental_run_outcomes",
+    ],
+)
+def test_a_large_scan_is_thinned_before_any_sort(
+    spark, odd_dir, configure, plan_of, monkeypatch, name
+):
+    plans, write = [], DataFrame.write
+
+    def noted(rows: DataFrame):
+        plans.append(plan_of(rows))
+        return write.fget(rows)
+
+    configure({SCAN_SIZE: "1g"})
+    monkeypatch.setattr(DataFrame, "write", property(noted))
+    result = JOBS[name](spark, odd_dir)
+    above_scans = re.split(LOG_SCAN, "".join([*plans, plan_of(result)]))[:-1]
+    first_steps = {re.findall(r"Sort|HashAggregate|Exchange", above)[-1] for above in above_scans}
+    assert first_steps == {"HashAggregate"}
+    assert assert_matches_sql(result, name, odd_dir) > 0
