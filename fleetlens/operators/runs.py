@@ -175,21 +175,15 @@ def with_outcome(summaries: DataFrame) -> DataFrame:
 
 
 def run_outcomes(observations: DataFrame, timeout_s: int = STARTUP_TIMEOUT_S) -> DataFrame:
-    """One row per run, in one shuffle: the table of ``runs`` that other operators take.
+    """One row per run, by ``summarize``: the table of ``runs`` that other operators take.
 
     It has the columns of ``with_outcome``, and ``last_seq`` and ``age_s`` from the latest read.
-    Spark computes and reads only what the selected columns need.
+    With small scans it takes one shuffle, and Spark reads only what the selected columns need.
     """
-    summaries = (
-        with_milestones(observations, timeout_s)
-        .groupBy("run_id")
-        .agg(
-            *earliest_milestones(),
-            F.max("seq").alias("last_seq"),
-            F.max_by(seconds_between("wait_started_at", "observed_at"), "seq").alias("age_s"),
-        )
-    )
-    return with_outcome(summaries)
+    own = {"last_seq": F.col("seq"), "age_s": seconds_between("wait_started_at", "observed_at")}
+    latest = F.max("last_seq").alias("last_seq"), F.max_by("age_s", "last_seq").alias("age_s")
+    reads = with_milestones(observations, timeout_s).withColumns(own)
+    return with_outcome(summarize(reads, ["run_id"], *latest))
 
 
 def startup_outcomes(observations: DataFrame, timeout_s: int = STARTUP_TIMEOUT_S) -> DataFrame:

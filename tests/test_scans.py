@@ -124,6 +124,7 @@ def test_summaries_of_unruly_reads_do_not_depend_on_the_scan_size(configure):
     [
         "stream_run_outcomes",
         "incremental_run_outcomes",
+        "run_outcomes",
     ],
 )
 def test_a_large_scan_is_thinned_before_any_sort(
