@@ -204,10 +204,10 @@ def compare_timeouts(observations: DataFrame, *limits_s: int) -> DataFrame:
     """
     waited_us = micros_between("wait_started_at", "observed_at")
     names = {f"startup_{limit}": limit for limit in limits_s}
-    first_overdue = [
-        F.min(F.when(waited_us > limit * SECOND_US, F.col("seq"))).alias(name)
-        for name, limit in names.items()
-    ]
+    overdue = {
+        name: F.when(waited_us > limit * SECOND_US, F.col("seq")) for name, limit in names.items()
+    }
+    reads = with_milestones(observations, max(limits_s)).withColumns(overdue)
     start = F.col("startup_read")
     patient_verdict = F.coalesce(start["verdict"], F.lit(PENDING))
 
@@ -216,9 +216,7 @@ def compare_timeouts(observations: DataFrame, *limits_s: int) -> DataFrame:
         return F.when(gave_up, TIMEOUT).otherwise(patient_verdict).alias(name)
 
     return (
-        with_milestones(observations, max(limits_s))
-        .groupBy("run_id")
-        .agg(*earliest_milestones(), *first_overdue)
+        summarize(reads, ["run_id"], *(F.min(name).alias(name) for name in names))
         .groupBy("first_read.namespace", *map(verdict, names))
         .agg(
             F.count("*").alias("run_count"),
