@@ -22,6 +22,7 @@ from fleetlens.functions.times import (
     slot_start,
 )
 from fleetlens.session import scans_are_small
+from fleetlens.sources.files import largest_file
 
 STARTUP_TIMEOUT_S = 300
 
@@ -120,10 +121,11 @@ def summarize(reads: DataFrame, keys: Sequence[str], *totals: Column) -> DataFra
     Like the milestones, ``totals`` must be fit to be taken again over their own results.
 
     To take a minimum of structs, a task sorts all its rows. That is cheapest while scans are small.
-    Where they are not, the reads that only repeat an earlier one are dropped first, so that no task
-    holds all that it scans. This costs a second shuffle, and messages are read even if not needed.
+    Where the session or the size of the files allows larger ones, the reads that only repeat an
+    earlier one are dropped first, so that no task holds all that it scans. This costs a second
+    shuffle, and messages are read even if not needed.
     """
-    if not scans_are_small(reads.sparkSession):
+    if not scans_are_small(reads.sparkSession, largest_file(reads)):
         reads = _first_of_a_kind(reads, keys, *totals)
     return reads.groupBy(*keys).agg(*earliest_milestones(), *totals)
 

@@ -72,9 +72,13 @@ def _bytes(size: str) -> int:
     return int(number) * 1024 ** "bkmgtp".index(unit or "b")
 
 
-def scans_are_small(spark: SparkSession) -> bool:
-    """Whether a task of this session scans no more than ``limit_scans`` would give it."""
-    return all(_bytes(spark.conf.get(key)) <= _bytes(size) for key, size in SMALL_SCANS.items())
+def scans_are_small(spark: SparkSession, file_bytes: int = 0) -> bool:
+    """Whether a task surely scans no more than ``limit_scans`` intends, from files of this size.
+
+    Spark cannot split a Parquet row group, and one of those may fill its whole file.
+    """
+    ((key, size),) = SMALL_SCANS.items()
+    return max(_bytes(spark.conf.get(key)), file_bytes) <= _bytes(size)
 
 
 @contextmanager

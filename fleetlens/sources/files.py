@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ _STRICT = {"timeZone": "UTC", "mode": "FAILFAST"}
 _RFC_4180 = {"header": "true", "escape": '"'}
 _READ_OPTIONS = {"json": _STRICT, "csv": _STRICT | _RFC_4180}
 _WRITE_OPTIONS = {"json": _EXACT_TIMES, "csv": _EXACT_TIMES | _RFC_4180}
+_FEW_FILES = 32
 
 
 def child(folder: str, *names: str) -> str:
@@ -78,6 +80,17 @@ def literal_path(uri: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", uri)
 
 
+def largest_file(rows: DataFrame) -> int:
+    """The bytes of the largest file behind the rows, or 0. For many files this takes a job."""
+    spark, uris = rows.sparkSession, [unquote(uri) for uri in rows.inputFiles()]
+    if len(uris) <= _FEW_FILES:
+        files = (hadoop_path(spark, uri) for uri in uris)
+        return max((system.getFileStatus(path).getLen() for system, path in files), default=0)
+    reader = spark.read.options(**store_options(spark, uris[0]))
+    listing = reader.load(list(map(literal_path, uris)), "binaryFile")
+    return listing.selectExpr("max(length)").first()[0] or 0
+
+
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that a glob pattern matches, relative to that folder."""
     filesystem, path = hadoop_path(spark, child(literal_path(folder), pattern))

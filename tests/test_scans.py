@@ -13,6 +13,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 from fleetlens.operators import runs
 from fleetlens.plans.catalog import JOBS
 from fleetlens.session import scans_are_small
+from fleetlens.sources.files import largest_file, literal_path
 from fleetlens.sources.fleet import Fleet
 from fleetlens.streaming.outcomes import OutcomeStream
 from tests.builders import HOUR, at, deliver, exited, frame, read, waiting
@@ -147,3 +148,51 @@ def test_a_large_scan_is_thinned_before_any_sort(
     first_steps = {re.findall(r"Sort|HashAggregate|Exchange", above)[-1] for above in above_scans}
     assert first_steps == {"HashAggregate"}
     assert assert_matches_sql(result, name, odd_dir) > 0
+
+
+@pytest.fixture(scope="module")
+def unsplittable_dir(tmp_path_factory, odd_tables) -> str:
+    """A fleet whose log is one large row group, filled up by a made-up column that no job reads."""
+    folder = deliver(tmp_path_factory.mktemp("unsplittable"), **odd_tables)
+    (path,) = Path(folder, "observations.parquet").iterdir()
+    reads = pq.read_table(path)
+    padded = reads.append_column("padding", pa.repeat(bytes(LOG_BYTES // len(reads)), len(reads)))
+    pq.write_table(padded, path, compression="none", use_dictionary=False)
+    return folder
+
+
+@pytest.fixture
+def thinned_plan(spark, odd_dir, unsplittable_dir, plan_of, monkeypatch):
+    """A job's plans over a large row group, which it must thin before any sort and answer right."""
+    plans, write = [], DataFrame.write
+
+    def noted(rows: DataFrame):
+        plans.append(plan_of(rows))
+        return write.fget(rows)
+
+    def run(name: str) -> str:
+        monkeypatch.setattr(DataFrame, "write", property(noted))
+        result = JOBS[name](spark, unsplittable_dir)
+        plan = "".join([*plans, plan_of(result)])
+        above = re.split(LOG_SCAN, plan)[:-1]
+        first_steps = {re.findall(r"Sort|HashAggregate|Exchange", steps)[-1] for steps in above}
+        assert scans_are_small(spark) and first_steps == {"HashAggregate"}
+        assert assert_matches_sql(result, name, odd_dir) > 0
+        return plan
+
+    return run
+
+
+def test_submissions_are_executed_without_sorting_a_whole_row_group(thinned_plan):
+    thinned_plan("execute_submissions")
+
+
+@pytest.mark.parametrize("count", [3, 40])
+def test_the_largest_file_is_found_among_few_or_many(spark, tmp_path, count):
+    folder = tmp_path / "odd [name] 100%"
+    folder.mkdir()
+    for n in range(count):
+        pq.write_table(pa.table({"n": range(1 + n * 7 % count)}), folder / f"{n}.parquet")
+    rows = spark.read.parquet(literal_path(str(folder))).where("n > 0")
+    assert largest_file(rows) == max(path.stat().st_size for path in folder.iterdir())
+    assert largest_file(spark.range(count)) == 0
