@@ -7,7 +7,7 @@ is taken before the shuffle, and can be taken again over earlier results, so bat
 streaming jobs all share this one definition.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +47,8 @@ OUTCOME_COLUMNS = (
     "cleanup",
 )
 
+_CONTAINERS = {FATAL: "stuck", FAILED: "crashed"}
+
 
 def outcome_is(*outcomes: str) -> Column:
     """Whether a run's outcome is one of those given."""
@@ -176,16 +178,26 @@ def with_outcome(summaries: DataFrame) -> DataFrame:
     )
 
 
-def run_outcomes(observations: DataFrame, timeout_s: int = STARTUP_TIMEOUT_S) -> DataFrame:
+def run_outcomes(
+    observations: DataFrame,
+    timeout_s: int = STARTUP_TIMEOUT_S,
+    *,
+    explained: Collection[str] = (FATAL, FAILED),
+) -> DataFrame:
     """One row per run, by ``summarize``: the table of ``runs`` that other operators take.
 
     It has the columns of ``with_outcome``, and ``last_seq`` and ``age_s`` from the latest read.
     With small scans it takes one shuffle, and Spark reads only what the selected columns need.
+    Large scans hold the containers of all ``explained`` outcomes. To spare them that, name fewer:
+    ``stuck`` needs FATAL, ``crashed`` needs FAILED and ``detail`` both, or they are left out.
     """
     own = {"last_seq": F.col("seq"), "age_s": seconds_between("wait_started_at", "observed_at")}
     latest = F.max("last_seq").alias("last_seq"), F.max_by("age_s", "last_seq").alias("age_s")
-    reads = with_milestones(observations, timeout_s).withColumns(own)
-    return with_outcome(summarize(reads, ["run_id"], *latest))
+    unwanted = [name for outcome, name in _CONTAINERS.items() if outcome not in explained]
+    blank = {f"{name}_read": F.when(F.lit(False), F.col(f"{name}_read")) for name in unwanted}
+    reads = with_milestones(observations, timeout_s).withColumns(own | blank)
+    outcomes = with_outcome(summarize(reads, ["run_id"], *latest))
+    return outcomes.drop("detail", *unwanted, *blank) if unwanted else outcomes
 
 
 def startup_outcomes(observations: DataFrame, timeout_s: int = STARTUP_TIMEOUT_S) -> DataFrame:

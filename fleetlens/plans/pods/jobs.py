@@ -94,7 +94,7 @@ def orphaned_executors(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_interrupted_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a restarted client reattaches to an unfinished run's pod, recreates it or stops."""
     fleet = Fleet(spark, data_dir)
-    runs = run_outcomes(fleet["observations"])
+    runs = run_outcomes(fleet["observations"], explained=())
     return execution.resume_actions(runs, fleet["submissions"], fleet["pods"])
 
 

@@ -196,3 +196,8 @@ def test_the_largest_file_is_found_among_few_or_many(spark, tmp_path, count):
     rows = spark.read.parquet(literal_path(str(folder))).where("n > 0")
     assert largest_file(rows) == max(path.stat().st_size for path in folder.iterdir())
     assert largest_file(spark.range(count)) == 0
+
+
+def test_runs_are_resumed_without_reading_the_messages_of_a_large_row_group(thinned_plan):
+    (scan,) = re.findall(r"observations\.parquet.*", thinned_plan("resume_interrupted_runs"))
+    assert "exit_code" in scan and "message" not in scan
