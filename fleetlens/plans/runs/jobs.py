@@ -138,7 +138,8 @@ def abandoned_startups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_failure_signatures(spark: SparkSession, data_dir: str, *, top: int = 5) -> DataFrame:
     """The commonest ways in which jobs crash in each namespace."""
-    return failures.top_failure_signatures(_runs(spark, data_dir), top)
+    outcomes = runs.run_outcomes(_reads(spark, data_dir), explained=[runs.FAILED])
+    return failures.top_failure_signatures(outcomes, top)
 
 
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -201,3 +201,9 @@ def test_the_largest_file_is_found_among_few_or_many(spark, tmp_path, count):
 def test_runs_are_resumed_without_reading_the_messages_of_a_large_row_group(thinned_plan):
     (scan,) = re.findall(r"observations\.parquet.*", thinned_plan("resume_interrupted_runs"))
     assert "exit_code" in scan and "message" not in scan
+
+
+def test_signatures_read_no_messages_of_init_containers_from_a_large_row_group(thinned_plan):
+    (scan,) = re.findall(r"observations\.parquet.*", thinned_plan("top_failure_signatures"))
+    regular, init = scan.split("init_container_statuses")
+    assert "message" in regular and "message" not in init
