@@ -83,3 +83,50 @@ def test_the_quick_table_of_distances_is_a_close_upper_bound(width):
     exact = (0.25 * np.maximum(np.arange(width + 1), taken) - edits).max(axis=1)
     bound = contexts._most_unused(own, other, 0.25)
     assert (exact <= bound).all() and (bound <= exact + 1).all()
+
+
+def test_the_holders_of_a_common_line_are_not_tested_in_all_pairs(monkeypatch):
+    rng, line = np.random.default_rng(0), list(range(5000, 5013))
+    texts = [[*text[:60], *line, *text[60:]] for text in rng.integers(0, 5000, (2000, 120))]
+    texts[1900][73:110] = [-1 if n % 4 == 1 else word for n, word in enumerate(texts[9][73:110])]
+    tested, pairs = [], screening._Screen.pairs
+
+    def measured(screen, rows, group, lanes):
+        tested.append(int(np.bitwise_count(lanes).sum()))
+        return pairs(screen, rows, group, lanes)
+
+    monkeypatch.setattr(screening._Screen, "pairs", measured)
+    assert {row[:2] for row in extensions(texts, PassageSearch())} == {(1900, 9)}
+    assert sum(tested) < len(texts)
+
+
+@pytest.mark.parametrize("few_rows", [1, 64])
+@pytest.mark.parametrize(("length", "similarity"), [(10, 0.8), (20, 0.85), (50, 0.8)])
+def test_each_seed_gets_the_first_source_that_aligns(monkeypatch, few_rows, length, similarity):
+    rng, search = random.Random(length), PassageSearch(length, similarity, 5, 2)
+    lines = [rng.choices(range(1, 300), k=length * n // 4) for n in (1, 2, 3, 4, 5)]
+    edits = [lambda word: [], lambda word: [word, rng.randrange(300)], lambda word: [0]]
+
+    def edited(line: list[int]) -> list[int]:
+        return [w for x in line for w in (rng.choice(edits)(x) if rng.random() < 0.1 else [x])]
+
+    texts = [edited(rng.choice(lines)) + [0] * rng.randrange(6) + lines[0] for _ in range(45)]
+    texts = [[1000 + n, *lines[0], 2000 + n] for n in range(40)] + texts
+    around, holders, expected = search.around_seeds, {}, set()
+    for doc_id, text in enumerate(texts):
+        padded = np.pad(np.array(text, np.uint32) + 1, around.reach)
+        width = 2 * around.reach + around.seed_words
+        for start, row in enumerate(np.lib.stride_tricks.sliding_window_view(padded, width)):
+            seed = tuple(text[start : start + around.seed_words])
+            holders.setdefault(seed, []).append((doc_id, start, row))
+    for held in holders.values():
+        doc_ids, starts, words = map(np.array, zip(*held))
+        own, other = np.nonzero(doc_ids[:, None] > doc_ids)
+        if own.size:
+            for row, source, *_ in around._aligned(own, other, words, np.ones(len(words), bool)):
+                expected.add((doc_ids[row], doc_ids[source], starts[row], starts[source]))
+
+    monkeypatch.setattr(screening, "_MANY_SOURCES", (1, 1))
+    monkeypatch.setattr(screening, "_SHELF", 64)
+    monkeypatch.setattr(contexts, "_FEW_ROWS", few_rows)
+    assert {(*row[:2], *row[-2:]) for row in extensions(texts, search)} == expected != set()
