reconcile_requests: shuffle only the rows and columns a step needs

Symptom: reconcile_requests shuffled 142 MB for 0.01 GB of input.
Evidence: All submissions were shuffled whole to fetch the few that create a pod (37 MB), the requests were built twice (17.5 MB each), and final labels went through every join by name.
Fix: Store the narrow requests once, screen the submissions with Spark's fixed-size Bloom filter before the exact join, check each claimed name once, and carry user labels instead of final labels.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 440 -> 456 s, shuffle 1.47 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.50 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 147 -> 104 MB; at 6 GB of input CPU 1320 -> 1026 s, shuffle 8.91 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 3.09 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 386 -> 201 MB; with hot keys, at 1 GB of input CPU 566 -> 437 s, shuffle 1.71 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.56 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 147 -> 104 MB.

@@ -8,7 +8,14 @@ paired where the pairs themselves are asked for.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.labels import FINGERPRINT_LABEL, selects, unmet_labels
+from fleetlens.functions.labels import (
+    DRIVER,
+    FINGERPRINT_LABEL,
+    merge_labels,
+    selects,
+    unmet_labels,
+    without_fingerprint,
+)
 from fleetlens.functions.status import is_terminal
 from fleetlens.operators.joins import skew_join
 from fleetlens.operators.keys import POD_NAME, name_holders
@@ -20,6 +27,9 @@ CREATE, REUSE, CONFLICT = "CREATE", "REUSE", "CONFLICT"
 
 ANCHOR = ["namespace", "fingerprint"]
 
+# All that ``reconcile_requests`` needs of the requests, which it reads twice.
+REQUEST_COLUMNS = ["submission_id", "identity", *POD_NAME, "user_labels"]
+
 
 def anchor_of_pod() -> list[Column]:
     """The ``ANCHOR`` columns of a listed pod: only requests that share them can select it."""
@@ -67,42 +77,63 @@ def lookup_unique(requests: DataFrame, pods: DataFrame) -> DataFrame:
     return _with_matches(requests, distinct_identities(requests), pods)
 
 
-def with_name_taken(requests: DataFrame, pods: DataFrame) -> DataFrame:
-    """Add ``name_taken``: whether a listed pod has the name that the request's pod would get."""
+def with_name_taken(requests: DataFrame, pods: DataFrame, *, hot_names: bool = True) -> DataFrame:
+    """Add ``name_taken``: whether a listed pod has the name that the request's pod would get.
+
+    Requests that are grouped by name have no ``hot_names``, and are joined where they lie.
+    """
     names = pods.select(*POD_NAME).distinct().withColumn("name_taken", F.lit(True))
-    return skew_join(requests, names, POD_NAME, "left").fillna({"name_taken": False})
+    if hot_names:
+        joined = skew_join(requests, names, POD_NAME, "left")
+    else:
+        joined = requests.join(names, POD_NAME, "left")
+    return joined.fillna({"name_taken": False})
+
+
+def _selects_pod_of(creator: Column) -> Column:
+    """Whether an identity selects the pod that ``creator`` makes under the same name."""
+    wanted, carried = (
+        merge_labels(F.col("pod_name"), F.col("namespace"), F.lit(DRIVER), user_labels)
+        for user_labels in (F.col("user_labels"), creator["user_labels"])
+    )
+    is_creator = F.col("first_submission_id") == creator["first_submission_id"]
+    same_fingerprint = F.col("fingerprint") == creator["fingerprint"]
+    return same_fingerprint & (is_creator | selects(without_fingerprint(wanted), carried))
 
 
 def reconcile_requests(requests: DataFrame, pods: DataFrame) -> DataFrame:
     """Per request, the get-or-create ``action`` and the ``pod_name`` that it concerns.
 
     Of the requests for one free name, the lowest submission creates the pod. The others reuse
-    that pod if they select it, and conflict with it if not.
+    that pod if they select it, and conflict with it if not. Final labels mostly repeat the name,
+    so they are shuffled only to meet the listed pods.
     """
-    needed = ["identity", *POD_NAME, "fingerprint", "labels", "first_submission_id"]
-    identities = materialize(distinct_identities(requests).select(*needed))
-    looked_up = with_name_taken(_with_matches(identities, identities, pods), pods)
-    looked_up = materialize(looked_up.withColumn("match", F.col("pod.pod_name")).drop("pod"))
-    status, claim = F.col("status"), F.struct("first_submission_id", "labels")
-    creators = (
-        looked_up.where((status == ABSENT) & ~F.col("name_taken"))
+    status, claim = F.col("status"), ["first_submission_id", "fingerprint", "user_labels"]
+    needed = ["identity", *POD_NAME, *claim]
+    identities = materialize(distinct_identities(requests).select(*needed, "labels"))
+    looked_up = _with_matches(identities, identities, pods)
+    looked_up = materialize(looked_up.select(*needed, status, F.col("pod.pod_name").alias("match")))
+    claims = (
+        looked_up.where(status == ABSENT)
         .groupBy(*POD_NAME)
-        .agg(F.min_by(claim, "first_submission_id").alias("creator"))
+        .agg(F.min_by(F.struct(*claim), "first_submission_id").alias("creator"))
     )
+    creators = with_name_taken(claims, pods, hot_names=False).where(~F.col("name_taken"))
     unless_creator = (
         F.when(status == AMBIGUOUS, AMBIGUOUS)
         .when(status == FOUND, REUSE)
-        .when(selects(F.col("labels"), F.col("creator.labels")), REUSE)
+        .when(_selects_pod_of(F.col("creator")), REUSE)
         .otherwise(CONFLICT)
     )
     decisions = skew_join(looked_up, creators, POD_NAME, "left").select(
         "identity",
+        "namespace",
         unless_creator.alias("action"),
         F.col("creator.first_submission_id").alias("creator_id"),
         F.when(status != AMBIGUOUS, F.coalesce("match", "pod_name")).alias("pod_name"),
     )
     action = F.coalesce(F.when(F.col("submission_id") == F.col("creator_id"), CREATE), "action")
-    return skew_join(requests.drop("pod_name"), decisions, ["identity"]).select(
+    return skew_join(requests.select("submission_id", "identity"), decisions, ["identity"]).select(
         "submission_id", "namespace", action.alias("action"), "pod_name"
     )
 

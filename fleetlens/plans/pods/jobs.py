@@ -8,6 +8,7 @@ from fleetlens.operators import execution, identities, inventory, matching, pod_
 from fleetlens.operators.keys import POD_NAME
 from fleetlens.operators.runs import STARTUP_TIMEOUT_S, run_outcomes
 from fleetlens.operators.submissions import build_requests, rejected_submissions
+from fleetlens.session import SCREENED_JOINS, overridden
 from fleetlens.sources.fleet import Fleet
 from fleetlens.sources.output import Output
 from fleetlens.sources.scratch import staged
@@ -64,9 +65,11 @@ def reconcile_requests(
     """
     fleet, output = Fleet(spark, data_dir), Output(spark, output_dir)
     submissions = fleet["submissions"]
-    decided = matching.reconcile_requests(build_requests(submissions), fleet["pods"])
-    placements = output.publish("placements", decided)
-    output.publish("pods_to_create", matching.pods_to_create(submissions, placements))
+    with staged(spark, build_requests(submissions).select(*matching.REQUEST_COLUMNS)) as requests:
+        decided = matching.reconcile_requests(requests, fleet["pods"])
+        placements = output.publish("placements", decided)
+    with overridden(spark, SCREENED_JOINS):
+        output.publish("pods_to_create", matching.pods_to_create(submissions, placements))
     unplaced = placements.where(F.col("action").isin(matching.CONFLICT, matching.AMBIGUOUS))
     output.quarantine("placements", unplaced)
     return placements

@@ -16,6 +16,14 @@ MEASURED_BROADCASTS = {
 # them to runs. With Spark's 128 MB of files to a task, that sort would take gigabytes.
 SMALL_SCANS = {"spark.sql.files.maxPartitionBytes": "16m"}
 
+# Spark can screen the input of a selective join with a Bloom filter of the wanted keys, so that few
+# other rows are shuffled. This lifts its limits on the sizes of the two tables. The filter keeps
+# its fixed size, and the join still decides exactly.
+SCREENED_JOINS = {
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1p",
+}
+
 # Unlike Spark's default type for times, this one has statistics by which scans can skip files.
 PLAIN_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 

@@ -50,6 +50,33 @@ def test_each_action_of_get_or_create():
     ]
 
 
+def test_a_created_pod_is_reused_by_its_labels_whatever_nulls_and_copies_there_are(
+    spark, result_of, tmp_path
+):
+    # The labels of 4 and 5 differ, but hash as the same text and so share a fingerprint.
+    submissions = [
+        submission(1, user_labels={"team": None}),
+        submission(2, user_labels={"team": "None"}),
+        submission(3, user_labels={}),
+        submission(4, application_name=None, user_labels={"x": "1y-2"}),
+        submission(5, application_name=None, user_labels={"x": "1", "y": "2"}),
+        submission(6, namespace=None),
+        submission(None, application_name="no-id"),
+    ]
+    options = {"output_dir": str(tmp_path / "out")}
+    pods = [pod(1, None), pod(2, "etl", namespace=None)]
+    assert result_of(jobs.reconcile_requests, options, submissions=submissions * 2, pods=pods) == [
+        (1, "prod", "CREATE", "etl"),
+        (2, "prod", "REUSE", "etl"),
+        (3, "prod", "CONFLICT", "etl"),
+        (4, "prod", "CREATE", "spark-app"),
+        (5, "prod", "CONFLICT", "spark-app"),
+        (None, "prod", "CONFLICT", "no-id"),
+    ]
+    created = spark.read.parquet(str(tmp_path / "out/pods_to_create"))
+    assert rows_of(created, "submission_id", "image") == [(1, "etl:1"), (4, "etl:1")]
+
+
 def test_once_the_listed_pods_are_created_nothing_is_left_to_create(spark, odd_dir, tmp_path):
     fleet = Fleet(spark, odd_dir)
     placements = jobs.reconcile_requests(spark, odd_dir, str(tmp_path))

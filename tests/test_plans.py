@@ -91,6 +91,14 @@ def test_a_log_is_stored_with_one_shuffle(plans_of, name):
     assert {plan.count("Exchange") for plan in plans_of(name)[:-1]} == {1}
 
 
+def test_requests_are_built_once_and_submissions_are_screened_for_the_pods_to_create(plans_of):
+    plans = plans_of("reconcile_requests")
+    of_submissions = [plan for plan in plans if "submissions.parquet" in plan]
+    assert ["might_contain" in plan for plan in of_submissions] == [False, True]
+    (deciding,) = (plan for plan in plans if "creator#" in plan)
+    assert not re.search(r"\blabels#", deciding)
+
+
 def test_a_stock_session_broadcasts_nothing_on_an_estimate(spark, odd_dir, plan_of):
     assert "Broadcast" not in plan_of(JOBS["lookup_unique"](spark.newSession(), odd_dir))
 
