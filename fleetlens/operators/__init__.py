@@ -5,5 +5,6 @@ general tools that stay parallel when one key holds a large share of the rows. T
 apply them to the fleet's tables, and accept logs as delivered: copies of a row count once.
 
 Most operators only build a plan. Those that iterate, or that use a costly result twice, run Spark
-jobs when they are called and keep that result in the shared checkpoint folder.
+jobs when they are called and keep that result in the shared checkpoint folder. Some run a narrow
+count to see whether a hot key needs thinning.
 """

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _HASH = "_key_hash"
@@ -24,6 +24,11 @@ def skew_join(
     return left.join(right, [_HASH, *keys], how).drop(_HASH)
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[Column | str], max_rows: int) -> bool:
+    """Whether some key has more than ``max_rows`` rows, found by scanning the keys alone."""
+    return not rows.groupBy(*keys).count().where(F.col("count") > max_rows).isEmpty()
+
+
 def measured_bytes(rows: DataFrame) -> int:
     """A generous size of the rows in memory, found by scanning them."""
     size = F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD)

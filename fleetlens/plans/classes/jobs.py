@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import arguments, classes
-from fleetlens.operators.joins import skew_join
+from fleetlens.session import overridden
 from fleetlens.sources.fleet import Fleet
 from fleetlens.sources.output import Output
-from fleetlens.sources.scratch import staged
+from fleetlens.sources.scratch import materialize, staged
+
+# Bindings come sorted by submission. Spark's hash aggregation of lists would sort them again.
+_COLLECT_IN_ORDER = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
 
 
 def _binding_inputs(fleet: Fleet) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -57,12 +60,12 @@ def launch_entry_points(
     ``quarantine/launches`` for the others.
     """
     fleet, output = Fleet(spark, data_dir), Output(spark, output_dir)
-    is_ready = F.col("verdict") == arguments.READY
-    with staged(spark, arguments.bind_arguments(*_binding_inputs(fleet))) as bindings:
-        checked = arguments.launch_verdicts(fleet["submissions"], fleet["job_classes"], bindings)
-        verdicts = output.publish("launch_verdicts", checked)
-        bound = bindings.where(F.col("status") == arguments.BOUND).drop("status", "first_pos")
-        of_ready = skew_join(bound, verdicts.where(is_ready), ["submission_id"], "left_semi")
-        output.publish("bound_arguments", of_ready)
-    output.quarantine("launches", verdicts.where(~is_ready))
+    submissions, declarations, supplied_args = _binding_inputs(fleet)
+    loaded = materialize(arguments.load_classes(submissions, fleet["job_classes"]))
+    bindings = arguments.bind_arguments(loaded, declarations, supplied_args, copies=False)
+    checked = arguments.launch_verdicts(loaded, bindings)
+    with overridden(spark, _COLLECT_IN_ORDER), staged(spark, checked) as launches:
+        verdicts = output.publish("launch_verdicts", launches.drop("arguments"))
+        output.publish("bound_arguments", launches.select("submission_id", F.inline("arguments")))
+    output.quarantine("launches", verdicts.where(F.col("verdict") != arguments.READY))
     return verdicts

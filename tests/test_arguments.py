@@ -1,3 +1,5 @@
+import pytest
+
 from fleetlens.plans.classes import jobs
 from tests.builders import deliver, submission
 from tests.comparing import rows_of
@@ -39,3 +41,55 @@ def test_each_verdict_and_what_is_stored_for_it(spark, tmp_path):
     assert rows_of(bound) == [(0, "--input-path", "b")]
     quarantined = spark.read.parquet(str(tmp_path / "out/quarantine/launches"))
     assert rows_of(quarantined) == rows_of(verdicts)[1:]
+
+
+@pytest.mark.parametrize("repeats", [3, 20_000])
+def test_nulls_copies_and_any_number_of_repeats(spark, tmp_path, repeats):
+    supplied = [(1, pos, "--a", str(repeats - pos)) for pos in range(repeats)] + [
+        (1, None, "--a", "no position"),
+        (1, -1, None, "no name"),
+        (2, 0, "--z", "first"),
+        (2, 1, "--b", None),
+        (2, 2, "--z", "last"),
+        (None, 0, "--a", "no id"),
+        (9, 0, "--a", "no submission"),
+    ]
+    classpaths = {1: "jobs.Etl", 2: "jobs.Bare", 3: "jobs.Bare", 4: None, None: "jobs.Etl"}
+    declared = {"job_class": "jobs.Etl", "depth": 0, "is_argument": True}
+    fields = "submission_id", "pos", "option", "value"
+    data_dir = deliver(
+        tmp_path,
+        job_classes=[{"job_class": "jobs.Etl"}, {"job_class": "jobs.Bare"}],
+        arg_declarations=[declared | {"name": name} for name in ("a", None)],
+        submissions=[submission(n, classpath=path) for n, path in classpaths.items()] * 2,
+        supplied_args=[dict(zip(fields, row)) for row in supplied] * 2,
+    )
+    assert rows_of(jobs.bind_arguments(spark, data_dir)) == [
+        (1, "--a", "1", "BOUND"),
+        (1, None, "no name", "UNKNOWN"),
+        (1, None, None, "UNSET"),
+        (2, "--b", None, "UNKNOWN"),
+        (2, "--z", "last", "UNKNOWN"),
+        (None, "--a", None, "UNSET"),
+        (None, None, None, "UNSET"),
+    ]
+    assert rows_of(jobs.launch_entry_points(spark, data_dir, str(tmp_path / "out"))) == [
+        (1, "READY", None, 1),
+        (2, "UNKNOWN_OPTION", "--z", None),
+        (3, "READY", None, 0),
+        (4, "BAD_CLASSPATH", None, None),
+        (None, "READY", None, 0),
+    ]
+    assert rows_of(spark.read.parquet(str(tmp_path / "out/bound_arguments"))) == [(1, "--a", "1")]
+
+
+def test_arguments_are_stored_once_if_their_class_is_listed_again(spark, tmp_path):
+    data_dir = deliver(
+        tmp_path,
+        job_classes=[{"job_class": "jobs.Etl", "is_abstract": it} for it in (True, False, None)],
+        arg_declarations=[{"job_class": "jobs.Etl", "depth": 0, "name": "a", "is_argument": True}],
+        submissions=[submission(1)],
+        supplied_args=[{"submission_id": 1, "pos": 0, "option": "--a", "value": "x"}],
+    )
+    jobs.launch_entry_points(spark, data_dir, str(tmp_path / "out"))
+    assert rows_of(spark.read.parquet(str(tmp_path / "out/bound_arguments"))) == [(1, "--a", "x")]

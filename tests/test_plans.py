@@ -99,6 +99,13 @@ def test_requests_are_built_once_and_submissions_are_screened_for_the_pods_to_cr
     assert not re.search(r"\blabels#", deciding)
 
 
+def test_supplied_values_are_shuffled_once_on_their_way_to_the_bound_arguments(plans_of):
+    plans = plans_of("launch_entry_points")
+    (binding,) = (plan for plan in plans if "supplied_args.parquet" in plan)
+    assert not re.search(r"hashpartitioning\(submission_id#\w+, option|ObjectHash", binding)
+    assert not any("Exchange" in plan for plan in plans[plans.index(binding) + 1 :])
+
+
 def test_a_stock_session_broadcasts_nothing_on_an_estimate(spark, odd_dir, plan_of):
     assert "Broadcast" not in plan_of(JOBS["lookup_unique"](spark.newSession(), odd_dir))
 
