phase_intervals: shuffle the status reads once

Symptom: phase_intervals shuffled 138 MB for 0.065 GB of status reads.
Evidence: Every read was shuffled to drop copies (58 MB) and again to be ordered (61 MB); every stay was then shuffled to join the slices of long runs (19 MB).
Fix: Count copies once within the sort that orders the reads, and join slices only if the log has a read outside the first slice of 65,536 numbers. Long runs are still cut into slices.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 426 -> 326 s, shuffle 1.45 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 336 -> 42 MB; at 6 GB of input CPU 1575 -> 844 s, shuffle 8.91 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 1.73 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 604 -> 134 MB; with hot keys, at 1 GB of input CPU 422 -> 348 s, shuffle 1.45 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 336 -> 42 MB.

@@ -7,7 +7,7 @@ slice. The input is read once and nothing is joined.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -53,6 +53,13 @@ class Ordering:
         return Window.partitionBy(*self.keys, *parts).orderBy(*self.order)
 
 
+def spans_slices(rows: DataFrame, number: str) -> bool:
+    """Whether ``Ordering.by_number`` may cut a key. File statistics skip the rows that cannot."""
+    return not rows.where(
+        F.isnull(number) | ~F.col(number).between(0, NUMBERS_PER_SLICE - 1)
+    ).isEmpty()
+
+
 def _so_far(window: WindowSpec, last: int = Window.currentRow) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, last)
 
@@ -114,26 +121,43 @@ def _plus(total: Column, carry: Column) -> Column:
 
 
 def stretches(
-    rows: DataFrame, ordering: Ordering, equal_in: Sequence[str], peek: Sequence[str]
+    rows: DataFrame,
+    ordering: Ordering,
+    equal_in: Sequence[str],
+    peek: Sequence[str],
+    *,
+    copies: bool = False,
+    across_slices: bool = True,
 ) -> DataFrame:
     """The first row of each longest stretch of consecutive rows that are equal in some columns.
 
     Nulls are equal to each other. Adds ``length``, the number of rows in the stretch, and ``next``,
     a struct of the ``peek`` columns of the row after it, which is null at the end of a key.
+
+    With ``copies``, rows that are equal in all columns count once. Turn ``across_slices`` off if no
+    key has more than one slice, which saves the second shuffle.
     """
+    sliced, numbering = ordering.sliced(rows), F.row_number()
+    if copies:
+        ties = rows.drop(*ordering.keys, *ordering.order).columns
+        ordering, numbering = replace(ordering, order=[*ordering.order, *ties]), F.dense_rank()
+        # With their number given, partitions are not merged by compressed size before the sort.
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sliced = sliced.repartition(partitions, *ordering.keys, _SLICE)
     local, lane = ordering.window(_SLICE), ordering.window(_LANE)
     stretch = _whole(ordering.window(_LANE, "_stretch"))
     value, following = F.struct(*equal_in), F.lead(F.struct(*peek))
     next_position = F.coalesce(F.lead("_position").over(local), F.col("_size") + 1)
     pieces = (
-        ordering.sliced(rows)
-        .withColumns(
+        sliced.withColumns(
             {
-                "_position": F.row_number().over(local),
-                "_size": F.count("*").over(_whole(local)),
+                "_position": numbering.over(local),
                 "_opens": ~value.eqNullSafe(F.lag(value).over(local)),
+                _LAST: F.lead(F.lit(False), default=True).over(local),
             }
         )
+        .where(F.col("_opens") | F.col(_LAST))
+        .withColumn("_size", F.max("_position").over(_whole(local)).cast("long"))
         .where("_opens")
         .withColumns(
             {
@@ -143,6 +167,8 @@ def stretches(
             }
         )
     )
+    if not across_slices:
+        return pieces.select(*rows.columns, "length", "next")
     continues = F.col(_FIRST) & value.eqNullSafe(F.lag(value).over(lane))
     return (
         _with_lane(pieces, F.col(_FIRST) | F.col("next").isNull())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions import status
 from fleetlens.functions.times import HOUR_US, micros_between
 from fleetlens.operators.keys import READ_KEY
-from fleetlens.operators.ordering import Ordering, stretches
+from fleetlens.operators.ordering import Ordering, spans_slices, stretches
 
 
 def classify_phases(observations: DataFrame) -> DataFrame:
@@ -55,8 +55,15 @@ def completion_snapshots(observations: DataFrame) -> DataFrame:
 
 def phase_intervals(observations: DataFrame) -> DataFrame:
     """One row per stay of a run in a phase; a stay ends with the first read of the next one."""
-    reads = observations.select(*READ_KEY, "phase", "observed_at").distinct()
-    stays = stretches(reads, Ordering.by_number(["run_id"], "seq"), ["phase"], ["observed_at"])
+    reads = observations.select(*READ_KEY, "phase", "observed_at")
+    stays = stretches(
+        reads,
+        Ordering.by_number(["run_id"], "seq"),
+        ["phase"],
+        ["observed_at"],
+        copies=True,
+        across_slices=spans_slices(reads, "seq"),
+    )
     return stays.select(
         "run_id",
         F.col("seq").alias("first_seq"),

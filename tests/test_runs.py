@@ -81,6 +81,28 @@ def test_a_long_run_is_followed_across_slices():
     assert rows_of(audit, "missing_reads", "clock_steps", "no_submission") == [(2**31 - 5, 2, True)]
 
 
+@pytest.mark.parametrize(("first", "shuffles"), [(0, 1), (65_533, 2), (-65_538, 2)])
+def test_stays_count_copies_once_and_only_long_runs_take_a_second_shuffle(plan_of, first, shuffles):
+    phases = ["Pending", None, None, None, "Pending", "Pending"]
+    rows = [read(1, first + n, phase, n) for n, phase in enumerate(phases)]
+    rows += [read(None, 0, "Running", 0, observed_at=None), read(None, 1, "Running", 1)]
+    rows += [read(None, 1, "Running", 2)]
+    stays = status_log.phase_intervals(frame("observations", rows * 2))
+    assert plan_of(stays).count("Exchange") == shuffles
+    assert set(rows_of(stays, "run_id", "first_seq", "phase", "read_count", "duration_us")) == {
+        (1, first, "Pending", 1, 1_000_000),
+        (1, first + 1, None, 3, 3_000_000),
+        (1, first + 4, "Pending", 2, None),
+        (None, 0, "Running", 3, None),
+    }
+
+
+def test_stays_of_an_empty_log_and_of_a_read_without_a_number():
+    assert status_log.phase_intervals(frame("observations", [])).isEmpty()
+    reads = frame("observations", [read(1, None, "Running", 0), read(1, 0, "Running", 1)] * 2)
+    assert rows_of(status_log.phase_intervals(reads), "first_seq", "read_count") == [(None, 2)]
+
+
 def test_touching_runs_do_not_overlap():
     periods = {1: (0, 100), 2: (100, 200), 3: (100, 150), 4: (120, 120), 5: (149, 300)}
     reads = frame("observations", [run(n, "Running", *period) for n, period in periods.items()])
