launch_entry_points: merge the spellings of an option only once

Symptom: launch_entry_points shuffled 53.0 MB for 0.014 GB of input.
Evidence: Declarations were shuffled by class and option to merge names that spell one option (2.0 MB), then again for the join (2.7 MB), although binding merges them per submission anyway.
Fix: Leave that merge to the binding step. Option suggestions drop repeated options themselves.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 442 -> 432 s, shuffle 1.14 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.23 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 302 -> 80 MB; at 6 GB of input CPU 1218 -> 940 s, shuffle 7.61 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 1.31 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 520 -> 203 MB; with hot keys, at 1 GB of input CPU 448 -> 387 s, shuffle 1.17 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.23 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 302 -> 80 MB.

@@ -44,8 +44,8 @@ def _jobs(submissions: DataFrame, *kept: str, copies: bool = True) -> DataFrame:
 
 
 def _options(declarations: DataFrame) -> DataFrame:
-    """Two names can spell one option, which is then required if either is."""
-    return declarations.groupBy("job_class", "option").agg(F.bool_or("required").alias("required"))
+    """The options of each class. One that two names spell has a row for either."""
+    return declarations.select("job_class", "option", "required")
 
 
 def _thinned(supplied_args: DataFrame) -> DataFrame:
@@ -67,6 +67,7 @@ def bind_arguments(
 ) -> DataFrame:
     """One row per submission and option that is declared or supplied, with its ``status``.
 
+    An option that two names spell is required if either is.
     The last repeat of an option gives its ``value``; ``first_pos`` is where it first appears.
     Declared and supplied options meet in one shuffle, which leaves the result sorted by submission.
     Turn ``copies`` off if those of the submissions are dropped already, as by ``load_classes``.
@@ -167,7 +168,7 @@ def option_suggestions(
 ) -> DataFrame:
     """The unknown options passed to each class with arguments, and the nearest declared one."""
     keys = ["job_class", "option"]
-    options = _options(declarations)
+    options = _options(declarations).select(*keys).distinct()
     passed = supplied_args.select("submission_id", "option").distinct()
     usage = (
         skew_join(passed, _jobs(submissions, "submitted_at"), ["submission_id"])

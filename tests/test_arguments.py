@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from fleetlens.plans.classes import jobs
@@ -93,3 +95,24 @@ def test_arguments_are_stored_once_if_their_class_is_listed_again(spark, tmp_pat
     )
     jobs.launch_entry_points(spark, data_dir, str(tmp_path / "out"))
     assert rows_of(spark.read.parquet(str(tmp_path / "out/bound_arguments"))) == [(1, "--a", "x")]
+
+
+def test_two_spellings_of_an_option_merge_without_a_shuffle_of_their_own(spark, tmp_path, plan_of):
+    declared = {"job_class": "jobs.Etl", "depth": 0, "is_argument": True}
+    names = {"a_b": False, "a-b": True, "c_d": None, "c-d": False, None: None}
+    data_dir = deliver(
+        tmp_path,
+        arg_declarations=[declared | {"name": n, "required": r} for n, r in names.items()] * 2,
+        submissions=[submission(1), submission(2)] * 2,
+        supplied_args=[{"submission_id": 2, "pos": 0, "option": "--a-b", "value": "x"}],
+    )
+    bindings = jobs.bind_arguments(spark, data_dir)
+    assert not re.search(r"hashpartitioning\(job_class#\w+, option", plan_of(bindings))
+    assert rows_of(bindings) == [
+        (1, "--a-b", None, "MISSING"),
+        (1, "--c-d", None, "UNSET"),
+        (1, None, None, "UNSET"),
+        (2, "--a-b", "x", "BOUND"),
+        (2, "--c-d", None, "UNSET"),
+        (2, None, None, "UNSET"),
+    ]
