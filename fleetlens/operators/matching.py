reconcile_requests: shuffle the pods to create only once

Symptom: reconcile_requests shuffled 74.6 MB for 0.01 GB of input.
Evidence: The full rows of submissions that create a pod were shuffled for the join (2.7 MB) and again to drop copies (2.7 MB).
Fix: Drop copies first and let the join reuse that shuffle. The Bloom filter still screens the scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 440 -> 456 s, shuffle 1.47 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.50 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 147 -> 104 MB; at 6 GB of input CPU 1320 -> 1026 s, shuffle 8.91 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 3.09 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 386 -> 201 MB; with hot keys, at 1 GB of input CPU 566 -> 437 s, shuffle 1.71 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.56 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 147 -> 104 MB.

@@ -139,9 +139,12 @@ def reconcile_requests(requests: DataFrame, pods: DataFrame) -> DataFrame:
 
 
 def pods_to_create(submissions: DataFrame, placements: DataFrame) -> DataFrame:
-    """The requests to which ``reconcile_requests`` has given the action CREATE."""
+    """The requests to which ``reconcile_requests`` has given the action CREATE.
+
+    Dropping copies first leaves no hot submission, and the join reuses that shuffle.
+    """
     creators = placements.where(F.col("action") == CREATE)
-    return build_requests(skew_join(submissions, creators, ["submission_id"], "left_semi"))
+    return build_requests(submissions).join(creators, "submission_id", "left_semi")
 
 
 def name_conflict_labels(requests: DataFrame, pods: DataFrame) -> DataFrame:

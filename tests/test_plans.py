@@ -95,6 +95,7 @@ def test_requests_are_built_once_and_submissions_are_screened_for_the_pods_to_cr
     plans = plans_of("reconcile_requests")
     of_submissions = [plan for plan in plans if "submissions.parquet" in plan]
     assert ["might_contain" in plan for plan in of_submissions] == [False, True]
+    assert of_submissions[1].partition("might_contain")[0].count("Exchange") == 1
     (deciding,) = (plan for plan in plans if "creator#" in plan)
     assert not re.search(r"\blabels#", deciding)
 
